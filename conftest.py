@@ -1,0 +1,50 @@
+"""Fixtures for every test in the repository."""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Iterator
+from pathlib import Path
+
+import pytest
+from pyspark.sql import SparkSession
+
+from tallymart.session import local_session
+from tallymart.sources.tables import RetailData
+from tests.support.frames import write_tables
+from tests.support.odd_rows import odd_rows
+from tests.support.shop import shop_data
+
+
+@pytest.fixture(scope="session")
+def spark() -> Iterator[SparkSession]:
+    session = local_session("tallymart tests")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def small_tables() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_tables() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Small tables in which most values are odd in some way."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def shop(spark: SparkSession) -> RetailData:
+    """A shop small enough to work its marts out by hand."""
+    return shop_data(spark)
