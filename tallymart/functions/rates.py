@@ -53,14 +53,24 @@ def is_well_formed(dictionary: Column) -> Column:
     return dictionary.rlike(_object_pattern(_STRING + _COLON + _VALUE))
 
 
+def _plain_pattern(code: str) -> str:
+    """The dictionaries that tills normally write: plain keys and decimals, spaced as above."""
+    number = r"(?:0|[1-9]\d*)\.\d+"
+    entry = rf"\1(?:(?i:{code})\1: ({number})|\w+\1: {number})"
+    return rf"""\A\{{(?=(['"]))(?:{entry}(?:, (?!\z)|\}}\z))++\z"""
+
+
 def rate_text(dictionary: Column, currency: str) -> Column:
     """The number that a well-formed dictionary gives for ``currency``, as text, else ``''``.
 
-    One match checks the whole text and keeps the value of the last entry for the currency.
+    One match checks the whole text and keeps the value of the last entry for the currency. This is
+    the dearest step of most jobs, so the plain form, which takes half the time, is tried first.
     """
-    wanted = _key_pattern(currency_code(currency)) + _COLON + _PEEK_NUMBER
-    entry = f"(?:{wanted}|{_STRING}{_COLON}){_VALUE}"
-    return F.regexp_extract(dictionary, _object_pattern(entry), 2)
+    code = currency_code(currency)
+    entry = f"(?:{_key_pattern(code)}{_COLON}{_PEEK_NUMBER}|{_STRING}{_COLON}){_VALUE}"
+    plain = F.regexp_extract(dictionary, _plain_pattern(code), 2)
+    general = F.regexp_extract(dictionary, _object_pattern(entry), 2)
+    return F.coalesce(F.nullif(plain, F.lit("")), general)
 
 
 def parse_rate(number: Column) -> Column:

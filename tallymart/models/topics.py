@@ -62,6 +62,8 @@ def learn_topics(
     files = counts.join(vocabulary, "word", "left").groupBy("file_path").agg(
         sparse_vector(len(word_at), F.collect_list(entry)).alias("features")
     )
+    # Vectors are small but slow to train on, so their partitions are set by the cores, not by size.
+    files = files.repartition(spark.sparkContext.defaultParallelism, "file_path")
     files = checkpointed(files.sortWithinPartitions("file_path"))
     draw = min(1.0, max(0.05, _FILES_PER_STEP / files.count()))
     model = LDA(k=topics, maxIter=steps, subsamplingRate=draw, learningOffset=1.0, seed=seed).fit(files)

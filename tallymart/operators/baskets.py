@@ -8,15 +8,18 @@ blocks that spread over many tasks. No basket is capped or dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.purchases import with_day
 from tallymart.operators.ranking import top_per_group
-from tallymart.sources.scratch import checkpointed, staged
+from tallymart.sources.scratch import staged
 
 # A basket with more articles than this is large, and is paired in blocks of about this size.
-BLOCK_SIZE = 256
+BLOCK_SIZE = 1024
+
+_MEMBERSHIP = ["basket", "article_id"]
+_PAIR = ["article_a", "article_b"]
 
 
 def club_baskets(purchases: DataFrame, customers: DataFrame) -> DataFrame:
@@ -32,38 +35,48 @@ def club_baskets(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def _large_baskets(members: DataFrame, block_size: int) -> DataFrame:
-    sizes = members.groupBy("basket").agg(F.count("*").alias("basket_size"))
-    return staged(sizes.where(F.col("basket_size") > block_size))
-
-
-def _held_back(members: DataFrame, large: DataFrame, per_article: int) -> DataFrame:
-    """Each article's memberships of its largest large baskets, in one order for all articles."""
-    order = [F.desc("basket_size"), F.asc("basket")]
-    ranked = top_per_group(members.join(large, "basket"), ["article_id"], order, per_article, "rank")
-    return ranked.drop("rank")
-
-
-def _meetings(left: DataFrame, right: DataFrame, large: DataFrame, block_size: int) -> DataFrame:
-    """A row per ``article_a`` of ``left`` and ``article_b`` of ``right`` and basket they share."""
-    blocks = F.coalesce(F.ceil(F.col("basket_size") / block_size), F.lit(1))
-
-    def side(members: DataFrame, article: str, own_block: str, other_block: str) -> DataFrame:
-        return members.join(large, "basket", "left").select(
-            "basket",
-            F.col("article_id").alias(article),
-            F.pmod(F.xxhash64("article_id"), blocks).alias(own_block),
-            F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias(other_block),
+class _LargeBaskets:
+    """The baskets of more than ``block_size`` articles, of which there are usually none."""
+
+    def __init__(self, members: DataFrame, block_size: int):
+        self.block_size = block_size
+        sizes = members.groupBy("basket").agg(F.count("*").alias("basket_size"))
+        self.sizes = staged(sizes.where(F.col("basket_size") > block_size))
+        self.exist = not self.sizes.isEmpty()
+        self.members = staged(members.join(self.sizes, "basket")) if self.exist else None
+
+    def largest(self, per_article: int) -> DataFrame:
+        """Each article's memberships of its largest baskets, in one order for all articles."""
+        order = [F.desc("basket_size"), F.asc("basket")]
+        return staged(top_per_group(self.members, ["article_id"], order, per_article, "rank"))
+
+    def shared(self, pairs: DataFrame, held: DataFrame, holder: str, other: str) -> DataFrame:
+        """A row per pair and basket that its ``holder`` held back and that ``other`` is in too."""
+        held_by = held.select("basket", F.col("article_id").alias(holder))
+        contents = self.members.select("basket", F.col("article_id").alias(other))
+        found = pairs.join(held_by, holder).join(contents, ["basket", other], "left_semi")
+        return found.select(*_PAIR, "basket")
+
+    def meetings(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """A row per ``article_a`` of ``left``, ``article_b`` of ``right`` and basket they share."""
+        if self.exist:
+            left = self._in_blocks(left, own="block_a", other="block_b")
+            right = self._in_blocks(right, own="block_b", other="block_a")
+        keys = [name for name in left.columns if name != "article_id"]
+        left = left.withColumnRenamed("article_id", "article_a")
+        return left.join(right.withColumnRenamed("article_id", "article_b"), keys).select(*_PAIR)
+
+    def _in_blocks(self, members: DataFrame, own: str, other: str) -> DataFrame:
+        """Put each article in one block of its basket, and send it to meet every block."""
+        blocks = F.coalesce(F.ceil(F.col("basket_size") / self.block_size), F.lit(1))
+        placed = members.join(self.sizes, "basket", "left").select(
+            *_MEMBERSHIP,
+            F.pmod(F.xxhash64("article_id"), blocks).alias(own),
+            F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias(other),
         )
-
-    keys = ["basket", "block_a", "block_b"]
-    firsts = side(left, "article_a", "block_a", "block_b")
-    seconds = side(right, "article_b", "block_b", "block_a")
-    return firsts.join(seconds, keys).select("article_a", "article_b")
-
-
-def _holding(members: DataFrame, article: str) -> DataFrame:
-    return members.select("basket", F.col("article_id").alias(article))
+        # A fixed number of tasks: adaptive execution would size them by their small input.
+        tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return placed.repartition(tasks, "basket", "block_a", "block_b")
 
 
 def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -79,35 +92,28 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK
     """
     counts = members.groupBy("article_id").agg(F.count("*").alias("baskets"))
     counts = staged(counts.where(F.col("baskets") >= min_baskets))
-    large = _large_baskets(members, block_size)
     paired = members.join(counts, "article_id", "left_semi")
-    held = None if large.isEmpty() else staged(_held_back(paired, large, min_baskets - 1))
-    if held is not None:
-        paired = paired.join(held, ["basket", "article_id"], "left_anti")
+    large = _LargeBaskets(members, block_size)
 
-    meetings = _meetings(paired, paired, large, block_size).where("article_a < article_b")
-    pairs = meetings.groupBy("article_a", "article_b").agg(F.count("*").alias("pair_baskets"))
-    if held is not None:
-        pairs = _add_held_back(checkpointed(pairs), held, members)
+    def count_meetings(among: DataFrame) -> DataFrame:
+        meetings = large.meetings(among, among).where("article_a < article_b")
+        return meetings.groupBy(*_PAIR).agg(F.count("*").alias("pair_baskets"))
+
+    if large.exist:
+        held = large.largest(min_baskets - 1)
+        found = staged(count_meetings(paired.join(held, _MEMBERSHIP, "left_anti")))
+        missed = large.shared(found, held, "article_a", "article_b").union(
+            large.shared(found, held, "article_b", "article_a")
+        )
+        parts = found.union(missed.distinct().select(*_PAIR, F.lit(1)))
+        pairs = parts.groupBy(*_PAIR).agg(F.sum("pair_baskets").alias("pair_baskets"))
+    else:
+        pairs = count_meetings(paired)
 
     pairs = pairs.where(F.col("pair_baskets") >= min_baskets)
     for end in "ab":
         pairs = pairs.join(counts.toDF(f"article_{end}", f"baskets_{end}"), f"article_{end}")
-    return pairs.select("article_a", "article_b", "pair_baskets", "baskets_a", "baskets_b")
-
-
-def _add_held_back(pairs: DataFrame, held: DataFrame, members: DataFrame) -> DataFrame:
-    """Add to each pair's count the shared baskets that either of its articles held back."""
-    pair = ["article_a", "article_b"]
-
-    def shared(own: str, other: str) -> DataFrame:
-        baskets = pairs.join(_holding(held, own), own)
-        baskets = baskets.join(_holding(members, other), ["basket", other], "left_semi")
-        return baskets.select(*pair, "basket")
-
-    missed = shared(*pair).union(shared(*reversed(pair))).distinct()
-    counted = pairs.unionByName(missed.select(*pair, F.lit(1).alias("pair_baskets")))
-    return counted.groupBy(*pair).agg(F.sum("pair_baskets").alias("pair_baskets"))
+    return pairs.select(*_PAIR, "pair_baskets", "baskets_a", "baskets_b")
 
 
 def neighbour_counts(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -117,23 +123,20 @@ def neighbour_counts(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFr
     and the articles met there count unless that largest basket holds them too. ``members`` is
     read several times and should be stored.
     """
-    large = _large_baskets(members, block_size)
-    held = None if large.isEmpty() else staged(_held_back(members, large, 1))
-    paired = members if held is None else members.join(held, ["basket", "article_id"], "left_anti")
-    met = _meetings(paired, members, large, block_size).where("article_a != article_b").distinct()
+    large = _LargeBaskets(members, block_size)
 
-    def counted(rows: DataFrame, article: str, neighbours: Column) -> DataFrame:
-        return rows.select(F.col(article).alias("article_id"), neighbours.alias("neighbours"))
+    def met_by(among: DataFrame) -> DataFrame:
+        return large.meetings(among, members).where("article_a != article_b").distinct()
 
-    if held is None:
-        parts = counted(met, "article_a", F.lit(1))
-    else:
-        repeats = met.join(_holding(held, "article_a"), "article_a").join(
-            _holding(members, "article_b"), ["basket", "article_b"], "left_semi"
-        )
+    if large.exist:
+        held = large.largest(1)
+        met = met_by(members.join(held, _MEMBERSHIP, "left_anti"))
+        counted_twice = large.shared(met, held, "article_a", "article_b")
         parts = (
-            counted(met, "article_a", F.lit(1))
-            .union(counted(repeats, "article_a", F.lit(-1)))
-            .union(counted(held, "article_id", F.col("basket_size") - 1))
+            held.select("article_id", F.col("basket_size") - 1)
+            .union(met.select("article_a", F.lit(1)))
+            .union(counted_twice.select("article_a", F.lit(-1)))
         )
-    return parts.groupBy("article_id").agg(F.sum("neighbours").alias("neighbours"))
+    else:
+        parts = met_by(members).select("article_a", F.lit(1))
+    return parts.toDF("article_id", "n").groupBy("article_id").agg(F.sum("n").alias("neighbours"))

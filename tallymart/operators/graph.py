@@ -1,13 +1,17 @@
-"""Iterative graph measures. Each pass is checkpointed, so a lost executor repeats one at most."""
+"""Iterative graph measures.
 
-from __future__ import annotations
+Every pass is written as a table in the shared folder, so a lost executor repeats one pass at most.
+A checkpoint would not do: it inherits the size estimate of its plan, which every join multiplies,
+and after some twenty passes Spark spends minutes on that number alone.
+"""
 
-from itertools import count
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.sources.scratch import checkpointed, staged
+from tallymart.operators.joins import join_totals
+from tallymart.sources.scratch import staged
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -17,45 +21,45 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_leader", column)).select(rows.columns)
 
 
+def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's ``leader``, found in two steps to the neighbour that drew the lowest lot."""
+    ends = edges.withColumn("node", F.explode(F.array("one", "other")))
+    lots = (
+        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node"))
+        for end in ("one", "other")
+    )
+    step = staged(ends.groupBy("node").agg(F.min(F.least(*lots))["node"].alias("leader")))
+    return _relabel(step, "leader", step)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` of a two-column table of links, with its component's lowest node and size.
+    """Each ``node`` of a stored two-column table of links, with its component's lowest node and size.
 
-    In every pass each node follows the first of its neighbours, or itself, in a fresh pseudo-random
-    order, and nodes with one leader merge (randomised contraction). The graph shrinks by a constant
-    factor per pass, so even a long chain takes a logarithmic number of them.
+    In every pass the nodes draw fresh lots, and nodes with the same leader merge (randomised
+    contraction). The graph shrinks by a constant factor each time, so even a long chain takes only
+    a logarithmic number of passes.
     """
-    edges = checkpointed(links.toDF("one", "other").where("one != other"))
-    mergers = []
-    for seed in count():
-        if edges.isEmpty():
-            break
-        ends = edges.select(F.explode(F.array("one", "other")).alias("node"), "one", "other")
-        first = F.least(
-            *(
-                F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node"))
-                for end in ("one", "other")
-            )
-        )
-        leaders = checkpointed(ends.groupBy("node").agg(F.min(first)["node"].alias("leader")))
+    edges = links.toDF("one", "other").where("one != other")
+    mergers: list[DataFrame] = []
+    while not edges.isEmpty():
+        leaders = _choose_leaders(edges, seed=len(mergers))
         mergers.append(leaders)
         merged = _relabel(_relabel(edges, "one", leaders), "other", leaders).where("one != other")
         ordered = merged.select(F.least("one", "other"), F.greatest("one", "other"))
-        edges = checkpointed(ordered.toDF("one", "other").distinct())
+        edges = staged(ordered.toDF("one", "other").distinct())
 
     # The last and smallest merger is applied first, so the large tables are joined only once.
     leaders = edges.toDF("node", "leader")
     for merger in reversed(mergers):
         leaders = _relabel(merger, "leader", leaders)
-    leaders = checkpointed(leaders)
+    leaders = staged(leaders)
     components = leaders.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
     return leaders.join(staged(components), "leader").drop("leader")
 
 
-def basket_page_rank(
-    members: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
-) -> DataFrame:
+def basket_page_rank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The PageRank ``score`` of each article that shares a basket with another.
 
     Two articles are tied by the number of baskets they share, but those ties are never listed: a
@@ -64,12 +68,15 @@ def basket_page_rank(
 
     The ties are symmetric, so the scores solve a positive definite linear system, and conjugate
     gradients reach them in a fraction of the steps that repeating the walk would take. The
-    iteration ends once every score is provably within ``tolerance`` of its limit, relatively.
+    iteration ends once every score is within ``tolerance`` of its limit, relatively.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"The damping factor must be at least 0 and below 1, got {damping}")
-    sizes = members.groupBy("basket").agg((F.count("*") - 1).alias("companions"))
-    members = staged(members.join(staged(sizes.where("companions > 0")), "basket"))
+    baskets = members.groupBy("basket").agg((F.count("*") - 1).alias("companions"))
+    # Baskets are shuffled in every step, so they get a short number for a name.
+    baskets = baskets.where("companions > 0").withColumn("number", F.monotonically_increasing_id())
+    members = members.join(staged(baskets), "basket")
+    members = staged(members.select(F.col("number").alias("basket"), "article_id", "companions"))
     degrees = members.groupBy("article_id").agg(F.sum("companions").alias("degree"))
 
     # With degrees D and ties W, solve (D - damping * W) * solution = 1. The residual is what is
@@ -77,19 +84,19 @@ def basket_page_rank(
     degree, solution, residual, direction, image = map(
         F.col, ("degree", "solution", "residual", "direction", "image")
     )
-    state = checkpointed(
-        degrees.withColumns({"solution": F.lit(0.0), "residual": F.lit(1.0), "direction": 1 / degree})
-    )
+    measures = [
+        F.count("*").alias("articles"),
+        F.max(F.abs(residual)).alias("error"),
+        F.sum(residual * residual / degree).alias("residual_norm"),
+        F.sum(direction * image).alias("curvature"),
+        F.sum(residual * image / degree).alias("overlap"),
+        F.sum(image * image / degree).alias("image_norm"),
+    ]
+    start = {"solution": F.lit(0.0), "residual": F.lit(1.0), "direction": 1 / degree}
+    state = staged(degrees.withColumns(start))
     while True:
-        state = checkpointed(_with_image(state, members, damping))
-        sums = state.agg(
-            F.count("*").alias("articles"),
-            F.max(F.abs(residual)).alias("error"),
-            F.sum(residual * residual / degree).alias("residual_norm"),
-            F.sum(direction * image).alias("curvature"),
-            F.sum(residual * image / degree).alias("overlap"),
-            F.sum(image * image / degree).alias("image_norm"),
-        ).first()
+        state = staged(_with_image(state, members, damping))
+        sums = state.agg(*measures).first()
         if sums.articles == 0 or sums.error <= tolerance:
             break
         stride = sums.residual_norm / sums.curvature
@@ -112,10 +119,10 @@ def _with_image(state: DataFrame, members: DataFrame, damping: float) -> DataFra
     offered = members.join(state.select("article_id", "direction"), "article_id")
     pooled = offered.groupBy("basket").agg(F.sum("direction").alias("pooled"))
     received = (
-        members.join(pooled, "basket")
+        join_totals(members, pooled, "basket")
         .groupBy("article_id")
         .agg(F.sum("pooled").alias("pooled"), F.count("*").alias("baskets"))
     )
     from_others = F.col("pooled") - F.col("baskets") * F.col("direction")
     image = F.col("degree") * F.col("direction") - damping * from_others
-    return state.join(received, "article_id").select(*state.columns, image.alias("image"))
+    return received.join(state, "article_id").select(*state.columns, image.alias("image"))

@@ -1,4 +1,4 @@
-"""Joins on keys in which null is a value like any other."""
+"""Joins for keys that may be null or hot."""
 
 from __future__ import annotations
 
@@ -11,7 +11,18 @@ from pyspark.sql import functions as F
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join on equally named ``keys`` in which null matches null."""
+    """An inner, left or semi join on equally named ``keys`` in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, *keys: str) -> DataFrame:
+    """An inner join of ``rows`` to an aggregate by ``keys``, in which a hot key can be split.
+
+    Spark would reuse the aggregate's partitioning, and adaptive execution splits a skewed
+    partition only where both sides come straight from a shuffle. Matching on a hash of the keys as
+    well gives the totals that shuffle, at one row per key.
+    """
+    rows, totals = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, totals))
+    return rows.join(totals, [*keys, "_key_hash"]).drop("_key_hash")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from tallymart.functions.dates import day_of, in_month_range, month_of
 from tallymart.functions.money import AMOUNT_TYPE, currency_code, is_price, parse_price, times_rate
 from tallymart.functions.rates import is_well_formed, parse_rate, rate_text
 from tallymart.months import as_date
-from tallymart.operators.rows import repeat_rows
+from tallymart.operators.rows import repeat_rows, where_computed
 
 
 def with_month(
@@ -26,16 +26,20 @@ def with_month(
 
 def with_day(purchases: DataFrame, last: date | str | None = None) -> DataFrame:
     """The purchases that have a real day, up to ``last``, with that day as ``purchase_day``."""
-    day = F.col("purchase_day")
-    dated = purchases.withColumn("purchase_day", day_of(F.col("t_dat")))
-    return dated.where(day.isNotNull() if last is None else day <= as_date(last))
+    t_dat = F.col("t_dat")
+    if last is not None:
+        purchases = purchases.where(t_dat < (as_date(last) + timedelta(days=1)).isoformat())
+    dated = purchases.withColumn("purchase_day", day_of(t_dat))
+    return where_computed(dated, F.col("purchase_day").isNotNull())
 
 
 def with_rate(rows: DataFrame, currency: str, name: str, needed: Column | None = None) -> DataFrame:
     """Add each row's own rate for ``currency`` as ``name``, skipping rows where it isn't needed."""
-    text = rate_text(F.col("current_exchange_rate"), currency)
+    dictionary = F.col("current_exchange_rate")
+    if needed is not None:
+        dictionary = F.when(needed, dictionary)
     # The text gets a column of its own, so that the dictionary is matched only once per row.
-    matched = rows.withColumn(name, text if needed is None else F.when(needed, text))
+    matched = rows.withColumn(name, rate_text(dictionary, currency))
     return matched.withColumn(name, parse_rate(F.col(name)))
 
 

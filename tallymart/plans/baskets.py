@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallymart.operators.baskets import club_baskets, frequent_pairs, neighbour_counts
 from tallymart.operators.graph import basket_page_rank, connected_components
 from tallymart.operators.masters import with_product_group
-from tallymart.sources.scratch import checkpointed
+from tallymart.sources.scratch import checkpointed, staged
 from tallymart.sources.tables import RetailData
 
 
@@ -67,7 +67,7 @@ def article_families(
     busier = F.greatest("baskets_a", "baskets_b")
     is_strong = F.col("pair_baskets") * min_share.denominator >= busier * min_share.numerator
     pairs = frequent_pairs(members, min_baskets)
-    links = checkpointed(pairs.where(is_strong).select("article_a", "article_b"))
+    links = staged(pairs.where(is_strong).select("article_a", "article_b"))
 
     families = connected_components(links).toDF("article_id", "family_id", "family_size")
     ends = links.select(F.explode(F.array("article_a", "article_b")).alias("article_id"))
