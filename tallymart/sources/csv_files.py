@@ -28,8 +28,9 @@ PURCHASE_LINES_FILE = "transactions_train.csv"
 PURCHASES_FILE = "transactions_train_with_currency.csv"
 
 # Spark turns bare empty fields into its null marker. With a marker that is not a character,
-# quoted empty fields are no longer mistaken for it.
-_READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "\uffff"}
+# quoted empty fields are no longer mistaken for it. Every file's header is checked, since a file
+# with its columns in another order would otherwise be misread without notice.
+_READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "\uffff", "enforceSchema": False}
 _WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,

@@ -92,11 +92,11 @@ class MonthTable:
         if batch_id is not None and self._read_note(_BATCH_NOTE) == batch_id:
             return
         with cached(changes), step_folder(self.spark, "merge") as folder:
-            stored = self.read(months_in(changes))
-            merged = join_path(folder, "rows")
-            combine(stored, changes).select(*self.schema).write.parquet(merged)
-            self._write_note(_PENDING_NOTE, {"rows": merged, "batch_id": batch_id})
-            self.recover()
+            if months := months_in(changes):
+                merged = join_path(folder, "rows")
+                combine(self.read(months), changes).select(*self.schema).write.parquet(merged)
+                self._write_note(_PENDING_NOTE, {"rows": merged, "batch_id": batch_id})
+                self.recover()
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Add ``changes`` in place of the stored rows with their ``key``; null matches null."""
