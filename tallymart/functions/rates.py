@@ -34,7 +34,7 @@ _PEEK_NUMBER = rf"""(?=(?<quote>['"]?+)({_NUMBER}(?=\k<quote>{_GAP}[,}}])|))"""
 
 def _object_pattern(entry: str) -> str:
     """A whole flat object in which every entry matches ``entry``."""
-    entry_end = rf"{_GAP}(?:,{_GAP}(?=['\"])|(?=\}}))"
+    entry_end = rf"""{_GAP}(?:,{_GAP}(?=['"])|(?!['"]))"""
     return rf"\A{_GAP}\{{{_GAP}(?:{entry}{entry_end})*+\}}{_GAP}\z"
 
 

@@ -30,8 +30,8 @@ def upper(text: Column) -> Column:
 
 
 def lines(text: Column) -> Column:
-    """The non-empty lines of a text, whether they end in CRLF, CR or LF."""
-    return F.array_remove(F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n"), "")
+    """The pieces of a text between CR and LF characters; a CRLF leaves an empty one."""
+    return F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n")
 
 
 def spellings(text: Column) -> Column:

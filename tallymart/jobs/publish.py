@@ -17,15 +17,18 @@ from tallymart.sources.snapshot_table import SnapshotTable
 from tallymart.sources.tables import RetailData
 
 
-def _store_by_month(rows: DataFrame, table_folder: str) -> DataFrame:
-    table = MonthTable(rows.sparkSession, table_folder, dict(rows.dtypes))
+def _store_by_month(rows: DataFrame, table_folder: str, rebalance: bool = True) -> DataFrame:
+    table = MonthTable(rows.sparkSession, table_folder, dict(rows.dtypes), rebalance)
     table.replace_all(rows)
     return table.read()
 
 
 def publish_enriched_purchases(data: RetailData, table_folder: str) -> DataFrame:
-    """Store typed, priced purchases by month, so that later jobs read only the months they need."""
-    return _store_by_month(exchange.enrich_purchases(data), table_folder)
+    """Store typed, priced purchases by month, so that later jobs read only the months they need.
+
+    Purchases lie roughly in date order already, so they are not shuffled for the write.
+    """
+    return _store_by_month(exchange.enrich_purchases(data), table_folder, rebalance=False)
 
 
 def publish_exchange_rates(purchases: DataFrame, table_folder: str) -> DataFrame:
@@ -49,12 +52,12 @@ def publish_lifetime_mart(data: RetailData, table_folder: str) -> DataFrame:
 
 
 def export_offer_arms(data: RetailData, output_folder: str, part_date: date | str, level: int) -> DataFrame:
-    """Export the month's offer list as two CSV folders, ``offer`` and ``control``."""
+    """Export the month's offer list as two new CSV folders, ``offer`` and ``control``."""
     folders = {arm: join_path(output_folder, arm) for arm in ("offer", "control")}
     sample = loyalty.offer_control_sample(data.purchases, data.customers, part_date, level)
     with cached(sample):
         for arm, folder in folders.items():
-            write_csv(sample.where(F.col("arm") == arm), folder, mode="overwrite")
+            write_csv(sample.where(F.col("arm") == arm), folder)
     schema = dict(sample.dtypes)
     arms = (read_written_csv(data.spark, folder, schema, multiline=True) for folder in folders.values())
     return reduce(DataFrame.union, arms)

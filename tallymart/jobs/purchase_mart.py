@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.money import is_price, parse_price
-from tallymart.months import month_prefix
+from tallymart.months import month_end, month_prefix
 from tallymart.plans.deliveries import PURCHASE_FIELDS, split_purchase_lines
 from tallymart.plans.marts import PURCHASE_MART, purchase_mart
 from tallymart.sources.csv_files import (
@@ -20,6 +21,7 @@ from tallymart.sources.csv_files import (
     write_csv,
 )
 from tallymart.sources.filesystem import Files, join_path
+from tallymart.sources.month_table import MonthTable
 from tallymart.sources.scratch import cached
 from tallymart.sources.tables import RetailData
 from tallymart.sources.text_files import read_lines
@@ -28,6 +30,8 @@ from tallymart.sources.text_files import read_lines
 CUSTOMER_POSITIONS = {0: ("customer_id", "string"), 5: ("age", "int")}
 ARTICLE_POSITIONS = {0: ("article_id", "string"), 5: ("product_group_name", "string")}
 
+REJECTED_LINES = {"part_date": "date", "reason": "string", "value": "string"}
+
 
 def run_purchase_mart(
     spark: SparkSession,
@@ -39,23 +43,27 @@ def run_purchase_mart(
 ) -> DataFrame:
     """Export the purchase mart of one month to the CSV folder ``output``, and read it back.
 
-    Lines of the month without a valid price go to the CSV folder ``rejects``, by default
+    Lines of the month without a valid price go to the table in ``rejects``, by default
     ``<output>_rejects``, with the reason. If ``output`` exists, the job fails and changes nothing.
     """
     if Files(spark, output).exists(output):
         raise FileExistsError(f"The output {output} exists already")
-    articles, customers = (
-        read_csv_positions(spark, join_path(data_folder, file), positions, multiline=True)
-        for file, positions in ((ARTICLES_FILE, ARTICLE_POSITIONS), (CUSTOMERS_FILE, CUSTOMER_POSITIONS))
+    path_of = partial(join_path, data_folder)
+    articles = read_csv_positions(spark, path_of(ARTICLES_FILE), ARTICLE_POSITIONS, multiline=True)
+    customers = read_csv_positions(
+        spark, path_of(CUSTOMERS_FILE), CUSTOMER_POSITIONS, multiline=True
     )
-    lines = read_lines(spark, join_path(data_folder, PURCHASE_LINES_FILE), line_separator)
+    lines = read_lines(spark, path_of(PURCHASE_LINES_FILE), line_separator)
 
     with cached(lines.where(F.col("value").startswith(month_prefix(part_date)))) as of_month:
         fields, price = split_purchase_lines(of_month), F.col("price")
         reason = F.when(price.isNull(), "short").otherwise("bad_price")
-        rejected = fields.where(~is_price(price)).select(reason.alias("reason"), "value")
+        rejected = fields.where(~is_price(price)).withColumns(
+            {"part_date": F.lit(month_end(part_date)), "reason": reason}
+        )
         # The mart comes last, so a run that fails here can be repeated as it is.
-        write_csv(rejected, rejects or output.rstrip("/") + "_rejects", mode="overwrite")
+        reject_table = MonthTable(spark, rejects or f"{output.rstrip('/')}_rejects", REJECTED_LINES)
+        reject_table.replace(rejected, [part_date])
 
         purchases = fields.where(is_price(price)).withColumn("price", parse_price(price))
         data = RetailData(purchases.select(*PURCHASE_FIELDS), articles, customers)

@@ -118,10 +118,13 @@ def _scored_buyers(model: GeneralizedLinearRegressionModel, snapshots: DataFrame
 def learn_return_propensity(
     purchases: DataFrame, customers: DataFrame, part_date: date | str, model_folder: str
 ) -> DataFrame:
-    """Give each buyer of a month the ``probability`` of buying in the next, and save the model."""
+    """Give each buyer of a month the ``probability`` of buying in the next.
+
+    The model is saved in the new folder ``model_folder``.
+    """
     past, present = _past_and_present(purchases, customers, part_date)
     model = _fit(past.where(F.col("loyal_months_nr") > 0), F.col("returned"), "binomial")
-    model.write().overwrite().save(model_folder)
+    model.save(model_folder)
     return _scored_buyers(model, present)
 
 

@@ -76,7 +76,7 @@ def recommend_articles(data: RetailData, part_date: date | str, picks: int = 10)
         .join(catalogue, "article_id")
     )
     history = bought.where("in_history")
-    pages = _lists_to_read(of_reachable_customers(history, data.customers), picks)
+    pages = of_reachable_customers(_lists_to_read(history, picks), data.customers)
     heads = pages.join(staged(_best_seller_lists(history)), ["list", "page"])
 
     # On the list of all articles the customer's liking for the group is unknown and counts as none.

@@ -25,46 +25,45 @@ def _share_sums(assigned: DataFrame) -> DataFrame:
 
 
 class _Centres:
-    """The mean profiles of the segments: one number per segment and product group."""
+    """The mean profiles of the segments in use: one number per segment and product group."""
 
     def __init__(self, assigned: DataFrame):
-        sums = sorted(_share_sums(assigned).collect())
+        sums = _share_sums(assigned).collect()
         sizes: Counter[int] = Counter()
         for row in sums:
             sizes[row.segment] += row.counted
-        means: dict[int, dict[str, float]] = defaultdict(dict)
-        for row in sums:
-            means[row.segment][row.product_group_name] = row.shares / sizes[row.segment]
-        centres = [
-            {"segment": segment, "square": sum(share**2 for share in mean.values()), "mean": mean}
-            for segment, mean in means.items()
-        ]
+        self._segments = sorted(sizes)
+        self._means: dict[str, list[float]] = defaultdict(lambda: [0.0] * len(sizes))
+        self._squares = [0.0] * len(sizes)
         # The sum of squared distances falls by exactly as much as this rises.
-        self.explained = sum(sizes[centre["segment"]] * centre["square"] for centre in centres)
-        self._centres = F.from_json(
-            F.lit(json.dumps(centres)), "array<struct<segment:int,square:double,mean:map<string,double>>>"
-        )
+        self.explained = 0.0
+        for row in sorted(sums):
+            place, mean = self._segments.index(row.segment), row.shares / sizes[row.segment]
+            self._means[row.product_group_name][place] = mean
+            self._squares[place] += mean * mean
+            self.explained += row.shares * mean
+
+    def _squared_distances(self) -> Column:
+        """From the row's profile to each mean, worked out over the profile's own groups only."""
+        means = F.from_json(F.lit(json.dumps(self._means)), "map<string,array<double>>")
 
-    @staticmethod
-    def _squared_distance(centre: Column) -> Column:
-        def add(total: Column, entry: Column) -> Column:
-            mean = F.coalesce(F.try_element_at(centre["mean"], entry["group"]), F.lit(0.0))
-            return total + entry["share"] * (entry["share"] - 2 * mean)
+        def add(totals: Column, entry: Column) -> Column:
+            share = entry["share"]
+            return F.zip_with(
+                totals, means[entry["group"]], lambda total, mean: total + share * (share - 2 * mean)
+            )
 
-        return F.aggregate("profile", centre["square"], add)
+        return F.aggregate("profile", F.from_json(F.lit(str(self._squares)), "array<double>"), add)
 
     def nearest(self) -> Column:
         """The segment whose mean lies nearest to the row's profile."""
-        candidates = F.transform(
-            self._centres,
-            lambda centre: F.struct(self._squared_distance(centre), centre["segment"].alias("segment")),
-        )
-        return F.array_min(candidates)["segment"]
+        segments = F.lit(self._segments).alias("segment")
+        return F.array_min(F.arrays_zip(self._squared_distances(), segments))["segment"]
 
     def own_distance(self) -> Column:
         """The distance from the row's profile to the mean of its ``segment``."""
-        own = F.filter(self._centres, lambda centre: centre["segment"] == F.col("segment"))
-        square = F.get(F.transform(own, self._squared_distance), 0)
+        place = F.array_position(F.lit(self._segments).cast("array<int>"), F.col("segment"))
+        square = F.element_at(self._squared_distances(), place.cast("int"))
         return F.sqrt(F.greatest(square, F.lit(0.0)))
 
 
@@ -88,8 +87,8 @@ def learn_segments(
 ) -> DataFrame:
     """Give each buyer of a grouped article a ``segment`` and their ``distance`` from its mean.
 
-    The mean profiles are written to ``profiles_folder``. The search ends when a pass improves the
-    fit by less than ``tolerance``.
+    The mean profiles are written to the new folder ``profiles_folder``. The search ends when a pass
+    improves the fit by less than ``tolerance``.
     """
     profiles = checkpointed(group_profiles(purchases, articles).where(F.col("grouped_rows") > 0))
     assigned = profiles.withColumn("segment", _by_favourite(profiles, segments))
@@ -104,7 +103,7 @@ def learn_segments(
         customers.alias("customers"),
         "product_group_name",
         (F.col("shares") / customers).alias("mean_share"),
-    ).write.parquet(profiles_folder, mode="overwrite")
+    ).write.parquet(profiles_folder)
     return assigned.select(
         "customer_id", "grouped_rows", "segment", centres.own_distance().alias("distance")
     )

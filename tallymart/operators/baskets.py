@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.purchases import with_day
 from tallymart.operators.ranking import top_per_group
-from tallymart.sources.scratch import staged
+from tallymart.sources.scratch import checkpointed, staged
 
 # A basket with more articles than this is large, and is paired in blocks of about this size.
 BLOCK_SIZE = 1024
@@ -22,17 +22,18 @@ _MEMBERSHIP = ["basket", "article_id"]
 _PAIR = ["article_a", "article_b"]
 
 
-def club_baskets(purchases: DataFrame, customers: DataFrame) -> DataFrame:
-    """The memberships of baskets, a basket being what one club member bought on one day."""
+def club_purchases(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each purchased article with its ``basket``: what one club member bought on one day."""
     members = customers.where(F.col("club_member_status").isNotNull())
-    bought = with_day(purchases).where(F.col("article_id").isNotNull())
+    bought = with_day(purchases.dropna(subset="article_id")).join(members, "customer_id")
     # A date has a fixed width, so no two baskets share this text.
-    basket = F.concat(F.col("purchase_day").cast("string"), F.col("customer_id"))
-    return (
-        bought.join(members, "customer_id", "left_semi")
-        .select(basket.alias("basket"), "article_id")
-        .distinct()
-    )
+    basket = F.concat(F.substring("t_dat", 1, 10), F.col("customer_id"))
+    return bought.select(basket.alias("basket"), "article_id")
+
+
+def club_baskets(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    """The stored memberships of all baskets of club members."""
+    return checkpointed(club_purchases(purchases, customers).distinct())
 
 
 class _LargeBaskets:
@@ -42,8 +43,8 @@ class _LargeBaskets:
         self.block_size = block_size
         sizes = members.groupBy("basket").agg(F.count("*").alias("basket_size"))
         self.sizes = staged(sizes.where(F.col("basket_size") > block_size))
-        self.exist = not self.sizes.isEmpty()
-        self.members = staged(members.join(self.sizes, "basket")) if self.exist else None
+        self.number = self.sizes.count()
+        self.members = staged(members.join(self.sizes, "basket")) if self.number else None
 
     def largest(self, per_article: int) -> DataFrame:
         """Each article's memberships of its largest baskets, in one order for all articles."""
@@ -59,7 +60,7 @@ class _LargeBaskets:
 
     def meetings(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """A row per ``article_a`` of ``left``, ``article_b`` of ``right`` and basket they share."""
-        if self.exist:
+        if self.number:
             left = self._in_blocks(left, own="block_a", other="block_b")
             right = self._in_blocks(right, own="block_b", other="block_a")
         keys = [name for name in left.columns if name != "article_id"]
@@ -99,9 +100,10 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK
         meetings = large.meetings(among, among).where("article_a < article_b")
         return meetings.groupBy(*_PAIR).agg(F.count("*").alias("pair_baskets"))
 
-    if large.exist:
+    if large.number:
         held = large.largest(min_baskets - 1)
-        found = staged(count_meetings(paired.join(held, _MEMBERSHIP, "left_anti")))
+        found = count_meetings(paired.join(held, _MEMBERSHIP, "left_anti"))
+        found = staged(found.where(F.col("pair_baskets") + large.number >= min_baskets))
         missed = large.shared(found, held, "article_a", "article_b").union(
             large.shared(found, held, "article_b", "article_a")
         )
@@ -128,7 +130,7 @@ def neighbour_counts(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFr
     def met_by(among: DataFrame) -> DataFrame:
         return large.meetings(among, members).where("article_a != article_b").distinct()
 
-    if large.exist:
+    if large.number:
         held = large.largest(1)
         met = met_by(members.join(held, _MEMBERSHIP, "left_anti"))
         counted_twice = large.shared(met, held, "article_a", "article_b")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.joins import join_totals
+from tallymart.operators.joins import splittable_join
 from tallymart.sources.scratch import staged
 
 
@@ -119,7 +119,7 @@ def _with_image(state: DataFrame, members: DataFrame, damping: float) -> DataFra
     offered = members.join(state.select("article_id", "direction"), "article_id")
     pooled = offered.groupBy("basket").agg(F.sum("direction").alias("pooled"))
     received = (
-        join_totals(members, pooled, "basket")
+        splittable_join(members, pooled, "basket")
         .groupBy("article_id")
         .agg(F.sum("pooled").alias("pooled"), F.count("*").alias("baskets"))
     )

@@ -17,12 +17,12 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, *keys: str) -> DataFrame:
-    """An inner join of ``rows`` to an aggregate by ``keys``, in which a hot key can be split.
+def splittable_join(rows: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:
+    """An inner join to a ``lookup`` with one row per key, in which a hot key can be split.
 
-    Spark would reuse the aggregate's partitioning, and adaptive execution splits a skewed
-    partition only where both sides come straight from a shuffle. Matching on a hash of the keys as
-    well gives the totals that shuffle, at one row per key.
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle
+    and no later step relies on the partitioning. An aggregate by the key, before or after the
+    join, rules that out. Matching on a hash of the key as well gives the join its own shuffle.
     """
-    rows, totals = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, totals))
-    return rows.join(totals, [*keys, "_key_hash"]).drop("_key_hash")
+    rows, lookup = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    return rows.join(lookup, [*keys, "_key_hash"]).drop("_key_hash")

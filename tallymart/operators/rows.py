@@ -21,7 +21,13 @@ def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
 
 
 def repeat_rows(rows: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
-    """Give each row as often as its positive ``times`` column says, in chunks over many tasks."""
-    starts = F.sequence(F.lit(0).cast("bigint"), F.col(times) - 1, F.lit(chunk).cast("bigint"))
-    chunks = rows.withColumn("_start", F.explode(starts)).repartition(*rows.columns, "_start")
-    return _copies(chunks, F.least(F.col(times) - F.col("_start"), F.lit(chunk))).drop("_start")
+    """Give each row as often as its ``times`` column says.
+
+    A row with more than ``chunk`` copies is written out in chunks, by many tasks.
+    """
+    copies = F.col(times)
+    starts = F.sequence(F.lit(0).cast("bigint"), copies - 1, F.lit(chunk).cast("bigint"))
+    chunks = rows.where(copies > chunk).withColumn("_start", F.explode(starts))
+    chunks = chunks.repartition(*chunks.columns)
+    many = _copies(chunks, F.least(copies - F.col("_start"), F.lit(chunk))).drop("_start")
+    return _copies(rows.where(copies <= chunk), copies).union(many)

@@ -9,14 +9,18 @@ from tallymart.functions.text import STANDARD_ALPHABET, lines, word_runs, words
 
 
 def line_words(texts: DataFrame, column: str, alphabet: str = STANDARD_ALPHABET) -> DataFrame:
-    """One row per non-empty line of ``column``, with the array of its ``words``."""
+    """One row per line of ``column``, with the array of its ``words``."""
     by_line = texts.withColumn(column, F.explode(lines(F.col(column))))
     return by_line.withColumn("words", words(F.col(column), alphabet)).drop(column)
 
 
-def word_pairs(texts: DataFrame, column: str = "value") -> DataFrame:
-    """One row per two neighbouring words of a line, as ``first_word`` and ``second_word``."""
-    pairs = F.inline(word_runs(F.col("words"), 2)).alias("first_word", "second_word")
+def words_with_next(texts: DataFrame, column: str = "value") -> DataFrame:
+    """One row per ``word``, with the ``next_word`` of its line, which is null after the last.
+
+    A line without words gives one row in which both are null.
+    """
+    following = F.slice("words", 2, F.array_size("words"))
+    pairs = F.inline_outer(F.arrays_zip("words", following)).alias("word", "next_word")
     return line_words(texts, column).select("*", pairs).drop("words")
 
 

@@ -9,7 +9,12 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.baskets import club_baskets, frequent_pairs, neighbour_counts
+from tallymart.operators.baskets import (
+    club_baskets,
+    club_purchases,
+    frequent_pairs,
+    neighbour_counts,
+)
 from tallymart.operators.graph import basket_page_rank, connected_components
 from tallymart.operators.masters import with_product_group
 from tallymart.sources.scratch import checkpointed, staged
@@ -18,7 +23,7 @@ from tallymart.sources.tables import RetailData
 
 def article_pairs(purchases: DataFrame, customers: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Pairs of articles that share at least ``min_baskets`` baskets, with their lift."""
-    members = checkpointed(club_baskets(purchases, customers))
+    members = club_baskets(purchases, customers)
     all_baskets = members.select("basket").distinct().count()
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
     lift = F.col("pair_baskets") * float(all_baskets) / by_chance
@@ -33,9 +38,9 @@ def frequent_group_sets(
     FP-growth finds them without listing the subsets of any basket. Baskets in which no article has
     a group don't count.
     """
-    members = with_product_group(club_baskets(data.purchases, data.customers), data.articles)
+    bought = with_product_group(club_purchases(data.purchases, data.customers), data.articles)
     baskets = checkpointed(
-        members.dropna(subset="product_group_name")
+        bought.dropna(subset="product_group_name")
         .groupBy("basket")
         .agg(F.collect_set("product_group_name").alias("items"))
         .select("items")
@@ -63,7 +68,7 @@ def article_families(
     Two articles are linked if they share ``min_baskets`` baskets and ``min_share`` of the baskets
     of each. A family is named by its lowest article id; an unlinked article is a family of one.
     """
-    members = checkpointed(club_baskets(purchases, customers))
+    members = club_baskets(purchases, customers)
     busier = F.greatest("baskets_a", "baskets_b")
     is_strong = F.col("pair_baskets") * min_share.denominator >= busier * min_share.numerator
     pairs = frequent_pairs(members, min_baskets)
@@ -83,5 +88,5 @@ def article_families(
 
 def article_rank(purchases: DataFrame, customers: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each article that shares a basket, with its neighbours and its weighted PageRank."""
-    members = checkpointed(club_baskets(purchases, customers))
+    members = club_baskets(purchases, customers)
     return neighbour_counts(members).join(basket_page_rank(members, damping), "article_id")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tallymart.functions.dates import day_of
 from tallymart.functions.money import parse_price
 from tallymart.functions.records import null_if_empty, record_fields
+from tallymart.operators.joins import splittable_join
+from tallymart.operators.rows import where_computed
 from tallymart.sources.scratch import staged
 from tallymart.sources.tables import TABLES
 
@@ -70,7 +72,7 @@ def accepted_purchases(judged: DataFrame) -> DataFrame:
 
 def refused_lines(judged: DataFrame) -> DataFrame:
     """The judged lines that should have held data but don't, with the ``reason``."""
-    refused = judged.where(~F.col("verdict").isin(ACCEPTED, "header", "blank"))
+    refused = where_computed(judged, ~F.col("verdict").isin(ACCEPTED, "header", "blank"))
     return refused.withColumnRenamed("verdict", "reason").select(*QUARANTINE)
 
 
@@ -81,7 +83,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def purchase_csv_audit(lines: DataFrame) -> DataFrame:
     """Per file and verdict, how many lines got it, where it first occurs and its share."""
-    with_header = lines.join(file_headers(lines), "file_name")
+    with_header = splittable_join(lines, file_headers(lines), "file_name")
     judged = judge_purchase_lines(with_header, is_header=F.col("value") == F.col("header"))
     counts = judged.groupBy("file_name", "verdict").agg(
         F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no")
@@ -166,7 +168,7 @@ def csv_column_types(lines: DataFrame) -> DataFrame:
     columns = headers.select("file_name", F.posexplode("names").alias("field_position", "column_name"))
 
     widths = headers.select("file_name", "header", F.array_size("names").alias("width"))
-    records = lines.join(widths, "file_name").where((value != "") & (value != header))
+    records = splittable_join(lines, widths, "file_name").where((value != "") & (value != header))
     records = records.select("file_name", "width", record_fields(value).alias("fields"))
     of_full_width = F.when(F.array_size("fields") == F.col("width"), F.col("fields"))
     fields = records.select("file_name", F.posexplode(of_full_width).alias("field_position", "field"))

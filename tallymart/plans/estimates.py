@@ -7,12 +7,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallymart.functions.text import words
-from tallymart.functions.text import lines as lines_of
 from tallymart.operators.customer_months import monthly_spend, of_named_buyers
 from tallymart.operators.masters import with_age_band, with_product_group
 from tallymart.operators.purchases import with_month
-from tallymart.operators.terms import terms
+from tallymart.operators.terms import terms, words_with_next
 
 # 2 ** 14 HyperLogLog registers take 16 KB and have a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -20,13 +18,6 @@ _REGISTER_BITS = 14
 # A frequent-items sketch miscounts by at most this factor times all items, over its capacity.
 _FREQUENT_ITEMS_ERROR = 3.5
 
-BUYER_SKETCHES = {
-    "part_date": "date",
-    "product_group_name": "string",
-    "purchase_rows": "bigint",
-    "buyer_sketch": "binary",
-}
-
 
 def _distinct_sketch(*values: Column) -> Column:
     """A sketch of the distinct ``values`` whose last is not null.
@@ -112,16 +103,9 @@ def vocabulary_growth(lines: DataFrame) -> DataFrame:
 
     A month whose lines hold no word is listed too.
     """
-    line_words = F.col("words")
-    following = F.slice(line_words, 2, F.greatest(F.array_size(line_words), F.lit(1)))
-    by_line = lines.select(
-        F.last_day("load_date").alias("load_month"),
-        F.explode_outer(lines_of(F.col("value"))).alias("line"),
-    )
-    by_word = by_line.select("load_month", words(F.col("line")).alias("words")).select(
-        "load_month", F.inline_outer(F.arrays_zip(line_words, following)).alias("word", "next_word")
-    )
-    months = by_word.groupBy("load_month").agg(
+    load_month = F.last_day("load_date").alias("load_month")
+    by_month = words_with_next(lines).groupBy(load_month)
+    months = by_month.agg(
         F.count("word").alias("words"),
         _distinct_sketch(F.col("word")).alias("word_sketch"),
         _distinct_sketch(F.col("word"), F.col("next_word")).alias("bigram_sketch"),

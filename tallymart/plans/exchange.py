@@ -21,6 +21,7 @@ from tallymart.functions.money import (
 )
 from tallymart.functions.rates import deciding_entries, dictionary_entries, parse_rate
 from tallymart.months import FIRST_MONTH
+from tallymart.operators.joins import splittable_join
 from tallymart.operators.masters import with_age_band
 from tallymart.operators.purchases import (
     failure_reason,
@@ -33,7 +34,7 @@ from tallymart.operators.purchases import (
 )
 from tallymart.operators.ranking import lower_quantiles
 from tallymart.operators.rows import where_computed
-from tallymart.sources.scratch import checkpointed
+from tallymart.sources.scratch import checkpointed, staged
 from tallymart.sources.tables import RetailData
 
 REPORTING_CURRENCIES = ("USD", "EUR", "BYN")
@@ -162,19 +163,23 @@ def rate_gap_fill(purchases: DataFrame) -> DataFrame:
 
 
 def rate_outliers(purchases: DataFrame, tolerance: Fraction = Fraction(1, 10)) -> DataFrame:
-    """USD rates that differ from their month's and currency's exact median by over ``tolerance``."""
+    """USD rates that differ by over ``tolerance`` from the median of their month and currency.
+
+    The exact medians come from counted dictionary texts. Only purchases that carry an outlying
+    text are then looked at for their buyers.
+    """
     keys = ["part_date", "currency"]
     rate, median = F.col("usd_rate"), F.col("median_rate")
-    rated = with_rate(with_month(purchases).dropna(subset="currency"), "USD", "usd_rate")
-    rates = checkpointed(
-        rated.groupBy(*keys, "usd_rate").agg(
-            F.count("*").alias("purchase_rows"), F.count_distinct("customer_id").alias("buyers")
-        )
-    )
-    medians = lower_quantiles(rates, keys, "usd_rate", {"median_rate": _HALF}, "purchase_rows")
+    dated = with_month(purchases)
+    rates = checkpointed(with_rate(_dictionaries(dated, "part_date"), "USD", "usd_rate"))
+    medians = lower_quantiles(rates, keys, "usd_rate", {"median_rate": _HALF}, "quotes")
     is_outlier = F.abs(rate - median) * tolerance.denominator > F.abs(median) * tolerance.numerator
-    outliers = rates.join(medians, keys).where(is_outlier)
-    return outliers.select(*keys, "usd_rate", "median_rate", "purchase_rows", "buyers")
+    outliers = staged(splittable_join(rates, medians, *keys).where(is_outlier))
+    return (
+        dated.join(outliers, [*keys, "current_exchange_rate"])
+        .groupBy(*keys, rate, median)
+        .agg(F.count("*").alias("purchase_rows"), F.count_distinct("customer_id").alias("buyers"))
+    )
 
 
 def constant_currency_spend(purchases: DataFrame, base_month: date | str = FIRST_MONTH) -> DataFrame:

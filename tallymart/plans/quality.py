@@ -15,6 +15,7 @@ from tallymart.operators.customer_months import CUSTOMER_MONTH, of_named_buyers
 from tallymart.operators.joins import null_safe_join
 from tallymart.operators.purchases import with_month, with_usd_price
 from tallymart.plans.refresh import days_after_close
+from tallymart.sources.scratch import staged
 from tallymart.sources.tables import RetailData
 
 
@@ -72,10 +73,7 @@ def unknown_keys(data: RetailData) -> DataFrame:
     known = data.customers.select(F.lit("customer"), "customer_id").union(
         data.articles.select(F.lit("article"), "article_id")
     )
-    known = known.toDF("kind", "unknown_id").withColumn("known", F.lit(True))
-    # An anti join could be moved below the aggregate, where a hot id still has all its rows.
-    matched = used.join(known, ["kind", "unknown_id"], "left")
-    return matched.where(F.col("known").isNull()).drop("known")
+    return used.join(known.toDF("kind", "unknown_id"), ["kind", "unknown_id"], "left_anti")
 
 
 def article_id_repair(purchases: DataFrame, articles: DataFrame) -> DataFrame:
@@ -103,6 +101,14 @@ def article_id_repair(purchases: DataFrame, articles: DataFrame) -> DataFrame:
     )
 
 
+def with_repaired_article_ids(purchases: DataFrame, articles: DataFrame) -> DataFrame:
+    """The purchases, with each id that ``article_id_repair`` can match replaced by its match."""
+    repairs = article_id_repair(purchases, articles).select("article_id", "matched_article_id")
+    matched = purchases.join(staged(repairs.dropna()), "article_id", "left")
+    repaired = matched.withColumn("article_id", F.coalesce("matched_article_id", "article_id"))
+    return repaired.select(purchases.columns)
+
+
 def late_arrival_report(purchases: DataFrame) -> DataFrame:
     """Per month and day after its close, the rows and buyers that arrived, and the share by then."""
     keys = ["part_date", "days_after_close"]

@@ -5,16 +5,13 @@ Unless a plan takes a column name, it reads a table of lines with the text in ``
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.aggregates import most_frequent, sum_if
 from tallymart.functions.text import STANDARD_ALPHABET, normalise, spellings
 from tallymart.operators.ranking import top_per_group, with_running_totals
-from tallymart.operators.terms import frequency_order, terms, word_pairs
+from tallymart.operators.terms import frequency_order, terms, words_with_next
 from tallymart.sources.scratch import checkpointed, staged
 
 TERM_COUNTS = {"word": "string", "count": "bigint"}
@@ -62,20 +59,24 @@ def add_term_counts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
-def document_term_count(documents: DataFrame, lengths: Sequence[int] = (1, 2)) -> DataFrame:
-    """Per ``lang``, the counts of terms of each length in the multi-line ``text`` column."""
-    texts = documents.select("lang", "text")
-    occurrences = (terms(texts, "text", n).withColumn("term_words", F.lit(n)) for n in lengths)
-    return reduce(DataFrame.union, occurrences).groupBy("lang", "word", "term_words").count()
+def document_term_count(documents: DataFrame) -> DataFrame:
+    """Per ``lang``, the counts of words and bigrams in the multi-line ``text``, from one pass."""
+    word = F.col("word")
+    by_length = F.stack(F.lit(2), word, F.lit(1), F.concat(word, F.lit(" "), "next_word"), F.lit(2))
+    occurrences = words_with_next(documents, "text").select(
+        "lang", by_length.alias("word", "term_words")
+    )
+    return occurrences.where(word.isNotNull()).groupBy("lang", "word", "term_words").count()
 
 
 def _pair_counts(lines: DataFrame) -> DataFrame:
-    return word_pairs(lines.select("value")).groupBy("first_word", "second_word").count()
+    pairs = words_with_next(lines).where(F.col("next_word").isNotNull())
+    return pairs.groupBy("word", "next_word").count()
 
 
 def next_word_table(lines: DataFrame, limit: int = 3) -> DataFrame:
     """For every word, the words that follow it most often, and how likely each is."""
-    pairs = _pair_counts(lines).toDF("word", "next_word", "count")
+    pairs = _pair_counts(lines)
     totals = pairs.groupBy("word").agg(F.sum("count").alias("total"), F.count("*").alias("followers"))
     top = top_per_group(pairs, ["word"], [F.desc("count"), F.asc("next_word")], limit, "next_rank")
     probability = F.col("count") / F.col("total")
@@ -89,7 +90,7 @@ def bigram_collocations(lines: DataFrame, min_count: int = 5) -> DataFrame:
 
     The totals behind the lift include the rarer pairs too.
     """
-    pairs = checkpointed(_pair_counts(lines))
+    pairs = checkpointed(_pair_counts(lines).toDF("first_word", "second_word", "count"))
     count, place = F.col("count"), F.col("place")
     ends = pairs.select(count, F.posexplode(F.array("first_word", "second_word")).alias("place", "word"))
     totals = staged(

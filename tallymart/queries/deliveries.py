@@ -29,6 +29,23 @@ def purchase_csv_ingest(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+REFUSED_LINES_SQL = f"""
+WITH {PURCHASE_LINES}
+SELECT file_name, line_no,
+    CASE WHEN len(fields) < 4 THEN 'short' WHEN t_dat IS NULL THEN 'bad_date' ELSE 'bad_price' END
+        AS reason,
+    value
+FROM purchase_lines
+WHERE (t_dat IS NULL OR price IS NULL) AND value <> ''
+    AND NOT starts_with(value, 't_dat,customer_id,article_id,price')"""
+
+
+def refused_purchase_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """The purchase lines that a load would quarantine, with place and reason, to send back."""
+    lines = read_table(spark, tables, "purchase_csv_lines")
+    return deliveries.refused_lines(deliveries.judge_purchase_lines(lines))
+
+
 PURCHASE_AUDIT_SQL = f"""
 WITH {PURCHASE_LINES},
 judged AS (

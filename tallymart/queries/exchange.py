@@ -91,7 +91,7 @@ WHERE abs(usd_rate - median_rate) > abs(median_rate) * 0.1 GROUP BY ALL"""
 
 def rate_outliers(spark: SparkSession, tables: str) -> DataFrame:
     """Inverted or mis-scaled USD rates: those over a tenth away from their month's median."""
-    return exchange.rate_outliers(read_table(spark, tables, "purchases"))
+    return exchange.rate_outliers(read_table(spark, tables, "purchases", scatter=False))
 
 
 ENRICHED_PURCHASES_SQL = f"""

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallymart.functions.dates import in_months
 from tallymart.plans import quality
+from tallymart.plans.marts import currency_mart
+from tallymart.queries.marts import CURRENCY_MART_SQL
 from tallymart.queries.shared_sql import FACTS
+from tallymart.queries.standards import REPORT_MONTH
 from tallymart.sources.tables import read_retail_tables, read_table
 
 QUALITY_REPORT_SQL = f"""
@@ -65,6 +70,23 @@ def article_id_repair(spark: SparkSession, tables: str) -> DataFrame:
     return quality.article_id_repair(purchases, read_table(spark, tables, "articles"))
 
 
+REPAIRED_ID_MART_SQL = f"""
+WITH repairs AS ({ARTICLE_ID_REPAIR_SQL}),
+repaired AS (
+    SELECT purchases.* REPLACE (coalesce(matched_article_id, article_id) AS article_id)
+    FROM purchases LEFT JOIN repairs USING (article_id)),
+purchases AS (FROM repaired)
+FROM ({CURRENCY_MART_SQL})"""
+
+
+def repaired_id_mart(spark: SparkSession, tables: str) -> DataFrame:
+    """The report month's USD mart, with article ids matched by value whatever their zeros."""
+    data = read_retail_tables(spark, tables)
+    of_month = data.purchases.where(in_months(F.col("t_dat"), [REPORT_MONTH]))
+    repaired = quality.with_repaired_article_ids(of_month, data.articles)
+    return currency_mart(data.with_purchases(repaired), REPORT_MONTH, "USD")
+
+
 LATE_ARRIVALS_SQL = f"""
 WITH {FACTS},
 arrivals AS (

@@ -124,23 +124,23 @@ def _plain_decimals(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: _field(name).try_cast("string") for name in names})
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of CSV files, each with a header. By default an existing path is an error."""
-    _plain_decimals(rows).write.options(**_WRITE_OPTIONS, header=True).csv(path, mode=mode)
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a folder of CSV files, each with a header. An existing path is an error."""
+    _plain_decimals(rows).write.options(**_WRITE_OPTIONS, header=True).csv(path)
 
 
 def write_sorted_csv(
     rows: DataFrame, path: str, order: Sequence[Column], single_file: bool = True
 ) -> None:
-    """Write ``rows`` in ``order``, replacing an earlier output.
+    """Write ``rows`` in ``order`` as one file, in place of an earlier one.
 
-    Sorting and formatting always run in parallel, over ranges of the order. For a single file the
-    finished parts are then joined byte for byte. Otherwise ``path`` is a folder whose parts
-    follow each other by number, which suits a result too large for one file.
+    Sorting and formatting run in parallel, over ranges of the order, and only the finished parts
+    are joined byte for byte. Without ``single_file`` that last, serial step is left out: ``path``
+    becomes a new folder whose parts follow each other by number.
     """
     ordered = rows.orderBy(*order)
     if not single_file:
-        write_csv(ordered, path, "overwrite")
+        write_csv(ordered, path)
         return
     spark = rows.sparkSession
     header = io.StringIO()

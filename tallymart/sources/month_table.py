@@ -34,12 +34,16 @@ class MonthTable:
     Months are written by dynamic partition overwrite, which swaps a folder in only after every
     task has succeeded, so a failed rebuild leaves the old month readable. A marker file then
     declares the month complete. A month without it is half written: it is neither listed nor read.
+
+    With ``rebalance``, rows are shuffled before a write so that a month of any size gets evenly
+    sized files.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: Schema):
+    def __init__(self, spark: SparkSession, root: str, schema: Schema, rebalance: bool = True):
         self.spark = spark
         self.root = root
         self.schema = schema
+        self.rebalance = rebalance
         self._files = Files(spark, root)
 
     def folder_of(self, month: date | str) -> str:
@@ -132,7 +136,8 @@ class MonthTable:
         # Once leftovers are labelled, the only unmarked folders are those that this write makes.
         for partition in self._unmarked():
             self._mark(partition, _ABANDONED_MARKER)
-        writer = rows.select(*self.schema).hint("rebalance", "part_date").write
+        rows = rows.select(*self.schema)
+        writer = (rows.hint("rebalance", "part_date") if self.rebalance else rows).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(
             self.root, mode="overwrite", partitionBy="part_date"
         )

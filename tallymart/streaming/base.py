@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,16 @@ def read_table_stream(
     return reader.parquet(inbox)
 
 
+def deliver(rows: DataFrame, inbox: str, name: str, rows_per_file: int = 0) -> None:
+    """Add ``rows`` to an inbox as the new folder ``name``, so that a stream sees all or none.
+
+    They are written under a name that streams ignore, and renamed once they are complete.
+    """
+    hidden = join_path(inbox, f"_arriving-{uuid.uuid4().hex}")
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(hidden)
+    Files(rows.sparkSession, inbox).move(hidden, join_path(inbox, name))
+
+
 class StreamJob(ABC):
     """A stream that keeps its outputs and its checkpoint together in one ``folder``.
 

@@ -31,7 +31,7 @@ def sql_rows(folder: str, sql: str) -> list[tuple]:
 
 def _in_order(rows: list[tuple]) -> list[tuple]:
     """Rows sorted by their exact values, so that float noise cannot change the order."""
-    return sorted(rows, key=lambda row: [str(v) for v in row if not isinstance(v, float)])
+    return sorted(rows, key=lambda row: [(v is None, v) for v in row if not isinstance(v, float)])
 
 
 def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list[tuple]) -> None:

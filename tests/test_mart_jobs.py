@@ -101,7 +101,7 @@ def test_purchase_mart_export(spark, data_folder, results, tmp_path):
     assert_same_rows(mart, [(AUGUST, *row) for row in expected])
     assert read_csv(spark, results).columns == list(PURCHASE_MART)
     rejects = [("bad_price", "2019-08-02,c1,0101,n/a"), ("short", "2019-08-03,c1")]
-    assert_same_rows(read_csv(spark, results + "_rejects"), rejects)
+    assert_same_rows(spark.read.parquet(results + "_rejects").select("reason", "value"), rejects)
 
     before = file_states(tmp_path)
     with pytest.raises(FileExistsError):

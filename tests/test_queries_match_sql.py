@@ -28,12 +28,14 @@ SQL_VERSIONS = {
     marts.mart_month_replace: marts.MART_MONTH_REPLACE_SQL,
     marts.mart_drift_audit: marts.MART_DRIFT_AUDIT_SQL,
     deliveries.purchase_csv_ingest: deliveries.PURCHASE_INGEST_SQL,
+    deliveries.refused_purchase_lines: deliveries.REFUSED_LINES_SQL,
     deliveries.purchase_csv_audit: deliveries.PURCHASE_AUDIT_SQL,
     deliveries.customer_csv_upsert: deliveries.CUSTOMER_UPSERT_SQL,
     deliveries.csv_column_types: deliveries.COLUMN_TYPES_SQL,
     quality.purchase_quality_report: quality.QUALITY_REPORT_SQL,
     quality.unknown_keys: quality.UNKNOWN_KEYS_SQL,
     quality.article_id_repair: quality.ARTICLE_ID_REPAIR_SQL,
+    quality.repaired_id_mart: quality.REPAIRED_ID_MART_SQL,
     quality.late_arrival_report: quality.LATE_ARRIVALS_SQL,
     quality.repeated_purchases: quality.REPEATED_PURCHASES_SQL,
     exchange.convert_prices: exchange.CONVERTED_PRICES_SQL,

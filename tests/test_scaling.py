@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.joins import join_totals
+from tallymart.operators.joins import splittable_join
 from tallymart.operators.masters import with_product_group
 from tallymart.plans.marts import loyalty_history
 from tallymart.queries import customers, exchange, loyalty, marts, sales, vocabulary
@@ -112,8 +112,9 @@ def test_a_hot_article_is_split_when_the_catalogue_is_too_large_to_broadcast(spa
         assert "skew=true" in plan(rows)
 
 
-def test_a_hot_key_is_split_when_rows_meet_their_own_totals(spark, skewed):
+def test_a_hot_key_is_split_between_two_aggregates_by_that_key(spark, skewed):
     with settings(spark, EAGER_SKEW_HANDLING):
-        rows = join_totals(skewed, skewed.groupBy("article_id").count(), "article_id")
-        assert Counter(row["count"] for row in rows.collect()) == {20_000: 20_000, 1: 40_000}
+        rows = splittable_join(skewed, skewed.groupBy("article_id").count(), "article_id")
+        rows = rows.groupBy("article_id").agg(F.sum("count").alias("square"))
+        assert Counter(row.square for row in rows.collect()) == {20_000**2: 1, 1: 40_000}
         assert "skew=true" in plan(rows)

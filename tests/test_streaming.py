@@ -21,7 +21,7 @@ from tallymart.streaming.ingest import PurchaseIngestStream
 from tallymart.streaming.marts import CurrencyMartStream, LoyaltyOfferStream
 from tallymart.streaming.totals import DailySpendStream, SlidingDemandStream, WordCountStream
 from tests.support.compare import assert_matches_sql, assert_same_rows, sql_rows
-from tests.support.frames import settings, write_table
+from tests.support.frames import settings, table
 from tests.support.odd_rows import odd_rows
 from tests.support.shop import purchase
 
@@ -37,7 +37,7 @@ class Feed:
         inbox.mkdir()
 
     def deliver(self, rows: Sequence[tuple]) -> None:
-        write_table(self.inbox / f"{self.batches}.parquet", self.name, rows)
+        deliver(table(self.job.spark, self.name, rows).coalesce(1), str(self.inbox), str(self.batches))
         self.batches += 1
         self._run()
 
