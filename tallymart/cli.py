@@ -19,7 +19,9 @@ _DATA_HELP = "the folder with the CSV inputs"
 
 def build_parser() -> argparse.ArgumentParser:
     """Every command sets ``job`` to a function, and its other values are that job's arguments."""
-    parser = argparse.ArgumentParser(prog="tallymart", description="Customer marts and word counts.")
+    parser = argparse.ArgumentParser(
+        prog="tallymart", description="Customer marts and word counts."
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     purchase = commands.add_parser("purchase-mart", help="export one month's spend per customer")
@@ -39,8 +41,12 @@ def build_parser() -> argparse.ArgumentParser:
         mart.add_argument("--data-folder", required=True, help=_DATA_HELP)
         mart.add_argument("--results-folder", required=True, help="where the mart is stored")
         mart.add_argument("--strict", action="store_true", help="fail on an unconvertible price")
-        mart.add_argument("--multiline", action="store_true", help="purchase fields hold line breaks")
-    loyalty.add_argument("level", type=int, help="the active months in a row that make a buyer loyal")
+        mart.add_argument(
+            "--multiline", action="store_true", help="purchase fields hold line breaks"
+        )
+    loyalty.add_argument(
+        "level", type=int, help="the active months in a row that make a buyer loyal"
+    )
 
     for name, what, length in (("word-count", "words", 1), ("bigram-count", "word pairs", 2)):
         count = commands.add_parser(name, help=f"count the {what} in a folder of text files")
@@ -55,7 +61,10 @@ def build_parser() -> argparse.ArgumentParser:
             help="keep zeros, accents and other scripts",
         )
         count.add_argument(
-            "--parts", dest="single_file", action="store_false", help="write a folder of ordered parts"
+            "--parts",
+            dest="single_file",
+            action="store_false",
+            help="write a folder of ordered parts",
         )
     return parser
 

@@ -75,8 +75,12 @@ class MartTable(MonthTable):
         t_dat = F.col("t_dat")
         wanted = in_months(t_dat, months) if unpriced_months else F.lit(True)
         rows = purchases.where(in_months(t_dat, [*months, *unpriced_months]))
-        rows = rows.withColumn("current_exchange_rate", F.when(wanted, F.col("current_exchange_rate")))
-        cause = F.struct("price", "currency", "current_exchange_rate", failure_reason().alias("reason"))
+        rows = rows.withColumn(
+            "current_exchange_rate", F.when(wanted, F.col("current_exchange_rate"))
+        )
+        cause = F.struct(
+            "price", "currency", "current_exchange_rate", failure_reason().alias("reason")
+        )
         priced = with_price(rows, self.currency, "dm_price").select(
             month_of(t_dat).alias("part_date"),
             "t_dat",

@@ -34,11 +34,15 @@ def publish_enriched_purchases(data: RetailData, table_folder: str) -> DataFrame
 def publish_exchange_rates(purchases: DataFrame, table_folder: str) -> DataFrame:
     """Store the daily exchange rates that purchases quote, by month."""
     rates = exchange.daily_exchange_rates(purchases)
-    stored = _store_by_month(rates.withColumn("part_date", F.last_day("purchase_day")), table_folder)
+    stored = _store_by_month(
+        rates.withColumn("part_date", F.last_day("purchase_day")), table_folder
+    )
     return stored.drop("part_date")
 
 
-def publish_buyer_sketches(purchases: DataFrame, articles: DataFrame, table_folder: str) -> DataFrame:
+def publish_buyer_sketches(
+    purchases: DataFrame, articles: DataFrame, table_folder: str
+) -> DataFrame:
     """Store one small sketch of the buyers per month and product group."""
     return _store_by_month(estimates.buyer_sketches(purchases, articles), table_folder)
 
@@ -51,7 +55,9 @@ def publish_lifetime_mart(data: RetailData, table_folder: str) -> DataFrame:
     return table.read()
 
 
-def export_offer_arms(data: RetailData, output_folder: str, part_date: date | str, level: int) -> DataFrame:
+def export_offer_arms(
+    data: RetailData, output_folder: str, part_date: date | str, level: int
+) -> DataFrame:
     """Export the month's offer list as two new CSV folders, ``offer`` and ``control``."""
     folders = {arm: join_path(output_folder, arm) for arm in ("offer", "control")}
     sample = loyalty.offer_control_sample(data.purchases, data.customers, part_date, level)
@@ -59,5 +65,7 @@ def export_offer_arms(data: RetailData, output_folder: str, part_date: date | st
         for arm, folder in folders.items():
             write_csv(sample.where(F.col("arm") == arm), folder)
     schema = dict(sample.dtypes)
-    arms = (read_written_csv(data.spark, folder, schema, multiline=True) for folder in folders.values())
+    arms = (
+        read_written_csv(data.spark, folder, schema, multiline=True) for folder in folders.values()
+    )
     return reduce(DataFrame.union, arms)

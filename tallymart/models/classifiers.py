@@ -63,12 +63,18 @@ def predict_product_groups(articles: DataFrame) -> DataFrame:
         )
     )
     for text in texts:
-        counter = HashingTF(numFeatures=_WORD_SLOTS, binary=True, inputCol=text, outputCol=f"{text}_words")
+        counter = HashingTF(
+            numFeatures=_WORD_SLOTS, binary=True, inputCol=text, outputCol=f"{text}_words"
+        )
         scaler = Normalizer(p=1.0, inputCol=f"{text}_words", outputCol=f"{text}_shares")
         rows = scaler.transform(counter.transform(rows))
-    assembler = VectorAssembler(inputCols=[f"{text}_shares" for text in texts], outputCol="features")
+    assembler = VectorAssembler(
+        inputCols=[f"{text}_shares" for text in texts], outputCol="features"
+    )
     predicted = _classify(assembler.transform(rows), "product_group_name", 0.01, balanced=False)
-    return predicted.select("article_id", "data_split", group, F.col("predicted").alias("predicted_group"))
+    return predicted.select(
+        "article_id", "data_split", group, F.col("predicted").alias("predicted_group")
+    )
 
 
 def predict_age_bands(data: RetailData) -> DataFrame:

@@ -34,7 +34,8 @@ def group_profiles(purchases: DataFrame, articles: DataFrame) -> DataFrame:
     per product group that the buyer has bought. It is empty if none of their articles has a group.
     """
     group = F.col("product_group_name")
-    counts = with_product_group(of_named_buyers(purchases), articles).groupBy("customer_id", group).count()
+    bought = with_product_group(of_named_buyers(purchases), articles)
+    counts = bought.groupBy("customer_id", group).count()
     entry = F.when(group.isNotNull(), F.struct(group.alias("group"), "count"))
     buyers = counts.groupBy("customer_id").agg(
         F.sum(entry["count"]).alias("grouped_rows"), F.collect_list(entry).alias("counts")

@@ -53,7 +53,9 @@ def _features() -> list[Column]:
     ]
 
 
-def history_snapshots(purchases: DataFrame, customers: DataFrame, months: Sequence[date]) -> DataFrame:
+def history_snapshots(
+    purchases: DataFrame, customers: DataFrame, months: Sequence[date]
+) -> DataFrame:
     """Each recent buyer as they stood at the end of each of ``months``, in column ``as_of``.
 
     ``features`` describes the history up to then. ``returned`` and ``actual_amount`` are the
@@ -101,7 +103,9 @@ def _past_and_present(
 
 
 def _fit(snapshots: DataFrame, label: Column, family: str) -> GeneralizedLinearRegressionModel:
-    examples = snapshots.select("features", label.cast("double").alias("label"), F.lit(1.0).alias("weight"))
+    examples = snapshots.select(
+        "features", label.cast("double").alias("label"), F.lit(1.0).alias("weight")
+    )
     # Two faint rows keep the fit defined when the history is empty or has only one outcome.
     blank = array_to_vector(F.array_repeat(F.lit(0.0), len(_features())))
     anchors = snapshots.sparkSession.range(0, 2, 1, 1).select(blank, F.col("id") * 1.0, F.lit(1e-3))
@@ -145,5 +149,8 @@ def forecast_spend(purchases: DataFrame, customers: DataFrame, part_date: date |
     model = _fit(past, _log_amount(F.col("actual_amount")), "gaussian")
     bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_LARGEST_LOG_AMOUNT))
     return model.transform(present).select(
-        "customer_id", "last_amount", "actual_amount", F.round(F.expm1(bounded), 4).alias("predicted_amount")
+        "customer_id",
+        "last_amount",
+        "actual_amount",
+        F.round(F.expm1(bounded), 4).alias("predicted_amount"),
     )

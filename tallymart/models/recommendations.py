@@ -52,12 +52,15 @@ def _best_seller_lists(history: DataFrame) -> DataFrame:
 
 def _lists_to_read(history: DataFrame, picks: int) -> DataFrame:
     """Per customer, the pages of each list that are sure to hold ``picks`` articles new to them."""
-    lists = history.select("customer_id", F.explode(F.array("group", F.lit(_ALL_ARTICLES))).alias("list"))
+    lists = history.select(
+        "customer_id", F.explode(F.array("group", F.lit(_ALL_ARTICLES))).alias("list")
+    )
     owned = lists.groupBy("customer_id", "list").agg(F.count("*").alias("owned"))
     depth = F.col("owned") + picks
+    pages = F.sequence(F.lit(0).cast("bigint"), F.floor((depth - 1) / _PAGE))
     return owned.withColumns(
         {"all_owned": F.max("owned").over(Window.partitionBy("customer_id")), "depth": depth}
-    ).withColumn("page", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((depth - 1) / _PAGE))))
+    ).withColumn("page", F.explode(pages))
 
 
 def recommend_articles(data: RetailData, part_date: date | str, picks: int = 10) -> DataFrame:
@@ -68,11 +71,15 @@ def recommend_articles(data: RetailData, part_date: date | str, picks: int = 10)
     """
     pair = ["customer_id", "article_id"]
     is_history = F.col("part_date") <= month_end(part_date)
-    catalogue = data.articles.select("article_id", _group_list(F.col("product_group_name")).alias("group"))
+    catalogue = data.articles.select(
+        "article_id", _group_list(F.col("product_group_name")).alias("group")
+    )
     bought = checkpointed(
         with_month(of_named_buyers(data.purchases))
         .groupBy(pair)
-        .agg(F.bool_or(is_history).alias("in_history"), F.bool_or(~is_history).alias("bought_later"))
+        .agg(
+            F.bool_or(is_history).alias("in_history"), F.bool_or(~is_history).alias("bought_later")
+        )
         .join(catalogue, "article_id")
     )
     history = bought.where("in_history")
@@ -81,7 +88,8 @@ def recommend_articles(data: RetailData, part_date: date | str, picks: int = 10)
 
     # On the list of all articles the customer's liking for the group is unknown and counts as none.
     # If they do like it and the article matters, it is also read from the group's list.
-    liking = F.when(F.col("list") == F.col("group"), F.col("owned")).otherwise(0) / F.col("group_share")
+    owned_in_group = F.when(F.col("list") == F.col("group"), F.col("owned")).otherwise(0)
+    liking = owned_in_group / F.col("group_share")
     score = F.col("buyers") * (liking + _PRIOR_PURCHASES) / (F.col("all_owned") + _PRIOR_PURCHASES)
     candidates = (
         heads.where(F.col("position") <= F.col("depth"))

@@ -48,9 +48,9 @@ class _Centres:
         means = F.from_json(F.lit(json.dumps(self._means)), "map<string,array<double>>")
 
         def add(totals: Column, entry: Column) -> Column:
-            share = entry["share"]
+            share, group_means = entry["share"], means[entry["group"]]
             return F.zip_with(
-                totals, means[entry["group"]], lambda total, mean: total + share * (share - 2 * mean)
+                totals, group_means, lambda total, mean: total + share * (share - 2 * mean)
             )
 
         return F.aggregate("profile", F.from_json(F.lit(str(self._squares)), "array<double>"), add)

@@ -66,11 +66,14 @@ def learn_topics(
     files = files.repartition(spark.sparkContext.defaultParallelism, "file_path")
     files = checkpointed(files.sortWithinPartitions("file_path"))
     draw = min(1.0, max(0.05, _FILES_PER_STEP / files.count()))
-    model = LDA(k=topics, maxIter=steps, subsamplingRate=draw, learningOffset=1.0, seed=seed).fit(files)
+    learner = LDA(k=topics, maxIter=steps, subsamplingRate=draw, learningOffset=1.0, seed=seed)
+    model = learner.fit(files)
 
     described = sorted(model.describeTopics(leading_words).collect())
     leading = F.array(*(F.lit([word_at[index] for index in row.termIndices]) for row in described))
-    mixes = model.transform(files).select("file_path", vector_to_array("topicDistribution").alias("mix"))
+    mixes = model.transform(files).select(
+        "file_path", vector_to_array("topicDistribution").alias("mix")
+    )
     even = F.array_repeat(F.lit(1 / topics), topics)
     mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(even)
     shares = mixes.select("file_path", F.posexplode(mix).alias("topic", "share"))

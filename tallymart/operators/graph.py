@@ -33,7 +33,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` of a stored two-column table of links, with its component's lowest node and size.
+    """Each ``node`` of a stored table of pairs, with its component's lowest node and size.
 
     In every pass the nodes draw fresh lots, and nodes with the same leader merge (randomised
     contraction). The graph shrinks by a constant factor each time, so even a long chain takes only
@@ -59,7 +59,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     return leaders.join(staged(components), "leader").drop("leader")
 
 
-def basket_page_rank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def basket_page_rank(
+    members: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
+) -> DataFrame:
     """The PageRank ``score`` of each article that shares a basket with another.
 
     Two articles are tied by the number of baskets they share, but those ties are never listed: a

@@ -143,7 +143,9 @@ def customer_flows(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     departure = F.when(in_adjacent_month("part_date", 1).isNull(), "lapsed")
     months = active_months(with_month(purchases)).withColumn("flows", F.array(arrival, departure))
     # An arrival counts in its own month and a departure in the next, as its position says.
-    flows = with_age_band(months, customers).select("*", F.posexplode("flows").alias("offset", "flow"))
+    flows = with_age_band(months, customers).select(
+        "*", F.posexplode("flows").alias("offset", "flow")
+    )
     month = shift_month(F.col("part_date"), F.col("offset"))
     kinds = ("new_buyers", "retained", "reactivated", "lapsed")
     return (

@@ -61,7 +61,8 @@ def judge_purchase_lines(lines: DataFrame, is_header: Column | None = None) -> D
         .when(F.col("price").isNull(), "bad_price")
         .otherwise(ACCEPTED)
     )
-    return typed.withColumns({"verdict": verdict, "part_date": F.last_day("t_dat")}).drop("is_short")
+    judged = typed.withColumns({"verdict": verdict, "part_date": F.last_day("t_dat")})
+    return judged.drop("is_short")
 
 
 def accepted_purchases(judged: DataFrame) -> DataFrame:
@@ -165,13 +166,17 @@ def csv_column_types(lines: DataFrame) -> DataFrame:
     """
     header, value, field = F.col("header"), F.col("value"), F.col("field")
     headers = file_headers(lines).where(header != "").withColumn("names", record_fields(header))
-    columns = headers.select("file_name", F.posexplode("names").alias("field_position", "column_name"))
+    columns = headers.select(
+        "file_name", F.posexplode("names").alias("field_position", "column_name")
+    )
 
     widths = headers.select("file_name", "header", F.array_size("names").alias("width"))
     records = splittable_join(lines, widths, "file_name").where((value != "") & (value != header))
     records = records.select("file_name", "width", record_fields(value).alias("fields"))
     of_full_width = F.when(F.array_size("fields") == F.col("width"), F.col("fields"))
-    fields = records.select("file_name", F.posexplode(of_full_width).alias("field_position", "field"))
+    fields = records.select(
+        "file_name", F.posexplode(of_full_width).alias("field_position", "field")
+    )
 
     filled = field != ""
     fitting = [

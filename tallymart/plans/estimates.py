@@ -54,7 +54,9 @@ def rolling_buyers(sketches: DataFrame) -> DataFrame:
     )
 
 
-def spend_quantiles(purchases: DataFrame, customers: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def spend_quantiles(
+    purchases: DataFrame, customers: DataFrame, accuracy: int = 10_000
+) -> DataFrame:
     """The median, 90th and 99th percentile of monthly USD spend per customer in each age band.
 
     Each is a real amount whose rank is off by about ``1 / accuracy`` of the buyers at most.
@@ -71,8 +73,10 @@ def spend_quantiles(purchases: DataFrame, customers: DataFrame, accuracy: int =
     )
 
 
-def frequent_bigrams(lines: DataFrame, min_share: float = 0.0005, error: float = 0.0001) -> DataFrame:
-    """The bigrams that make up at least ``min_share`` of all, found in one pass without a pair table.
+def frequent_bigrams(
+    lines: DataFrame, min_share: float = 0.0005, error: float = 0.0001
+) -> DataFrame:
+    """The bigrams that make up at least ``min_share`` of all, found without a table of pairs.
 
     None that is rarer than ``min_share - error`` is reported, and no count is off by more than
     ``error`` times the exact ``total_bigrams``. Each task summarises its own text, and only those
@@ -84,7 +88,9 @@ def frequent_bigrams(lines: DataFrame, min_share: float = 0.0005, error: float =
     most_reported = math.ceil(1 / (min_share - error))
     lanes = math.isqrt(lines.sparkSession.sparkContext.defaultParallelism) * 4
 
-    bigrams = terms(lines.select("value"), length=2).withColumn("lane", F.spark_partition_id() % lanes)
+    bigrams = terms(lines.select("value"), length=2).withColumn(
+        "lane", F.spark_partition_id() % lanes
+    )
     by_lane = bigrams.groupBy("lane").agg(
         F.expr(f"approx_top_k_accumulate(word, {capacity})").alias("sketch"),
         F.count("*").alias("bigrams"),
@@ -95,7 +101,9 @@ def frequent_bigrams(lines: DataFrame, min_share: float = 0.0005, error: float =
     )
     top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_reported})"))
     estimates = merged.select(top.alias("word", "estimated_count"), "total_bigrams")
-    return estimates.where(F.col("estimated_count") >= F.col("total_bigrams") * (min_share - error / 2))
+    return estimates.where(
+        F.col("estimated_count") >= F.col("total_bigrams") * (min_share - error / 2)
+    )
 
 
 def vocabulary_growth(lines: DataFrame) -> DataFrame:

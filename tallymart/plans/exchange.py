@@ -64,7 +64,9 @@ def conversion_failures(
     return (
         checked.where(F.col("dm_currency").isNotNull())
         .groupBy(
-            "dm_currency", month_of(F.col("t_dat")).alias("part_date"), failure_reason().alias("reason")
+            "dm_currency",
+            month_of(F.col("t_dat")).alias("part_date"),
+            failure_reason().alias("reason"),
         )
         .agg(F.count("*").alias("purchase_rows"), F.count_distinct("customer_id").alias("buyers"))
     )
@@ -94,18 +96,20 @@ def enrich_purchases(data: RetailData) -> DataFrame:
 
 def _dictionaries(dated: DataFrame, *keys: str) -> DataFrame:
     """Count the ``quotes`` of each dictionary text, so that each is parsed once, not once a row."""
-    quoted = dated.dropna(subset=["currency", "current_exchange_rate"])
-    return quoted.groupBy(*keys, "currency", "current_exchange_rate").agg(F.count("*").alias("quotes"))
+    texts = ["currency", "current_exchange_rate"]
+    return dated.dropna(subset=texts).groupBy(*keys, *texts).agg(F.count("*").alias("quotes"))
 
 
 def daily_exchange_rates(purchases: DataFrame) -> DataFrame:
-    """Per day and pair of currencies, the usual rate that purchases quote and the spread around it."""
+    """Per day and pair of currencies, the usual rate that purchases quote and its spread."""
     dictionaries = _dictionaries(with_day(purchases), "purchase_day")
     entries = dictionaries.withColumn("entries", dictionary_entries(F.col("current_exchange_rate")))
     entries = entries.select(
         "purchase_day", "currency", "quotes", F.inline(deciding_entries(F.col("entries")))
     )
-    rates = entries.withColumns({"target_currency": F.col("code"), "rate": parse_rate(F.col("number"))})
+    rates = entries.withColumns(
+        {"target_currency": F.col("code"), "rate": parse_rate(F.col("number"))}
+    )
     keys = ["purchase_day", "currency", "target_currency"]
     by_rate = (
         where_computed(rates, F.col("rate").isNotNull())
@@ -182,7 +186,9 @@ def rate_outliers(purchases: DataFrame, tolerance: Fraction = Fraction(1, 10)) -
     )
 
 
-def constant_currency_spend(purchases: DataFrame, base_month: date | str = FIRST_MONTH) -> DataFrame:
+def constant_currency_spend(
+    purchases: DataFrame, base_month: date | str = FIRST_MONTH
+) -> DataFrame:
     """Monthly spend per currency, in USD at the rates paid and at the median of ``base_month``."""
     currency = F.col("currency")
     priced = with_usd_price(with_month(purchases.where(currency.isNotNull())))

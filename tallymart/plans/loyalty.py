@@ -30,7 +30,11 @@ def month_streaks(purchases: DataFrame) -> DataFrame:
 
 
 def advance_streaks(
-    purchases: DataFrame, counters: DataFrame, customers: DataFrame, part_date: date | str, level: int
+    purchases: DataFrame,
+    counters: DataFrame,
+    customers: DataFrame,
+    part_date: date | str,
+    level: int,
 ) -> DataFrame:
     """One incremental step: this month's buyers, with last month's stored ``counters`` plus 1.
 

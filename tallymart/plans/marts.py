@@ -95,7 +95,9 @@ def multi_currency_summary(
     prices = {f"{currency_code(currency)}_": price_column(currency) for currency in currencies}
     summary = with_age_band(summarise_months(priced, data.articles, prices), data.customers)
     shared = [name for name in PURCHASE_MART if name not in _SPEND_MEASURES]
-    return summary.select(*shared, *(prefix + name for prefix in prices for name in _SPEND_MEASURES))
+    return summary.select(
+        *shared, *(prefix + name for prefix in prices for name in _SPEND_MEASURES)
+    )
 
 
 def in_currency(summary: DataFrame, currency: str) -> DataFrame:
@@ -138,7 +140,9 @@ def loyalty_mart(
     if check_level(level) == 1:
         previous = None
     elif previous is None:
-        earlier = with_month(data.purchases, month_end(part_date, 1 - level), month_end(part_date, -1))
+        earlier = with_month(
+            data.purchases, month_end(part_date, 1 - level), month_end(part_date, -1)
+        )
         previous = streak_counters(earlier, month_end(part_date, -1))
     priced = price_months(data.purchases, currency, part_date, part_date)
     return loyalty_rows(data.with_purchases(priced), currency, level, previous, part_date)

@@ -20,7 +20,7 @@ from tallymart.sources.tables import RetailData
 
 
 def _key_faults(dated: DataFrame, master: DataFrame, kind: str) -> DataFrame:
-    """Per month, the rows whose id of that kind is null, and those whose id is not in ``master``."""
+    """Per month, the rows whose id of that kind is null, and where it is not in ``master``."""
     key = f"{kind}_id"
     known = master.select(key, F.lit(True).alias("known"))
     counts = dated.groupBy(key, "part_date").count().join(known, key, "left")
@@ -110,7 +110,7 @@ def with_repaired_article_ids(purchases: DataFrame, articles: DataFrame) -> Data
 
 
 def late_arrival_report(purchases: DataFrame) -> DataFrame:
-    """Per month and day after its close, the rows and buyers that arrived, and the share by then."""
+    """Per month and day after its close, the new rows and buyers, and the share by then."""
     keys = ["part_date", "days_after_close"]
     arrivals = with_month(purchases).withColumn("days_after_close", days_after_close())
     rows = arrivals.groupBy(keys).agg(F.count("*").alias("purchase_rows"))

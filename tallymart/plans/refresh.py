@@ -62,7 +62,7 @@ def loyalty_changes(
         .agg(F.max("fresh").alias("fresh"), F.max("old").alias("old"))
     )
 
-    # A streak may reach back before the rows at hand. The stored counter of its first row says how far.
+    # A streak may reach back before the rows at hand. Its first stored counter says how far.
     month, start = F.col("part_date"), F.col("streak_start")
     is_fresh = F.col("fresh").isNotNull()
     opening = F.when(month == start, F.coalesce("old.loyal_months_nr", F.lit(1)))

@@ -80,7 +80,7 @@ def spend_cube(data: RetailData) -> DataFrame:
 
 
 def top_articles_by_group(purchases: DataFrame, articles: DataFrame, limit: int = 10) -> DataFrame:
-    """The best sellers of each month and product group, with their full rank of the month before."""
+    """The best sellers of each month and product group, with their full rank a month before."""
     keys = ["part_date", "product_group_name"]
     priced = with_usd_price(with_month(purchases.dropna(subset="article_id")))
     sales = priced.groupBy("article_id", "part_date").agg(
@@ -104,7 +104,9 @@ def top_articles_by_group(purchases: DataFrame, articles: DataFrame, limit: int
     ).where(F.col("sales_rank") <= limit)
 
 
-def article_abc_classes(purchases: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
+def article_abc_classes(
+    purchases: DataFrame, a_percent: int = 80, b_percent: int = 95
+) -> DataFrame:
     """Rank all articles with positive revenue, and class them by the revenue ranked before them."""
     amount = F.col("usd_amount")
     priced = with_usd_price(purchases.dropna(subset="article_id"))
@@ -118,7 +120,11 @@ def article_abc_classes(purchases: DataFrame, a_percent: int = 80, b_percent: in
         for name in ("usd_amount", "running_usd_amount", "total_usd_amount")
     )
     before = (running - own) * 100
-    abc = F.when(before < total * a_percent, "A").when(before < total * b_percent, "B").otherwise("C")
+    abc = (
+        F.when(before < total * a_percent, "A")
+        .when(before < total * b_percent, "B")
+        .otherwise("C")
+    )
     return ranked.select(
         "article_id",
         "usd_amount",
@@ -135,7 +141,9 @@ def article_price_history(purchases: DataFrame) -> DataFrame:
     on across months without sales.
     """
     keys = ["article_id", "currency"]
-    rows = with_month(purchases.dropna(subset=keys)).withColumn("price", parse_price(F.col("price")))
+    rows = with_month(purchases.dropna(subset=keys)).withColumn(
+        "price", parse_price(F.col("price"))
+    )
     months = (
         where_computed(rows, F.col("price") > 0)
         .groupBy(*keys, "part_date", "price")

@@ -34,7 +34,7 @@ def term_spread(lines: DataFrame, length: int = 1, alphabet: str = STANDARD_ALPH
 
 
 def dated_term_counts(lines: DataFrame, length: int) -> DataFrame:
-    """Like ``term_counts``, with the first and last ``load_date`` of the lines that hold the term."""
+    """Like ``term_counts``, with the first and last ``load_date`` of each term."""
     return (
         terms(lines, length=length)
         .groupBy("word")
@@ -77,7 +77,9 @@ def _pair_counts(lines: DataFrame) -> DataFrame:
 def next_word_table(lines: DataFrame, limit: int = 3) -> DataFrame:
     """For every word, the words that follow it most often, and how likely each is."""
     pairs = _pair_counts(lines)
-    totals = pairs.groupBy("word").agg(F.sum("count").alias("total"), F.count("*").alias("followers"))
+    totals = pairs.groupBy("word").agg(
+        F.sum("count").alias("total"), F.count("*").alias("followers")
+    )
     top = top_per_group(pairs, ["word"], [F.desc("count"), F.asc("next_word")], limit, "next_rank")
     probability = F.col("count") / F.col("total")
     return top.join(totals, "word").select(
@@ -92,7 +94,9 @@ def bigram_collocations(lines: DataFrame, min_count: int = 5) -> DataFrame:
     """
     pairs = checkpointed(_pair_counts(lines).toDF("first_word", "second_word", "count"))
     count, place = F.col("count"), F.col("place")
-    ends = pairs.select(count, F.posexplode(F.array("first_word", "second_word")).alias("place", "word"))
+    ends = pairs.select(
+        count, F.posexplode(F.array("first_word", "second_word")).alias("place", "word")
+    )
     totals = staged(
         ends.groupBy("word").agg(
             sum_if(place == 0, count).alias("first_total"),
@@ -137,7 +141,7 @@ def vocabulary_coverage(lines: DataFrame) -> DataFrame:
 
 
 def word_spellings(lines: DataFrame) -> DataFrame:
-    """Words that several spellings merge into. Spellings that leave nothing form the word ``''``."""
+    """Words that several spellings merge into. Those that leave nothing form the word ``''``."""
     spelling, uses = F.col("spelling"), F.col("uses")
     written = lines.select(F.explode(spellings(F.col("value"))).alias("spelling"))
     counted = written.groupBy("spelling").agg(F.count("*").alias("uses"))

@@ -60,7 +60,8 @@ ARTICLE_FAMILIES_SQL = f"""
 WITH RECURSIVE {_BASKETS},
 links AS (
     SELECT * FROM pairs
-    WHERE pair_baskets >= 3 AND pair_baskets >= 0.03 * baskets_a AND pair_baskets >= 0.03 * baskets_b),
+    WHERE pair_baskets >= 3
+        AND pair_baskets >= 0.03 * baskets_a AND pair_baskets >= 0.03 * baskets_b),
 reached AS (
     SELECT DISTINCT article_id, article_id AS relative FROM members
     UNION

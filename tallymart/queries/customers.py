@@ -38,7 +38,8 @@ spans AS (
     FROM streaks WHERE part_date <= '{last_month}' GROUP BY customer_id),
 tastes AS (
     SELECT customer_id, count(*) AS product_groups,
-        first(product_group_name ORDER BY n DESC, product_group_name) AS most_freq_product_group_name
+        first(product_group_name ORDER BY n DESC, product_group_name)
+            AS most_freq_product_group_name
     FROM (
         SELECT customer_id, product_group_name, count(*) AS n FROM facts
         WHERE part_date <= '{last_month}' AND product_group_name IS NOT NULL GROUP BY ALL)
@@ -51,7 +52,8 @@ WITH {_lifetime_tables("2099-12-31")}
 SELECT customer_id, customer_group_by_age, first_part_date, last_part_date,
     coalesce(months, 0)::INT AS active_months, coalesce(longest, 0) AS longest_streak,
     coalesce(pieces, 0)::BIGINT AS number_of_articles,
-    coalesce(product_groups, 0) AS number_of_product_groups, most_freq_product_group_name, usd_amount
+    coalesce(product_groups, 0) AS number_of_product_groups, most_freq_product_group_name,
+    usd_amount
 FROM people FULL JOIN lifetimes USING (customer_id)"""
 
 
@@ -120,7 +122,8 @@ SELECT later.part_date, earlier.most_freq_product_group_name AS from_group,
     later.most_freq_product_group_name AS to_group, count(*) AS customer_count,
     count(*) / sum(count(*)) OVER (PARTITION BY later.part_date, from_group) AS from_share
 FROM summary earlier
-JOIN summary later ON later.customer_id = earlier.customer_id AND later.month_no = earlier.month_no + 1
+JOIN summary later
+    ON later.customer_id = earlier.customer_id AND later.month_no = earlier.month_no + 1
 GROUP BY 1, 2, 3"""
 
 
@@ -157,9 +160,12 @@ buyers AS (
         count(DISTINCT purchase_day) AS shopping_days, coalesce(sum(usd_price), 0) AS usd_amount
     FROM facts WHERE customer_id IS NOT NULL AND purchase_day <= '2019-12-31' GROUP BY customer_id)
 SELECT *,
-    (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT AS recency_score,
-    (1 + 5 * (rank() OVER (ORDER BY shopping_days) - 1) // count(*) OVER ())::INT AS frequency_score,
-    (1 + 5 * (rank() OVER (ORDER BY usd_amount) - 1) // count(*) OVER ())::INT AS spend_score
+    (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT
+        AS recency_score,
+    (1 + 5 * (rank() OVER (ORDER BY shopping_days) - 1) // count(*) OVER ())::INT
+        AS frequency_score,
+    (1 + 5 * (rank() OVER (ORDER BY usd_amount) - 1) // count(*) OVER ())::INT
+        AS spend_score
 FROM buyers"""
 
 
@@ -172,7 +178,8 @@ REPURCHASE_GAPS_SQL = f"""
 WITH {FACTS},
 gaps AS (
     SELECT customer_id, purchase_day,
-        purchase_day - lag(purchase_day) OVER (PARTITION BY customer_id ORDER BY purchase_day) AS gap
+        purchase_day - lag(purchase_day) OVER (PARTITION BY customer_id ORDER BY purchase_day)
+            AS gap
     FROM facts WHERE customer_id IS NOT NULL AND purchase_day <= '2019-12-31'
     GROUP BY customer_id, purchase_day)
 SELECT customer_id, count(gap) AS gap_count, avg(gap) AS mean_gap, median(gap) AS median_gap,

@@ -82,7 +82,8 @@ CUSTOMER_UPSERT_SQL = f"""
 WITH {_RECORDS},
 winners AS (
     SELECT fields[1] AS customer_id, nullif(fields[2], '') AS home_store,
-        nullif(fields[4], '') AS club_member_status, nullif(fields[5], '') AS fashion_news_frequency,
+        nullif(fields[4], '') AS club_member_status,
+        nullif(fields[5], '') AS fashion_news_frequency,
         try_cast(fields[6] AS DOUBLE)::INT AS age, nullif(fields[7], '') AS postal_code
     FROM records
     WHERE value <> header AND len(fields) = 7 AND fields[1] <> ''

@@ -11,7 +11,7 @@ from tallymart.sources.tables import read_retail_tables, read_table
 
 
 def approx_rolling_buyers(spark: SparkSession, tables: str) -> DataFrame:
-    """Distinct buyers per group for a month, a quarter and all time, from stored monthly sketches."""
+    """Distinct buyers per group for a month, a quarter and all time, from stored sketches."""
     data, folder = read_retail_tables(spark, tables), session_folder(spark, "buyer-sketches")
     sketches = publish.publish_buyer_sketches(data.purchases, data.articles, folder)
     return estimates.rolling_buyers(sketches)

@@ -12,7 +12,8 @@ from tallymart.sources.tables import read_retail_tables, read_table
 
 CONVERTED_PRICES_SQL = f"""
 WITH {FACTS}
-SELECT t_dat, customer_id, article_id, price, currency, usd_price, eur_price, byn_price FROM facts"""
+SELECT t_dat, customer_id, article_id, price, currency, usd_price, eur_price, byn_price
+FROM facts"""
 
 
 def convert_prices(spark: SparkSession, tables: str) -> DataFrame:
@@ -47,7 +48,8 @@ by_rate AS (
     SELECT purchase_day, currency, code AS target_currency, rate, count(*) AS n
     FROM typed JOIN rates ON dictionary = current_exchange_rate
     WHERE purchase_day IS NOT NULL AND currency IS NOT NULL GROUP BY ALL)
-SELECT purchase_day, currency, target_currency, sum(n)::BIGINT AS quotes, count(*) AS distinct_rates,
+SELECT purchase_day, currency, target_currency, sum(n)::BIGINT AS quotes,
+    count(*) AS distinct_rates,
     first(rate ORDER BY n DESC, rate) AS usual_rate, min(rate) AS low_rate, max(rate) AS high_rate
 FROM by_rate GROUP BY ALL"""
 
@@ -110,9 +112,11 @@ def enrich_purchases(spark: SparkSession, tables: str) -> DataFrame:
 CONSTANT_CURRENCY_SQL = f"""
 WITH {FACTS},
 used AS (
-    SELECT * FROM facts WHERE part_date IS NOT NULL AND currency IS NOT NULL AND usd_price IS NOT NULL),
+    SELECT * FROM facts
+    WHERE part_date IS NOT NULL AND currency IS NOT NULL AND usd_price IS NOT NULL),
 base AS (
-    SELECT currency, {_LOWER_MEDIAN} AS median_rate FROM used WHERE part_date = '2018-09-30' GROUP BY 1)
+    SELECT currency, {_LOWER_MEDIAN} AS median_rate
+    FROM used WHERE part_date = '2018-09-30' GROUP BY 1)
 SELECT part_date, currency, count(*) AS purchase_rows, sum(amount) AS local_amount,
     sum(usd_price) AS usd_amount,
     CASE WHEN currency = 'USD' THEN 1 ELSE median_rate END::DECIMAL(13, 8) AS base_rate,

@@ -53,7 +53,8 @@ SELECT customer_id, (row_number() OVER turn)::INT AS spell_no, min(part_date) AS
     max(part_date) AS last_part_date, count(*)::INT AS active_months,
     sum(purchase_rows)::BIGINT AS purchase_rows, sum(usd_amount) AS usd_amount,
     (lead(island) OVER turn - island)::INT AS pause_months
-FROM streaks GROUP BY customer_id, island WINDOW turn AS (PARTITION BY customer_id ORDER BY island)"""
+FROM streaks GROUP BY customer_id, island
+WINDOW turn AS (PARTITION BY customer_id ORDER BY island)"""
 
 
 def loyalty_spells(spark: SparkSession, tables: str) -> DataFrame:
@@ -84,7 +85,8 @@ SELECT this.part_date,
     count(*) AS buyers, count(later.month_no) AS returned, returned / buyers AS return_rate,
     coalesce(sum(later.usd_amount), 0) AS next_usd_amount
 FROM streaks this
-LEFT JOIN streaks later ON later.customer_id = this.customer_id AND later.month_no = this.month_no + 1
+LEFT JOIN streaks later
+    ON later.customer_id = this.customer_id AND later.month_no = this.month_no + 1
 LEFT JOIN people ON people.customer_id = this.customer_id
 GROUP BY 1, 2"""
 

@@ -85,7 +85,7 @@ LOYALTY_HISTORY_SQL = loyalty_mart_sql("BYN", "part_date >= '2018-09-30'", "4")
 
 
 def loyalty_mart_history(spark: SparkSession, tables: str) -> DataFrame:
-    """Store every month of the loyalty mart at one level, with streaks that run through them all."""
+    """Store every month of the loyalty mart at one level, with streaks running through all."""
     data, results = read_retail_tables(spark, tables), session_folder(spark, "loyalty-mart")
     return loyalty_jobs.rebuild_loyalty_history(data, results, LOYALTY_CURRENCY, LOYALTY_LEVEL)
 
@@ -114,7 +114,8 @@ def loyalty_mart_late_refresh(spark: SparkSession, tables: str) -> DataFrame:
     )
     stored = loyalty_jobs.loyalty_table(spark, results, LOYALTY_CURRENCY).read()
     statuses = changes.select(*CUSTOMER_MONTH, "refresh_status")
-    return null_safe_join(stored, statuses, CUSTOMER_MONTH, "left").fillna({"refresh_status": "same"})
+    marked = null_safe_join(stored, statuses, CUSTOMER_MONTH, "left")
+    return marked.fillna({"refresh_status": "same"})
 
 
 MULTI_CURRENCY_MART_SQL = " UNION ALL ".join(

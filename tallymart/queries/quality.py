@@ -90,7 +90,8 @@ def repaired_id_mart(spark: SparkSession, tables: str) -> DataFrame:
 LATE_ARRIVALS_SQL = f"""
 WITH {FACTS},
 arrivals AS (
-    SELECT part_date, customer_id, greatest(load_date - (part_date + 1), 0)::INT AS days_after_close,
+    SELECT part_date, customer_id,
+        greatest(load_date - (part_date + 1), 0)::INT AS days_after_close,
         min(days_after_close) OVER (PARTITION BY part_date, customer_id) AS first_seen
     FROM facts WHERE part_date IS NOT NULL)
 SELECT part_date, days_after_close, count(*) AS purchase_rows,

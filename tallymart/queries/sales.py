@@ -88,8 +88,8 @@ prices AS (
     WHERE article_id IS NOT NULL AND currency IS NOT NULL AND part_date IS NOT NULL AND amount > 0
     GROUP BY ALL),
 months AS (
-    SELECT article_id, currency, part_date, first(amount ORDER BY n DESC, amount DESC) AS usual_price,
-        sum(n) AS pieces
+    SELECT article_id, currency, part_date,
+        first(amount ORDER BY n DESC, amount DESC) AS usual_price, sum(n) AS pieces
     FROM prices GROUP BY ALL),
 islands AS (
     SELECT *, row_number() OVER (PARTITION BY article_id, currency ORDER BY part_date)

@@ -11,7 +11,9 @@ _STRING = (
 _ENTRY = rf"({_STRING}){_GAP}:{_GAP}({_STRING}|{_NUMBER}|true|false|null)"
 _OBJECT = rf"{_GAP}\{{{_GAP}(?:{_ENTRY}(?:{_GAP},{_GAP}{_ENTRY})*)?{_GAP}\}}{_GAP}"
 
-SPACES = r"[\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+SPACES = (
+    r"[\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+)
 
 
 def month_sql(text: str) -> str:

@@ -16,7 +16,8 @@ DOCUMENT_TERMS_SQL = f"""
 WITH {token_table("documents", "text")}
 SELECT lang, word, 1 AS term_words, count(*) AS count FROM tokens GROUP BY 1, 2
 UNION ALL
-SELECT lang, word || ' ' || second, 2, count(*) FROM tokens WHERE second IS NOT NULL GROUP BY 1, 2"""
+SELECT lang, word || ' ' || second, 2, count(*)
+FROM tokens WHERE second IS NOT NULL GROUP BY 1, 2"""
 
 
 def document_term_count(spark: SparkSession, tables: str) -> DataFrame:
@@ -39,7 +40,9 @@ FROM cased WHERE word <> '' GROUP BY word"""
 
 def unicode_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """The word count with a wider alphabet that keeps zeros, accents and other scripts."""
-    return vocabulary.term_spread(read_table(spark, tables, "text_lines"), alphabet=UNICODE_ALPHABET)
+    return vocabulary.term_spread(
+        read_table(spark, tables, "text_lines"), alphabet=UNICODE_ALPHABET
+    )
 
 
 TRIGRAMS_SQL = f"""

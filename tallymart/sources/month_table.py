@@ -65,7 +65,10 @@ class MonthTable:
         return reader.parquet(*map(self._folder, sorted(partitions))).select(*self.schema)
 
     def replace(
-        self, rows: DataFrame, months: Collection[date | str], on_stored: MonthListener | None = None
+        self,
+        rows: DataFrame,
+        months: Collection[date | str],
+        on_stored: MonthListener | None = None,
     ) -> None:
         """Replace exactly ``months`` in one write. One that has no rows becomes empty.
 
@@ -114,7 +117,9 @@ class MonthTable:
     def recover(self) -> None:
         """Swap in the months that a merge has computed but not yet stored, if there are any."""
         if pending := self._read_note(_PENDING_NOTE):
-            self._overwrite(self.spark.read.schema(ddl(self.schema)).parquet(pending["rows"]), set())
+            self._overwrite(
+                self.spark.read.schema(ddl(self.schema)).parquet(pending["rows"]), set()
+            )
             if pending["batch_id"] is not None:
                 self._write_note(_BATCH_NOTE, pending["batch_id"])
             self._write_note(_PENDING_NOTE, None)

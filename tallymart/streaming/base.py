@@ -45,7 +45,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     def start(self, arrivals: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start processing the stream. ``trigger`` takes the arguments of Spark's own ``trigger``."""
+        """Start the stream. ``trigger`` takes the arguments of Spark's own ``trigger``."""
         writer = self.transform(arrivals).writeStream.outputMode("update")
         writer = writer.option("checkpointLocation", join_path(self.folder, "checkpoint"))
         if trigger:

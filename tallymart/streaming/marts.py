@@ -56,7 +56,11 @@ class CurrencyMartStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         changes = summarise_months(batch, self.articles).select(
-            *CUSTOMER_MONTH, "transaction_amount", "number_of_articles", "top_purchase", "product_groups"
+            *CUSTOMER_MONTH,
+            "transaction_amount",
+            "number_of_articles",
+            "top_purchase",
+            "product_groups",
         )
         self.mart.merge(changes, self._combine, batch_id)
 
@@ -122,7 +126,9 @@ class LoyaltyOfferStream(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Further purchases update an offer's state again, so those already issued are left out.
         with cached(batch):
-            issued = self.offers.read(before=batch_id).where(F.col("part_date").isin(months_in(batch)))
+            issued = self.offers.read(before=batch_id).where(
+                F.col("part_date").isin(months_in(batch))
+            )
             due = of_reachable_customers(batch, self.customers)
             self.offers.write(due.join(issued, list(CUSTOMER_MONTH), "left_anti"), batch_id)
 

@@ -35,21 +35,60 @@ ODD_RATES = [
     *("{'usd': 99999.999999994, 'byn': 99999.999999995, 'eur': 100000}",),
     *("{'usd': 1e-30, 'byn': 1e30}", "{'usd': 0.5, 'x': {'byn': 2}}", "{'usd': 0.5, 'x': [1]}"),
     *("{'note': \"'usd': 9\", 'byn': 2}", "{'usd ': 2, '': 3, 'é': 4}", "{'x': 'a\tb', 'usd': 2}"),
-    *('{"\\u0075sd": 0.7, "a\\"b": 1, "byn": 2}', "{'x': '}, {', 'usd': 3}", "{'x': '\\q', 'usd': 3}"),
+    *(
+        '{"\\u0075sd": 0.7, "a\\"b": 1, "byn": 2}',
+        "{'x': '}, {', 'usd': 3}",
+        "{'x': '\\q', 'usd': 3}",
+    ),
     "__import__('os').getcwd()",
 ]
 
 CUSTOMER_IDS = [*(f"c{n:02}" for n in range(24)), "", " ", "C01", 'a,"b"', "é\n", "customer_id"]
-ARTICLE_IDS = [*(f"0{n}" for n in range(101, 113)), "00101", "0", "", "X1", "0" + "9" * 45, "\U0001f9e6"]
+ARTICLE_IDS = [
+    *(f"0{n}" for n in range(101, 113)),
+    "00101",
+    "0",
+    "",
+    "X1",
+    "0" + "9" * 45,
+    "\U0001f9e6",
+]
 STRAY_CUSTOMERS = [None, "stranger", "c01 ", "null"]
 STRAY_ARTICLES = [None, "101", "102", "000", "9" * 45, "0999", "x1", "１０１", "101\n", "\uff5e"]
-GROUPS = ["Tops", "Shoes", "Bags, Belts", "tops", "Tops ", "Écharpes", "\uff5e", "\U0001f9e6", "", None]
+GROUPS = [
+    "Tops",
+    "Shoes",
+    "Bags, Belts",
+    "tops",
+    "Tops ",
+    "Écharpes",
+    "\uff5e",
+    "\U0001f9e6",
+    "",
+    None,
+]
 
 SPELLINGS = [
     *"the the the cat cat The CAT! dog. it's ' 2019 219 100 0 -- well-known café null word".split(),
-    *("cafe\u0301", "İz", "\u212aelvin", "Straße", "ΟΔΟΣ", "Вода", "ぬ", "a\u200bb", "\ufeffthe", "\U0001f9e6"),
+    *(
+        "cafe\u0301",
+        "İz",
+        "\u212aelvin",
+        "Straße",
+        "ΟΔΟΣ",
+        "Вода",
+        "ぬ",
+        "a\u200bb",
+        "\ufeffthe",
+        "\U0001f9e6",
+    ),
+]
+SEPARATORS = [
+    *" " * 20,
+    "  ",
+    *"\t\x0b\x0c\x1c\x1f\x85\xa0\u1680\u2003\u2028\u202f\u3000\n\r",
+    "\r\n",
 ]
-SEPARATORS = [*" " * 20, "  ", *"\t\x0b\x0c\x1c\x1f\x85\xa0\u1680\u2003\u2028\u202f\u3000\n\r", "\r\n"]
 
 PURCHASE_HEADER = "t_dat,customer_id,article_id,price,sales_channel"
 CUSTOMER_HEADER = (
@@ -79,7 +118,9 @@ class _Draw(random.Random):
                     self.mostly(self.choice(ARTICLE_IDS), STRAY_ARTICLES, 0.15),
                     self.mostly(self.choice(["5", "10.00", "19.99"]), ODD_PRICES),
                     self.mostly("store", ["web", None]),
-                    self.mostly(self.choice(["USD", "EUR", "BYN"]), ["usd", "USD ", "EUR\n", "", None]),
+                    self.mostly(
+                        self.choice(["USD", "EUR", "BYN"]), ["usd", "USD ", "EUR\n", "", None]
+                    ),
                     self.mostly(f"{{'usd': {usd}, 'eur': 0.9, 'byn': 2.1}}", ODD_RATES, 0.4),
                 )
                 for _ in range(self.mostly(1, [2, 3])):
@@ -103,7 +144,13 @@ class _Draw(random.Random):
     def articles(self) -> list[tuple]:
         texts = ['Tee, "plain"', "two\r\nlines", "back\\", "", None]
         return [
-            (article_id, self.choice([None, -5, 1, 2, 3]), *self.choices(texts, k=3), group, self.choice(texts))
+            (
+                article_id,
+                self.choice([None, -5, 1, 2, 3]),
+                *self.choices(texts, k=3),
+                group,
+                self.choice(texts),
+            )
             for article_id, group in zip(ARTICLE_IDS, GROUPS * 2)
         ]
 
@@ -122,7 +169,9 @@ class _Draw(random.Random):
     def customer_line(self, ages: Sequence[str]) -> str:
         fields = [
             self.choice(["c01", "c02", "c03", '"c04"', "new1", "new2", " ", '"a,""b"""', "", '""']),
-            self.mostly('"Mall, ""Old"""', ["", '""', " x ", '"a\nb"', 'a"b', '"open', '"a"b', "a\rb"], 0.4),
+            self.mostly(
+                '"Mall, ""Old"""', ["", '""', " x ", '"a\nb"', 'a"b', '"open', '"a"b', "a\rb"], 0.4
+            ),
             self.mostly("2015-01-01", [""]),
             self.choice(["ACTIVE", "PAUSED", ""]),
             self.choice(["Regularly", "2019-02-29"]),

@@ -12,7 +12,10 @@ from tests.support.frames import table
 
 
 def customer(
-    customer_id: str, age: int | None = 30, status: str | None = "ACTIVE", news: str | None = "Regularly"
+    customer_id: str,
+    age: int | None = 30,
+    status: str | None = "ACTIVE",
+    news: str | None = "Regularly",
 ) -> tuple:
     return (customer_id, 'Mall, "Old Town"', date(2015, 1, 1), status, news, age, "00123")
 

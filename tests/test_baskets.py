@@ -47,8 +47,12 @@ def test_frequent_pairs(spark, min_baskets, block_size):
     contents = random_baskets()
     singles = Counter(article for held in contents for article in held)
     pairs = Counter(pair for held in contents for pair in combinations(sorted(held), 2))
-    expected = [(a, b, n, singles[a], singles[b]) for (a, b), n in pairs.items() if n >= min_baskets]
-    assert_same_rows(frequent_pairs(memberships(spark, contents), min_baskets, block_size), expected)
+    expected = [
+        (a, b, n, singles[a], singles[b]) for (a, b), n in pairs.items() if n >= min_baskets
+    ]
+    assert_same_rows(
+        frequent_pairs(memberships(spark, contents), min_baskets, block_size), expected
+    )
 
 
 @pytest.mark.parametrize("block_size", [1000, 5])

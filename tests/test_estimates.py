@@ -21,11 +21,12 @@ def tables(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def assert_close_counts(rows: Sequence[tuple], exact_rows: Sequence[tuple], exact_columns: int) -> None:
+def assert_close_counts(
+    rows: Sequence[tuple], exact_rows: Sequence[tuple], exact_columns: int
+) -> None:
     """The leading columns agree exactly, and the others within 5% or 2."""
-    estimated, exact = (
-        {tuple(row[:exact_columns]): row[exact_columns:] for row in side} for side in (rows, exact_rows)
-    )
+    estimated = {row[:exact_columns]: row[exact_columns:] for row in rows}
+    exact = {row[:exact_columns]: row[exact_columns:] for row in exact_rows}
     assert len(rows) == len(exact_rows) and estimated.keys() == exact.keys()
     for key, counts in exact.items():
         assert estimated[key] == pytest.approx(counts, rel=0.05, abs=2)
@@ -34,7 +35,8 @@ def assert_close_counts(rows: Sequence[tuple], exact_rows: Sequence[tuple], exac
 def test_rolling_buyers(spark, tables):
     exact = f"""WITH {FACTS},
         named AS (SELECT * FROM facts WHERE customer_id IS NOT NULL AND part_date IS NOT NULL),
-        cells AS (SELECT part_date, month_no, product_group_name, count(*) AS n FROM named GROUP BY ALL)
+        cells AS (
+            SELECT part_date, month_no, product_group_name, count(*) AS n FROM named GROUP BY ALL)
         SELECT cells.part_date, cells.product_group_name, n,
             count(DISTINCT customer_id) FILTER (named.month_no = cells.month_no),
             count(DISTINCT customer_id) FILTER (named.month_no >= cells.month_no - 2),
@@ -58,8 +60,11 @@ def test_vocabulary_growth(spark, tables):
 def test_spend_quantiles_are_real_amounts_near_their_rank(spark, tables):
     exact = f"""WITH {STREAKS}
         SELECT part_date, customer_group_by_age, list(usd_amount ORDER BY usd_amount)
-        FROM streaks LEFT JOIN people USING (customer_id) WHERE usd_amount IS NOT NULL GROUP BY 1, 2"""
-    bands = {(month, band): list(map(float, amounts)) for month, band, amounts in sql_rows(tables, exact)}
+        FROM streaks LEFT JOIN people USING (customer_id)
+        WHERE usd_amount IS NOT NULL GROUP BY 1, 2"""
+    bands = {
+        (month, band): list(map(float, amounts)) for month, band, amounts in sql_rows(tables, exact)
+    }
     rows = estimates.approx_spend_quantiles(spark, tables).collect()
     assert len(rows) == len(bands)
     for month, band, buyers, *quantiles in rows:

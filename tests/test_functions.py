@@ -29,9 +29,13 @@ def test_a_month_needs_only_its_prefix_but_a_day_must_be_real(spark):
         "2019-02-29": (date(2019, 2, 28), None),
         "2019-08-32": (date(2019, 8, 31), None),
         "2019-08": (date(2019, 8, 31), None),
-        **dict.fromkeys(["2019-13-01", "2019-8-5", "2100-01-01", " 2019-08-05", "", None], (None, None)),
+        **dict.fromkeys(
+            ["2019-13-01", "2019-8-5", "2100-01-01", " 2019-08-05", "", None], (None, None)
+        ),
     }
-    both = evaluate(spark, list(cases), lambda raw: F.struct(dates.month_of(raw), dates.day_of(raw)))
+    both = evaluate(
+        spark, list(cases), lambda raw: F.struct(dates.month_of(raw), dates.day_of(raw))
+    )
     assert list(map(tuple, both)) == list(cases.values())
 
 
@@ -74,26 +78,34 @@ USD_RATES = {
     "{'usd': 0e99}": "0",
     "{" + "'x': 1.5, " * 20_000 + "'usd': 7.0}": "7",
     "{" + "'x':'\\n'," * 20_000 + "'usd': 8}": "8",
-    **dict.fromkeys(["{'usd': 99999.999999995}", "{'usd': 1e999999999}", "{'usd': 1.5, 'usd': 'n/a'}"]),
+    **dict.fromkeys(
+        ["{'usd': 99999.999999995}", "{'usd': 1e999999999}", "{'usd': 1.5, 'usd': 'n/a'}"]
+    ),
     **dict.fromkeys(["{'usd': 0.5,}", "{'usd': 0.5, ", "{'usd': 0.5} x", "{'usd': 0.5, 'x': [1]}"]),
-    **dict.fromkeys(["{'usd': .5}", "{'usd': 00.5}", "{'usd': 1/2}", "{'usd': NaN}", "{'usd': ' 1'}"]),
+    **dict.fromkeys(
+        ["{'usd': .5}", "{'usd': 00.5}", "{'usd': 1/2}", "{'usd': NaN}", "{'usd': ' 1'}"]
+    ),
     **dict.fromkeys(["{'eur': 2.0}", "{'usdt': 2.0}", "{'x': \"'usd': 9\"}", "{}", "", None]),
 }
 
 
 def test_rates_of_dictionaries(spark):
-    rows = frame(spark, [(raw,) for raw in USD_RATES], current_exchange_rate="string").repartition(2)
-    found = dict(with_rate(rows, "usd", "rate").collect())
+    rows = frame(spark, [(raw,) for raw in USD_RATES], current_exchange_rate="string")
+    found = dict(with_rate(rows.repartition(2), "usd", "rate").collect())
     assert found == {raw: rate and Decimal(rate) for raw, rate in USD_RATES.items()}
 
 
 def test_looking_up_one_rate_agrees_with_listing_them_all(spark):
-    rows = frame(spark, [(raw,) for raw in {*ODD_RATES, *USD_RATES}], current_exchange_rate="string")
+    rows = frame(
+        spark, [(raw,) for raw in {*ODD_RATES, *USD_RATES}], current_exchange_rate="string"
+    )
     entries = rows.withColumn("entries", rates.dictionary_entries(F.col("current_exchange_rate")))
     listed = entries.select("*", F.inline(rates.deciding_entries(F.col("entries"))))
     for code in ("USD", "BYN"):
         of_code = listed.where(F.col("code") == code)
-        from_list = of_code.select("current_exchange_rate", rates.parse_rate(F.col("number")).alias("rate"))
+        from_list = of_code.select(
+            "current_exchange_rate", rates.parse_rate(F.col("number")).alias("rate")
+        )
         assert_same_rows(from_list.dropna(), with_rate(rows, code, "rate").dropna())
 
 
@@ -103,12 +115,16 @@ def test_well_formed_means_what_a_strict_json_parser_accepts(spark):
             parsed = json.loads(raw, object_pairs_hook=tuple)
         except ValueError:
             return False
-        return isinstance(parsed, tuple) and not any(isinstance(v, (tuple, list)) for _, v in parsed)
+        return isinstance(parsed, tuple) and not any(
+            isinstance(v, (tuple, list)) for _, v in parsed
+        )
 
     # Made-up dictionaries, each corrupted at one place on purpose.
     draw, whole = random.Random(5), '{"usd": 10.5, "a\\n": "b", "eur": -1e3, "x": null}'
     places = [draw.randrange(len(whole)) for _ in range(3000)]
-    texts = [whole[:at] + draw.choice(["", *'{}[],:"\\ \t\n0.e-u']) + whole[at + 1 :] for at in places]
+    texts = [
+        whole[:at] + draw.choice(["", *'{}[],:"\\ \t\n0.e-u']) + whole[at + 1 :] for at in places
+    ]
     assert evaluate(spark, texts, rates.is_well_formed) == list(map(is_flat_object, texts))
 
 
@@ -116,7 +132,10 @@ def test_conversion_is_exact_and_rounds_half_away_from_zero(spark):
     draw = random.Random(2)
     cases = [("9999999.99999999999999999", "99999.99999999"), ("-0.00000000000000001", "0.5")]
     cases += [(f"{draw.uniform(-99, 99):.17f}", f"{draw.uniform(0, 9):.8f}") for _ in range(300)]
-    rows = [purchase("2019-08-01", "c", "a", price, "EUR", f"{{'usd': {rate}}}") for price, rate in cases]
+    rows = [
+        purchase("2019-08-01", "c", "a", price, "EUR", f"{{'usd': {rate}}}")
+        for price, rate in cases
+    ]
     converted = with_usd_price(table(spark, "purchases", rows).repartition(2))
     with localcontext() as context:
         context.prec = 60

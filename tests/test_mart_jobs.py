@@ -87,7 +87,9 @@ def of_month(mart: DataFrame, month: date) -> DataFrame:
 
 def flags(mart: DataFrame, month: date) -> dict[str, tuple[int, int, int]]:
     """Each customer's streak, loyalty flag and offer flag."""
-    return {row.customer_id: row[-3:] for row in of_month(mart, month).select(*LOYALTY_MART).collect()}
+    return {
+        row.customer_id: row[-3:] for row in of_month(mart, month).select(*LOYALTY_MART).collect()
+    }
 
 
 def test_purchase_mart_export(spark, data_folder, results, tmp_path):
@@ -160,7 +162,9 @@ def test_unconverted_purchases_are_listed_or_fail_a_strict_run(spark, results):
     mart = rebuild_loyalty_month(data, results, AUGUST, "USD", 2)
     assert_same_rows(mart, [(AUGUST, "c1", "S", None, "USD", None, 4, 1, "Shoes", 2, 1, 1)])
     listed = loyalty_table(spark, results, "USD").unconverted.read()
-    assert_same_rows(listed, [(AUGUST, *row[:4], *row[5:7], reason) for reason, row in faults.items()])
+    assert_same_rows(
+        listed, [(AUGUST, *row[:4], *row[5:7], reason) for reason, row in faults.items()]
+    )
 
 
 def test_a_folder_refuses_another_currency_or_mart(shop, results):
@@ -249,7 +253,11 @@ def test_a_late_purchase_that_fills_a_gap_raises_later_streaks(spark, shop, resu
     changes = refresh_loyalty_history(data, late_rows, results, "USD", 3)
     assert_same_rows(
         changes.select(*CUSTOMER_MONTH, "loyal_months_nr", "offer", "refresh_status"),
-        [("c1", JULY, 3, 1, "changed"), ("c4", JULY, 2, 0, "added"), ("c4", AUGUST, 3, 1, "changed")],
+        [
+            ("c1", JULY, 3, 1, "changed"),
+            ("c4", JULY, 2, 0, "added"),
+            ("c4", AUGUST, 3, 1, "changed"),
+        ],
     )
     assert_same_rows(stored.read(), loyalty_history(data, "USD", 3))
     assert {month: file_states(stored.folder_of(month)) for month in untouched} == untouched
@@ -260,5 +268,7 @@ def test_a_late_purchase_that_fills_a_gap_raises_later_streaks(spark, shop, resu
 
 
 def test_a_history_replaces_what_the_table_held(spark, shop, results):
-    rebuild_loyalty_month(shop_data(spark, [purchase("2019-01-01", "old")]), results, "2019-01-31", "USD", 1)
+    rebuild_loyalty_month(
+        shop_data(spark, [purchase("2019-01-01", "old")]), results, "2019-01-31", "USD", 1
+    )
     assert months_in(rebuild_loyalty_history(shop, results, "USD", 3))[0] == MAY

@@ -1,4 +1,4 @@
-"""The models beat simple baselines on rows they never saw, and learn from nothing they shouldn't."""
+"""The models beat simple baselines on rows they never saw, and learn only from what they may."""
 
 from __future__ import annotations
 
@@ -44,8 +44,8 @@ def altered_copy(folder: str, target: Path, name: str, sql: str) -> str:
 
 
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
-    hits = outcomes.sum()
-    return (scores.rank()[outcomes == 1].sum() - hits * (hits + 1) / 2) / hits / (len(outcomes) - hits)
+    hits, ranks = outcomes.sum(), scores.rank()[outcomes == 1].sum()
+    return (ranks - hits * (hits + 1) / 2) / (hits * (len(outcomes) - hits))
 
 
 def distances_to_means(profiles: pd.DataFrame, labels: pd.Series) -> pd.Series:
@@ -63,7 +63,8 @@ def test_segments_are_tighter_than_favourite_groups(spark, tables, tmp_path):
     result = result.set_index("customer_id").sort_index()
     counts = sql_rows(
         tables,
-        """SELECT customer_id, product_group_name, count(*) FROM purchases JOIN articles USING (article_id)
+        """SELECT customer_id, product_group_name, count(*)
+        FROM purchases JOIN articles USING (article_id)
         WHERE customer_id IS NOT NULL AND product_group_name IS NOT NULL GROUP BY ALL""",
     )
     counts = pd.DataFrame(counts).pivot(index=0, columns=1, values=2).fillna(0)
@@ -119,7 +120,9 @@ def test_spend_forecast_beats_last_month_and_any_constant(spark, tables):
 
 @pytest.mark.parametrize("query", [models.return_propensity, models.next_month_spend])
 def test_forecasts_ignore_later_purchases(spark, small_tables, tmp_path, query):
-    cut = altered_copy(small_tables, tmp_path, "purchases", "FROM purchases WHERE t_dat < '2019-12'")
+    cut = altered_copy(
+        small_tables, tmp_path, "purchases", "FROM purchases WHERE t_dat < '2019-12'"
+    )
     whole, shorter = query(spark, small_tables), query(spark, cut)
     forecast = ["customer_id", whole.columns[-1]]
     assert_same_rows(shorter.select(forecast), whole.select(forecast))
@@ -137,7 +140,8 @@ served AS (
     SELECT customer_id, count(*) AS owned FROM history JOIN people USING (customer_id)
     WHERE reachable GROUP BY 1),
 likings AS (SELECT customer_id, grp, count(*) AS liked FROM history GROUP BY 1, 2),
-later AS (SELECT DISTINCT customer_id, article_id, true AS hit FROM facts WHERE part_date > '2019-08-31'),
+later AS (
+    SELECT DISTINCT customer_id, article_id, true AS hit FROM facts WHERE part_date > '2019-08-31'),
 candidates AS (
     SELECT customer_id, article_id, buyers, coalesce(hit, false) AS bought_later,
         buyers * (coalesce(liked, 0) / share + 10) / (owned + 10) AS score
@@ -151,7 +155,8 @@ def test_recommendations_are_the_exact_top_and_beat_best_sellers(spark, tables):
             tables,
             f"""{_ALL_CANDIDATES}
             SELECT customer_id,
-                row_number() OVER (PARTITION BY customer_id ORDER BY {measure} DESC, article_id) AS pick,
+                row_number() OVER (PARTITION BY customer_id ORDER BY {measure} DESC, article_id)
+                    AS pick,
                 article_id, score, bought_later
             FROM candidates QUALIFY pick <= 10""",
         )
@@ -159,7 +164,9 @@ def test_recommendations_are_the_exact_top_and_beat_best_sellers(spark, tables):
     picks = models.article_recommendations(spark, tables).collect()
     assert_same_rows(picks, top_ten_by("score"))
     if len({pick.customer_id for pick in picks}) >= 400:
-        assert sum(pick.bought_later for pick in picks) > sum(row[-1] for row in top_ten_by("buyers"))
+        assert sum(pick.bought_later for pick in picks) > sum(
+            row[-1] for row in top_ten_by("buyers")
+        )
 
 
 def test_product_groups_are_predicted_far_above_the_commonest(spark, tables):
@@ -185,7 +192,8 @@ def test_age_bands_are_predicted_above_chance_in_every_band(spark, tables):
     assert result.predicted_band.isin(["S", "A", "R"]).all()
     test = result[result.data_split == "test"]
     if len(test) >= 250:
-        assert (test.predicted_band == test.known_band).groupby(test.known_band).mean().mean() >= 0.42
+        is_right = test.predicted_band == test.known_band
+        assert is_right.groupby(test.known_band).mean().mean() >= 0.42
 
 
 @pytest.mark.parametrize(
@@ -196,19 +204,30 @@ def test_age_bands_are_predicted_above_chance_in_every_band(spark, tables):
             "articles",
             "if(product_code % 5 = 0, 'Other', product_group_name) AS product_group_name",
         ),
-        (models.age_band_prediction, "customers", "if(right(customer_id, 1) < '3', 90, age) AS age"),
+        (
+            models.age_band_prediction,
+            "customers",
+            "if(right(customer_id, 1) < '3', 90, age) AS age",
+        ),
     ],
     ids=["product groups", "age bands"],
 )
-def test_labels_of_test_rows_affect_no_prediction(spark, small_tables, tmp_path, query, name, change):
-    relabelled = altered_copy(small_tables, tmp_path, name, f"SELECT * REPLACE ({change}) FROM {name}")
+def test_labels_of_test_rows_affect_no_prediction(
+    spark, small_tables, tmp_path, query, name, change
+):
+    relabelled = altered_copy(
+        small_tables, tmp_path, name, f"SELECT * REPLACE ({change}) FROM {name}"
+    )
     before, after = query(spark, small_tables), query(spark, relabelled)
     prediction = [before.columns[0], before.columns[-1]]
     assert_same_rows(after.select(prediction), before.select(prediction))
 
 
 def test_topics_separate_files_with_different_vocabularies(spark):
-    themes = {"sea": "wave sail tide reef gull".split(), "farm": "barn goat corn plough hay".split()}
+    themes = {
+        "sea": "wave sail tide reef gull".split(),
+        "farm": "barn goat corn plough hay".split(),
+    }
     draw = random.Random(3)
     lines = [
         (f"{theme}_{number}.txt", 1, " ".join(draw.choices(words, k=60)), date(2019, 1, 1))

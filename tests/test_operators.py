@@ -48,7 +48,9 @@ def test_streaks_of_every_activity_pattern(spark):
 
 @pytest.mark.parametrize(("level", "expected"), [(1, (1, 1, 1)), (8, (8, 1, 1)), (9, (8, 0, 0))])
 def test_one_step_trusts_only_last_months_counter(spark, shop, level, expected):
-    counters = table(spark, "prior_streaks", [("c1", date(2019, 8, 31), 7), ("c1", date(2019, 7, 31), 99)])
+    counters = table(
+        spark, "prior_streaks", [("c1", date(2019, 8, 31), 7), ("c1", date(2019, 7, 31), 99)]
+    )
     step = advance_streaks(shop.purchases, counters, shop.customers, "2019-09-10", level)
     assert_same_rows(step, [(date(2019, 9, 30), "c1", *expected)])
 
@@ -56,7 +58,11 @@ def test_one_step_trusts_only_last_months_counter(spark, shop, level, expected):
 def test_running_totals_match_a_plain_window_when_groups_span_tasks(spark):
     draw = random.Random(4)
     rows = [
-        (draw.choice(["hot", "hot", "hot", "cold", None]), number, Decimal(draw.randrange(10**20)) / 10**17)
+        (
+            draw.choice(["hot", "hot", "hot", "cold", None]),
+            number,
+            Decimal(draw.randrange(10**20)) / 10**17,
+        )
         for number in range(2000)
     ]
     amounts = frame(spark, rows, group="string", id="int", amount="decimal(38,17)")
@@ -74,7 +80,14 @@ def test_running_totals_match_a_plain_window_when_groups_span_tasks(spark):
 
 
 def test_lower_quantiles_count_weights_and_skip_nulls(spark):
-    rows = [("even", 1, 2), ("even", 5, 1), ("even", 9, 1), ("even", None, 50), ("odd", 3, 1), ("odd", 4, 2)]
+    rows = [
+        ("even", 1, 2),
+        ("even", 5, 1),
+        ("even", 9, 1),
+        ("even", None, 50),
+        ("odd", 3, 1),
+        ("odd", 4, 2),
+    ]
     values = frame(spark, rows, group="string", value="int", weight="int")
     shares = {"median": Fraction(1, 2), "high": Fraction(3, 4)}
     quantiles = lower_quantiles(values, ["group"], "value", shares, "weight")
@@ -91,11 +104,16 @@ def test_redeliveries_go_but_pieces_of_the_first_delivery_stay(spark):
     first = [purchase("2019-08-01", None)] * 2
     again = [purchase("2019-08-01", None, loaded="2019-09-09")] * 3
     other = [purchase("2019-08-01", None, price="2", loaded="2019-09-09")]
-    assert_same_rows(without_redeliveries(table(spark, "purchases", first + again + other)), first + other)
+    assert_same_rows(
+        without_redeliveries(table(spark, "purchases", first + again + other)), first + other
+    )
 
 
 def test_only_the_exact_currency_skips_the_rates(spark):
-    rows = [purchase("2019-08-01", "c", price="3", currency=c, rates="{'usd': 2}") for c in ("USD", "usd", None)]
+    rows = [
+        purchase("2019-08-01", "c", price="3", currency=c, rates="{'usd': 2}")
+        for c in ("USD", "usd", None)
+    ]
     prices = with_usd_price(table(spark, "purchases", rows)).select("currency", "usd_price")
     assert dict(prices.collect()) == {"USD": 3, "usd": 6, None: 6}
 
@@ -116,5 +134,7 @@ def test_strict_conversion_fails_only_on_a_row_without_a_price(shop):
     ],
 )
 def test_phrases_bridge_dropped_pieces_but_no_line_break(spark, length, expected):
-    texts = frame(spark, [("Red -- fox. Red",), ("one\rtwo\r\na a a\n",), ("",), (None,)], value="string")
+    texts = frame(
+        spark, [("Red -- fox. Red",), ("one\rtwo\r\na a a\n",), ("",), (None,)], value="string"
+    )
     assert_same_rows(terms(texts, length=length), [(phrase,) for phrase in expected])

@@ -22,14 +22,24 @@ from tests.support.shop import customer, purchase
 
 def test_loading_a_purchase_file_again_adds_nothing(spark, tmp_path):
     # Made-up lines, some of them damaged on purpose.
-    texts = [PURCHASE_HEADER, "2019-07-01,,007,5", "2019-07-01,,007,5", "", "x", "x,c,a,5", "2019-07-01,c,a,"]
+    texts = [
+        PURCHASE_HEADER,
+        "2019-07-01,,007,5",
+        "2019-07-01,,007,5",
+        "",
+        "x",
+        "x,c,a,5",
+        "2019-07-01,c,a,",
+    ]
     first = [("a.csv", number, text) for number, text in enumerate(texts, 1)]
     second = [("b.csv", 2, "2019-08-31 10:00,c,,-1.5,web")]
     folders = str(tmp_path / "purchases"), str(tmp_path / "quarantine")
     load_purchase_files(table(spark, "purchase_csv_lines", first), *folders)
     loaded = load_purchase_files(table(spark, "purchase_csv_lines", first + second), *folders)
 
-    july = [("a.csv", number, date(2019, 7, 1), None, "007", 5, date(2019, 7, 31)) for number in (2, 3)]
+    july = [
+        ("a.csv", number, date(2019, 7, 1), None, "007", 5, date(2019, 7, 31)) for number in (2, 3)
+    ]
     august = ("b.csv", 2, date(2019, 8, 31), "c", None, Decimal("-1.5"), date(2019, 8, 31))
     assert_same_rows(loaded, [*july, august])
     reasons = spark.read.parquet(folders[1]).select("line_no", "reason")
@@ -39,7 +49,11 @@ def test_loading_a_purchase_file_again_adds_nothing(spark, tmp_path):
 def test_customer_files_may_be_merged_again_and_out_of_order(spark, shop, tmp_path):
     def delivery(day: int, *texts: str) -> DataFrame:
         lines = enumerate([CUSTOMER_HEADER, *texts], 1)
-        return table(spark, "customer_csv_lines", [(f"{day}.csv", *line, date(2020, 1, day)) for line in lines])
+        return table(
+            spark,
+            "customer_csv_lines",
+            [(f"{day}.csv", *line, date(2020, 1, day)) for line in lines],
+        )
 
     # Made-up lines, some of them damaged on purpose.
     older = delivery(6, "c1,,,,,30,", "new,,,,,31,")
@@ -48,9 +62,13 @@ def test_customer_files_may_be_merged_again_and_out_of_order(spark, shop, tmp_pa
     store_customers(shop.customers.where("customer_id <= 'c2'"), folders[0])
     for lines in (newer, older, newer):
         merged = merge_customer_files(lines, *folders).select("customer_id", "age", "origin")
-        assert_same_rows(merged, [("c1", 40, "replaced"), ("c2", 23, "kept"), ("new", None, "added")])
+        assert_same_rows(
+            merged, [("c1", 40, "replaced"), ("c2", 23, "kept"), ("new", None, "added")]
+        )
     reasons = spark.read.parquet(folders[1]).select("line_no", "reason")
-    assert_same_rows(reasons, [(4, "malformed"), (5, "field_count"), (6, "no_customer_id"), (7, "bad_age")])
+    assert_same_rows(
+        reasons, [(4, "malformed"), (5, "field_count"), (6, "no_customer_id"), (7, "bad_age")]
+    )
 
 
 def test_word_and_bigram_counts_replace_one_sorted_file(spark, tmp_path):
@@ -74,7 +92,9 @@ def test_a_text_delivery_counts_once(spark, tmp_path):
     merge_term_counts(first, "first", str(tmp_path), length=2)
     merge_term_counts(second, "second", str(tmp_path), length=2)
     before = file_states(tmp_path)
-    assert_same_rows(merge_term_counts(first, "first", str(tmp_path), length=2), [("red fox", 2, *days)])
+    assert_same_rows(
+        merge_term_counts(first, "first", str(tmp_path), length=2), [("red fox", 2, *days)]
+    )
     assert file_states(tmp_path) == before
     with pytest.raises(ValueError, match="terms of 2 words"):
         merge_term_counts(first, "third", str(tmp_path), length=1)
@@ -83,9 +103,12 @@ def test_a_text_delivery_counts_once(spark, tmp_path):
 @pytest.mark.parametrize("tables", ["odd_tables", "small_tables", "empty_tables"])
 def test_the_offer_list_holds_the_marts_offers(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    offers = f"""SELECT customer_id, customer_group_by_age, count(*) OVER (PARTITION BY customer_group_by_age)
+    offers = f"""SELECT customer_id, customer_group_by_age,
+            count(*) OVER (PARTITION BY customer_group_by_age)
         FROM ({marts.LOYALTY_MART_SQL}) WHERE offer = 1"""
-    assert_same_rows(loyalty.offer_control_sample(spark, folder).drop("arm"), sql_rows(folder, offers))
+    assert_same_rows(
+        loyalty.offer_control_sample(spark, folder).drop("arm"), sql_rows(folder, offers)
+    )
 
 
 def test_the_control_arm_is_an_exact_even_and_repeatable_tenth(spark):
@@ -97,4 +120,6 @@ def test_the_control_arm_is_an_exact_even_and_repeatable_tenth(spark):
     controls = [row for row in arms if row.arm == "control"]
     assert Counter(row.customer_group_by_age for row in controls) == {"A": 200, "S": 2, "R": 1}
     assert 70 <= sum(row.customer_id < "c1000" for row in controls) <= 130
-    assert_same_rows(offer_control_sample(bought.repartition(5), master, "2019-08-31", level=1), arms)
+    assert_same_rows(
+        offer_control_sample(bought.repartition(5), master, "2019-08-31", level=1), arms
+    )

@@ -51,7 +51,9 @@ def test_only_last_months_counters_are_read(spark, small_tables):
 def test_one_partitioning_serves_summary_streak_and_customer_join(spark, small_tables):
     with settings(spark, NO_BROADCASTS):
         text = plan(loyalty_history(read_retail_tables(spark, small_tables), "BYN", 4))
-    shuffles = [re.sub(r"#\d+", "", keys) for keys in re.findall(r"hashpartitioning\((.*?), \d+\)", text)]
+    shuffles = [
+        re.sub(r"#\d+", "", keys) for keys in re.findall(r"hashpartitioning\((.*?), \d+\)", text)
+    ]
     # Each join shuffles both of its sides.
     assert Counter(shuffles) == {
         "article_id": 2,
@@ -107,7 +109,8 @@ def skewed(spark) -> DataFrame:
 
 def test_a_hot_article_is_split_when_the_catalogue_is_too_large_to_broadcast(spark, shop, skewed):
     with settings(spark, EAGER_SKEW_HANDLING):
-        rows = with_product_group(skewed, shop.articles).groupBy("customer_id", "product_group_name").count()
+        grouped = with_product_group(skewed, shop.articles)
+        rows = grouped.groupBy("customer_id", "product_group_name").count()
         assert len(rows.collect()) == 60_000
         assert "skew=true" in plan(rows)
 

@@ -32,10 +32,24 @@ def failing(rows: DataFrame) -> DataFrame:
 
 @pytest.mark.parametrize("multiline", [False, True])
 def test_csv_keeps_every_value(spark, tmp_path, multiline):
-    values = [None, "", " a ", "007", "a,b", '"', '{"usd": 0.5, "eur": 1}', "back\\", "#", "null", "é"]
+    values = [
+        None,
+        "",
+        " a ",
+        "007",
+        "a,b",
+        '"',
+        '{"usd": 0.5, "eur": 1}',
+        "back\\",
+        "#",
+        "null",
+        "é",
+    ]
     rows = list(enumerate(values + ["a\nb", "a\r\nb", "\r"] * multiline))
     csv_files.write_csv(frame(spark, rows, id="int", value="string"), str(tmp_path / "out"))
-    read = csv_files.read_csv(spark, str(tmp_path / "out"), {"id": "int", "value": "string"}, multiline)
+    read = csv_files.read_csv(
+        spark, str(tmp_path / "out"), {"id": "int", "value": "string"}, multiline
+    )
     assert_same_rows(read, rows)
 
 
@@ -43,7 +57,9 @@ def test_csv_columns_by_name_by_position_and_by_inference(spark, tmp_path):
     path = tmp_path / "people.csv"
     path.write_text('id,store,age\n007,"Mall, Old",34.0\nid,store,age\n8,,\n9,x,unknown\n')
     by_name = csv_files.read_csv(spark, str(path), {"age": "int", "id": "string"})
-    by_position = csv_files.read_csv_positions(spark, str(path), {2: ("a", "int"), 0: ("b", "string")})
+    by_position = csv_files.read_csv_positions(
+        spark, str(path), {2: ("a", "int"), 0: ("b", "string")}
+    )
     for typed in (by_name, by_position):
         assert_same_rows(typed, [(34, "007"), (None, "8"), (None, "9")])
     assert csv_files.read_csv(spark, str(path)).first() == ("007", "Mall, Old", "34.0")
@@ -65,7 +81,8 @@ def test_csv_export_spells_out_decimals_and_keeps_an_existing_output(spark, tmp_
     csv_files.write_csv(rows, str(tmp_path / "out"))
     with pytest.raises(Exception, match="already exists"):
         csv_files.write_csv(rows, str(tmp_path / "out"))
-    assert [part.read_text() for part in tmp_path.glob("out/part-*")] == ["amount\n0.00000000000000000\n"]
+    (part,) = tmp_path.glob("out/part-*")
+    assert part.read_text() == "amount\n0.00000000000000000\n"
 
 
 def test_sorted_csv_is_one_ordered_file_that_a_second_run_replaces(spark, tmp_path):
@@ -97,7 +114,9 @@ class TestMonthTable:
 
     def test_only_the_named_months_are_replaced(self, spark, stored):
         june_files = file_states(stored.folder_of(JUNE))
-        stored.replace(frame(spark, [(JUNE, "x", 0), (AUGUST, "b", 4)], **SCHEMA), [JULY, "2019-08-05"])
+        stored.replace(
+            frame(spark, [(JUNE, "x", 0), (AUGUST, "b", 4)], **SCHEMA), [JULY, "2019-08-05"]
+        )
         assert stored.months() == [JUNE, JULY, AUGUST]
         assert file_states(stored.folder_of(JUNE)) == june_files
         for rows in (stored.read(), spark.read.parquet(stored.root).select(*SCHEMA)):
@@ -161,7 +180,9 @@ def test_a_snapshot_is_built_from_itself_and_survives_a_failed_write(spark, tmp_
 
 def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark, tmp_path):
     configured = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
-    assert all(configured.removeprefix("file:") in path for path in staged(spark.range(3)).inputFiles())
+    assert all(
+        configured.removeprefix("file:") in path for path in staged(spark.range(3)).inputFiles()
+    )
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -37,7 +37,9 @@ class Feed:
         inbox.mkdir()
 
     def deliver(self, rows: Sequence[tuple]) -> None:
-        deliver(table(self.job.spark, self.name, rows).coalesce(1), str(self.inbox), str(self.batches))
+        deliver(
+            table(self.job.spark, self.name, rows).coalesce(1), str(self.inbox), str(self.batches)
+        )
         self.batches += 1
         self._run()
 
@@ -84,7 +86,9 @@ def test_purchase_ingest(spark, odd_tables, data, folder, streamed):
     job = PurchaseIngestStream(folder, data.articles, data.customers)
     loaded = streamed(job, "purchase_csv_lines")
     judged = judge_purchase_lines(read_table(spark, odd_tables, "purchase_csv_lines"))
-    expected = with_age_band(with_product_group(accepted_purchases(judged), data.articles), data.customers)
+    expected = with_age_band(
+        with_product_group(accepted_purchases(judged), data.articles), data.customers
+    )
     assert_same_rows(loaded, expected.select(loaded.columns))
     assert_same_rows(job.quarantine.read(), refused_lines(judged))
 
