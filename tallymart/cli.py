@@ -11,7 +11,7 @@ from tallymart.jobs.currency_mart import run_currency_mart
 from tallymart.jobs.loyalty_mart import run_loyalty_mart
 from tallymart.jobs.purchase_mart import run_purchase_mart
 from tallymart.jobs.term_counts import run_term_count
-from tallymart.session import build_session
+from tallymart.session import build_session, size_shuffles
 
 _MONTH_HELP = "any day of the month to build, as yyyy-MM-dd"
 _DATA_HELP = "the folder with the CSV inputs"
@@ -73,4 +73,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that ``argv`` names."""
     arguments = vars(build_parser().parse_args(argv))
     command, job = arguments.pop("command"), arguments.pop("job")
-    job(build_session(f"tallymart {command}"), **arguments)
+    spark = build_session(f"tallymart {command}")
+    size_shuffles(spark, arguments.get("data_folder") or arguments["text_folder"])
+    job(spark, **arguments)

@@ -68,6 +68,11 @@ def months_apart(later: Column, earlier: Column) -> Column:
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
+def days_after_close(day: Column, month: Column) -> Column:
+    """How long after the close of ``month`` a day lies, or 0. It closes the day after its last."""
+    return F.greatest(F.datediff(day, F.last_day(month)) - 1, F.lit(0))
+
+
 def week_start(day: Column) -> Column:
     """The Monday on or before ``day``."""
     return F.date_sub(day, F.weekday(day))

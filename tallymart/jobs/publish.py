@@ -12,7 +12,7 @@ from tallymart.plans import customers, estimates, exchange, loyalty
 from tallymart.sources.csv_files import read_written_csv, write_csv
 from tallymart.sources.filesystem import join_path
 from tallymart.sources.month_table import MonthTable
-from tallymart.sources.scratch import cached
+from tallymart.sources.scratch import checkpointed
 from tallymart.sources.snapshot_table import SnapshotTable
 from tallymart.sources.tables import RetailData
 
@@ -60,10 +60,11 @@ def export_offer_arms(
 ) -> DataFrame:
     """Export the month's offer list as two new CSV folders, ``offer`` and ``control``."""
     folders = {arm: join_path(output_folder, arm) for arm in ("offer", "control")}
-    sample = loyalty.offer_control_sample(data.purchases, data.customers, part_date, level)
-    with cached(sample):
-        for arm, folder in folders.items():
-            write_csv(sample.where(F.col("arm") == arm), folder)
+    sample = checkpointed(
+        loyalty.offer_control_sample(data.purchases, data.customers, part_date, level)
+    )
+    for arm, folder in folders.items():
+        write_csv(sample.where(F.col("arm") == arm), folder)
     schema = dict(sample.dtypes)
     arms = (
         read_written_csv(data.spark, folder, schema, multiline=True) for folder in folders.values()

@@ -94,8 +94,10 @@ def basket_page_rank(
         F.sum(residual * image / degree).alias("overlap"),
         F.sum(image * image / degree).alias("image_norm"),
     ]
-    start = {"solution": F.lit(0.0), "residual": F.lit(1.0), "direction": 1 / degree}
-    state = staged(degrees.withColumns(start))
+    # Scores in proportion to the degrees, which a walk without jumps would give, are a good start.
+    mean_degree = degrees.select(F.avg(degree)).scalar()
+    start = {"solution": 1 / (mean_degree * (1 - damping)), "residual": 1 - degree / mean_degree}
+    state = staged(degrees.withColumns(start).withColumn("direction", residual / degree))
     while True:
         state = staged(_with_image(state, members, damping))
         sums = state.agg(*measures).first()

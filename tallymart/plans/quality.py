@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.aggregates import sum_if
-from tallymart.functions.dates import day_of, month_of
+from tallymart.functions.dates import day_of, days_after_close, month_of
 from tallymart.functions.money import parse_price
 from tallymart.operators.customer_months import CUSTOMER_MONTH, of_named_buyers
 from tallymart.operators.joins import null_safe_join
 from tallymart.operators.purchases import with_month, with_usd_price
-from tallymart.plans.refresh import days_after_close
 from tallymart.sources.scratch import staged
 from tallymart.sources.tables import RetailData
 
@@ -112,7 +111,8 @@ def with_repaired_article_ids(purchases: DataFrame, articles: DataFrame) -> Data
 def late_arrival_report(purchases: DataFrame) -> DataFrame:
     """Per month and day after its close, the new rows and buyers, and the share by then."""
     keys = ["part_date", "days_after_close"]
-    arrivals = with_month(purchases).withColumn("days_after_close", days_after_close())
+    delay = days_after_close(F.col("load_date"), F.col("part_date"))
+    arrivals = with_month(purchases).withColumn("days_after_close", delay)
     rows = arrivals.groupBy(keys).agg(F.count("*").alias("purchase_rows"))
     buyers = (
         of_named_buyers(arrivals)

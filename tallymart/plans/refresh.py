@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.aggregates import top_purchase
-from tallymart.functions.dates import in_months, months_apart
+from tallymart.functions.dates import days_after_close, in_months, months_apart
 from tallymart.functions.money import or_zero
 from tallymart.operators.customer_months import CUSTOMER_MONTH, summarise_months
 from tallymart.operators.joins import null_safe_join
@@ -27,11 +27,6 @@ _MEASURES = (
 )
 
 
-def days_after_close() -> Column:
-    """How long after its month's close a row was loaded; a month closes the day after its last."""
-    return F.greatest(F.datediff("load_date", "part_date") - 1, F.lit(0))
-
-
 def loyalty_changes(
     stored: DataFrame,
     touched: DataFrame,
@@ -89,8 +84,9 @@ def mart_drift_audit(purchases: DataFrame) -> DataFrame:
 
     Both versions come out of one pass over the purchases.
     """
-    rows = with_usd_price(with_month(purchases)).withColumn("on_time", days_after_close() == 0)
-    on_time, price = F.col("on_time"), F.col("usd_price")
+    rows = with_usd_price(with_month(purchases))
+    on_time = days_after_close(F.col("load_date"), F.col("part_date")) == 0
+    price = F.col("usd_price")
 
     def dearest(among: Column) -> Column:
         return top_purchase(among, F.col("t_dat"), F.col("article_id"))["article_id"]

@@ -1,32 +1,65 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for. Any other session works too."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    # Adaptive execution sizes shuffle partitions and splits the hot keys of large joins.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+from tallymart.sources.filesystem import Files
+
+# Settings that can only be made before the session starts.
+_START_SETTINGS = {
     # Spark drops the files of a checkpoint once nothing uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming state is kept on disk, so it may outgrow an executor's memory.
+    # Recording the Python call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that give way to whatever the cluster or the user has chosen.
+_DEFAULTS = {
+    # Split the hot keys of a large join even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Size the partitions of cached results by their data, like any others.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Keep streaming state on disk, so that it may outgrow an executor's memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Recording the Python call site of every column expression slows the building of plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
 }
 
+# Rows are pruned and combined before a shuffle, so this much input leaves a modest partition.
+_INPUT_BYTES_PER_PARTITION = 1 << 30
 
-def build_session(app_name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
+
+def _set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
+def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and resources come from ``spark-submit``."""
-    settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_defaults(spark, _DEFAULTS)
+    return spark
+
+
+def shuffle_partitions(input_bytes: int, cores: int) -> int:
+    """Enough partitions to keep the cores busy and each partition in memory.
+
+    Erring high is cheap, because adaptive execution merges partitions that turn out small.
+    """
+    return max(2 * cores, math.ceil(input_bytes / _INPUT_BYTES_PER_PARTITION))
+
+
+def size_shuffles(spark: SparkSession, input_folder: str) -> None:
+    """Fit the number of shuffle partitions to an input, unless it has been set."""
+    size = Files(spark, input_folder).size(input_folder)
+    partitions = shuffle_partitions(size, spark.sparkContext.defaultParallelism)
+    _set_defaults(spark, {"spark.sql.shuffle.partitions": str(partitions)})
 
 
 def local_session(app_name: str, cores: int | str = "*", memory: str = "8g") -> SparkSession:
@@ -36,6 +69,7 @@ def local_session(app_name: str, cores: int | str = "*", memory: str = "8g") ->
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
+            "spark.sql.session.timeZone": "UTC",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -32,6 +32,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def qualified(self, path: str) -> str:
         """``path`` as an absolute URI."""
         return self._system.makeQualified(self._path(path)).toString()

@@ -1,4 +1,4 @@
-"""Fixtures for every test in the repository."""
+"""The session and the tables that the tests share."""
 
 from __future__ import annotations
 

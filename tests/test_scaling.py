@@ -13,6 +13,7 @@ from tallymart.operators.joins import splittable_join
 from tallymart.operators.masters import with_product_group
 from tallymart.plans.marts import loyalty_history
 from tallymart.queries import customers, exchange, loyalty, marts, sales, vocabulary
+from tallymart.session import shuffle_partitions, size_shuffles
 from tallymart.sources.tables import read_retail_tables
 from tests.support.frames import settings
 
@@ -121,3 +122,14 @@ def test_a_hot_key_is_split_between_two_aggregates_by_that_key(spark, skewed):
         rows = rows.groupBy("article_id").agg(F.sum("count").alias("square"))
         assert Counter(row.square for row in rows.collect()) == {20_000**2: 1, 1: 40_000}
         assert "skew=true" in plan(rows)
+
+
+def test_shuffle_partitions_follow_the_input_unless_they_are_set(spark, small_tables):
+    key = "spark.sql.shuffle.partitions"
+    assert shuffle_partitions(100 << 40, cores=4000) == 102_400
+    with settings(spark, {key: "5"}):
+        size_shuffles(spark, small_tables)
+        assert spark.conf.get(key) == "5"
+        spark.conf.unset(key)
+        size_shuffles(spark, small_tables)
+        assert int(spark.conf.get(key)) == 2 * spark.sparkContext.defaultParallelism
