@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -73,6 +74,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that ``argv`` names."""
     arguments = vars(build_parser().parse_args(argv))
     command, job = arguments.pop("command"), arguments.pop("job")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallymart").setLevel(logging.INFO)
     spark = build_session(f"tallymart {command}")
     size_shuffles(spark, arguments.get("data_folder") or arguments["text_folder"])
     job(spark, **arguments)

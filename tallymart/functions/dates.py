@@ -24,9 +24,14 @@ def has_month(text: Column) -> Column:
     return text.rlike(MONTH_PATTERN)
 
 
+def known_month_of(text: Column) -> Column:
+    """The last day of the month of a ``text`` that is already known to have one."""
+    return F.last_day(F.substring(text, 1, 7).try_cast("date"))
+
+
 def month_of(text: Column) -> Column:
     """The last day of the month that opens ``text``, or null."""
-    return F.when(has_month(text), F.last_day(F.substring(text, 1, 7).try_cast("date")))
+    return F.when(has_month(text), known_month_of(text))
 
 
 def day_of(text: Column) -> Column:

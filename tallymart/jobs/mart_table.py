@@ -9,9 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.functions.dates import in_months, month_of
+from tallymart.functions.dates import in_months, known_month_of
 from tallymart.functions.money import currency_code
-from tallymart.operators.purchases import failure_reason, with_price
+from tallymart.operators.conversion import failure_reason, with_price
 from tallymart.sources.filesystem import join_path
 from tallymart.sources.month_table import MonthTable
 from tallymart.sources.scratch import cached
@@ -82,7 +82,7 @@ class MartTable(MonthTable):
             "price", "currency", "current_exchange_rate", failure_reason().alias("reason")
         )
         priced = with_price(rows, self.currency, "dm_price").select(
-            month_of(t_dat).alias("part_date"),
+            known_month_of(t_dat).alias("part_date"),
             "t_dat",
             "customer_id",
             "article_id",

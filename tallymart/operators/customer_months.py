@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.aggregates import most_frequent, top_purchase
+from tallymart.operators.conversion import with_usd_price
 from tallymart.operators.masters import with_product_group
-from tallymart.operators.purchases import with_usd_price
 
 CUSTOMER_MONTH = ("customer_id", "part_date")
 

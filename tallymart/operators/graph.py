@@ -7,9 +7,10 @@ and after some twenty passes Spark spends minutes on that number alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymart.operators.baskets import BLOCK_SIZE
 from tallymart.operators.joins import splittable_join
 from tallymart.sources.scratch import staged
 
@@ -59,14 +60,42 @@ def connected_components(links: DataFrame) -> DataFrame:
     return leaders.join(staged(components), "leader").drop("leader")
 
 
+class _BasketTies:
+    """The matrix that holds, for every two articles, the number of baskets they share.
+
+    It is never listed. A product with it sums over each basket and hands the sum back to the
+    basket's articles, in time linear in the memberships.
+    """
+
+    def __init__(self, members: DataFrame, block_size: int):
+        baskets = members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
+        # Baskets are shuffled in every product, so they get a short number for a name.
+        baskets = staged(baskets.withColumn("number", F.monotonically_increasing_id()))
+        members = staged(members.join(baskets, "basket").drop("basket"))
+        self.degrees = members.groupBy("article_id").agg(F.sum(F.col("size") - 1).alias("degree"))
+        self._ordinary = members.where(F.col("size") <= block_size)
+        large = members.where(F.col("size") > block_size)
+        self._large = None if large.isEmpty() else large
+
+    def times(self, articles: DataFrame, column: str) -> DataFrame:
+        """Add ``received``: the product of the ties with a column of ``articles``."""
+        values = articles.select("article_id", column)
+        in_basket = F.sum(column).over(Window.partitionBy("number"))
+        pooled = self._ordinary.join(values, "article_id").withColumn("pool", in_basket)
+        if self._large is not None:
+            large = self._large.join(values, "article_id")
+            pools = large.groupBy("number").agg(F.sum(column).alias("pool"))
+            pooled = pooled.unionByName(splittable_join(large, pools, "number"))
+        from_others = F.sum(F.col("pool") - F.col(column)).alias("received")
+        return pooled.groupBy("article_id").agg(from_others).join(articles, "article_id")
+
+
 def basket_page_rank(
-    members: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
+    members: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """The PageRank ``score`` of each article that shares a basket with another.
+    """The PageRank ``score`` of each article, over ties weighted by the baskets that two share.
 
-    Two articles are tied by the number of baskets they share, but those ties are never listed: a
-    step sums over each basket and hands the sum back to its articles, in time linear in
-    ``members``, which should be stored.
+    ``members`` is read several times and should be stored. Articles without a tie get no row.
 
     The ties are symmetric, so the scores solve a positive definite linear system, and conjugate
     gradients reach them in a fraction of the steps that repeating the walk would take. The
@@ -74,18 +103,19 @@ def basket_page_rank(
     """
     if not 0 <= damping < 1:
         raise ValueError(f"The damping factor must be at least 0 and below 1, got {damping}")
-    baskets = members.groupBy("basket").agg((F.count("*") - 1).alias("companions"))
-    # Baskets are shuffled in every step, so they get a short number for a name.
-    baskets = baskets.where("companions > 0").withColumn("number", F.monotonically_increasing_id())
-    members = members.join(staged(baskets), "basket")
-    members = staged(members.select(F.col("number").alias("basket"), "article_id", "companions"))
-    degrees = members.groupBy("article_id").agg(F.sum("companions").alias("degree"))
-
-    # With degrees D and ties W, solve (D - damping * W) * solution = 1. The residual is what is
-    # still missing on the right, and its largest entry bounds every relative error.
-    degree, solution, residual, direction, image = map(
-        F.col, ("degree", "solution", "residual", "direction", "image")
+    return _solve_scores(_BasketTies(members, block_size), damping, tolerance)
+
+
+def _solve_scores(ties: _BasketTies, damping: float, tolerance: float) -> DataFrame:
+    """With degrees D and ties W, solve ``(D - damping * W) * solution = 1`` and scale the result.
+
+    The residual is what is still missing on the right. Its largest entry bounds every relative
+    error.
+    """
+    degree, solution, residual, direction = map(
+        F.col, ("degree", "solution", "residual", "direction")
     )
+    image = degree * direction - damping * F.col("received")
     measures = [
         F.count("*").alias("articles"),
         F.max(F.abs(residual)).alias("error"),
@@ -95,11 +125,11 @@ def basket_page_rank(
         F.sum(image * image / degree).alias("image_norm"),
     ]
     # Scores in proportion to the degrees, which a walk without jumps would give, are a good start.
-    mean_degree = degrees.select(F.avg(degree)).scalar()
+    mean_degree = ties.degrees.select(F.avg(degree)).scalar()
     start = {"solution": 1 / (mean_degree * (1 - damping)), "residual": 1 - degree / mean_degree}
-    state = staged(degrees.withColumns(start).withColumn("direction", residual / degree))
+    state = staged(ties.degrees.withColumns(start).withColumn("direction", residual / degree))
     while True:
-        state = staged(_with_image(state, members, damping))
+        state = staged(ties.times(state, "direction"))
         sums = state.agg(*measures).first()
         if sums.articles == 0 or sums.error <= tolerance:
             break
@@ -109,24 +139,10 @@ def basket_page_rank(
         remaining = residual - stride * image
         state = state.select(
             "article_id",
-            "degree",
+            degree,
             (solution + stride * direction).alias("solution"),
             remaining.alias("residual"),
             (remaining / degree + carry * direction).alias("direction"),
         )
     share = (1 - damping) / max(sums.articles, 1)
     return state.select("article_id", (degree * solution * share).alias("score"))
-
-
-def _with_image(state: DataFrame, members: DataFrame, damping: float) -> DataFrame:
-    """Add ``image``, the product of ``D - damping * W`` and the ``direction`` column."""
-    offered = members.join(state.select("article_id", "direction"), "article_id")
-    pooled = offered.groupBy("basket").agg(F.sum("direction").alias("pooled"))
-    received = (
-        splittable_join(members, pooled, "basket")
-        .groupBy("article_id")
-        .agg(F.sum("pooled").alias("pooled"), F.count("*").alias("baskets"))
-    )
-    from_others = F.col("pooled") - F.col("baskets") * F.col("direction")
-    image = F.col("degree") * F.col("direction") - damping * from_others
-    return received.join(state, "article_id").select(*state.columns, image.alias("image"))

@@ -1,16 +1,13 @@
-"""Raw purchases made usable: their months, days and converted prices."""
+"""Raw purchases made usable: their months and days, and rows that came twice."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.functions.dates import day_of, in_month_range, month_of
-from tallymart.functions.money import AMOUNT_TYPE, currency_code, is_price, parse_price, times_rate
-from tallymart.functions.rates import is_well_formed, parse_rate, rate_text
+from tallymart.functions.dates import day_of, in_month_range, known_month_of
 from tallymart.months import as_date
 from tallymart.operators.rows import repeat_rows, where_computed
 
@@ -21,7 +18,7 @@ def with_month(
     """The purchases that have a month within the bounds, with its last day as ``part_date``."""
     t_dat = F.col("t_dat")
     dated = purchases.where(in_month_range(t_dat, first, last))
-    return dated.withColumn("part_date", month_of(t_dat))
+    return dated.withColumn("part_date", known_month_of(t_dat))
 
 
 def with_day(purchases: DataFrame, last: date | str | None = None) -> DataFrame:
@@ -33,62 +30,6 @@ def with_day(purchases: DataFrame, last: date | str | None = None) -> DataFrame:
     return where_computed(dated, F.col("purchase_day").isNotNull())
 
 
-def with_rate(rows: DataFrame, currency: str, name: str, needed: Column | None = None) -> DataFrame:
-    """Add each row's own rate for ``currency`` as ``name``, skipping rows where it isn't needed."""
-    dictionary = F.col("current_exchange_rate")
-    if needed is not None:
-        dictionary = F.when(needed, dictionary)
-    # The text gets a column of its own, so that the dictionary is matched only once per row.
-    matched = rows.withColumn(name, rate_text(dictionary, currency))
-    return matched.withColumn(name, parse_rate(F.col(name)))
-
-
-def with_price(purchases: DataFrame, currency: str, name: str, strict: bool = False) -> DataFrame:
-    """Add each row's price in ``currency`` as ``name``.
-
-    A row that is already in exactly that currency keeps its price, whatever its rates. Any other
-    row is converted with its own rate. A row without a valid price or a needed rate gets null, or
-    with ``strict`` fails the job.
-    """
-    code = currency_code(currency)
-    same = F.col("currency").eqNullSafe(code)
-    price = parse_price(F.col("price"))
-    converted = F.when(same, price.cast(AMOUNT_TYPE)).otherwise(times_rate(price, F.col(name)))
-    if strict:
-        row = F.to_json(F.struct("t_dat", "customer_id", "article_id", "price", "currency"))
-        message = F.concat_ws(": ", F.lit(f"Cannot convert to {code}"), failure_reason(), row)
-        converted = F.coalesce(converted, F.raise_error(message))
-    return with_rate(purchases, code, name, needed=~same).withColumn(name, converted)
-
-
-def price_column(currency: str) -> str:
-    """The name of the column that holds prices in ``currency``."""
-    return f"{currency.lower()}_price"
-
-
-def with_prices(purchases: DataFrame, currencies: Sequence[str], strict: bool = False) -> DataFrame:
-    """Add a price column per currency, each converted straight from the row's own price."""
-    for currency in currencies:
-        purchases = with_price(purchases, currency, price_column(currency), strict)
-    return purchases
-
-
-def with_usd_price(purchases: DataFrame) -> DataFrame:
-    """Add ``usd_price``, the common measure of spend in reports."""
-    return with_price(purchases, "USD", "usd_price")
-
-
-def failure_reason() -> Column:
-    """Why a purchase got no converted price. It has a meaning only for rows that got none."""
-    rates = F.col("current_exchange_rate")
-    return (
-        F.when(~is_price(F.col("price")), "bad_price")
-        .when(rates.isNull(), "no_rates")
-        .when(~is_well_formed(rates), "malformed_rates")
-        .otherwise("missing_rate")
-    )
-
-
 def without_redeliveries(purchases: DataFrame) -> DataFrame:
     """Drop rows that repeat, in every other column, a row with an earlier ``load_date``.
 

@@ -17,6 +17,7 @@ from tallymart.functions.customers import age_band, check_level
 from tallymart.functions.dates import in_months, months_apart, shift_month
 from tallymart.functions.money import or_zero
 from tallymart.months import as_date, month_end
+from tallymart.operators.conversion import with_usd_price
 from tallymart.operators.customer_months import (
     CUSTOMER_MONTH,
     active_months,
@@ -25,7 +26,7 @@ from tallymart.operators.customer_months import (
     of_named_buyers,
 )
 from tallymart.operators.masters import age_bands, with_age_band, with_customer, with_product_group
-from tallymart.operators.purchases import with_day, with_month, with_usd_price
+from tallymart.operators.purchases import with_day, with_month
 from tallymart.operators.ranking import lower_quantiles
 from tallymart.operators.streaks import customer_timeline, in_adjacent_month, with_streak
 from tallymart.sources.scratch import checkpointed

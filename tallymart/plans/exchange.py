@@ -21,17 +21,16 @@ from tallymart.functions.money import (
 )
 from tallymart.functions.rates import deciding_entries, dictionary_entries, parse_rate
 from tallymart.months import FIRST_MONTH
-from tallymart.operators.joins import splittable_join
-from tallymart.operators.masters import with_age_band
-from tallymart.operators.purchases import (
+from tallymart.operators.conversion import (
     failure_reason,
     price_column,
-    with_day,
-    with_month,
     with_prices,
     with_rate,
     with_usd_price,
 )
+from tallymart.operators.joins import splittable_join
+from tallymart.operators.masters import with_age_band
+from tallymart.operators.purchases import with_day, with_month
 from tallymart.operators.ranking import lower_quantiles
 from tallymart.operators.rows import where_computed
 from tallymart.sources.scratch import checkpointed, staged

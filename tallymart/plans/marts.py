@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from tallymart.functions.customers import check_level, loyalty_flags
 from tallymart.functions.money import currency_code
 from tallymart.months import FIRST_MONTH, month_end
+from tallymart.operators.conversion import price_column, with_price, with_prices
 from tallymart.operators.customer_months import active_months, summarise_months
 from tallymart.operators.masters import with_age_band, with_customer
-from tallymart.operators.purchases import price_column, with_month, with_price, with_prices
+from tallymart.operators.purchases import with_month
 from tallymart.operators.streaks import continue_streaks, with_streak
 from tallymart.sources.tables import RetailData
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tallymart.functions.aggregates import sum_if
 from tallymart.functions.dates import day_of, days_after_close, month_of
 from tallymart.functions.money import parse_price
+from tallymart.operators.conversion import with_usd_price
 from tallymart.operators.customer_months import CUSTOMER_MONTH, of_named_buyers
 from tallymart.operators.joins import null_safe_join
-from tallymart.operators.purchases import with_month, with_usd_price
+from tallymart.operators.purchases import with_month
 from tallymart.sources.scratch import staged
 from tallymart.sources.tables import RetailData
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tallymart.functions.aggregates import top_purchase
 from tallymart.functions.dates import days_after_close, in_months, months_apart
 from tallymart.functions.money import or_zero
+from tallymart.operators.conversion import with_price, with_usd_price
 from tallymart.operators.customer_months import CUSTOMER_MONTH, summarise_months
 from tallymart.operators.joins import null_safe_join
-from tallymart.operators.purchases import with_month, with_price, with_usd_price
+from tallymart.operators.purchases import with_month
 from tallymart.operators.streaks import customer_timeline, with_streak
 from tallymart.plans.marts import LOYALTY_MART, stamp, with_flags
 from tallymart.sources.tables import RetailData

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.dates import shift_month
 from tallymart.functions.money import parse_price
+from tallymart.operators.conversion import with_usd_price
 from tallymart.operators.customer_months import group_spend, monthly_spend
 from tallymart.operators.joins import null_safe_join
 from tallymart.operators.masters import with_age_band, with_product_group
-from tallymart.operators.purchases import with_month, with_usd_price
+from tallymart.operators.purchases import with_month
 from tallymart.operators.ranking import top_per_group, with_running_totals
 from tallymart.operators.rows import where_computed
 from tallymart.sources.tables import RetailData

@@ -1,4 +1,4 @@
-"""Learned segments, forecasts and suggestions. The tests judge them on held-out rows."""
+"""Learned segments, forecasts and suggestions. The tests measure them on held-out rows."""
 
 from __future__ import annotations
 

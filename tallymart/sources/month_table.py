@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from typing import Any
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymart.months import month_end
 from tallymart.sources.filesystem import Files, join_path
-from tallymart.sources.scratch import cached, step_folder
+from tallymart.sources.scratch import staged, step_folder
 from tallymart.sources.tables import Schema, ddl, empty_table, months_in
 
 COMPLETE_MARKER = "_COMPLETE"
@@ -23,6 +24,8 @@ _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 MonthListener = Callable[[date], None]
 
+_log = logging.getLogger(__name__)
+
 
 def _partition(month: date | str) -> str:
     return month_end(month).isoformat()
@@ -98,7 +101,8 @@ class MonthTable:
         self.recover()
         if batch_id is not None and self._read_note(_BATCH_NOTE) == batch_id:
             return
-        with cached(changes), step_folder(self.spark, "merge") as folder:
+        with step_folder(self.spark, "merge") as folder:
+            changes = staged(changes, join_path(folder, "changes"))
             if months := months_in(changes):
                 merged = join_path(folder, "rows")
                 combine(self.read(months), changes).select(*self.schema).write.parquet(merged)
@@ -140,6 +144,7 @@ class MonthTable:
         self._before_write()
         # Once leftovers are labelled, the only unmarked folders are those that this write makes.
         for partition in self._unmarked():
+            _log.warning("Ignoring the half-written %s", self._folder(partition))
             self._mark(partition, _ABANDONED_MARKER)
         rows = rows.select(*self.schema)
         writer = (rows.hint("rebalance", "part_date") if self.rebalance else rows).write
@@ -153,6 +158,7 @@ class MonthTable:
                 no_rows = empty_table(self.spark, self.schema).drop("part_date")
                 no_rows.write.parquet(self._folder(partition), mode="overwrite")
             self._mark(partition, COMPLETE_MARKER)
+            _log.info("Stored %s", self._folder(partition))
             if on_stored is not None:
                 on_stored(date.fromisoformat(partition))
 

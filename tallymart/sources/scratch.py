@@ -43,8 +43,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """``rows``, written as a table and read back.
+def staged(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """``rows``, written as a table and read back. By default it lasts as long as the application.
 
     Use it for a derived table that large rows are joined to. Spark then knows its true size: it
     broadcasts the table only under the session's threshold, and beyond that it shuffles both
@@ -52,7 +52,7 @@ def staged(rows: DataFrame) -> DataFrame:
     directly by an aggregate on the join key.
     """
     spark = rows.sparkSession
-    path = join_path(session_folder(spark, "staged"), "rows")
+    path = path or join_path(session_folder(spark, "staged"), "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

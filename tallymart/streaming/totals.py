@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.dates import week_start
 from tallymart.functions.money import parse_price
+from tallymart.operators.conversion import with_usd_price
 from tallymart.operators.masters import with_product_group
-from tallymart.operators.purchases import with_day, with_usd_price
+from tallymart.operators.purchases import with_day
 from tallymart.plans.vocabulary import DATED_TERM_COUNTS, add_term_counts, dated_term_counts
 from tallymart.sources.filesystem import join_path
 from tallymart.sources.month_table import MonthTable

@@ -71,10 +71,10 @@ def test_a_giant_basket_is_never_paired(spark):
     assert_same_rows(by_count, [(199_999, 199_998), (200_000, 2), (2, 1)])
 
 
-def test_page_rank_with_separate_and_two_sided_parts(spark):
+def test_page_rank_with_large_baskets_and_separate_two_sided_parts(spark):
     contents = random_baskets()[3:]
     expected = [(article, score) for article, _, score in solved_page_rank(contents)]
-    assert_same_rows(basket_page_rank(memberships(spark, contents)), expected)
+    assert_same_rows(basket_page_rank(memberships(spark, contents), block_size=5), expected)
 
 
 def test_article_rank_on_odd_rows(spark, odd_tables):

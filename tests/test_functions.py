@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions import customers, dates, money, rates, records, text
 from tallymart.months import month_end, months_before
-from tallymart.operators.purchases import with_rate, with_usd_price
+from tallymart.operators.conversion import with_rate, with_usd_price
 from tests.support.compare import assert_same_rows
 from tests.support.frames import evaluate, frame, table
 from tests.support.odd_rows import ODD_DATES, ODD_PRICES, ODD_RATES

@@ -13,8 +13,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallymart.months import month_end, months_before
+from tallymart.operators.conversion import common_dictionaries, with_prices, with_usd_price
 from tallymart.operators.customer_months import CUSTOMER_MONTH
-from tallymart.operators.purchases import with_usd_price, without_redeliveries
+from tallymart.operators.purchases import without_redeliveries
 from tallymart.operators.ranking import lower_quantiles, with_running_totals
 from tallymart.operators.rows import repeat_rows
 from tallymart.operators.streaks import continue_streaks, with_streak
@@ -118,6 +119,21 @@ def test_only_the_exact_currency_skips_the_rates(spark):
     assert dict(prices.collect()) == {"USD": 3, "usd": 6, None: 6}
 
 
+def test_common_and_rare_dictionaries_convert_alike(spark):
+    number = F.col("id")
+    rate = F.when(number % 2 == 0, 7).otherwise(number % 99_991)
+    purchases = spark.range(150_000).select(
+        rate.alias("rate"),
+        F.lit("2").alias("price"),
+        F.lit("EUR").alias("currency"),
+        F.format_string("{'usd': %d.0, 'byn': 3}", rate).alias("current_exchange_rate"),
+    )
+    assert common_dictionaries(purchases).collect() == [("{'usd': 7.0, 'byn': 3}",)]
+    converted = with_prices(purchases, ["usd", "EUR", "BYN"])
+    is_right = "usd_price = 2 * rate AND eur_price = 2 AND byn_price = 6"
+    assert converted.where(is_right).count() == 150_000
+
+
 def test_strict_conversion_fails_only_on_a_row_without_a_price(shop):
     assert len(convert_prices(shop.purchases, ["USD"], strict=True).collect()) == len(PURCHASES)
     with pytest.raises(SparkRuntimeException, match="Cannot convert to EUR: no_rates"):
