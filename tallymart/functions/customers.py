@@ -14,9 +14,9 @@ OFFER_STATUS = "ACTIVE"
 OFFER_NEWS_FREQUENCY = "Regularly"
 
 
-def age_band(age: Column) -> Column:
-    """``S`` under 23 or without an age, ``R`` over 59, otherwise ``A``."""
-    return F.when(age > OLDEST_ADULT, "R").when(age >= YOUNGEST_ADULT, "A").otherwise("S")
+def age_band(age: Column, youngest: int = YOUNGEST_ADULT, oldest: int = OLDEST_ADULT) -> Column:
+    """``A`` from ``youngest`` to ``oldest``, ``R`` above, and ``S`` below or without an age."""
+    return F.when(age > oldest, "R").when(age >= youngest, "A").otherwise("S")
 
 
 def is_active(status: Column) -> Column:

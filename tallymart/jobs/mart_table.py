@@ -32,7 +32,7 @@ _LABEL_NOTE = "_MART"
 
 
 class WrongResultsFolder(ValueError):
-    """The results folder holds another mart, or the same mart in another currency."""
+    """The results folder holds another table, or the same mart in another currency."""
 
 
 class UnconvertedPurchases(ValueError):
@@ -50,8 +50,10 @@ class MartTable(MonthTable):
         self.currency = currency_code(currency)
         self._label = {"mart": kind, "currency": self.currency}
         self._stored_label = self._read_note(_LABEL_NOTE)
-        if self._stored_label not in (None, self._label):
-            raise WrongResultsFolder(f"{root} holds {self._stored_label}, not {self._label}")
+        is_free = self._stored_label is None and self.is_blank()
+        if not is_free and self._stored_label != self._label:
+            found = self._stored_label or "another table"
+            raise WrongResultsFolder(f"{root} holds {found}, not {self._label}")
 
     @property
     def unconverted(self) -> MonthTable:

@@ -18,7 +18,7 @@ from tallymart.operators.joins import null_safe_join
 from tallymart.operators.purchases import without_redeliveries
 from tallymart.plans import marts, refresh
 from tallymart.plans.exchange import REPORTING_CURRENCIES
-from tallymart.queries.shared_sql import currency_mart_sql, loyalty_mart_sql
+from tallymart.queries.shared_sql import FACTS, currency_mart_sql, loyalty_mart_sql
 from tallymart.queries.standards import LOYALTY_CURRENCY, LOYALTY_LEVEL, REPORT_MONTH
 from tallymart.sources.scratch import session_folder
 from tallymart.sources.tables import read_retail_tables
@@ -43,6 +43,23 @@ def currency_mart_preview(spark: SparkSession, tables: str) -> DataFrame:
     return marts.currency_mart(read_retail_tables(spark, tables), REPORT_MONTH, "USD")
 
 
+UNCONVERTED_PURCHASES_SQL = f"""
+WITH {FACTS}
+SELECT part_date, t_dat, customer_id, article_id, price, currency, current_exchange_rate,
+    CASE WHEN amount IS NULL THEN 'bad_price'
+        WHEN current_exchange_rate IS NULL THEN 'no_rates'
+        WHEN dictionary IS NULL THEN 'malformed_rates' ELSE 'missing_rate' END AS reason
+FROM facts LEFT JOIN dictionaries ON dictionary = current_exchange_rate
+WHERE part_date = '2019-08-31' AND usd_price IS NULL"""
+
+
+def unconverted_purchases(spark: SparkSession, tables: str) -> DataFrame:
+    """Store the report month's USD mart and give its side output: the rows left without a price."""
+    data, results = read_retail_tables(spark, tables), session_folder(spark, "currency-mart")
+    currency_jobs.rebuild_currency_months(data, results, [REPORT_MONTH], "USD")
+    return currency_jobs.currency_table(spark, results, "USD").unconverted.read()
+
+
 CURRENCY_MART_RESUME_SQL = currency_mart_sql(
     "USD",
     """part_date BETWEEN '2019-04-30' AND '2019-06-30' AND load_date <= '2019-07-01'

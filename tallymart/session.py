@@ -70,7 +70,7 @@ def local_session(app_name: str, cores: int | str = "*", memory: str = "8g") ->
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
             "spark.sql.session.timeZone": "UTC",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": str(cores) if str(cores).isdigit() else "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

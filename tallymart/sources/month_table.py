@@ -57,6 +57,10 @@ class MonthTable:
         """The complete months, oldest first. A month built from no rows is complete too."""
         return sorted(map(date.fromisoformat, self._partitions(COMPLETE_MARKER) - {_NO_MONTH}))
 
+    def is_blank(self) -> bool:
+        """Whether no month was ever written here, not even in part."""
+        return not self._partitions()
+
     def read(self, months: Collection[date | str] | None = None) -> DataFrame:
         """The rows of all complete months, or of those among ``months``; no other is listed."""
         partitions = self._partitions(COMPLETE_MARKER)

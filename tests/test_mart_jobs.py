@@ -27,6 +27,7 @@ from tallymart.jobs.loyalty_mart import (
     run_loyalty_mart,
 )
 from tallymart.jobs.mart_table import UnconvertedPurchases, WrongResultsFolder
+from tallymart.jobs.publish import publish_enriched_purchases
 from tallymart.jobs.purchase_mart import run_purchase_mart
 from tallymart.months import FIRST_MONTH, months_before
 from tallymart.operators.customer_months import CUSTOMER_MONTH
@@ -177,6 +178,12 @@ def test_a_folder_refuses_another_currency_or_mart(shop, results):
     assert file_states(results) == before
 
 
+def test_a_folder_with_some_other_table_is_left_alone(shop, results):
+    publish_enriched_purchases(shop, results)
+    with pytest.raises(WrongResultsFolder, match="another table"):
+        backfill_currency_mart(shop, results, AUGUST, "USD")
+
+
 def test_loyalty_mart_of_one_month(shop, results):
     assert_same_rows(loyalty_mart(shop, AUGUST, "usd", 3), LOYALTY_ROWS)
     at_level_1 = rebuild_loyalty_month(shop, results, AUGUST, "USD", 1)

@@ -20,6 +20,7 @@ from tests.support.compare import assert_matches_sql
 SQL_VERSIONS = {
     marts.currency_mart_preview: marts.CURRENCY_MART_SQL,
     marts.loyalty_mart_preview: marts.LOYALTY_MART_SQL,
+    marts.unconverted_purchases: marts.UNCONVERTED_PURCHASES_SQL,
     marts.currency_mart_resume: marts.CURRENCY_MART_RESUME_SQL,
     marts.loyalty_mart_resume: marts.LOYALTY_MART_RESUME_SQL,
     marts.loyalty_mart_history: marts.LOYALTY_HISTORY_SQL,

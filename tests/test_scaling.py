@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 
 import pytest
 from pyspark.sql import DataFrame
@@ -117,11 +118,18 @@ def test_a_hot_article_is_split_when_the_catalogue_is_too_large_to_broadcast(spa
 
 
 def test_a_hot_key_is_split_between_two_aggregates_by_that_key(spark, skewed):
+    def totals(join: Callable[[DataFrame, DataFrame, str], DataFrame]) -> DataFrame:
+        joined = join(skewed, skewed.groupBy("article_id").count(), "article_id")
+        # Skew is measured in compressed bytes, so the rows must carry more than the key.
+        return joined.groupBy("article_id").agg(
+            F.sum("count").alias("square"), F.max("customer_id")
+        )
+
     with settings(spark, EAGER_SKEW_HANDLING):
-        rows = splittable_join(skewed, skewed.groupBy("article_id").count(), "article_id")
-        rows = rows.groupBy("article_id").agg(F.sum("count").alias("square"))
-        assert Counter(row.square for row in rows.collect()) == {20_000**2: 1, 1: 40_000}
-        assert "skew=true" in plan(rows)
+        for join, is_split in ((splittable_join, True), (type(skewed).join, False)):
+            rows = totals(join)
+            assert Counter(row.square for row in rows.collect()) == {20_000**2: 1, 1: 40_000}
+            assert ("skew=true" in plan(rows)) == is_split
 
 
 def test_shuffle_partitions_follow_the_input_unless_they_are_set(spark, small_tables):

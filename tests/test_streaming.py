@@ -16,7 +16,7 @@ from tallymart.plans.vocabulary import dated_term_counts
 from tallymart.queries.shared_sql import FACTS, currency_mart_sql
 from tallymart.sources.tables import TABLES, RetailData, read_retail_tables, read_table
 from tallymart.sources.text_files import top_level_lines
-from tallymart.streaming.base import StreamJob, read_table_stream
+from tallymart.streaming.base import StreamJob, deliver, read_table_stream
 from tallymart.streaming.ingest import PurchaseIngestStream
 from tallymart.streaming.marts import CurrencyMartStream, LoyaltyOfferStream
 from tallymart.streaming.totals import DailySpendStream, SlidingDemandStream, WordCountStream
@@ -37,9 +37,8 @@ class Feed:
         inbox.mkdir()
 
     def deliver(self, rows: Sequence[tuple]) -> None:
-        deliver(
-            table(self.job.spark, self.name, rows).coalesce(1), str(self.inbox), str(self.batches)
-        )
+        one_file = table(self.job.spark, self.name, rows).coalesce(1)
+        deliver(one_file, str(self.inbox), str(self.batches))
         self.batches += 1
         self._run()
 
