@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.models.features import sparse_vector
+from tallymart.operators.joins import splittable_join
 from tallymart.operators.terms import terms
 from tallymart.sources.scratch import checkpointed, staged
 from tallymart.sources.tables import empty_table
@@ -19,30 +20,59 @@ TOPIC_MIXES = {
     "leading_words": "array<string>",
 }
 
+# A word marks a topic if it is in this many files and this much less evenly spread than by chance.
+_MIN_FILES = 3
+_MIN_DISPERSION = 1.5
+
 # Each training step looks at a fresh draw of about this many files, and never under a twentieth.
-_FILES_PER_STEP = 256
+_FILES_PER_STEP = 600
 
 
 def _vocabulary(counts: DataFrame, size: int) -> DataFrame:
-    """The ``size`` words that tell files apart best, each with its ``index`` from 0.
+    """Up to ``size`` words that tell files apart, each with its ``index`` from 0.
 
-    A word scores by the entropy term of its share of files, which is low both for words in nearly
-    every file and for words in hardly any.
+    Everyday words turn up in proportion to a file's length and would swamp every topic. So words
+    are chosen by Pearson's chi-squared against that even spread, which chance alone keeps near the
+    number of files. If no word stands out, as in a tiny folder, all words compete.
     """
-    files = counts.select(F.count_distinct("file_path")).scalar()
-    spread = counts.groupBy("word").agg(F.count("*").alias("files"))
-    telling = F.col("files") * F.log((files + 1) / F.col("files"))
-    chosen = spread.withColumn("telling", telling).orderBy(F.desc("telling"), "word").limit(size)
-    listed = chosen.agg(F.sort_array(F.collect_list("word")).alias("words"))
+    count = F.col("count").cast("double")
+    lengths = counts.groupBy("file_path").agg(F.sum(count).alias("length"))
+    files, total = lengths.agg(F.count("*"), F.sum("length")).first()
+    chi_squared = F.sum(count * count / F.col("length")) * total / F.sum(count) - F.sum(count)
+    stands_out = (chi_squared > _MIN_DISPERSION * (files - 1)) & (F.count("*") >= _MIN_FILES)
+    best = (
+        splittable_join(counts, lengths, "file_path")
+        .groupBy("word")
+        .agg(stands_out.alias("stands_out"), F.round(chi_squared, 3).alias("chi_squared"))
+        .orderBy(F.desc("stands_out"), F.desc("chi_squared"), "word")
+        .limit(size)
+    )
+    outstanding = F.collect_list(F.when(F.col("stands_out"), F.col("word")))
+    chosen = F.when(F.bool_or("stands_out"), outstanding).otherwise(F.collect_list("word"))
+    listed = best.agg(F.sort_array(chosen).alias("words"))
     return listed.select(F.posexplode("words").alias("index", "word"))
 
 
+def _file_vectors(counts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
+    """Each file's counts as ``features``, on a log scale so that no huge file decides the fit."""
+    weight = (1 + F.log("count")).alias("value")
+    entry = F.when(F.col("index").isNotNull(), F.struct("index", weight))
+    return (
+        counts.join(vocabulary, "word", "left")
+        .groupBy("file_path")
+        .agg(sparse_vector(size, F.collect_list(entry)).alias("features"))
+        # Vectors are small but slow to train on, so the cores set their partitions, not the size.
+        .repartition(counts.sparkSession.sparkContext.defaultParallelism, "file_path")
+        .sortWithinPartitions("file_path")
+    )
+
+
 def learn_topics(
     lines: DataFrame,
-    topics: int = 8,
+    topics: int = 10,
     leading_words: int = 10,
     vocabulary_size: int = 5000,
-    steps: int = 20,
+    steps: int = 30,
     seed: int = 1,
 ) -> DataFrame:
     """One row per file with words and per topic: its ``share`` of the file, and its leading words.
@@ -51,29 +81,28 @@ def learn_topics(
     any length becomes one vector of at most ``vocabulary_size`` entries. A file with no word of
     the vocabulary gets an even mix.
     """
-    spark = lines.sparkSession
     counts = checkpointed(terms(lines).groupBy("file_path", "word").count())
     vocabulary = staged(_vocabulary(counts, vocabulary_size))
     word_at = dict(vocabulary.collect())
     if not word_at:
-        return empty_table(spark, TOPIC_MIXES)
+        return empty_table(lines.sparkSession, TOPIC_MIXES)
 
-    entry = F.when(F.col("index").isNotNull(), F.struct("index", F.col("count").alias("value")))
-    files = counts.join(vocabulary, "word", "left").groupBy("file_path").agg(
-        sparse_vector(len(word_at), F.collect_list(entry)).alias("features")
-    )
-    # Vectors are small but slow to train on, so their partitions are set by the cores, not by size.
-    files = files.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    files = checkpointed(files.sortWithinPartitions("file_path"))
-    draw = min(1.0, max(0.05, _FILES_PER_STEP / files.count()))
-    learner = LDA(k=topics, maxIter=steps, subsamplingRate=draw, learningOffset=1.0, seed=seed)
-    model = learner.fit(files)
+    files = checkpointed(_file_vectors(counts, vocabulary, len(word_at)))
+    # Fixed, flat priors keep every topic in use; learned ones let a few topics take all files.
+    model = LDA(
+        k=topics,
+        maxIter=steps,
+        subsamplingRate=min(1.0, max(0.05, _FILES_PER_STEP / files.count())),
+        learningOffset=1.0,
+        docConcentration=[1.0],
+        optimizeDocConcentration=False,
+        topicConcentration=0.5,
+        seed=seed,
+    ).fit(files)
 
     described = sorted(model.describeTopics(leading_words).collect())
     leading = F.array(*(F.lit([word_at[index] for index in row.termIndices]) for row in described))
-    mixes = model.transform(files).select(
-        "file_path", vector_to_array("topicDistribution").alias("mix")
-    )
+    mixes = model.transform(files).withColumn("mix", vector_to_array("topicDistribution"))
     even = F.array_repeat(F.lit(1 / topics), topics)
     mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(even)
     shares = mixes.select("file_path", F.posexplode(mix).alias("topic", "share"))

@@ -95,6 +95,7 @@ def frequent_bigrams(
         F.expr(f"approx_top_k_accumulate(word, {capacity})").alias("sketch"),
         F.count("*").alias("bigrams"),
     )
+    # Grouping by a constant gives no row, rather than an empty sketch, if there is no text.
     merged = by_lane.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {capacity})").alias("sketch"),
         F.sum("bigrams").alias("total_bigrams"),

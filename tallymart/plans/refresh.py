@@ -60,8 +60,9 @@ def loyalty_changes(
 
     # A streak may reach back before the rows at hand. Its first stored counter says how far.
     month, start = F.col("part_date"), F.col("streak_start")
-    is_fresh = F.col("fresh").isNotNull()
+    is_fresh, so_far = F.col("fresh").isNotNull(), customer_timeline()
     opening = F.when(month == start, F.coalesce("old.loyal_months_nr", F.lit(1)))
+    streak = F.last(opening, ignorenulls=True).over(so_far) + months_apart(month, start)
     streaks = with_streak(versions).select(
         *CUSTOMER_MONTH,
         "old",
@@ -69,10 +70,8 @@ def loyalty_changes(
             F.when(is_fresh, F.col("fresh")[name]).otherwise(F.col("old")[name]).alias(name)
             for name in _MEASURES
         ),
-        (F.last(opening, True).over(customer_timeline()) + months_apart(month, start)).alias(
-            "loyal_months_nr"
-        ),
-        (F.max(F.when(is_fresh, month)).over(customer_timeline()) >= start).alias("affected"),
+        streak.alias("loyal_months_nr"),
+        (F.max(F.when(is_fresh, month)).over(so_far) >= start).alias("affected"),
     )
     rows = stamp(with_flags(streaks.where("affected"), data.customers, level), currency)
     status = F.when(F.col("old").isNull(), "added").otherwise("changed")

@@ -105,6 +105,8 @@ class MonthTable:
         self.recover()
         if batch_id is not None and self._read_note(_BATCH_NOTE) == batch_id:
             return
+        if broken := sorted(self._partitions() - self._partitions(COMPLETE_MARKER)):
+            raise RuntimeError(f"Rebuild the half-written months {broken} of {self.root} first")
         with step_folder(self.spark, "merge") as folder:
             changes = staged(changes, join_path(folder, "changes"))
             if months := months_in(changes):
@@ -125,9 +127,8 @@ class MonthTable:
     def recover(self) -> None:
         """Swap in the months that a merge has computed but not yet stored, if there are any."""
         if pending := self._read_note(_PENDING_NOTE):
-            self._overwrite(
-                self.spark.read.schema(ddl(self.schema)).parquet(pending["rows"]), set()
-            )
+            merged = self.spark.read.schema(ddl(self.schema)).parquet(pending["rows"])
+            self._overwrite(merged, set())
             if pending["batch_id"] is not None:
                 self._write_note(_BATCH_NOTE, pending["batch_id"])
             self._write_note(_PENDING_NOTE, None)

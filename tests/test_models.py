@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 import shutil
-from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +11,7 @@ import pandas as pd
 import pytest
 
 from tallymart.models import forecasts, segments, topics
+from tallymart.months import FIRST_MONTH
 from tallymart.queries import models
 from tallymart.queries.shared_sql import FACTS, STREAKS, TOKENS
 from tallymart.sources.tables import read_retail_tables
@@ -223,14 +223,14 @@ def test_labels_of_test_rows_affect_no_prediction(
     assert_same_rows(after.select(prediction), before.select(prediction))
 
 
-def test_topics_separate_files_with_different_vocabularies(spark):
+def test_topics_find_the_themes_behind_everyday_words(spark):
     themes = {
         "sea": "wave sail tide reef gull".split(),
         "farm": "barn goat corn plough hay".split(),
     }
-    draw = random.Random(3)
+    draw, everyday = random.Random(3), ["the", "and", "of"] * 5
     lines = [
-        (f"{theme}_{number}.txt", 1, " ".join(draw.choices(words, k=60)), date(2019, 1, 1))
+        (f"{theme}_{number}.txt", 1, " ".join(draw.choices(words + everyday, k=240)), FIRST_MONTH)
         for theme, words in themes.items()
         for number in range(15)
     ]
@@ -244,5 +244,5 @@ def test_topics_separate_files_with_different_vocabularies(spark):
 def test_every_file_with_words_gets_a_whole_topic_mix(spark, odd_tables):
     mixes = models.text_topics(spark, odd_tables).toPandas()
     files = sql_rows(odd_tables, f"WITH {TOKENS} SELECT DISTINCT file_path FROM tokens")
-    assert mixes.groupby("file_path").size().to_dict() == {name: 8 for (name,) in files}
+    assert mixes.groupby("file_path").size().to_dict() == {name: 10 for (name,) in files}
     assert np.allclose(mixes.groupby("file_path").share.sum(), 1)

@@ -152,6 +152,11 @@ class TestMonthTable:
         assert_same_rows(stored.read(), self.ROWS[:2] + changes)
         assert file_states(stored.folder_of(JUNE)) == june_files
 
+    def test_changes_never_pass_for_the_whole_of_a_half_written_month(self, spark, stored):
+        Path(stored.folder_of(JULY), COMPLETE_MARKER).unlink()
+        with pytest.raises(RuntimeError, match="half-written"):
+            stored.upsert(frame(spark, [(JULY, "b", 1)], **SCHEMA), ["part_date", "key"])
+
     def test_a_merge_that_is_interrupted_and_replayed_counts_once(self, spark, stored, monkeypatch):
         def add(old: DataFrame, new: DataFrame) -> DataFrame:
             return old.union(new).groupBy("part_date", "key").agg(F.sum("amount").alias("amount"))
