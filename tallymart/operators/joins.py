@@ -4,9 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.sources.scratch import staged
+
+# A key filter is a bitmap of this many 64-bit words, so its broadcast stays under about 16 MB.
+_FILTER_WORDS = 1 << 18
+
+# A hot key is cut into parts that fill at most this share of an average shuffle partition.
+_PART_SHARE = 0.25
+
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -26,3 +34,48 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame
     """
     rows, lookup = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
     return rows.join(lookup, [*keys, "_key_hash"]).drop("_key_hash")
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which each hot key of ``rows``, null included, is spread over tasks.
+
+    An extra pass over the key columns finds the hot keys. Each fills a fixed share of a partition,
+    so the number of partitions bounds their list, which is broadcast. Their rows are dealt out by a
+    hash of all columns, and their rows of ``lookup`` are copied to every part.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key, parts = F.xxhash64(*keys), F.coalesce("_parts", F.lit(1))
+    counts = rows.groupBy(key.alias("_hot_key")).count()
+    part_rows = counts.select(F.sum("count")).scalar() / partitions * _PART_SHARE
+    needed = F.least(F.ceil(F.col("count") / part_rows), F.col("count"))
+    hot = F.broadcast(staged(counts.select("_hot_key", needed.alias("_parts")).where("_parts > 1")))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, key == F.col("_hot_key"), "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), parts))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def filter_by_keys(rows: DataFrame, key: Column, keys: DataFrame, how: str = "semi") -> DataFrame:
+    """The rows whose ``key`` may be among the one-column ``keys``, or with ``"anti"`` the others.
+
+    It spares a later join the shuffle of rows that cannot match. Only a bitmap of fixed size is
+    broadcast, with one bit set for each key. Very many keys make the filter let more rows through,
+    but it never loses one.
+    """
+
+    def word_and_bit(value: Column) -> tuple[Column, Column]:
+        slot = F.pmod(F.xxhash64(value), F.lit(64 * _FILTER_WORDS))
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int"))
+        return F.shiftright(slot, 6), bit
+
+    word, bit = word_and_bit(keys[0])
+    bitmap = keys.groupBy(word.alias("_filter_word")).agg(F.bit_or(bit).alias("_filter_bits"))
+    word, bit = word_and_bit(key)
+    is_set = (word == bitmap["_filter_word"]) & (bit.bitwiseAND(bitmap["_filter_bits"]) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, how)
