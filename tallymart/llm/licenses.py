@@ -57,7 +57,7 @@ def _grams(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
     """For rows with ``words`` and a ``width``: the ``place`` and hash of each run of that many."""
     place, width = F.col("place"), F.col("width")
     runs = rows.select("*", F.posexplode("hashes").alias("place", "first"))
-    # A run beyond the end hashes like a shorter one, but with its own width, so it meets nothing.
+    runs = runs.where(place + width <= F.size("hashes"))
     later = [F.when(width > i, F.get("hashes", place + i)) for i in range(1, max(widths))]
     return runs.withColumn("gram", F.xxhash64(width, "first", *later)).drop("hashes", "first")
 
