@@ -5,20 +5,18 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymart.llm.arrays import bounds_of, run_starts
+from tallymart.operators.joins import filter_by_keys
 from tallymart.sources.tables import Schema, ddl
 
 # Arrays over this much text stay near the processor's cache and far below a worker's memory.
 BLOCK_BYTES = 2 << 20
 
-# A key filter lists at most this many numbers, which bounds its broadcast to about 100 MB.
-FILTER_SLOTS = 1 << 22
-
 # Takes the blocks of texts of one task, and gives for each block one array per result column.
 BlockWorker = Callable[[Iterator[pa.Array]], Iterator[Sequence[pa.Array]]]
 
@@ -35,11 +33,21 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(struct)))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of a few blocks, unless the session has chosen a size.
+
+    A batch is held several times over on its way, outside the heap that an executor accounts for.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, 2 * BLOCK_BYTES)
+
+
 def text_blocks(batches: Iterator[pa.Array], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """Runs of whole texts of about ``block_bytes``, in order. Null becomes the empty text."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch).fill_null(0).to_numpy(), dtype=np.int64)
-        starts = np.flatnonzero(np.diff(ends // block_bytes, prepend=-1))
+        offsets = bounds_of(pc.binary_length(batch).fill_null(0).to_numpy())[:-1]
+        starts = run_starts(offsets // block_bytes)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch[start:end].fill_null("")
 
@@ -54,24 +62,10 @@ def with_text_results(
             yield pa.StructArray.from_arrays(list(columns), names)
 
     names = list(added)
+    use_small_batches(docs.sparkSession)
     return with_fields(docs, F.arrow_udf(compute, ddl(added))(F.col("text").cast("string")))
 
 
-def _slot(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(FILTER_SLOTS))
-
-
-def filter_by_keys(rows: DataFrame, key: Column, keys: DataFrame, how: str = "semi") -> DataFrame:
-    """The rows whose ``key`` may be among the one-column ``keys``, or with ``"anti"`` the others.
-
-    Only the hash slots of the keys are broadcast. More keys than slots make the filter let more
-    rows through, but never lose one.
-    """
-    name = private_name("slot")
-    slots = keys.select(_slot(keys[0]).alias(name)).distinct()
-    return rows.join(F.broadcast(slots), _slot(key) == F.col(name), how)
-
-
 def with_findings(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
     """A left join to a stored table with one row per ``key``, for findings that few rows have.
 

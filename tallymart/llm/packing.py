@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallymart.llm import arrays
-from tallymart.llm.frames import text_blocks
+from tallymart.llm.frames import text_blocks, use_small_batches
 from tallymart.llm.tokens import Encoder, read_tokenizer
 from tallymart.operators.ranking import with_running_totals
 from tallymart.sources.scratch import staged
@@ -142,6 +142,7 @@ def pack_sequences(
         if pool:
             yield _pack_pool(pool, tiers, schema)
 
+    use_small_batches(spark)
     inputs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     sequences = inputs.mapInArrow(pack, _SEQUENCE)
     # A repeated task may pack in another way, so the result is fixed before anything refers to it.

@@ -20,8 +20,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.llm.frames import document_key, filter_by_keys, or_empty, with_findings
+from tallymart.llm.frames import document_key, or_empty, with_findings
 from tallymart.llm.spans import let, replace_spans
+from tallymart.operators.joins import filter_by_keys
 from tallymart.sources.scratch import staged
 
 _LETTER = r"[\p{L}\p{M}\p{N}]"

@@ -19,7 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.llm import arrays
-from tallymart.llm.frames import or_empty, private_name, text_blocks, with_fields, with_findings
+from tallymart.llm.frames import (
+    or_empty,
+    private_name,
+    text_blocks,
+    use_small_batches,
+    with_fields,
+    with_findings,
+)
 from tallymart.llm.spans import replace_spans
 from tallymart.llm.trigrams import ANYTHING, Query, trigram_query
 from tallymart.sources.scratch import staged
@@ -97,6 +104,7 @@ def build_trigram_index(docs: DataFrame) -> DataFrame:
                 yield _postings(ids[: len(texts)], texts)
                 ids = ids[len(texts) :]
 
+    use_small_batches(docs.sparkSession)
     texts = docs.select(_posting_id().alias("id"), F.col("text").cast("string"))
     return texts.mapInArrow(invert, "trigram int, ids array<bigint>")
 

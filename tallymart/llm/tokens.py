@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from itertools import chain, repeat
 from pathlib import Path
 
@@ -37,6 +38,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str, end_id: int):
+        # Spark gives a task one core; threads of the tokenizer's own would only cost memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
