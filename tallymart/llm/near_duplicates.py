@@ -25,15 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.llm import arrays, minhash
-from tallymart.llm.frames import (
-    filter_by_keys,
-    private_name,
-    text_blocks,
-    with_findings,
-    with_text_results,
-)
+from tallymart.llm.components import lowest_reachable
+from tallymart.llm.frames import private_name, text_blocks, with_findings, with_text_results
 from tallymart.llm.minhash import Similarity
-from tallymart.operators.graph import connected_components
+from tallymart.operators.joins import filter_by_keys
 from tallymart.sources.scratch import staged
 
 _SKETCH = {"n_shingles": "bigint", "fingerprint": "binary", "buckets": "array<bigint>"}
@@ -147,29 +142,28 @@ def _links(seats: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFra
     seats = staged(seats)
     texts = filter_by_keys(docs, F.col("doc_id"), seats.select("doc_id")).distinct()
     tiles = seats.join(texts, "doc_id").drop("doc_id").groupBy("tile")
-    return staged(tiles.applyInArrow(link, "one bigint, other bigint"))
+    return tiles.applyInArrow(link, "one bigint, other bigint")
 
 
 def _groups(links: DataFrame) -> DataFrame:
-    components = connected_components(links)
-    return components.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
+    return lowest_reachable(links).toDF("doc_id", "group")
 
 
 def _linked_groups(
     docs: DataFrame, sketches: DataFrame, similarity: Similarity, block_weight: int
 ) -> DataFrame:
-    """The ``group`` of every ``doc_id`` that has a link."""
+    """The ``group`` of every ``doc_id`` that links lead to a lower one."""
     sketches = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    copied = sketches.groupBy("fingerprint").agg(
+    copied = sketches.groupBy(F.col("fingerprint").alias("key")).agg(
         F.min("doc_id").alias("original"), F.count("*").alias("copies")
     )
-    sketches = sketches.join(staged(copied.where("copies > 1")), "fingerprint", "left")
+    sketches = with_findings(sketches, F.col("fingerprint"), staged(copied.where("copies > 1")))
     is_copy = F.coalesce(F.col("original") != F.col("doc_id"), F.lit(False))
-    copies = staged(sketches.where(is_copy).select("doc_id", "original"))
+    copies = sketches.where(is_copy).select("doc_id", "original")
 
     members = staged(_shared_buckets(sketches.where(~is_copy)))
     homes = staged(_homes(members, block_weight))
-    groups = staged(_groups(_links(_home_seats(homes), docs, similarity)))
+    groups = _groups(_links(_home_seats(homes), docs, similarity))
     areas = staged(_open_areas(members, homes, groups))
     late_links = _links(_area_seats(areas, block_weight), docs, similarity)
     return _groups(late_links.union(groups).union(copies))
@@ -217,7 +211,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     single = with_findings(docs, key, verdicts).where(F.col(dropped).isNull())
 
     shared_ids = verdicts.where(~F.col(dropped)).select(F.col("key").alias("doc_id"))
-    rivals = filter_by_keys(docs, key, shared_ids).join(shared_ids, "doc_id", "semi")
-    whole = F.struct(*(docs[place] for place in range(len(docs.columns))))
-    chosen = rivals.groupBy("doc_id").agg(F.min_by(whole, F.xxhash64(F.to_json(whole))).alias(row))
+    whole = docs.select("doc_id", F.struct("*").alias(row))
+    rivals = filter_by_keys(whole, key, shared_ids).join(shared_ids, "doc_id", "semi")
+    chosen = rivals.groupBy("doc_id").agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias(row))
     return single.drop(dropped, repeated).union(chosen.select(f"{row}.*"))
