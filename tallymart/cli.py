@@ -42,8 +42,13 @@ def build_parser() -> argparse.ArgumentParser:
         mart.add_argument("--data-folder", required=True, help=_DATA_HELP)
         mart.add_argument("--results-folder", required=True, help="where the mart is stored")
         mart.add_argument("--strict", action="store_true", help="fail on an unconvertible price")
+    for mart in (purchase, currency, loyalty):
         mart.add_argument(
-            "--multiline", action="store_true", help="purchase fields hold line breaks"
+            "--multiline",
+            action="append",
+            default=[],
+            choices=["articles", "customers"] + ([] if mart is purchase else ["purchases"]),
+            help="this input has line breaks inside quotes, so each of its files takes one task",
         )
     loyalty.add_argument(
         "level", type=int, help="the active months in a row that make a buyer loyal"

@@ -40,8 +40,8 @@ def rebuild_currency_months(
     """
     table = currency_table(data.spark, results_folder, currency)
     months = [month_end(month) for month in months]
-    with table.converting(data.purchases, months, strict) as priced:
-        table.replace(currency_rows(data.with_purchases(priced), currency), months)
+    with table.converting(data.purchases, months, strict) as (priced, sides):
+        table.replace(currency_rows(data.with_purchases(priced), currency), months, sides)
     return table.read()
 
 
@@ -68,7 +68,7 @@ def run_currency_mart(
     data_folder: str,
     results_folder: str,
     strict: bool = False,
-    multiline: bool = False,
+    multiline: Collection[str] = (),
 ) -> DataFrame:
     """The scheduled job: ``backfill_currency_mart`` over the CSV files in ``data_folder``."""
     data = read_retail_csv(spark, data_folder, multiline)

@@ -13,6 +13,7 @@ from tallymart.plans.deliveries import (
     judge_purchase_lines,
     merge_customers,
     refused_lines,
+    without_headers,
 )
 from tallymart.sources.scratch import cached
 from tallymart.sources.snapshot_table import SnapshotTable
@@ -29,7 +30,8 @@ def load_purchase_files(lines: DataFrame, table_folder: str, quarantine_folder:
     """
     with cached(judge_purchase_lines(lines)) as judged:
         accepted = accepted_purchases(judged)
-        append_missing(refused_lines(judged), quarantine_folder, _LINE_KEY)
+        refused = without_headers(refused_lines(judged), judged)
+        append_missing(refused, quarantine_folder, _LINE_KEY)
         append_missing(accepted, table_folder, _LINE_KEY, by_month=True)
     return lines.sparkSession.read.schema(accepted.schema).parquet(table_folder)
 

@@ -42,10 +42,10 @@ def rebuild_loyalty_month(
     earlier = months_before(part_date, check_level(level) - 1)
     table = loyalty_table(data.spark, results_folder, currency)
     month = month_end(part_date)
-    with table.converting(data.purchases, [month], strict, unpriced_months=earlier) as priced:
+    with table.converting(data.purchases, [month], strict, earlier) as (priced, sides):
         counters = streak_counters(priced, month_end(month, -1))
         of_month = data.with_purchases(priced.where(F.col("part_date") == month))
-        table.replace(loyalty_rows(of_month, currency, level, counters, month), [month])
+        table.replace(loyalty_rows(of_month, currency, level, counters, month), [month], sides)
     return table.read([month])
 
 
@@ -80,9 +80,9 @@ def backfill_loyalty_mart(
     anchor, months = backfill_chain(part_date, level, table.months(), first_month)
     counters = table.read([anchor]) if anchor else None
     own_level = level - months_apart(F.lit(months[-1]), F.col("part_date"))
-    with table.converting(data.purchases, months, strict) as priced:
+    with table.converting(data.purchases, months, strict) as (priced, sides):
         rows = loyalty_rows(data.with_purchases(priced), currency, own_level, counters, months[0])
-        table.replace(rows, months, on_stored)
+        table.replace(rows, months, sides, on_stored)
     return table.read()
 
 
@@ -94,7 +94,7 @@ def run_loyalty_mart(
     data_folder: str,
     results_folder: str,
     strict: bool = False,
-    multiline: bool = False,
+    multiline: Collection[str] = (),
 ) -> DataFrame:
     """The scheduled job: ``backfill_loyalty_mart`` over the CSV files in ``data_folder``."""
     check_level(level)

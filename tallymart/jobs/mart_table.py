@@ -29,6 +29,7 @@ UNCONVERTED_PURCHASES = {
 }
 
 _LABEL_NOTE = "_MART"
+_UNCONVERTED = "unconverted"
 
 
 class WrongResultsFolder(ValueError):
@@ -42,23 +43,22 @@ class UnconvertedPurchases(ValueError):
 class MartTable(MonthTable):
     """A mart stored by month. The first write labels the folder, and other marts are then refused.
 
-    The side output lies in a sub-folder that Spark hides, so any Parquet reader can open the mart.
+    Each month holds its side output in a hidden sub-folder, so any Parquet reader can open the mart.
     """
 
     def __init__(self, spark: SparkSession, root: str, kind: str, schema: Schema, currency: str):
         super().__init__(spark, root, schema)
         self.currency = currency_code(currency)
         self._label = {"mart": kind, "currency": self.currency}
-        self._stored_label = self._read_note(_LABEL_NOTE)
+        self._stored_label = self._files.read_note(join_path(root, _LABEL_NOTE))
         is_free = self._stored_label is None and self.is_blank()
         if not is_free and self._stored_label != self._label:
             found = self._stored_label or "another table"
             raise WrongResultsFolder(f"{root} holds {found}, not {self._label}")
 
-    @property
-    def unconverted(self) -> MonthTable:
+    def unconverted(self, months: Collection[date | str] | None = None) -> DataFrame:
         """The side output: purchases without a price in the mart's currency, and the reason."""
-        return MonthTable(self.spark, join_path(self.root, "_unconverted"), UNCONVERTED_PURCHASES)
+        return self.read_side(_UNCONVERTED, UNCONVERTED_PURCHASES, months)
 
     @contextmanager
     def converting(
@@ -67,12 +67,12 @@ class MartTable(MonthTable):
         months: Collection[date],
         strict: bool,
         unpriced_months: Collection[date] = (),
-    ) -> Iterator[DataFrame]:
+    ) -> Iterator[tuple[DataFrame, dict[str, DataFrame]]]:
         """Read and convert the purchases of ``months`` once, for both the mart and the side output.
 
-        Gives them with ``part_date`` and ``dm_price``, after listing those without a price. A
-        strict run fails on such a row instead, before anything is stored. Purchases of
-        ``unpriced_months`` come along from the same scan, but only to show who was active.
+        Gives them with ``part_date`` and ``dm_price``, and the side output for ``replace``, which
+        lists those without a price. A strict run fails on such a row instead, before anything is
+        stored. Purchases of ``unpriced_months`` come along, but only to show who was active.
         """
         t_dat = F.col("t_dat")
         wanted = in_months(t_dat, months) if unpriced_months else F.lit(True)
@@ -96,10 +96,9 @@ class MartTable(MonthTable):
             failed = failed.select(*UNCONVERTED_PURCHASES)
             if strict and (example := failed.first()):
                 raise UnconvertedPurchases(f"No {self.currency} price for {example.asDict()}")
-            self.unconverted.replace(failed, months)
-            yield priced
+            yield priced, {_UNCONVERTED: failed}
 
     def _before_write(self) -> None:
         if self._stored_label is None:
-            self._write_note(_LABEL_NOTE, self._label)
+            self._files.write_note(join_path(self.root, _LABEL_NOTE), self._label)
             self._stored_label = self._label

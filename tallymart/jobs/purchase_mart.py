@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 
@@ -40,18 +41,22 @@ def run_purchase_mart(
     output: str,
     rejects: str | None = None,
     line_separator: str | None = None,
+    multiline: Collection[str] = (),
 ) -> DataFrame:
     """Export the purchase mart of one month to the CSV folder ``output``, and read it back.
 
     Lines of the month without a valid price go to the table in ``rejects``, by default
     ``<output>_rejects``, with the reason. If ``output`` exists, the job fails and changes nothing.
+    ``multiline`` names those of ``articles`` and ``customers`` that hold line breaks in quotes.
     """
     if Files(spark, output).exists(output):
         raise FileExistsError(f"The output {output} exists already")
     path_of = partial(join_path, data_folder)
-    articles = read_csv_positions(spark, path_of(ARTICLES_FILE), ARTICLE_POSITIONS, multiline=True)
+    articles = read_csv_positions(
+        spark, path_of(ARTICLES_FILE), ARTICLE_POSITIONS, "articles" in multiline, strict=True
+    )
     customers = read_csv_positions(
-        spark, path_of(CUSTOMERS_FILE), CUSTOMER_POSITIONS, multiline=True
+        spark, path_of(CUSTOMERS_FILE), CUSTOMER_POSITIONS, "customers" in multiline, strict=True
     )
     lines = read_lines(spark, path_of(PURCHASE_LINES_FILE), line_separator)
 

@@ -35,15 +35,13 @@ def split_purchase_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", fields).withColumns(named).drop("fields")
 
 
-def judge_purchase_lines(lines: DataFrame, is_header: Column | None = None) -> DataFrame:
-    """Add typed fields, ``part_date`` and a ``verdict`` to each purchase line.
+def judge_purchase_lines(lines: DataFrame) -> DataFrame:
+    """Add typed fields, ``part_date`` and a ``verdict`` to each purchase line, on its own.
 
-    The verdict is the first that applies of ``blank``, ``header``, ``short``, ``bad_date``,
-    ``bad_price`` and ``accepted``. By default a header is a line that opens with the field names.
+    The verdict is the first that applies of ``blank``, ``short``, ``bad_date``, ``bad_price`` and
+    ``accepted``. Whether a line is a header depends on its file; see ``file_headers``.
     """
     value = F.col("value")
-    if is_header is None:
-        is_header = value.startswith(",".join(PURCHASE_FIELDS))
     typed = split_purchase_lines(lines).withColumns(
         {
             "is_short": F.col("price").isNull(),
@@ -55,7 +53,6 @@ def judge_purchase_lines(lines: DataFrame, is_header: Column | None = None) -> D
     )
     verdict = (
         F.when(value == "", "blank")
-        .when(is_header, "header")
         .when(F.col("is_short"), "short")
         .when(F.col("t_dat").isNull(), "bad_date")
         .when(F.col("price").isNull(), "bad_price")
@@ -72,20 +69,41 @@ def accepted_purchases(judged: DataFrame) -> DataFrame:
 
 
 def refused_lines(judged: DataFrame) -> DataFrame:
-    """The judged lines that should have held data but don't, with the ``reason``."""
+    """The judged lines that hold no data and are not known to be harmless, with the ``reason``."""
     refused = where_computed(judged, ~F.col("verdict").isin(ACCEPTED, "header", "blank"))
     return refused.withColumnRenamed("verdict", "reason").select(*QUARANTINE)
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """The line with the lowest number of each file."""
+    first = F.min_by("value", "line_no").alias("value")
+    return lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"), first)
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Each file's first line as ``header``, stored so that all lines can be joined to it."""
-    return staged(lines.groupBy("file_name").agg(F.min_by("value", "line_no").alias("header")))
+    """Each file's first line as ``header``, stored so that all lines can be joined to it.
+
+    A line is a header if it equals that one as a whole, whatever names it has.
+    """
+    return staged(first_lines(lines).select("file_name", F.col("value").alias("header")))
+
+
+def without_headers(refused: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``refused`` lines that are not the header of their file among ``lines``."""
+    headers = file_headers(lines).withColumnRenamed("header", "value")
+    return refused.join(headers, ["file_name", "value"], "left_anti").select(refused.columns)
+
+
+def refused_purchase_lines(lines: DataFrame) -> DataFrame:
+    """The purchase lines that are neither accepted nor blank nor a header, with the ``reason``."""
+    return without_headers(refused_lines(judge_purchase_lines(lines)), lines)
 
 
 def purchase_csv_audit(lines: DataFrame) -> DataFrame:
     """Per file and verdict, how many lines got it, where it first occurs and its share."""
-    with_header = splittable_join(lines, file_headers(lines), "file_name")
-    judged = judge_purchase_lines(with_header, is_header=F.col("value") == F.col("header"))
+    is_header = (F.col("value") == F.col("header")) & (F.col("value") != "")
+    judged = judge_purchase_lines(splittable_join(lines, file_headers(lines), "file_name"))
+    judged = judged.withColumn("verdict", F.when(is_header, "header").otherwise(F.col("verdict")))
     counts = judged.groupBy("file_name", "verdict").agg(
         F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no")
     )

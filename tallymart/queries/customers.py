@@ -24,7 +24,7 @@ FROM people GROUP BY 1, 2, 3"""
 
 def customer_base_by_age_band(spark: SparkSession, tables: str) -> DataFrame:
     """The whole customer base by age band and club settings, with those whom no mart shows."""
-    purchases = read_table(spark, tables, "purchases", scatter=False)
+    purchases = read_table(spark, tables, "purchases")
     master = read_table(spark, tables, "customers")
     return customers.customer_base_by_age_band(master, purchases, REPORT_MONTH)
 
@@ -112,7 +112,7 @@ GROUP BY 1, 2"""
 
 def customer_flows(spark: SparkSession, tables: str) -> DataFrame:
     """Each month's change in buyers by age band: new, retained, reactivated and lapsed."""
-    purchases = read_table(spark, tables, "purchases", scatter=False)
+    purchases = read_table(spark, tables, "purchases")
     return customers.customer_flows(purchases, read_table(spark, tables, "customers"))
 
 

@@ -36,14 +36,13 @@ SELECT file_name, line_no,
         AS reason,
     value
 FROM purchase_lines
-WHERE (t_dat IS NULL OR price IS NULL) AND value <> ''
-    AND NOT starts_with(value, 't_dat,customer_id,article_id,price')"""
+QUALIFY (t_dat IS NULL OR price IS NULL) AND value <> ''
+    AND value <> first(value) OVER (PARTITION BY file_name ORDER BY line_no)"""
 
 
 def refused_purchase_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The purchase lines that a load would quarantine, with place and reason, to send back."""
-    lines = read_table(spark, tables, "purchase_csv_lines")
-    return deliveries.refused_lines(deliveries.judge_purchase_lines(lines))
+    return deliveries.refused_purchase_lines(read_table(spark, tables, "purchase_csv_lines"))
 
 
 PURCHASE_AUDIT_SQL = f"""

@@ -56,7 +56,7 @@ FROM by_rate GROUP BY ALL"""
 
 def daily_exchange_rates(spark: SparkSession, tables: str) -> DataFrame:
     """Store a daily rate table, built from the dictionaries inside purchases."""
-    purchases = read_table(spark, tables, "purchases", scatter=False)
+    purchases = read_table(spark, tables, "purchases")
     return publish.publish_exchange_rates(purchases, session_folder(spark, "exchange-rates"))
 
 
@@ -93,7 +93,7 @@ WHERE abs(usd_rate - median_rate) > abs(median_rate) * 0.1 GROUP BY ALL"""
 
 def rate_outliers(spark: SparkSession, tables: str) -> DataFrame:
     """Inverted or mis-scaled USD rates: those over a tenth away from their month's median."""
-    return exchange.rate_outliers(read_table(spark, tables, "purchases", scatter=False))
+    return exchange.rate_outliers(read_table(spark, tables, "purchases"))
 
 
 ENRICHED_PURCHASES_SQL = f"""

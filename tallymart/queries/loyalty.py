@@ -21,7 +21,7 @@ FROM streaks"""
 
 def month_streaks(spark: SparkSession, tables: str) -> DataFrame:
     """Every customer's true streak of active months, over the whole history."""
-    return loyalty.month_streaks(read_table(spark, tables, "purchases", scatter=False))
+    return loyalty.month_streaks(read_table(spark, tables, "purchases"))
 
 
 ADVANCED_STREAKS_SQL = f"""
@@ -39,7 +39,7 @@ LEFT JOIN people USING (customer_id)"""
 def advance_streaks(spark: SparkSession, tables: str) -> DataFrame:
     """Continue the counters carried over from before the purchase files with their first month."""
     return loyalty.advance_streaks(
-        read_table(spark, tables, "purchases", scatter=False),
+        read_table(spark, tables, "purchases"),
         read_table(spark, tables, "prior_streaks"),
         read_table(spark, tables, "customers"),
         FIRST_MONTH,
@@ -74,7 +74,7 @@ FROM tried LEFT JOIN people USING (customer_id) GROUP BY ALL"""
 
 def offer_funnel(spark: SparkSession, tables: str) -> DataFrame:
     """How many customers each loyalty level would make loyal and offer to, month by month."""
-    purchases = read_table(spark, tables, "purchases", scatter=False)
+    purchases = read_table(spark, tables, "purchases")
     return loyalty.offer_funnel(purchases, read_table(spark, tables, "customers"))
 
 

@@ -57,7 +57,7 @@ def unconverted_purchases(spark: SparkSession, tables: str) -> DataFrame:
     """Store the report month's USD mart and give its side output: the rows left without a price."""
     data, results = read_retail_tables(spark, tables), session_folder(spark, "currency-mart")
     currency_jobs.rebuild_currency_months(data, results, [REPORT_MONTH], "USD")
-    return currency_jobs.currency_table(spark, results, "USD").unconverted.read()
+    return currency_jobs.currency_table(spark, results, "USD").unconverted()
 
 
 CURRENCY_MART_RESUME_SQL = currency_mart_sql(

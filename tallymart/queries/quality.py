@@ -66,7 +66,7 @@ GROUP BY strays.article_id, purchase_rows"""
 
 def article_id_repair(spark: SparkSession, tables: str) -> DataFrame:
     """Match article ids that lost or gained leading zeros to the catalogue."""
-    purchases = read_table(spark, tables, "purchases", scatter=False)
+    purchases = read_table(spark, tables, "purchases")
     return quality.article_id_repair(purchases, read_table(spark, tables, "articles"))
 
 
@@ -103,7 +103,7 @@ FROM arrivals GROUP BY part_date, days_after_close"""
 
 def late_arrival_report(spark: SparkSession, tables: str) -> DataFrame:
     """How complete each month is as days pass after its close, to decide when to build it."""
-    return quality.late_arrival_report(read_table(spark, tables, "purchases", scatter=False))
+    return quality.late_arrival_report(read_table(spark, tables, "purchases"))
 
 
 REPEATED_PURCHASES_SQL = """

@@ -9,17 +9,19 @@ from __future__ import annotations
 import csv
 import io
 import re
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tallymart.sources.filesystem import Files, join_path
 from tallymart.sources.scratch import step_folder
-from tallymart.sources.tables import TABLES, RetailData, Schema, ddl
+from tallymart.sources.tables import TABLES, RetailData, Schema, ddl, empty_table
+from tallymart.sources.task_files import Copy, run_copies
 
 # The names of the inputs inside a data folder. Each may be a file or a folder of files.
 ARTICLES_FILE = "articles.csv"
@@ -31,6 +33,12 @@ PURCHASES_FILE = "transactions_train_with_currency.csv"
 # quoted empty fields are no longer mistaken for it. Every file's header is checked, since a file
 # with its columns in another order would otherwise be misread without notice.
 _READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "\uffff", "enforceSchema": False}
+# Every field is parsed, so that a record with a stray quote or too few or many fields is noticed.
+_STRICT_OPTIONS = {
+    "mode": "FAILFAST",
+    "columnPruning": False,
+    "unescapedQuoteHandling": "RAISE_ERROR",
+}
 _WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -42,9 +50,13 @@ def _field(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def drop_header_rows(rows: DataFrame) -> DataFrame:
-    """Drop rows that repeat the column names, as they do where files were joined end to end."""
-    repeats = (_field(name).cast("string").eqNullSafe(name) for name in rows.columns)
+def drop_header_rows(rows: DataFrame, header: Sequence[str | None] | None = None) -> DataFrame:
+    """Drop rows that repeat the header, as they do where files were joined end to end.
+
+    The header is the column names unless its fields are given.
+    """
+    fields = zip(rows.columns, header or rows.columns)
+    repeats = (_field(name).cast("string").eqNullSafe(F.lit(field)) for name, field in fields)
     return rows.where(~reduce(and_, repeats))
 
 
@@ -63,15 +75,27 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     return rows.select([typed(name, kind) for name, kind in schema.items()])
 
 
+def _reader(spark: SparkSession, multiline: bool, strict: bool) -> DataFrameReader:
+    # An unclosed quote swallows the lines after it, so reading across lines is always strict.
+    checks = _STRICT_OPTIONS if strict or multiline else {}
+    return spark.read.options(**_READ_OPTIONS, **checks, multiLine=multiline)
+
+
 def read_csv(
-    spark: SparkSession, path: str, schema: Schema | None = None, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: Schema | None = None,
+    multiline: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Read the declared columns by their header names, or every column as text.
 
     The file may hold further columns, in any order. Text keeps leading zeros and every digit of a
-    price. ``multiline`` allows line breaks inside quotes, at the price of one task per file.
+    price. Each line is one record, so a large file is read by many tasks, and the fields that a
+    damaged line lacks are null. With ``strict`` such a line fails the read instead. ``multiline``
+    allows line breaks inside quotes, at the price of one task per file, and is always strict.
     """
-    rows = spark.read.options(**_READ_OPTIONS, multiLine=multiline).csv(path)
+    rows = _reader(spark, multiline, strict).csv(path)
     if schema is None:
         return drop_header_rows(rows)
     return conform(drop_header_rows(rows.select([_field(name) for name in schema])), schema)
@@ -82,39 +106,53 @@ def read_csv_inferred(spark: SparkSession, path: str, multiline: bool = False) -
 
     Ids that look like numbers lose their leading zeros, so the marts declare their schemas.
     """
-    return spark.read.options(**_READ_OPTIONS, multiLine=multiline, inferSchema=True).csv(path)
+    return _reader(spark, multiline, strict=False).csv(path, inferSchema=True)
 
 
 def read_csv_positions(
-    spark: SparkSession, path: str, fields: Mapping[int, tuple[str, str]], multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    fields: Mapping[int, tuple[str, str]],
+    multiline: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
-    """Read fields by position, from 0, whatever the header calls them.
+    """Read fields by position, from 0, whatever the header calls them, even if blank or repeated.
 
-    ``fields`` maps each position to a column name and type. Every header line is dropped.
+    ``fields`` maps each position to a column name and type. Every file's first line is dropped, and
+    so are later repeats of the header. The other options are those of ``read_csv``.
     """
-    rows = spark.read.options(**_READ_OPTIONS, multiLine=multiline).csv(path)
-    picked = drop_header_rows(rows.select([_field(rows.columns[at]) for at in fields]))
     schema = dict(fields.values())
-    return conform(picked.toDF(*schema), schema)
-
-
-def read_retail_csv(spark: SparkSession, data_folder: str, multiline: bool = False) -> RetailData:
+    header = _reader(spark, multiline, strict=False).csv(path, header=False).first()
+    if header is None:
+        return empty_table(spark, schema)
+    if max(fields) >= len(header):
+        raise ValueError(f"{path} has {len(header)} fields, so none at position {max(fields)}")
+    positional = ddl(dict.fromkeys(header.asDict(), "string"))
+    rows = _reader(spark, multiline, strict).csv(path, positional, enforceSchema=True)
+    picked = rows.select([rows.columns[at] for at in fields]).toDF(*schema)
+    return conform(drop_header_rows(picked, [header[at] for at in fields]), schema)
+
+
+def read_retail_csv(
+    spark: SparkSession, data_folder: str, multiline: Collection[str] = ()
+) -> RetailData:
     """The columns that the marts need, from the three CSV inputs of a data folder.
 
-    Master files may always hold line breaks in quotes. Purchases may only with ``multiline``,
-    because a purchase file must otherwise be splittable.
+    ``multiline`` names those of ``purchases``, ``articles`` and ``customers`` that hold line breaks
+    in quotes. A damaged record in a master file fails the read, since it would change other rows.
     """
 
-    def read(file: str, table: str, columns: str, breaks: bool) -> DataFrame:
+    def read(file: str, table: str, columns: str) -> DataFrame:
         schema = {name: TABLES[table][name] for name in columns.split()}
-        return read_csv(spark, join_path(data_folder, file), schema, breaks)
+        path = join_path(data_folder, file)
+        return read_csv(spark, path, schema, table in multiline, strict=table != "purchases")
 
     purchase_columns = "t_dat customer_id article_id price currency current_exchange_rate"
     customer_columns = "customer_id club_member_status fashion_news_frequency age"
     return RetailData(
-        purchases=read(PURCHASES_FILE, "purchases", purchase_columns, multiline),
-        articles=read(ARTICLES_FILE, "articles", "article_id product_group_name", True),
-        customers=read(CUSTOMERS_FILE, "customers", customer_columns, True),
+        purchases=read(PURCHASES_FILE, "purchases", purchase_columns),
+        articles=read(ARTICLES_FILE, "articles", "article_id product_group_name"),
+        customers=read(CUSTOMERS_FILE, "customers", customer_columns),
     )
 
 
@@ -134,9 +172,10 @@ def write_sorted_csv(
 ) -> None:
     """Write ``rows`` in ``order`` as one file, in place of an earlier one.
 
-    Sorting and formatting run in parallel, over ranges of the order, and only the finished parts
-    are joined byte for byte. Without ``single_file`` that last, serial step is left out: ``path``
-    becomes a new folder whose parts follow each other by number.
+    Sorting and formatting run in parallel, over ranges of the order. One task then joins the parts
+    byte for byte beside ``path``, and a rename puts the result in place, so a failed run leaves the
+    earlier file. Without ``single_file`` that last, serial step is left out: ``path`` becomes a new
+    folder whose parts follow each other by number.
     """
     ordered = rows.orderBy(*order)
     if not single_file:
@@ -150,7 +189,10 @@ def write_sorted_csv(
         _plain_decimals(ordered).write.options(**_WRITE_OPTIONS).csv(parts_folder)
         parts = Files(spark, folder).glob(join_path(parts_folder, "part-*"))
         parts.sort(key=lambda part: int(re.findall(r"/part-(\d+)", part)[-1]))
-        Files(spark, path).concatenate(header.getvalue(), parts, path)
+        files = Files(spark, path)
+        beside = join_path(files.qualified(path).rpartition("/")[0], f".{uuid.uuid4().hex}.csv")
+        run_copies(spark, [Copy(parts, beside, header.getvalue().encode())])
+        files.put_in_place(beside, path)
 
 
 def read_written_csv(

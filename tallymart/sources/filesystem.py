@@ -4,15 +4,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_COPY_BUFFER_BYTES = 1 << 20
-
 
 def join_path(folder: str, *names: str) -> str:
     """The path of ``names`` below ``folder``."""
@@ -23,9 +21,8 @@ class Files:
     """The file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        jvm = spark.sparkContext._jvm
-        self._path = getattr(jvm, "org.apache.hadoop.fs.Path")
-        self._streams = getattr(jvm, "org.apache.hadoop.io.IOUtils")
+        self._gateway = spark.sparkContext._gateway
+        self._path = getattr(self._gateway.jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(str(location)).getFileSystem(self._settings)
 
@@ -40,23 +37,43 @@ class Files:
         """``path`` as an absolute URI."""
         return self._system.makeQualified(self._path(path)).toString()
 
-    def glob(self, pattern: str) -> list[str]:
-        """The paths that match ``pattern``, in order of their names."""
+    def glob(self, pattern: str, folders: bool | None = None) -> list[str]:
+        """The paths that match ``pattern`` in order of their names; only folders or files if asked."""
         matches = self._system.globStatus(self._path(pattern)) or []
-        return sorted(status.getPath().toString() for status in matches)
+        wanted = (status for status in matches if folders is None or status.isDirectory() == folders)
+        return sorted(status.getPath().toString() for status in wanted)
+
+    def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless they exist."""
+        self._system.mkdirs(self._path(path))
 
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a new path, which must be free."""
+        self._system.mkdirs(self._path(target).getParent())
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Cannot move {source} to {target}")
 
+    def put_in_place(self, source: str, target: str) -> None:
+        """Rename a finished file to ``target`` in one step, even if a file has that name."""
+        source_path, target_path = self._path(source), self._path(target)
+        if self.exists(target) and self._system.getFileStatus(target_path).isDirectory():
+            raise IsADirectoryError(target)
+        if not self._system.rename(source_path, target_path):
+            # Some file systems, such as HDFS, only rename onto a file when they are told to.
+            hadoop = self._gateway.jvm.org.apache.hadoop.fs
+            options = self._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
+            context.rename(source_path, target_path, options)
+
     def touch(self, path: str) -> None:
         """Create an empty marker file."""
         self._system.create(self._path(path), True).close()
 
     def write_note(self, path: str, content: Any) -> None:
         """Write a small value as one line of JSON."""
-        self.concatenate(json.dumps(content) + "\n", [], path)
+        with closing(self._system.create(self._path(path), True)) as output:
+            output.write(f"{json.dumps(content)}\n".encode())
 
     def read_note(self, path: str) -> Any:
         """The value of a note, or None if it is missing or was cut off before its line ended."""
@@ -66,15 +83,7 @@ class Files:
             line = bytes(stream.readAllBytes())
         return json.loads(line) if line.endswith(b"\n") else None
 
-    def concatenate(self, heading: str, parts: Iterable[str], target: str) -> None:
-        """Write ``heading`` and then the bytes of ``parts``, wherever they lie, to ``target``."""
-        with closing(self._system.create(self._path(target), True)) as output:
-            output.write(heading.encode())
-            for part in map(self._path, parts):
-                with closing(part.getFileSystem(self._settings).open(part)) as stream:
-                    self._streams.copyBytes(stream, output, _COPY_BUFFER_BYTES, False)
-
-    def _make_folder(self, parent: str, label: str) -> tuple[str, JavaObject]:
+    def _new_folder(self, parent: str, label: str) -> tuple[str, JavaObject]:
         folder = join_path(parent, f"{label}-{uuid.uuid4().hex}")
         path = self._path(folder)
         self._system.mkdirs(path)
@@ -82,13 +91,13 @@ class Files:
 
     def session_folder(self, parent: str, label: str) -> str:
         """A new folder inside ``parent`` that is removed when the application ends."""
-        folder, path = self._make_folder(parent, label)
+        folder, path = self._new_folder(parent, label)
         self._system.deleteOnExit(path)
         return folder
 
     @contextmanager
     def step_folder(self, parent: str, label: str) -> Iterator[str]:
         """A new folder inside ``parent``. It is removed if the block succeeds, and kept if not."""
-        folder, path = self._make_folder(parent, label)
+        folder, path = self._new_folder(parent, label)
         yield folder
         self._system.delete(path, True)

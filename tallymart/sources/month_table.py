@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+import time
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
-from typing import Any
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,6 @@ from tallymart.sources.scratch import staged, step_folder
 from tallymart.sources.tables import Schema, ddl, empty_table, months_in
 
 COMPLETE_MARKER = "_COMPLETE"
-_ABANDONED_MARKER = "_ABANDONED"
-_PENDING_NOTE = "_PENDING"
-_BATCH_NOTE = "_LAST_BATCH"
 _PARTITION_PREFIX = "part_date="
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
@@ -31,153 +29,156 @@ def _partition(month: date | str) -> str:
     return month_end(month).isoformat()
 
 
+def _folder(parent: str, partition: str, *names: str) -> str:
+    return join_path(parent, _PARTITION_PREFIX + partition, *names)
+
+
 class MonthTable:
     """An ordinary Parquet table partitioned by ``part_date``, for one writer at a time.
 
-    Months are written by dynamic partition overwrite, which swaps a folder in only after every
-    task has succeeded, so a failed rebuild leaves the old month readable. A marker file then
-    declares the month complete. A month without it is half written: it is neither listed nor read.
+    New months are written to ``_staging``, which Parquet readers skip. A month's side outputs go
+    into its own folder, a marker file commits that folder, and a rename puts it in place. Between
+    commit and rename the month is read from where it lies, and the next write finishes the move.
+    So after a failure at any step, a month is either the old or the new one, with its side outputs.
 
-    With ``rebalance``, rows are shuffled before a write so that a month of any size gets evenly
-    sized files.
+    A replaced month is moved to ``_superseded``. The table never deletes it; expire that folder as
+    your retention rules ask.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: Schema, rebalance: bool = True):
+    def __init__(self, spark: SparkSession, root: str, schema: Schema):
         self.spark = spark
         self.root = root
         self.schema = schema
-        self.rebalance = rebalance
+        self._staging = join_path(root, "_staging")
         self._files = Files(spark, root)
 
-    def folder_of(self, month: date | str) -> str:
-        """The folder that holds the files of ``month``."""
-        return self._folder(_partition(month))
+    def folder_of(self, month: date | str, staging: bool = False) -> str:
+        """The folder that holds the files of ``month``, or that holds them while it is written."""
+        return _folder(self._staging if staging else self.root, _partition(month))
 
     def months(self) -> list[date]:
         """The complete months, oldest first. A month built from no rows is complete too."""
-        return sorted(map(date.fromisoformat, self._partitions(COMPLETE_MARKER) - {_NO_MONTH}))
+        return sorted(map(date.fromisoformat, self._current().keys() - {_NO_MONTH}))
 
     def is_blank(self) -> bool:
-        """Whether no month was ever written here, not even in part."""
-        return not self._partitions()
+        """Whether the folder holds no month at all, complete or not."""
+        return not self._partitions(self.root) and not self._committed()
 
     def read(self, months: Collection[date | str] | None = None) -> DataFrame:
         """The rows of all complete months, or of those among ``months``; no other is listed."""
-        partitions = self._partitions(COMPLETE_MARKER)
-        if months is not None:
-            partitions &= set(map(_partition, months))
-        if not partitions:
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.root)
-        return reader.parquet(*map(self._folder, sorted(partitions))).select(*self.schema)
+        return self._read(self.schema, months)
+
+    def read_side(
+        self, name: str, schema: Schema, months: Collection[date | str] | None = None
+    ) -> DataFrame:
+        """The side output ``name`` that was stored with all complete months, or with ``months``."""
+        return self._read(schema, months, "_side", name)
 
     def replace(
         self,
         rows: DataFrame,
         months: Collection[date | str],
+        sides: Mapping[str, DataFrame] | None = None,
         on_stored: MonthListener | None = None,
     ) -> None:
-        """Replace exactly ``months`` in one write. One that has no rows becomes empty.
+        """Replace exactly ``months``, with their side outputs. One without rows becomes empty.
 
-        ``on_stored`` is told of each month, oldest first, as soon as it is complete.
+        All are written in one pass and committed oldest first, so that no month is complete while
+        one that it builds on is not. ``on_stored`` is told of each as soon as it is in place.
         """
-        self.recover()
-        wanted = rows.where(F.col("part_date").isin([month_end(month) for month in months]))
-        self._overwrite(wanted, set(map(_partition, months)), on_stored)
+        wanted = F.col("part_date").isin([month_end(month) for month in months])
+        sides = {name: side.where(wanted) for name, side in (sides or {}).items()}
+        for partition in self._stage(rows.where(wanted), set(map(_partition, months)), sides):
+            self._files.touch(_folder(self._staging, partition, COMPLETE_MARKER))
+            self._publish(partition)
+            if on_stored is not None:
+                on_stored(date.fromisoformat(partition))
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. Rows without a month get a partition of their own."""
-        self.recover()
-        self._overwrite(rows, self._partitions())
+        """Make ``rows`` the whole table at once. Rows without a month get a partition of their own."""
+        self._replace_together(rows, self._partitions(self.root) | self._committed())
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch_id: int | None = None,
-    ) -> None:
-        """Rewrite the months that ``changes`` touch as ``combine(stored rows, changes)``.
+    def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
+        """Put ``changes`` in place of the stored rows with their ``key``; null matches null.
 
-        The stored rows exist nowhere else, so the result is first written aside and noted. If the
-        swap is interrupted, the next write finishes it from that copy. A stream passes its
-        ``batch_id``; the batch merged last is recognised when it is replayed, and skipped.
+        Only the months that they touch are rewritten, and all of those change at once.
         """
         self.recover()
-        if batch_id is not None and self._read_note(_BATCH_NOTE) == batch_id:
-            return
-        if broken := sorted(self._partitions() - self._partitions(COMPLETE_MARKER)):
+        if broken := sorted(self._partitions(self.root) - self._current().keys()):
             raise RuntimeError(f"Rebuild the half-written months {broken} of {self.root} first")
-        with step_folder(self.spark, "merge") as folder:
-            changes = staged(changes, join_path(folder, "changes"))
+        with step_folder(self.spark, "upsert") as folder:
+            changes = staged(changes.select(*self.schema), join_path(folder, "changes"))
             if months := months_in(changes):
-                merged = join_path(folder, "rows")
-                combine(self.read(months), changes).select(*self.schema).write.parquet(merged)
-                self._write_note(_PENDING_NOTE, {"rows": merged, "batch_id": batch_id})
-                self.recover()
-
-    def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
-        """Add ``changes`` in place of the stored rows with their ``key``; null matches null."""
-
-        def supersede(stored: DataFrame, new: DataFrame) -> DataFrame:
-            same_key = [stored[name].eqNullSafe(new[name]) for name in key]
-            return stored.join(new, same_key, "left_anti").unionByName(new)
-
-        self.merge(changes.select(*self.schema), supersede)
+                stored = self.read(months)
+                same_key = [stored[name].eqNullSafe(changes[name]) for name in key]
+                self._replace_together(stored.join(changes, same_key, "anti").union(changes), set())
 
     def recover(self) -> None:
-        """Swap in the months that a merge has computed but not yet stored, if there are any."""
-        if pending := self._read_note(_PENDING_NOTE):
-            merged = self.spark.read.schema(ddl(self.schema)).parquet(pending["rows"])
-            self._overwrite(merged, set())
-            if pending["batch_id"] is not None:
-                self._write_note(_BATCH_NOTE, pending["batch_id"])
-            self._write_note(_PENDING_NOTE, None)
-
-    def _read_note(self, name: str) -> Any:
-        return self._files.read_note(join_path(self.root, name))
-
-    def _write_note(self, name: str, content: Any) -> None:
-        self._files.write_note(join_path(self.root, name), content)
+        """Move in the months that an interrupted write had committed, if there are any."""
+        for partition in sorted(self._committed()):
+            self._files.touch(_folder(self._staging, partition, COMPLETE_MARKER))
+            self._publish(partition)
 
     def _before_write(self) -> None:
         """Called ahead of every write, for subclasses that keep notes in the table's folder."""
 
-    def _overwrite(
-        self, rows: DataFrame, partitions: set[str], on_stored: MonthListener | None = None
-    ) -> None:
-        """Swap in the months of ``rows``, and empty those of ``partitions`` that got no rows."""
-        self._before_write()
-        # Once leftovers are labelled, the only unmarked folders are those that this write makes.
-        for partition in self._unmarked():
-            _log.warning("Ignoring the half-written %s", self._folder(partition))
-            self._mark(partition, _ABANDONED_MARKER)
-        rows = rows.select(*self.schema)
-        writer = (rows.hint("rebalance", "part_date") if self.rebalance else rows).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            self.root, mode="overwrite", partitionBy="part_date"
-        )
-        written = self._unmarked()
-        # Oldest first, so that no month is complete while one that it builds on is not.
-        for partition in sorted(written | partitions):
-            if partition not in written:
-                no_rows = empty_table(self.spark, self.schema).drop("part_date")
-                no_rows.write.parquet(self._folder(partition), mode="overwrite")
-            self._mark(partition, COMPLETE_MARKER)
-            _log.info("Stored %s", self._folder(partition))
-            if on_stored is not None:
-                on_stored(date.fromisoformat(partition))
+    def _replace_together(self, rows: DataFrame, emptied: set[str]) -> None:
+        self._stage(rows, emptied, {})
+        self._files.touch(join_path(self._staging, COMPLETE_MARKER))
+        self.recover()
 
-    def _folder(self, partition: str) -> str:
-        return join_path(self.root, _PARTITION_PREFIX + partition)
+    def _stage(self, rows: DataFrame, emptied: set[str], sides: Mapping[str, DataFrame]) -> list[str]:
+        """Write a folder for each month of ``rows`` and of ``emptied``, and list them in order."""
 
-    def _mark(self, partition: str, marker: str) -> None:
-        self._files.touch(join_path(self._folder(partition), marker))
+        def write(table: DataFrame, folder: str) -> None:
+            # Rebalancing gives a month of any size few and even files.
+            writer = table.hint("rebalance", "part_date").write
+            writer.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", "part_date")
 
-    def _partitions(self, *marker: str) -> set[str]:
-        """The values of all partitions, or of those that carry ``marker``."""
-        paths = self._files.glob(join_path(self._folder("*"), *marker))
+        self.recover()
+        self._before_write()
+        write(rows.select(*self.schema), self._staging)
+        for partition in emptied:
+            self._files.make_folder(_folder(self._staging, partition))
+        for name, side in sides.items():
+            aside = join_path(self._staging, f"_{name}")
+            write(side, aside)
+            for partition in self._partitions(aside):
+                target = _folder(self._staging, partition, "_side", name)
+                self._files.move(_folder(aside, partition), target)
+        return sorted(self._partitions(self._staging))
+
+    def _publish(self, partition: str) -> None:
+        place = _folder(self.root, partition)
+        if self._files.exists(place):
+            version = f"{partition}-{time.time_ns()}"
+            self._files.move(place, join_path(self.root, "_superseded", version))
+        self._files.move(_folder(self._staging, partition), place)
+        _log.info("Stored %s", place)
+
+    def _partitions(self, parent: str, *names: str) -> set[str]:
+        """The values of the partitions in ``parent``, or of those that hold the path ``names``."""
+        paths = self._files.glob(_folder(parent, "*", *names))
         return {path.rpartition(_PARTITION_PREFIX)[2].partition("/")[0] for path in paths}
 
-    def _unmarked(self) -> set[str]:
-        marked = self._partitions(COMPLETE_MARKER) | self._partitions(_ABANDONED_MARKER)
-        return self._partitions() - marked
+    def _committed(self) -> set[str]:
+        """The staged partitions that count already: by their own marker, or by one for them all."""
+        if self._files.exists(join_path(self._staging, COMPLETE_MARKER)):
+            return self._partitions(self._staging)
+        return self._partitions(self._staging, COMPLETE_MARKER)
+
+    def _current(self) -> dict[str, str]:
+        """Each complete partition, with the folder in which its current version lies."""
+        in_place = dict.fromkeys(self._partitions(self.root, COMPLETE_MARKER), self.root)
+        return in_place | dict.fromkeys(self._committed(), self._staging)
+
+    def _read(self, schema: Schema, months: Collection[date | str] | None, *names: str) -> DataFrame:
+        current = self._current()
+        wanted = current.keys() if months is None else set(map(_partition, months))
+        tables = []
+        for parent in sorted(set(current.values())):
+            found = sorted(self._partitions(parent, *names) & wanted)
+            if folders := [_folder(parent, p, *names) for p in found if current.get(p) == parent]:
+                reader = self.spark.read.schema(ddl(schema)).option("basePath", parent)
+                tables.append(reader.parquet(*folders).select(*schema))
+        return reduce(DataFrame.union, tables) if tables else empty_table(self.spark, schema)

@@ -6,8 +6,8 @@ They lie in the shared folder that the cluster names in ``spark.checkpoint.dir``
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,6 +57,19 @@ def staged(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def latest_only(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``staged`` for the passes of an iteration: each table goes once the next is written."""
+    with ExitStack() as folders:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with folders.pop_all():
+                folder = folders.enter_context(step_folder(spark, label))
+                return staged(rows, join_path(folder, "rows"))
+
+        yield store
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the several outputs of a block. Lost partitions are recomputed."""

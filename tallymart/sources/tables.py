@@ -61,13 +61,6 @@ TABLES: dict[str, Schema] = {
     "documents": {"doc_id": "bigint", "text": "string", "lang": "string"},
 }
 
-# Tables whose rows are costly to parse, with cheap columns that scatter them evenly.
-_SCATTER_COLUMNS = {
-    "purchases": ("t_dat", "article_id"),
-    "text_lines": ("line_no", "load_date"),
-    "documents": ("doc_id",),
-}
-
 
 def ddl(schema: Schema) -> str:
     """``schema`` in the form that Spark's readers take."""
@@ -80,19 +73,9 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(1).select(nulls).where(F.lit(False))
 
 
-def read_table(spark: SparkSession, folder: str, name: str, scatter: bool = True) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``, with its declared schema.
-
-    A compressed table of a few megabytes gives fewer scan tasks than there are cores, yet takes
-    seconds to parse. Only such a table is scattered over the cores; a large one is never shuffled
-    here. Pass ``scatter=False`` when the rows need little work.
-    """
-    rows = spark.read.schema(ddl(TABLES[name])).parquet(join_path(folder, f"{name}.parquet"))
-    if scatter and name in _SCATTER_COLUMNS:
-        cores = spark.sparkContext.defaultParallelism
-        if 2 * rows.rdd.getNumPartitions() <= cores:
-            return rows.repartition(cores, *_SCATTER_COLUMNS[name])
-    return rows
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``<folder>/<name>.parquet``, with its declared schema."""
+    return spark.read.schema(ddl(TABLES[name])).parquet(join_path(folder, f"{name}.parquet"))
 
 
 @dataclass(frozen=True)

@@ -2,23 +2,56 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.sources.filesystem import Files
+from tallymart.sources.filesystem import Files, join_path
+from tallymart.sources.scratch import session_folder
+from tallymart.sources.task_files import Copy, run_copies
+
+
+def _literal(path: str) -> str:
+    """A glob pattern that matches just ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _is_skipped(path: str) -> bool:
+    """Whether Spark's readers pass over a file for the way in which its name starts."""
+    return bool(re.fullmatch(r"\..*|_(?!metadata|common_metadata)[^=]*", path.rpartition("/")[2]))
+
+
+def _visible_copies(spark: SparkSession, paths: list[str]) -> str:
+    """A scratch folder with these files under names that Spark reads, their extensions kept."""
+    folder = session_folder(spark, "hidden-files")
+    folder = Files(spark, folder).qualified(folder)
+    names = (f"{number}{path.rpartition('/')[2]}" for number, path in enumerate(paths))
+    run_copies(spark, [Copy([path], join_path(folder, name)) for path, name in zip(paths, names)])
+    return folder
 
 
 def read_lines(spark: SparkSession, path: str, line_separator: str | None = None) -> DataFrame:
-    """The lines of one file, or of the files directly inside a folder, in column ``value``.
+    """The lines of one file, or of all files directly inside a folder, in column ``value``.
 
-    Files in sub-folders are never opened, even if a sub-folder is named like a partition. Spark
-    also skips names that start with ``_`` or ``.``. Lines end in CRLF, CR or LF unless a
-    separator is given.
+    Spark's reader skips names that start with ``_`` or ``.``, so executors first copy such files to
+    the shared scratch folder. Only the checksum files that Hadoop keeps are left out. Files in
+    sub-folders are never opened. Lines end in CRLF, CR or LF unless a separator is given.
     """
-    depth = len([name for name in Files(spark, path).qualified(path).split("/") if name])
-    lines = spark.read.text(path, lineSep=line_separator, recursiveFileLookup=True)
-    file_depth = F.size(F.split(F.col("_metadata.file_path"), "/+"))
-    return lines.where(file_depth <= depth + 1).select("value")
+    files = Files(spark, path)
+    path = files.qualified(path)
+    pattern = _literal(path)
+    if files.glob(pattern, folders=False):
+        listed, whole = [path], []
+    elif files.glob(f"{pattern}/*=*", folders=True):
+        # Spark would take such a sub-folder for a partition, and read it instead of the files.
+        listed, whole = files.glob(f"{pattern}/*", folders=False), []
+    else:
+        listed, whole = list(filter(_is_skipped, files.glob(f"{pattern}/[_.]*", False))), [path]
+    paths = whole + [file for file in listed if not _is_skipped(file)]
+    if hidden := [file for file in listed if _is_skipped(file) and files.size(file)]:
+        paths.append(_visible_copies(spark, hidden))
+    return spark.read.text(list(map(_literal, paths)), lineSep=line_separator)
 
 
 def top_level_lines(text_lines: DataFrame) -> DataFrame:

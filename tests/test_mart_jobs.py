@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -94,7 +95,7 @@ def flags(mart: DataFrame, month: date) -> dict[str, tuple[int, int, int]]:
 
 
 def test_purchase_mart_export(spark, data_folder, results, tmp_path):
-    mart = run_purchase_mart(spark, "2019-08-10", data_folder, results)
+    mart = run_purchase_mart(spark, "2019-08-10", data_folder, results, multiline=["articles"])
     expected = [
         ("c1", "S", 36, "0103", 3, 2),
         ("c2", "A", 9, "0103", 2, 2),
@@ -114,12 +115,13 @@ def test_purchase_mart_export(spark, data_folder, results, tmp_path):
 
 def test_currency_job_fills_an_empty_folder(spark, data_folder, results):
     folders = ["--data-folder", data_folder, "--results-folder", results]
-    cli.main(["currency-mart", "2019-08-15", "usd", "--strict", *folders])
+    cli.main(["currency-mart", "2019-08-15", "usd", "--strict", "--multiline=articles", *folders])
     stored = currency_table(spark, results, "USD")
     assert stored.months() == [JUNE, JULY, AUGUST]
     assert_same_rows(stored.read([AUGUST]), CURRENCY_ROWS)
     first_run = stored.read().collect()
-    assert_same_rows(run_currency_mart(spark, AUGUST, "USD", data_folder, results), first_run)
+    again = run_currency_mart(spark, AUGUST, "USD", data_folder, results, multiline=["articles"])
+    assert_same_rows(again, first_run)
 
 
 @pytest.mark.parametrize("kept", [[JUNE], [JULY], [JUNE, JULY]])
@@ -162,12 +164,23 @@ def test_unconverted_purchases_are_listed_or_fail_a_strict_run(spark, results):
 
     mart = rebuild_loyalty_month(data, results, AUGUST, "USD", 2)
     assert_same_rows(mart, [(AUGUST, "c1", "S", None, "USD", None, 4, 1, "Shoes", 2, 1, 1)])
-    listed = loyalty_table(spark, results, "USD").unconverted.read()
+    listed = loyalty_table(spark, results, "USD").unconverted()
     assert_same_rows(
         listed, [(AUGUST, *row[:4], *row[5:7], reason) for reason, row in faults.items()]
     )
 
 
+def test_a_failed_rebuild_keeps_the_list_of_unconverted_purchases(spark, shop, results):
+    unpriced = shop_data(spark, [purchase("2019-08-01", "c1", price="n/a")])
+    rebuild_currency_months(unpriced, results, [AUGUST], "USD")
+    age = F.raise_error(F.concat(F.lit("made-up failure "), "customer_id")).cast("int")
+    broken = replace(shop, customers=shop.customers.repartition(1).withColumn("age", age))
+    with pytest.raises(Exception, match="made-up failure"):
+        rebuild_currency_months(broken, results, [AUGUST], "USD")
+    stored = currency_table(spark, results, "USD")
+    assert (stored.read().count(), stored.unconverted().count()) == (1, 1)
+
+
 def test_a_folder_refuses_another_currency_or_mart(shop, results):
     rebuild_currency_months(shop, results, [AUGUST], "USD")
     before = file_states(results)
@@ -216,14 +229,14 @@ def test_the_chain_ends_at_the_nearest_stored_month(level, stored, anchor, built
 
 def test_loyalty_job_builds_the_chain_and_later_continues_it(spark, data_folder, results):
     folders = ["--data-folder", data_folder, "--results-folder", results]
-    cli.main(["loyalty-mart", "2019-08-31", "USD", "3", *folders])
+    cli.main(["loyalty-mart", "2019-08-31", "USD", "3", "--multiline=articles", *folders])
     stored = loyalty_table(spark, results, "USD")
     assert flags(stored.read(), JUNE) == {"c1": (1, 1, 1), "c2": (1, 1, 0), "c4": (1, 1, 1)}
     assert flags(stored.read(), JULY) == {"c1": (2, 1, 1), "c2": (2, 1, 0), "c3": (1, 0, 0)}
     assert_same_rows(stored.read([AUGUST]), LOYALTY_ROWS)
 
     august_files = file_states(stored.folder_of(AUGUST))
-    mart = run_loyalty_mart(spark, SEPTEMBER, "USD", 3, data_folder, results)
+    mart = run_loyalty_mart(spark, SEPTEMBER, "USD", 3, data_folder, results, False, ["articles"])
     assert flags(mart, SEPTEMBER) == {"c1": (4, 1, 1)}
     assert file_states(stored.folder_of(AUGUST)) == august_files
 
@@ -241,7 +254,9 @@ def test_a_restart_keeps_finished_months_and_redoes_the_rest(spark, shop, result
     with pytest.raises(OSError):
         backfill_loyalty_mart(first_attempt, results, AUGUST, "USD", 3, on_stored=lose_process)
     stored = loyalty_table(spark, results, "USD")
-    assert file_states(stored.folder_of(JULY)) and months_in(stored.read()) == [JUNE]
+    (part,) = Path(stored.folder_of(JULY, staging=True)).glob("part-*")
+    part.write_bytes(part.read_bytes()[:100])
+    assert months_in(stored.read()) == months_in(spark.read.parquet(results)) == [JUNE]
     june_files = file_states(stored.folder_of(JUNE))
 
     backfill_loyalty_mart(shop, results, AUGUST, "USD", 3)

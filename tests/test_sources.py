@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import shutil
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager, suppress
 from decimal import Decimal
+from itertools import count, groupby, takewhile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,10 +18,12 @@ from tallymart.months import months_before
 from tallymart.sources import csv_files
 from tallymart.sources.filesystem import Files
 from tallymart.sources.month_table import COMPLETE_MARKER, MonthTable
-from tallymart.sources.scratch import shared_folder, staged
+from tallymart.sources.scratch import latest_only, shared_folder, staged
 from tallymart.sources.snapshot_table import SnapshotTable
-from tallymart.sources.tables import empty_table
+from tallymart.sources.tables import TABLES, empty_table
+from tallymart.sources.task_files import run_copies
 from tallymart.sources.text_files import read_lines
+from tallymart.sources.totals_table import TotalsTable
 from tests.support.compare import assert_same_rows
 from tests.support.frames import file_states, frame, settings
 
@@ -30,6 +36,35 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.repartition(1).withColumn("amount", F.raise_error("made-up failure").cast("bigint"))
 
 
+def failing_copies(
+    table: MonthTable, folder: Path
+) -> Iterator[tuple[MonthTable, AbstractContextManager]]:
+    """Copies of a table, each with a block that fails one file operation later, until none does."""
+    failed = []
+
+    @contextmanager
+    def failing_after(operations: int) -> Iterator[None]:
+        calls = count()
+
+        def counted(operation: Callable) -> Callable:
+            def run(*arguments: object) -> None:
+                if next(calls) == operations:
+                    failed.append(operations)
+                    raise InterruptedError
+                operation(*arguments)
+
+            return run
+
+        with pytest.MonkeyPatch.context() as patch, suppress(InterruptedError):
+            for name in ("touch", "move", "make_folder"):
+                patch.setattr(Files, name, counted(getattr(Files, name)))
+            yield
+
+    for step in takewhile(lambda step: len(failed) == step, count()):
+        copy = shutil.copytree(table.root, folder / f"copy-{step}")
+        yield MonthTable(table.spark, str(copy), table.schema), failing_after(step)
+
+
 @pytest.mark.parametrize("multiline", [False, True])
 def test_csv_keeps_every_value(spark, tmp_path, multiline):
     values = [
@@ -69,6 +104,43 @@ def test_csv_columns_by_name_by_position_and_by_inference(spark, tmp_path):
     assert [kind for _, kind in inferred.dtypes] == ["int", "string", "date", "double"]
 
 
+@pytest.mark.parametrize("header", [",a,age", "id,a,a", ",,"])
+def test_blank_and_repeated_header_names_do_not_matter_by_position(spark, tmp_path, header):
+    path = tmp_path / "people.csv"
+    path.write_text(f"{header}\n1,x,30\n{header}\n2,y,40\n")
+    fields = {0: ("id", "string"), 2: ("age", "int")}
+    rows = csv_files.read_csv_positions(spark, str(path), fields, strict=True)
+    assert_same_rows(rows, [("1", 30), ("2", 40)])
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("later_store", ["Mall", '"Mall, New"'])
+def test_a_line_cut_off_inside_quotes_never_hides_others(spark, tmp_path, multiline, later_store):
+    path = tmp_path / "people.csv"
+    path.write_text(f'id,store,age\n1,"Mall, O\n2,{later_store},30\n3,Mall,40\n')
+    readers = {csv_files.read_csv: {"id": "int"}, csv_files.read_csv_positions: {0: ("id", "int")}}
+    for read, columns in readers.items():
+        with pytest.raises(Exception, match="FAILED_READ_FILE|Unescaped quote"):
+            read(spark, str(path), columns, multiline, strict=True).collect()
+    assert_same_rows(csv_files.read_csv(spark, str(path), {"id": "int"}), [(1,), (2,), (3,)])
+
+
+def test_one_large_master_file_is_read_by_many_tasks(spark, tmp_path):
+    files = {
+        csv_files.CUSTOMERS_FILE: "customers",
+        csv_files.ARTICLES_FILE: "articles",
+        csv_files.PURCHASES_FILE: "purchases",
+    }
+    for file, name in files.items():
+        (tmp_path / file).write_text(",".join(TABLES[name]) + "\n")
+    with open(tmp_path / csv_files.CUSTOMERS_FILE, "a") as file:
+        file.writelines(f'{number},"Mall, Old",,ACTIVE,,30,00123\n' for number in range(20_000))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100KB"}):
+        customers = csv_files.read_retail_csv(spark, str(tmp_path), ["articles"]).customers
+        tasks = customers.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 5 and sum(row["count"] for row in tasks) == 20_000
+
+
 def test_csv_files_with_differing_headers_are_refused(spark, tmp_path):
     (tmp_path / "one.csv").write_text("id,age\n1,30\n")
     (tmp_path / "two.csv").write_text("age,id\n40,2\n")
@@ -93,6 +165,28 @@ def test_sorted_csv_is_one_ordered_file_that_a_second_run_replaces(spark, tmp_pa
             assert path.read_text().split() == ["id", *map(str, reversed(range(size)))]
 
 
+def test_a_failed_second_run_leaves_the_first_sorted_file(spark, tmp_path, monkeypatch):
+    def lose_last_part(spark, copies) -> None:
+        run_copies(spark, [c._replace(sources=[*c.sources, "file:/no/such/part"]) for c in copies])
+
+    path = tmp_path / "sorted.csv"
+    csv_files.write_sorted_csv(spark.range(2), str(path), [F.asc("id")])
+    monkeypatch.setattr(csv_files, "run_copies", lose_last_part)
+    with pytest.raises(Exception, match="no/such/part"):
+        csv_files.write_sorted_csv(spark.range(9), str(path), [F.asc("id")])
+    assert path.read_text() == "id\n0\n1\n"
+
+
+def test_files_are_read_whatever_their_names_start_with(spark, tmp_path):
+    folder, names = tmp_path / "texts [1]", ["a.txt", "_b.txt", ".c.txt", "_d=1.txt", "e[1].txt"]
+    (folder / "_drafts").mkdir(parents=True)
+    assert read_lines(spark, str(folder)).isEmpty()
+    for name in [*names, "_drafts/f.txt"]:
+        (folder / name).write_text(name)
+    assert_same_rows(read_lines(spark, str(folder)), [(name,) for name in names])
+    assert_same_rows(read_lines(spark, str(folder / "_b.txt")), [("_b.txt",)])
+
+
 def test_lines_come_only_from_files_directly_inside_the_folder(spark, tmp_path):
     folder = tmp_path / "my texts"
     for name in ("a.txt", "b c.txt", "drafts/d.txt", "year=2019/e.txt"):
@@ -157,20 +251,66 @@ class TestMonthTable:
         with pytest.raises(RuntimeError, match="half-written"):
             stored.upsert(frame(spark, [(JULY, "b", 1)], **SCHEMA), ["part_date", "key"])
 
-    def test_a_merge_that_is_interrupted_and_replayed_counts_once(self, spark, stored, monkeypatch):
-        def add(old: DataFrame, new: DataFrame) -> DataFrame:
-            return old.union(new).groupBy("part_date", "key").agg(F.sum("amount").alias("amount"))
-
-        def lose_process(*_: object) -> None:
-            raise OSError("made-up failure")
-
-        changes = frame(spark, [(JULY, "a", 10)], **SCHEMA)
-        with monkeypatch.context() as patch, pytest.raises(OSError):
-            patch.setattr(Files, "touch", lose_process)
-            stored.merge(changes, add, batch_id=0)
-        for _ in range(2):
-            stored.merge(changes, add, batch_id=0)
-            assert_same_rows(stored.read(), [(JUNE, "a", 1), (JULY, "a", 12), (JULY, None, 3)])
+    def test_a_failure_at_any_step_leaves_each_month_old_or_new_with_its_side_output(
+        self, spark, stored, tmp_path
+    ):
+        old, new = frame(spark, self.ROWS, **SCHEMA), frame(spark, [(JUNE, "new", 9)], **SCHEMA)
+        stored.replace(old, [JUNE, JULY], {"copy": old})
+        states = []
+        for table, failure in failing_copies(stored, tmp_path):
+            with failure:
+                table.replace(new, [JUNE, JULY], {"copy": new})
+            rows = set(map(tuple, table.read().collect()))
+            assert table.months() == [JUNE, JULY]
+            assert_same_rows(table.read_side("copy", SCHEMA), rows)
+            table.recover()
+            assert_same_rows(spark.read.parquet(table.root).select(*SCHEMA), rows)
+            states.append(rows)
+        halfway = {(JUNE, "new", 9), *self.ROWS[1:]}
+        assert [rows for rows, _ in groupby(states)] == [set(self.ROWS), halfway, {(JUNE, "new", 9)}]
+
+    def test_an_interrupted_upsert_changes_all_its_months_or_none(self, spark, stored, tmp_path):
+        changes = [(JUNE, "a", 10), (JULY, "a", 20)]
+        states = []
+        for table, failure in failing_copies(stored, tmp_path):
+            with failure:
+                table.upsert(frame(spark, changes, **SCHEMA), ["part_date", "key"])
+            states.append(set(map(tuple, table.read().collect())))
+        assert [rows for rows, _ in groupby(states)] == [set(self.ROWS), {*changes, self.ROWS[2]}]
+
+
+class TestTotalsTable:
+    @pytest.fixture
+    def totals(self, spark, tmp_path) -> TotalsTable:
+        def add(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("part_date", "key").agg(F.sum("amount").alias("amount"))
+
+        return TotalsTable(spark, str(tmp_path), SCHEMA, add, fan_in=3)
+
+    def test_every_batch_counts_once_through_merges_failures_and_replays(self, spark, totals):
+        for batch_id in range(10):
+            batch = frame(spark, [(JUNE, None, 10**batch_id)], **SCHEMA)
+            if batch_id == 8:
+                with pytest.raises(Exception, match="made-up failure"):
+                    totals.add(failing(batch), batch_id)
+            totals.add(batch, batch_id)
+            totals.add(batch, batch_id)
+            assert_same_rows(totals.read(), [(JUNE, None, int("1" * (batch_id + 1)))])
+        assert len({Path(file).parent for file in totals.read().inputFiles()}) == 2
+
+    def test_a_small_batch_writes_little_to_a_large_table(self, spark, totals):
+        key = F.sha1(F.col("id").cast("string"))
+        totals.add(spark.range(100_000).select(F.lit(JUNE), key, "id").toDF(*SCHEMA), 0)
+        before = file_states(totals.root)
+        totals.add(frame(spark, [(JUNE, "a", 1)], **SCHEMA), 1)
+        after = file_states(totals.root)
+        assert before.items() <= after.items()
+        assert sum(path.stat().st_size for path in after.keys() - before.keys()) < 5000
+
+    def test_another_label_is_refused(self, spark, totals):
+        totals.add(empty_table(spark, SCHEMA), 0)
+        with pytest.raises(ValueError, match="EUR"):
+            TotalsTable(spark, totals.root, SCHEMA, lambda rows: rows, "EUR", fan_in=3).read()
 
 
 def test_a_snapshot_is_built_from_itself_and_survives_a_failed_write(spark, tmp_path):
@@ -190,6 +330,15 @@ def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark, tmp
     )
 
 
+def test_each_pass_of_an_iteration_is_released_once_the_next_is_written(spark):
+    with latest_only(spark, "passes") as store:
+        rows = spark.range(1)
+        for _ in range(3):
+            rows = store(rows.select((F.col("id") + 1).alias("id")))
+            assert len(Files(spark, "/").glob(f"{shared_folder(spark)}/passes-*")) == 1
+        assert rows.first().id == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
