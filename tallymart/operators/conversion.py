@@ -12,10 +12,6 @@ from tallymart.functions.rates import is_well_formed, parse_rate, rate_text
 
 _DICTIONARY = "current_exchange_rate"
 
-# Together these keep the table of common dictionaries under 30 MB, whatever the input.
-_MOST_COMMON_DICTIONARIES = 100_000
-_LONGEST_COMMON_DICTIONARY = 200
-
 
 def with_rate(rows: DataFrame, currency: str, name: str, needed: Column | None = None) -> DataFrame:
     """Add each row's own rate for ``currency`` as ``name``, skipping rows where it isn't needed."""
@@ -25,31 +21,22 @@ def with_rate(rows: DataFrame, currency: str, name: str, needed: Column | None =
     return matched.withColumn(name, parse_rate(F.col(name)))
 
 
-def with_price(
-    purchases: DataFrame,
-    currency: str,
-    name: str,
-    strict: bool = False,
-    known_rate: Column | None = None,
-) -> DataFrame:
+def with_price(purchases: DataFrame, currency: str, name: str, strict: bool = False) -> DataFrame:
     """Add each row's price in ``currency`` as ``name``.
 
     A row that is already in exactly that currency keeps its price, whatever its rates. Any other
-    row is converted with its own rate, which is parsed unless ``known_rate`` has it. A row without
-    a valid price or a needed rate gets null, or with ``strict`` fails the job.
+    row is converted with its own rate. A row without a valid price or a needed rate gets null, or
+    with ``strict`` fails the job.
     """
     code = currency_code(currency)
-    same = F.col("currency").eqNullSafe(code)
-    needed, rate = ~same, F.col(name)
-    if known_rate is not None:
-        needed, rate = needed & known_rate.isNull(), F.coalesce(known_rate, rate)
+    same, rate = F.col("currency").eqNullSafe(code), F.col(name)
     price = parse_price(F.col("price"))
     converted = F.when(same, price.cast(AMOUNT_TYPE)).otherwise(times_rate(price, rate))
     if strict:
         row = F.to_json(F.struct("t_dat", "customer_id", "article_id", "price", "currency"))
         message = F.concat_ws(": ", F.lit(f"Cannot convert to {code}"), failure_reason(), row)
         converted = F.coalesce(converted, F.raise_error(message))
-    return with_rate(purchases, code, name, needed).withColumn(name, converted)
+    return with_rate(purchases, code, name, ~same).withColumn(name, converted)
 
 
 def with_usd_price(purchases: DataFrame) -> DataFrame:
@@ -62,32 +49,11 @@ def price_column(currency: str) -> str:
     return f"{currency.lower()}_price"
 
 
-def common_dictionaries(purchases: DataFrame, most: int = _MOST_COMMON_DICTIONARIES) -> DataFrame:
-    """The short dictionary texts that each make up at least one in ``most`` of them.
-
-    Shares add up to one at most, so there are never more than ``most`` such texts.
-    """
-    short = purchases.where(F.octet_length(_DICTIONARY) <= _LONGEST_COMMON_DICTIONARY)
-    counts = short.groupBy(_DICTIONARY).count()
-    total = counts.select(F.sum("count")).scalar()
-    return counts.where(F.col("count") >= total / most).select(_DICTIONARY)
-
-
 def with_prices(purchases: DataFrame, currencies: Sequence[str], strict: bool = False) -> DataFrame:
-    """Add a price column per currency, each converted straight from the row's own price.
-
-    Nearly all rows repeat one of a few thousand dictionary texts. For several currencies it pays
-    to find those in an extra scan of that column, parse each once and broadcast their rates. Rows
-    with any other text are parsed one by one.
-    """
-    codes = list(dict.fromkeys(map(currency_code, currencies)))
-    common = common_dictionaries(purchases)
-    for code in codes:
-        common = with_rate(common, code, f"_{code}_rate")
-    rows = purchases.join(F.broadcast(common), _DICTIONARY, "left")
-    for code in codes:
-        rows = with_price(rows, code, price_column(code), strict, F.col(f"_{code}_rate"))
-    return rows.select(*purchases.columns, *map(price_column, codes))
+    """Add a price column per currency, each converted straight from the row's own price."""
+    for code in dict.fromkeys(map(currency_code, currencies)):
+        purchases = with_price(purchases, code, price_column(code), strict)
+    return purchases
 
 
 def failure_reason() -> Column:

@@ -37,17 +37,22 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join in which each hot key of ``rows``, null included, is spread over tasks.
 
     An extra pass over the key columns finds the hot keys. Each fills a fixed share of a partition,
     so the number of partitions bounds their list, which is broadcast. Their rows are dealt out by a
-    hash of all columns, and their rows of ``lookup`` are copied to every part.
+    hash of all columns, and their rows of ``lookup`` are copied to every part. ``like`` is a table
+    with the same keys as ``rows`` that is cheaper to read for that pass.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key, parts = F.xxhash64(*keys), F.coalesce("_parts", F.lit(1))
-    counts = rows.groupBy(key.alias("_hot_key")).count()
+    counts = (rows if like is None else like).groupBy(key.alias("_hot_key")).count()
     part_rows = counts.select(F.sum("count")).scalar() / partitions * _PART_SHARE
     needed = F.least(F.ceil(F.col("count") / part_rows), F.col("count"))
     hot = F.broadcast(staged(counts.select("_hot_key", needed.alias("_parts")).where("_parts > 1")))

@@ -3,7 +3,7 @@
 Both tables grow with the business, so no join here carries a broadcast hint. Spark broadcasts a
 master only while it is under the session's size threshold. Beyond that it shuffles, and adaptive
 execution splits the partitions of hot ids. Plans look customers up after aggregating by customer
-wherever they can, which makes a hot account a single row.
+wherever they can, which makes a hot account a single row, and salt the ids where they cannot.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.customers import age_band, is_active, is_reachable
+from tallymart.operators.joins import salted_join
 
 
 def with_product_group(rows: DataFrame, articles: DataFrame) -> DataFrame:
@@ -29,6 +30,17 @@ def with_age_band(rows: DataFrame, customers: DataFrame) -> DataFrame:
     return rows.join(age_bands(customers), "customer_id", "left")
 
 
+def with_master_data(purchases: DataFrame, articles: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add ``known_article``, ``product_group_name`` and the age band to single purchases.
+
+    Nothing has been aggregated yet, so best sellers, the walk-in account and null ids are salted.
+    """
+    catalogue = articles.select("article_id", "product_group_name", F.lit(True).alias("known_article"))
+    grouped = salted_join(purchases, catalogue, ["article_id"], "left")
+    banded = salted_join(grouped, age_bands(customers), ["customer_id"], "left", like=purchases)
+    return banded.fillna({"known_article": False})
+
+
 def _profiles(customers: DataFrame) -> DataFrame:
     status = F.col("club_member_status")
     return customers.select(

@@ -29,7 +29,7 @@ from tallymart.operators.conversion import (
     with_usd_price,
 )
 from tallymart.operators.joins import splittable_join
-from tallymart.operators.masters import with_age_band
+from tallymart.operators.masters import with_master_data
 from tallymart.operators.purchases import with_day, with_month
 from tallymart.operators.ranking import lower_quantiles
 from tallymart.operators.rows import where_computed
@@ -77,11 +77,8 @@ def enrich_purchases(data: RetailData) -> DataFrame:
     typed = with_usd_price(data.purchases).withColumns(
         {"part_date": month_of(t_dat), "purchase_day": day_of(t_dat)}
     )
-    catalogue = data.articles.select(
-        "article_id", "product_group_name", F.lit(True).alias("known_article")
-    )
-    grouped = typed.join(catalogue, "article_id", "left").fillna({"known_article": False})
-    return with_age_band(grouped, data.customers).select(
+    typed = typed.select("part_date", "purchase_day", "customer_id", "article_id", "usd_price")
+    return with_master_data(typed, data.articles, data.customers).select(
         "part_date",
         "purchase_day",
         "customer_id",

@@ -2,6 +2,6 @@
 
 Purchases may come months late and a stray date may lie decades ahead, so no job uses a watermark:
 it would drop the former and be dragged along by the latter. Running totals are therefore kept in
-the stored tables themselves, of which a batch reads only the months it touches, and not in
+the stored tables themselves, to which a batch adds only its own partial totals, and not in
 streaming state that could never be evicted.
 """

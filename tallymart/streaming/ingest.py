@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallymart.operators.masters import with_age_band, with_product_group
+from tallymart.operators.masters import with_master_data
 from tallymart.plans.deliveries import (
     QUARANTINE,
     accepted_purchases,
+    first_lines,
     judge_purchase_lines,
     refused_lines,
+    without_headers,
 )
 from tallymart.sources.filesystem import join_path
 from tallymart.sources.scratch import cached
+from tallymart.sources.tables import TABLES
 from tallymart.streaming.base import BatchLog, StreamJob
 
 LOADED_PURCHASES = {
@@ -31,7 +34,8 @@ LOADED_PURCHASES = {
 class PurchaseIngestStream(StreamJob):
     """Appends each accepted purchase line exactly once, with its product group and age band.
 
-    The table is stored by month. Refused lines go to ``quarantine`` with their reason.
+    The table is stored by month, and refused lines are stored with their reason. A file's header may
+    arrive in any batch, so the first lines are kept too, and ``quarantined`` leaves the headers out.
     """
 
     def __init__(self, folder: str, articles: DataFrame, customers: DataFrame):
@@ -39,16 +43,24 @@ class PurchaseIngestStream(StreamJob):
         self.articles = articles
         self.customers = customers
         self.purchases = BatchLog(self.spark, join_path(folder, "purchases"), LOADED_PURCHASES)
-        self.quarantine = BatchLog(self.spark, join_path(folder, "quarantine"), QUARANTINE)
+        self._refused = BatchLog(self.spark, join_path(folder, "quarantine"), QUARANTINE)
+        self._first_lines = BatchLog(
+            self.spark, join_path(folder, "first_lines"), TABLES["purchase_csv_lines"]
+        )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return judge_purchase_lines(arrivals)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            grouped = with_product_group(accepted_purchases(batch), self.articles)
-            self.purchases.write(with_age_band(grouped, self.customers), batch_id)
-            self.quarantine.write(refused_lines(batch), batch_id)
+            loaded = with_master_data(accepted_purchases(batch), self.articles, self.customers)
+            self.purchases.write(loaded, batch_id)
+            self._first_lines.write(first_lines(batch), batch_id)
+            self._refused.write(refused_lines(batch), batch_id)
+
+    def quarantined(self) -> DataFrame:
+        """The lines so far that are neither loaded nor blank nor a header, with the ``reason``."""
+        return without_headers(self._refused.read(), self._first_lines.read())
 
     def read(self) -> DataFrame:
         return self.purchases.read().drop("part_date")

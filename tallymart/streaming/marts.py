@@ -9,20 +9,25 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.customers import check_level
 from tallymart.functions.dates import shift_month
-from tallymart.jobs.mart_table import MartTable
+from tallymart.functions.money import currency_code
 from tallymart.months import FIRST_MONTH
-from tallymart.operators.customer_months import CUSTOMER_MONTH, of_named_buyers, summarise_months
+from tallymart.operators.customer_months import CUSTOMER_MONTH, summarise_months
 from tallymart.operators.masters import of_reachable_customers, with_age_band
 from tallymart.operators.purchases import with_month
 from tallymart.plans.marts import CURRENCY_MART, price_months, stamp
 from tallymart.sources.filesystem import join_path
 from tallymart.sources.scratch import cached
 from tallymart.sources.tables import months_in
+from tallymart.sources.totals_table import TotalsTable
 from tallymart.streaming.base import BatchLog, StreamJob
 
-# The mart's columns, and the two that let a later batch be merged into a stored row.
-_MERGEABLE_MART = {
-    **CURRENCY_MART,
+# What one batch knows about a customer-month, in a form that merges with that of another.
+_PARTIAL_MART = {
+    "part_date": "date",
+    "customer_id": "string",
+    "customer_group_by_age": "string",
+    "transaction_amount": "decimal(38,17)",
+    "number_of_articles": "bigint",
     "top_purchase": (
         "struct<falling_price:decimal(38,17),t_dat:string,no_article:boolean,article_id:string>"
     ),
@@ -47,43 +52,34 @@ class CurrencyMartStream(StreamJob):
         self.articles = articles
         self.customers = customers
         self.first_month = first_month
+        self.currency = currency_code(currency)
         root = join_path(folder, "mart")
-        self.mart = MartTable(self.spark, root, "streamed currency", _MERGEABLE_MART, currency)
+        self.mart = TotalsTable(self.spark, root, _PARTIAL_MART, self._combine, self.currency)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        priced = price_months(arrivals, self.mart.currency, self.first_month)
+        priced = price_months(arrivals, self.currency, self.first_month)
         return priced.select(*CUSTOMER_MONTH, "t_dat", "article_id", "dm_price")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changes = summarise_months(batch, self.articles).select(
-            *CUSTOMER_MONTH,
-            "transaction_amount",
-            "number_of_articles",
-            "top_purchase",
-            "product_groups",
+        self.mart.add(with_age_band(summarise_months(batch, self.articles), self.customers), batch_id)
+
+    @staticmethod
+    def _combine(rows: DataFrame) -> DataFrame:
+        """Merge the few partial rows of each customer-month."""
+        return rows.groupBy(*CUSTOMER_MONTH).agg(
+            F.max("customer_group_by_age").alias("customer_group_by_age"),
+            F.sum("transaction_amount").alias("transaction_amount"),
+            F.sum("number_of_articles").alias("number_of_articles"),
+            F.min("top_purchase").alias("top_purchase"),
+            F.array_distinct(F.flatten(F.collect_list("product_groups"))).alias("product_groups"),
         )
-        self.mart.merge(changes, self._combine, batch_id)
-
-    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """Merge the stored and the new row of each customer-month."""
-        groups = F.array_distinct(F.flatten(F.collect_list("product_groups")))
-        merged = (
-            stored.select(changes.columns)
-            .union(changes)
-            .groupBy(*CUSTOMER_MONTH)
-            .agg(
-                F.sum("transaction_amount").alias("transaction_amount"),
-                F.sum("number_of_articles").alias("number_of_articles"),
-                F.min("top_purchase")["article_id"].alias("most_exp_article_id"),
-                F.min("top_purchase").alias("top_purchase"),
-                F.array_size(groups).cast("bigint").alias("number_of_product_groups"),
-                groups.alias("product_groups"),
-            )
-        )
-        return stamp(with_age_band(merged, self.customers), self.mart.currency)
 
     def read(self) -> DataFrame:
-        return self.mart.read().select(*CURRENCY_MART)
+        finished = {
+            "most_exp_article_id": F.col("top_purchase.article_id"),
+            "number_of_product_groups": F.array_size("product_groups").cast("bigint"),
+        }
+        return stamp(self.mart.read().withColumns(finished), self.currency).select(*CURRENCY_MART)
 
 
 class LoyaltyOfferStream(StreamJob):
@@ -93,6 +89,8 @@ class LoyaltyOfferStream(StreamJob):
     streaming state holds, per possible offer, the first ``load_date`` of each month that it needs,
     so a late row that fills a gap releases every offer that waited for it. Files must arrive in
     ``load_date`` order for ``qualified_on`` to be the earliest possible date.
+
+    Only customers who are reachable when their purchase arrives get any state.
     """
 
     def __init__(
@@ -109,7 +107,7 @@ class LoyaltyOfferStream(StreamJob):
         self.offers = BatchLog(self.spark, join_path(folder, "offers"), OFFERS)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        dated = with_month(of_named_buyers(arrivals), self.first_month)
+        dated = with_month(of_reachable_customers(arrivals, self.customers), self.first_month)
         age = F.col("months_before_offer")
         first_loads = {
             f"first_load_{months}": F.min(F.when(age == months, F.col("load_date")))
@@ -129,8 +127,7 @@ class LoyaltyOfferStream(StreamJob):
             issued = self.offers.read(before=batch_id).where(
                 F.col("part_date").isin(months_in(batch))
             )
-            due = of_reachable_customers(batch, self.customers)
-            self.offers.write(due.join(issued, list(CUSTOMER_MONTH), "left_anti"), batch_id)
+            self.offers.write(batch.join(issued, list(CUSTOMER_MONTH), "left_anti"), batch_id)
 
     def read(self) -> DataFrame:
         return self.offers.read()

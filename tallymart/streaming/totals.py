@@ -10,12 +10,11 @@ from tallymart.functions.money import parse_price
 from tallymart.operators.conversion import with_usd_price
 from tallymart.operators.masters import with_product_group
 from tallymart.operators.purchases import with_day
-from tallymart.plans.vocabulary import DATED_TERM_COUNTS, add_term_counts, dated_term_counts
+from tallymart.plans.vocabulary import dated_term_counts
 from tallymart.sources.filesystem import join_path
-from tallymart.sources.month_table import MonthTable
-from tallymart.sources.snapshot_table import SnapshotTable
 from tallymart.sources.tables import TABLES
 from tallymart.sources.text_files import top_level_lines
+from tallymart.sources.totals_table import TotalsTable
 from tallymart.streaming.base import BatchLog, StreamJob
 
 DAILY_SPEND = {
@@ -24,7 +23,6 @@ DAILY_SPEND = {
     "purchase_rows": "bigint",
     "usd_amount": "decimal(38,17)",
     "late_rows": "bigint",
-    "part_date": "date",
 }
 SLIDING_DEMAND = {
     "window_start": "date",
@@ -32,8 +30,8 @@ SLIDING_DEMAND = {
     "pieces": "bigint",
     "refunds": "bigint",
     "last_day": "date",
-    "part_date": "date",
 }
+WORD_COUNTS = {"word": "string", "count": "bigint", "first_load_date": "date"}
 
 
 class DailySpendStream(StreamJob):
@@ -47,7 +45,7 @@ class DailySpendStream(StreamJob):
         super().__init__(articles.sparkSession, folder)
         self.articles = articles
         self.grace_days = grace_days
-        self.totals = MonthTable(self.spark, join_path(folder, "totals"), DAILY_SPEND)
+        self.totals = TotalsTable(self.spark, join_path(folder, "totals"), DAILY_SPEND, self._total)
         self.late_purchases = BatchLog(self.spark, join_path(folder, "late"), TABLES["purchases"])
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
@@ -64,16 +62,15 @@ class DailySpendStream(StreamJob):
                 "late_rows": late.cast("bigint"),
             }
         )
-        self.totals.merge(self._total(rows), lambda old, new: self._total(old.union(new)), batch_id)
+        self.totals.add(self._total(rows), batch_id)
 
     @staticmethod
     def _total(rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("purchase_rows", "usd_amount", "late_rows"))
-        totals = rows.groupBy("purchase_day", "product_group_name").agg(*sums)
-        return totals.withColumn("part_date", F.last_day("purchase_day"))
+        return rows.groupBy("purchase_day", "product_group_name").agg(*sums)
 
     def read(self) -> DataFrame:
-        return self.totals.read().drop("part_date")
+        return self.totals.read()
 
 
 class SlidingDemandStream(StreamJob):
@@ -86,7 +83,7 @@ class SlidingDemandStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, weeks: int = 4):
         super().__init__(spark, folder)
         self.weeks = weeks
-        self.totals = MonthTable(spark, join_path(folder, "totals"), SLIDING_DEMAND)
+        self.totals = TotalsTable(spark, join_path(folder, "totals"), SLIDING_DEMAND, self._total)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         is_refund = (parse_price(F.col("price")) < 0).eqNullSafe(True)
@@ -101,20 +98,18 @@ class SlidingDemandStream(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         starts = F.array(*(F.date_sub("window_start", 7 * week) for week in range(self.weeks)))
         windows = self._total(batch).withColumn("window_start", F.explode(starts))
-        changes = windows.withColumn("part_date", F.last_day("window_start"))
-        self.totals.merge(changes, lambda old, new: self._total(old.union(new)), batch_id)
+        self.totals.add(self._total(windows), batch_id)
 
     @staticmethod
     def _total(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("window_start", "article_id").agg(
+        return rows.groupBy("window_start", "article_id").agg(
             F.sum("pieces").alias("pieces"),
             F.sum("refunds").alias("refunds"),
             F.max("last_day").alias("last_day"),
         )
-        return totals.withColumn("part_date", F.last_day("window_start"))
 
     def read(self) -> DataFrame:
-        return self.totals.read().drop("part_date")
+        return self.totals.read()
 
 
 class WordCountStream(StreamJob):
@@ -122,16 +117,19 @@ class WordCountStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.counts = SnapshotTable(spark, join_path(folder, "counts"), DATED_TERM_COUNTS)
+        self.counts = TotalsTable(spark, join_path(folder, "counts"), WORD_COUNTS, self._total)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return top_level_lines(arrivals).select("value", "load_date")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        contents = {"last_batch": batch_id}
-        if self.counts.contents() != contents:
-            arrived = dated_term_counts(batch, length=1)
-            self.counts.write(add_term_counts(self.counts.read(), arrived), contents)
+        self.counts.add(dated_term_counts(batch, length=1), batch_id)
+
+    @staticmethod
+    def _total(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("word").agg(
+            F.sum("count").alias("count"), F.min("first_load_date").alias("first_load_date")
+        )
 
     def read(self) -> DataFrame:
-        return self.counts.read().drop("last_load_date")
+        return self.counts.read()

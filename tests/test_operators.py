@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallymart.months import month_end, months_before
-from tallymart.operators.conversion import common_dictionaries, with_prices, with_usd_price
+from tallymart.operators.conversion import with_prices, with_usd_price
 from tallymart.operators.customer_months import CUSTOMER_MONTH
 from tallymart.operators.purchases import without_redeliveries
 from tallymart.operators.ranking import lower_quantiles, with_running_totals
@@ -128,7 +128,6 @@ def test_common_and_rare_dictionaries_convert_alike(spark):
         F.lit("EUR").alias("currency"),
         F.format_string("{'usd': %d.0, 'byn': 3}", rate).alias("current_exchange_rate"),
     )
-    assert common_dictionaries(purchases).collect() == [("{'usd': 7.0, 'byn': 3}",)]
     converted = with_prices(purchases, ["usd", "EUR", "BYN"])
     is_right = "usd_price = 2 * rate AND eur_price = 2 AND byn_price = 6"
     assert converted.where(is_right).count() == 150_000

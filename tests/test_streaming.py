@@ -10,8 +10,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
+from tallymart.jobs.ingest import load_purchase_files
 from tallymart.operators.masters import with_age_band, with_product_group
-from tallymart.plans.deliveries import accepted_purchases, judge_purchase_lines, refused_lines
+from tallymart.plans.deliveries import (
+    accepted_purchases,
+    judge_purchase_lines,
+    purchase_csv_audit,
+    refused_purchase_lines,
+)
 from tallymart.plans.vocabulary import dated_term_counts
 from tallymart.queries.shared_sql import FACTS, currency_mart_sql
 from tallymart.sources.tables import TABLES, RetailData, read_retail_tables, read_table
@@ -84,12 +90,33 @@ def data(spark, odd_tables) -> RetailData:
 def test_purchase_ingest(spark, odd_tables, data, folder, streamed):
     job = PurchaseIngestStream(folder, data.articles, data.customers)
     loaded = streamed(job, "purchase_csv_lines")
-    judged = judge_purchase_lines(read_table(spark, odd_tables, "purchase_csv_lines"))
+    lines = read_table(spark, odd_tables, "purchase_csv_lines")
+    judged = judge_purchase_lines(lines)
     expected = with_age_band(
         with_product_group(accepted_purchases(judged), data.articles), data.customers
     )
     assert_same_rows(loaded, expected.select(loaded.columns))
-    assert_same_rows(job.quarantine.read(), refused_lines(judged))
+    assert_same_rows(job.quarantined(), refused_purchase_lines(lines))
+
+
+def test_load_stream_and_audit_agree_on_what_a_header_is(spark, shop, folder, tmp_path):
+    # Made-up lines: a header with other names, and one with a purchase glued to its end.
+    header, sale = "day,buyer,item,cost", "2019-07-01,c1,0101,5"
+    texts = [header, sale, "", header, header + sale, "t_dat,customer_id,article_id,price", "x"]
+    rows = [("a.csv", number, text) for number, text in enumerate(texts, 1)]
+    lines = table(spark, "purchase_csv_lines", rows)
+    audit = dict(purchase_csv_audit(lines).select("verdict", "line_count").collect())
+    assert audit == {"accepted": 1, "blank": 1, "header": 2, "bad_date": 2, "short": 1}
+
+    loaded = load_purchase_files(lines, str(tmp_path / "table"), str(tmp_path / "refused"))
+    job = PurchaseIngestStream(folder, shop.articles, shop.customers)
+    feed = Feed(job, tmp_path / "inbox", "purchase_csv_lines")
+    feed.deliver(rows[2:])
+    feed.deliver(rows[:2])
+    assert loaded.count() == job.read().count() == 1
+    for refused in (spark.read.parquet(str(tmp_path / "refused")), job.quarantined()):
+        reasons = [(5, "bad_date"), (6, "bad_date"), (7, "short")]
+        assert_same_rows(refused.select("line_no", "reason"), reasons)
 
 
 def test_currency_mart(odd_tables, data, folder, streamed):
@@ -142,6 +169,8 @@ def test_a_late_row_releases_every_offer_that_waited_for_it_once(shop, folder, t
     feed.deliver(months("c1", 1, 3, 4, 5) + months("c4", 1, 2, 3, 4) + never_reached)
     on_time = ("c4", date(2019, 4, 30), date(2019, 4, 11))
     assert_same_rows(job.read(), [on_time])
+    state = shop.spark.read.format("statestore").load(f"{folder}/checkpoint")
+    assert {row.key.customer_id for row in state.collect()} == {"c1", "c4"}
 
     feed.deliver(months("c1", 2, 2, loaded="2019-09-09") + months("c4", 4, loaded="2019-09-09"))
     feed.replay_last_batch()
