@@ -5,64 +5,77 @@ Purchases are counted per id before they meet a master table, so a hot id is one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.aggregates import sum_if
 from tallymart.functions.dates import day_of, days_after_close, month_of
 from tallymart.functions.money import parse_price
 from tallymart.operators.conversion import with_usd_price
-from tallymart.operators.customer_months import CUSTOMER_MONTH, of_named_buyers
-from tallymart.operators.joins import null_safe_join
+from tallymart.operators.customer_months import CUSTOMER_MONTH
+from tallymart.operators.joins import filter_by_keys
 from tallymart.operators.purchases import with_month
 from tallymart.sources.scratch import staged
 from tallymart.sources.tables import RetailData
 
+_KINDS = ("customer", "article")
 
-def _key_faults(dated: DataFrame, master: DataFrame, kind: str) -> DataFrame:
-    """Per month, the rows whose id of that kind is null, and where it is not in ``master``."""
-    key = f"{kind}_id"
-    known = master.select(key, F.lit(True).alias("known"))
-    counts = dated.groupBy(key, "part_date").count().join(known, key, "left")
-    is_null = F.col(key).isNull()
-    return counts.groupBy("part_date").agg(
-        sum_if(is_null, F.col("count")).alias(f"null_{kind}"),
-        sum_if(~is_null & F.col("known").isNull(), F.col("count")).alias(f"unknown_{kind}"),
-    )
+
+def _id_uses(purchases: DataFrame) -> DataFrame:
+    """Each purchase twice: with the ``id`` of ``kind`` customer, and with that of its article."""
+    ids = F.create_map(*(part for kind in _KINDS for part in (F.lit(kind), F.col(f"{kind}_id"))))
+    return purchases.select("*", F.explode(ids).alias("kind", "id"))
+
+
+def _known_ids(data: RetailData) -> DataFrame:
+    customers = data.customers.select(F.lit("customer"), "customer_id")
+    return customers.union(data.articles.select(F.lit("article"), "article_id")).toDF("kind", "id")
 
 
 def purchase_quality_report(data: RetailData) -> DataFrame:
     """Per month, how many rows have each kind of fault. Rows without a month share a null one."""
-    dated = data.purchases.withColumns(
-        {"part_date": month_of(F.col("t_dat")), "price": parse_price(F.col("price"))}
-    )
-    price = F.col("price")
+    t_dat, price = F.col("t_dat"), F.col("price")
+    row_facts = {"purchase_rows": F.lit(True), "no_day": day_of(t_dat).isNull()}
     value_faults = {
         "bad_price": price.isNull(),
         "negative_price": price < 0,
         "zero_price": price == 0,
         "odd_currency": ~F.col("currency").rlike(r"\A[A-Z]{3}\z").eqNullSafe(True),
     }
-    report = dated.groupBy("part_date").agg(
-        F.count("*").alias("purchase_rows"),
-        F.count_if(day_of(F.col("t_dat")).isNull()).alias("no_day"),
-        *(F.count_if(fault).alias(name) for name, fault in value_faults.items()),
+    facts = row_facts | value_faults
+    typed = data.purchases.withColumns({"part_date": month_of(t_dat), "price": parse_price(price)})
+    counts = (
+        _id_uses(typed.withColumns(facts))
+        .groupBy("kind", "id", "part_date")
+        .agg(*(F.count_if(name).alias(name) for name in facts))
+        .join(_known_ids(data).withColumn("known", F.lit(True)), ["kind", "id"], "left")
     )
-    for kind, master in (("customer", data.customers), ("article", data.articles)):
-        report = null_safe_join(report, _key_faults(dated, master, kind), ["part_date"])
-    key_faults = ("null_customer", "unknown_customer", "null_article", "unknown_article")
-    return report.select("part_date", "purchase_rows", "no_day", *key_faults, *value_faults)
+
+    def once(names: Iterable[str]) -> list[Column]:
+        return [sum_if(F.col("kind") == _KINDS[0], F.col(name)).alias(name) for name in names]
+
+    is_null = F.col("id").isNull()
+    key_faults = [
+        sum_if((F.col("kind") == kind) & fault, F.col("purchase_rows")).alias(f"{name}_{kind}")
+        for kind in _KINDS
+        for name, fault in (("null", is_null), ("unknown", ~is_null & F.col("known").isNull()))
+    ]
+    return counts.groupBy("part_date").agg(*once(row_facts), *key_faults, *once(value_faults))
 
 
 def unknown_keys(data: RetailData) -> DataFrame:
-    """The customer and article ids that purchases use but the master tables lack."""
-    priced = with_usd_price(data.purchases).withColumnsRenamed(
-        {"customer_id": "customer", "article_id": "article"}
-    )
-    uses = priced.unpivot(["usd_price", "load_date"], ["customer", "article"], "kind", "unknown_id")
+    """The customer and article ids that purchases use but the master tables lack.
+
+    The ids are found from their own columns, so only the few rows that use one are converted.
+    """
+    key = ["kind", "id"]
+    uses = _id_uses(data.purchases).where(F.col("id").isNotNull())
+    unknown = staged(uses.select(key).distinct().join(_known_ids(data), key, "left_anti"))
     used = (
-        uses.where(F.col("unknown_id").isNotNull())
-        .groupBy("kind", "unknown_id")
+        with_usd_price(filter_by_keys(uses, F.col("id"), unknown.select("id")))
+        .groupBy(key)
         .agg(
             F.count("*").alias("purchase_rows"),
             F.sum("usd_price").alias("usd_amount"),
@@ -70,10 +83,7 @@ def unknown_keys(data: RetailData) -> DataFrame:
             F.max("load_date").alias("last_load_date"),
         )
     )
-    known = data.customers.select(F.lit("customer"), "customer_id").union(
-        data.articles.select(F.lit("article"), "article_id")
-    )
-    return used.join(known.toDF("kind", "unknown_id"), ["kind", "unknown_id"], "left_anti")
+    return used.join(unknown, key).withColumnRenamed("id", "unknown_id")
 
 
 def article_id_repair(purchases: DataFrame, articles: DataFrame) -> DataFrame:
@@ -114,18 +124,18 @@ def late_arrival_report(purchases: DataFrame) -> DataFrame:
     keys = ["part_date", "days_after_close"]
     delay = days_after_close(F.col("load_date"), F.col("part_date"))
     arrivals = with_month(purchases).withColumn("days_after_close", delay)
-    rows = arrivals.groupBy(keys).agg(F.count("*").alias("purchase_rows"))
-    buyers = (
-        of_named_buyers(arrivals)
-        .groupBy(*CUSTOMER_MONTH)
-        .agg(F.min("days_after_close").alias("days_after_close"))
+    deliveries = arrivals.groupBy("customer_id", *keys).count()
+    # The calendar bounds the rows of a customer-month here.
+    first_day = F.min("days_after_close").over(Window.partitionBy(*CUSTOMER_MONTH))
+    is_new = F.col("customer_id").isNotNull() & (F.col("days_after_close") == first_day)
+    report = (
+        deliveries.withColumn("is_new", is_new)
         .groupBy(keys)
-        .agg(F.count("*").alias("new_buyers"))
+        .agg(F.sum("count").alias("purchase_rows"), F.count_if("is_new").alias("new_buyers"))
     )
     month = Window.partitionBy("part_date")
     arrived = F.sum("purchase_rows")
     share = arrived.over(month.orderBy("days_after_close")) / arrived.over(month)
-    report = rows.join(buyers, keys, "left").fillna({"new_buyers": 0})
     return report.withColumn("complete_share", share)
 
 

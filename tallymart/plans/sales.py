@@ -115,17 +115,15 @@ def article_abc_classes(
     order = [amount.desc(), F.asc("article_id")]
     ranked = with_running_totals(revenue.where(amount > 0), [], order, ["usd_amount"])
 
-    # Five spare digits keep the comparison exact for an article that sits right on a bound.
-    own, running, total = (
-        F.col(name).cast("decimal(33,17)")
-        for name in ("usd_amount", "running_usd_amount", "total_usd_amount")
-    )
-    before = (running - own) * 100
-    abc = (
-        F.when(before < total * a_percent, "A")
-        .when(before < total * b_percent, "B")
-        .otherwise("C")
-    )
+    running, total = F.col("running_usd_amount"), F.col("total_usd_amount")
+
+    def starts_below(percent: int) -> Column:
+        # Whole units and fractions are compared apart, so no product is rounded or overflows.
+        wholes, fractions = zip(*((F.floor(x), x % 1) for x in (running, amount, total)))
+        units, rest = (100 * (r - own) - percent * t for r, own, t in (wholes, fractions))
+        return units + F.floor(rest) < 0
+
+    abc = F.when(starts_below(a_percent), "A").when(starts_below(b_percent), "B").otherwise("C")
     return ranked.select(
         "article_id",
         "usd_amount",
