@@ -98,7 +98,7 @@ def _telling_terms(
     prior = (toxic_total + 0.5) / (total + 1)
     log_odds = F.log((toxic + prior) / (n - toxic + 1 - prior) * (1 - prior) / prior)
     telling = counts.where((evidence >= min_evidence) | (n >= max(common_share * total, 20)))
-    return telling.select("term", (1 + F.abs(log_odds)).alias("scale")).toArrow().sort_by("term")
+    return telling.select("term", (1 + 3 * F.abs(log_odds)).alias("scale")).toArrow().sort_by("term")
 
 
 def fit_toxicity(

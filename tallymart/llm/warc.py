@@ -9,25 +9,23 @@ Tasks open the archives through Arrow's file systems: shared disks, HDFS and obj
 
 from __future__ import annotations
 
-import re
-import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from itertools import chain
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallymart.llm.frames import with_findings
+from tallymart.llm.frames import use_small_batches, with_findings
 from tallymart.llm.spans import let
 from tallymart.llm.warc_format import Scanner, encode_record
 from tallymart.sources.filesystem import Files, join_path
 from tallymart.sources.scratch import staged
+from tallymart.sources.task_files import create_file, open_file
 
 _ENTRY = (
     "file string, offset bigint, length bigint, headers map<string, string>, payload binary, "
@@ -51,15 +49,6 @@ def payload_digest(payload: Column) -> Column:
     return F.translate(let(F.sha1(payload), base32), _CONV_DIGITS, _BASE32_DIGITS)
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a Hadoop path, which is not percent-encoded."""
-    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups("")
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
-    return system, root.rstrip("/") + path
-
-
 def _record_id(*parts: Column) -> Column:
     """A record id in the form of a UUID that depends only on ``parts``."""
     digits = F.md5(F.to_json(F.array(*(part.cast("string") for part in parts))))
@@ -125,17 +114,15 @@ def write_archives(records: DataFrame, folder: str, compress: bool = True) -> in
         first = next(batches, None)
         if first is None:
             return
-        system, path = _file_system(uri)
-        system.create_dir(path)
-        unfinished, count = f"{path}/.{uuid.uuid4().hex}.open", 0
-        with system.open_output_stream(unfinished, None, _BATCH_BYTES) as archive:
+        count = 0
+        with create_file(f"{uri}/part-{TaskContext.get().partitionId():06}{suffix}") as archive:
             for batch in chain([first], batches):
                 for headers, payload in zip(batch["headers"], batch["payload"]):
                     archive.write(encode_record(dict(headers.as_py()), payload.as_py(), compress))
                 count += len(batch)
-        system.move(unfinished, f"{path}/part-{TaskContext.get().partitionId():06}{suffix}")
         yield pa.record_batch({"records": [count]})
 
+    use_small_batches(records.sparkSession)
     written = records.select("headers", "payload").mapInArrow(write, "records bigint")
     total = written.agg(F.sum("records")).first()[0] or 0
     files.touch(join_path(folder, "_SUCCESS"))
@@ -157,8 +144,7 @@ def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 256 <<
     def read(listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         for uri in chain.from_iterable(batch["path"].to_pylist() for batch in listing):
-            system, file_path = _file_system(uri)
-            with system.open_input_file(file_path) as archive:
+            with open_file(uri) as archive:
                 for entry in Scanner(archive, archive.size(), max_record_bytes):
                     rows.append((uri, *entry))
                     held += len(entry.payload or b"")
