@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.customers import age_band
 from tallymart.functions.text import UNICODE_ALPHABET, words
-from tallymart.models.features import group_profiles, sparse_vector
+from tallymart.models.features import check_group_count, group_profiles, sparse_vector
 from tallymart.sources.scratch import checkpointed
 from tallymart.sources.tables import RetailData
 
@@ -52,6 +52,7 @@ def predict_product_groups(articles: DataFrame) -> DataFrame:
     Name and description weigh the same whatever their length, so a long text cannot drown the name.
     All colours of a product share its code, and so fall on the same side of the split.
     """
+    check_group_count(articles)
     texts = ("prod_name", "detail_desc")
     group = F.col("product_group_name")
     rows = checkpointed(
@@ -82,6 +83,7 @@ def predict_age_bands(data: RetailData) -> DataFrame:
 
     The three bands weigh the same in training, so the small ones are found as well as the large.
     """
+    check_group_count(data.articles)
     age = F.col("age")
     labelled = data.customers.select(
         "customer_id",

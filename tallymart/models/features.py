@@ -10,6 +10,16 @@ from pyspark.sql.types import StructType
 from tallymart.operators.customer_months import of_named_buyers
 from tallymart.operators.masters import with_product_group
 
+# Models keep numbers for every product group in one process, so the groups are counted first.
+MAX_GROUPS = 1000
+
+
+def check_group_count(articles: DataFrame) -> None:
+    """Fail unless the product groups are few enough for a model to hold an entry for each."""
+    groups = articles.select("product_group_name").distinct().count()
+    if groups > MAX_GROUPS:
+        raise ValueError(f"{groups} product groups are more than {MAX_GROUPS}; clean their names")
+
 
 def sparse_vector(size: int, entries: Column) -> Column:
     """An MLlib vector from an array of ``(index, value)`` structs with distinct indices.

@@ -1,25 +1,23 @@
 """What a buyer will do next month: whether they return, and how much they spend.
 
-Both models learn from snapshots of each customer's history at the ends of the months before the
+Both models learn from snapshots of each customer's history at the ends of all months before the
 forecast, whose outcomes are known by then. Purchases of later months never reach a model.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.functions.aggregates import sum_if
 from tallymart.functions.customers import flag
-from tallymart.functions.dates import months_apart
+from tallymart.functions.dates import months_apart, shift_month
 from tallymart.functions.money import or_zero
-from tallymart.months import month_end, months_before
+from tallymart.months import month_end
 from tallymart.operators.customer_months import monthly_spend
 from tallymart.operators.masters import with_customer
 from tallymart.operators.purchases import with_month
@@ -28,7 +26,6 @@ from tallymart.sources.scratch import checkpointed
 
 # The spans, in months, over which a customer's activity is summed into features.
 _SPANS = (1, 3, 6, 12)
-_TRAINING_SNAPSHOTS = 3
 _RECENT_MONTHS = 3
 _LARGEST_LOG_AMOUNT = math.log(1e21)
 
@@ -53,33 +50,40 @@ def _features() -> list[Column]:
     ]
 
 
-def history_snapshots(
-    purchases: DataFrame, customers: DataFrame, months: Sequence[date]
-) -> DataFrame:
-    """Each recent buyer as they stood at the end of each of ``months``, in column ``as_of``.
+def history_snapshots(purchases: DataFrame, customers: DataFrame, last: date | str) -> DataFrame:
+    """Each recent buyer as they stood at the end of every month up to ``last``, in column ``as_of``.
 
     ``features`` describes the history up to then. ``returned`` and ``actual_amount`` are the
-    outcome in the month after.
+    outcome in the month after. The work is linear in the active months of a customer.
     """
-    history = with_streak(monthly_spend(with_month(purchases, last=month_end(max(months), 1))))
-    history = history.withColumn("as_of", F.explode(F.lit(list(months))))
-    age, amount = months_apart(F.col("as_of"), F.col("part_date")), F.col("usd_amount")
-    sums = []
-    for span in _SPANS:
-        within = age.between(0, span - 1)
-        sums += [
-            F.count_if(within).alias(f"months_{span}"),
-            sum_if(within, F.col("purchase_rows")).alias(f"rows_{span}"),
-            sum_if(within, _log_amount(amount)).alias(f"log_spend_{span}"),
-        ]
-    snapshots = history.groupBy("customer_id", "as_of").agg(
-        *sums,
-        (F.max(age) + 1).alias("tenure"),
-        sum_if(age == 0, F.col("loyal_months_nr")).cast("int").alias("loyal_months_nr"),
-        or_zero(F.sum(F.when(age == 0, amount))).alias("last_amount"),
-        F.max(flag(age == -1)).alias("returned"),
-        or_zero(F.sum(F.when(age == -1, amount))).alias("actual_amount"),
+    history = with_streak(monthly_spend(with_month(purchases, last=month_end(last, 1))))
+    # A buyer is recent for some months after each active one, so those get a row too.
+    later = F.col("months_later")
+    own = ("purchase_rows", "usd_amount", "loyal_months_nr")
+    timeline = (
+        history.withColumn("months_later", F.explode(F.lit(list(range(_RECENT_MONTHS)))))
+        .groupBy("customer_id", shift_month(F.col("part_date"), later).alias("as_of"))
+        .agg(*(F.max(F.when(later == 0, F.col(name))).alias(name) for name in own))
+        .withColumn("month_no", months_apart(F.col("as_of"), F.lit(month_end(last))))
     )
+
+    in_time = Window.partitionBy("customer_id").orderBy("month_no")
+    rows, amount = F.col("purchase_rows"), F.col("usd_amount")
+    measures = {
+        "tenure": F.col("month_no") - F.min("month_no").over(in_time) + 1,
+        "loyal_months_nr": F.coalesce("loyal_months_nr", F.lit(0)).cast("int"),
+        "last_amount": or_zero(amount),
+        "returned": F.count(rows).over(in_time.rangeBetween(1, 1)).cast("int"),
+        "actual_amount": or_zero(F.max(amount).over(in_time.rangeBetween(1, 1))),
+    }
+    for span in _SPANS:
+        within = in_time.rangeBetween(1 - span, 0)
+        measures |= {
+            f"months_{span}": F.count(rows).over(within),
+            f"rows_{span}": F.sum(F.coalesce(rows, F.lit(0))).over(within),
+            f"log_spend_{span}": F.sum(_log_amount(amount)).over(within),
+        }
+    snapshots = timeline.withColumns(measures).where(F.col("month_no") <= 0)
     recent = with_customer(snapshots.where(F.col(f"months_{_RECENT_MONTHS}") > 0), customers)
     return recent.select(
         "customer_id",
@@ -97,8 +101,7 @@ def _past_and_present(
 ) -> tuple[DataFrame, DataFrame]:
     """The snapshots to learn from, and those to forecast from, out of one pass."""
     month = month_end(part_date)
-    months = [*months_before(month, _TRAINING_SNAPSHOTS), month]
-    snapshots = checkpointed(history_snapshots(purchases, customers, months))
+    snapshots = checkpointed(history_snapshots(purchases, customers, month))
     return snapshots.where(F.col("as_of") < month), snapshots.where(F.col("as_of") == month)
 
 
@@ -137,7 +140,8 @@ def score_return_propensity(
 ) -> DataFrame:
     """Score the buyers of any month with a saved model, without training again."""
     model = GeneralizedLinearRegressionModel.load(model_folder)
-    return _scored_buyers(model, history_snapshots(purchases, customers, [month_end(part_date)]))
+    snapshots = history_snapshots(purchases, customers, part_date)
+    return _scored_buyers(model, snapshots.where(F.col("as_of") == month_end(part_date)))
 
 
 def forecast_spend(purchases: DataFrame, customers: DataFrame, part_date: date | str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallymart.months import month_end
 from tallymart.operators.customer_months import of_named_buyers
+from tallymart.operators.joins import salted_join
 from tallymart.operators.masters import of_reachable_customers
 from tallymart.operators.purchases import with_month
 from tallymart.operators.ranking import top_per_group, with_running_totals
@@ -83,8 +84,11 @@ def recommend_articles(data: RetailData, part_date: date | str, picks: int = 10)
         .join(catalogue, "article_id")
     )
     history = bought.where("in_history")
-    pages = of_reachable_customers(_lists_to_read(history, picks), data.customers)
-    heads = pages.join(staged(_best_seller_lists(history)), ["list", "page"])
+    pages = staged(_lists_to_read(of_reachable_customers(history, data.customers), picks))
+    # Few pages are asked for at all, and the first ones by nearly everybody.
+    asked = pages.select("list", "page").distinct()
+    lists = staged(_best_seller_lists(history).join(asked, ["list", "page"], "left_semi"))
+    heads = salted_join(pages, lists, ["list", "page"])
 
     # On the list of all articles the customer's liking for the group is unknown and counts as none.
     # If they do like it and the article matters, it is also read from the group's list.

@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.models.features import group_profiles
+from tallymart.models.features import check_group_count, group_profiles
 from tallymart.sources.scratch import checkpointed
 
 
@@ -90,6 +90,7 @@ def learn_segments(
     The mean profiles are written to the new folder ``profiles_folder``. The search ends when a pass
     improves the fit by less than ``tolerance``.
     """
+    check_group_count(articles)
     profiles = checkpointed(group_profiles(purchases, articles).where(F.col("grouped_rows") > 0))
     assigned = profiles.withColumn("segment", _by_favourite(profiles, segments))
     centres, explained = _Centres(assigned), 0.0

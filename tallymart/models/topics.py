@@ -1,14 +1,22 @@
-"""Topics of a folder of text files, by latent Dirichlet allocation over per-file word counts."""
+"""Topics of a folder of text files, by latent Dirichlet allocation over per-file word counts.
+
+Every word takes part. Words are hashed into a fixed number of slots, so the model's size does not
+depend on the vocabulary, and they are weighted by inverse document frequency, so that everyday
+words do not swamp the topics.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.models.features import sparse_vector
 from tallymart.operators.joins import splittable_join
+from tallymart.operators.ranking import top_per_group
 from tallymart.operators.terms import terms
 from tallymart.sources.scratch import checkpointed, staged
 from tallymart.sources.tables import empty_table
@@ -20,79 +28,71 @@ TOPIC_MIXES = {
     "leading_words": "array<string>",
 }
 
-# A word marks a topic if it is in this many files and this much less evenly spread than by chance.
-_MIN_FILES = 3
-_MIN_DISPERSION = 1.5
-
-# Each training step looks at a fresh draw of about this many files, and never under a twentieth.
-_FILES_PER_STEP = 600
-
-
-def _vocabulary(counts: DataFrame, size: int) -> DataFrame:
-    """Up to ``size`` words that tell files apart, each with its ``index`` from 0.
 
-    Everyday words turn up in proportion to a file's length and would swamp every topic. So words
-    are chosen by Pearson's chi-squared against that even spread, which chance alone keeps near the
-    number of files. If no word stands out, as in a tiny folder, all words compete.
-    """
-    count = F.col("count").cast("double")
-    lengths = counts.groupBy("file_path").agg(F.sum(count).alias("length"))
-    files, total = lengths.agg(F.count("*"), F.sum("length")).first()
-    chi_squared = F.sum(count * count / F.col("length")) * total / F.sum(count) - F.sum(count)
-    stands_out = (chi_squared > _MIN_DISPERSION * (files - 1)) & (F.count("*") >= _MIN_FILES)
-    best = (
-        splittable_join(counts, lengths, "file_path")
-        .groupBy("word")
-        .agg(stands_out.alias("stands_out"), F.round(chi_squared, 3).alias("chi_squared"))
-        .orderBy(F.desc("stands_out"), F.desc("chi_squared"), "word")
-        .limit(size)
-    )
-    outstanding = F.collect_list(F.when(F.col("stands_out"), F.col("word")))
-    chosen = F.when(F.bool_or("stands_out"), outstanding).otherwise(F.collect_list("word"))
-    listed = best.agg(F.sort_array(chosen).alias("words"))
-    return listed.select(F.posexplode("words").alias("index", "word"))
+def _vocabulary(counts: DataFrame, files: int, slots: int) -> DataFrame:
+    """Each ``word`` with its slot ``index``, its ``idf`` and its ``weight`` in the whole corpus."""
+    # The half keeps the weight of a word that is in every file above zero.
+    idf = F.log((files + 1) / (F.count("*") + 0.5))
+    words = counts.groupBy("word").agg(idf.alias("idf"), (F.sum("tf") * idf).alias("weight"))
+    return words.withColumn("index", F.pmod(F.xxhash64("word"), F.lit(slots)).cast("int"))
 
 
-def _file_vectors(counts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
-    """Each file's counts as ``features``, on a log scale so that no huge file decides the fit."""
-    weight = (1 + F.log("count")).alias("value")
-    entry = F.when(F.col("index").isNotNull(), F.struct("index", weight))
+def _file_vectors(counts: DataFrame, vocabulary: DataFrame, slots: int) -> DataFrame:
+    """Each file's weights by slot, as ``features``."""
     return (
-        counts.join(vocabulary, "word", "left")
+        splittable_join(counts, vocabulary, "word")
+        .groupBy("file_path", "index")
+        .agg(F.sum(F.col("tf") * F.col("idf")).alias("value"))
         .groupBy("file_path")
-        .agg(sparse_vector(size, F.collect_list(entry)).alias("features"))
+        .agg(sparse_vector(slots, F.collect_list(F.struct("index", "value"))).alias("features"))
         # Vectors are small but slow to train on, so the cores set their partitions, not the size.
         .repartition(counts.sparkSession.sparkContext.defaultParallelism, "file_path")
         .sortWithinPartitions("file_path")
     )
 
 
+def _leading_words(model: LDAModel, vocabulary: DataFrame, limit: int) -> DataFrame:
+    """Each ``topic``'s ``leading_words``. Words share their slot in proportion to their weights."""
+    matrix = model.topicsMatrix().toArray()
+    by_slot = pa.table({"index": np.arange(len(matrix)), "topics": matrix.tolist()})
+    slots = vocabulary.groupBy("index").agg(F.sum("weight").alias("slot_weight"))
+    slots = slots.join(vocabulary.sparkSession.createDataFrame(by_slot), "index")
+    scored = vocabulary.join(slots, "index").select("*", F.posexplode("topics").alias("topic", "mass"))
+    score = F.col("mass") * F.col("weight") / F.col("slot_weight")
+    best = top_per_group(scored, ["topic"], [score.desc(), F.col("word")], limit, "rank")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return best.groupBy("topic").agg(in_order.alias("leading_words"))
+
+
 def learn_topics(
     lines: DataFrame,
     topics: int = 10,
     leading_words: int = 10,
-    vocabulary_size: int = 5000,
-    steps: int = 30,
+    slots: int = 1 << 16,
+    passes: int = 5,
+    steps_per_pass: int = 4,
     seed: int = 1,
 ) -> DataFrame:
     """One row per file with words and per topic: its ``share`` of the file, and its leading words.
 
     A file's shares sum to 1. Words are counted before anything is gathered per file, so a file of
-    any length becomes one vector of at most ``vocabulary_size`` entries. A file with no word of
-    the vocabulary gets an even mix.
+    any length becomes one vector of at most ``slots`` entries; counts are on a log scale, so that
+    no huge file decides the fit. Training reads the corpus ``passes`` times over, whatever its
+    size, and every step draws a fresh share of the files.
     """
-    counts = checkpointed(terms(lines).groupBy("file_path", "word").count())
-    vocabulary = staged(_vocabulary(counts, vocabulary_size))
-    word_at = dict(vocabulary.collect())
-    if not word_at:
+    counted = terms(lines).groupBy("file_path", "word")
+    counts = checkpointed(counted.agg((1 + F.log(F.count("*"))).alias("tf")))
+    file_count = counts.select("file_path").distinct().count()
+    if not file_count:
         return empty_table(lines.sparkSession, TOPIC_MIXES)
+    vocabulary = staged(_vocabulary(counts, file_count, slots))
+    files = checkpointed(_file_vectors(counts, vocabulary, slots))
 
-    files = checkpointed(_file_vectors(counts, vocabulary, len(word_at)))
     # Fixed, flat priors keep every topic in use; learned ones let a few topics take all files.
     model = LDA(
         k=topics,
-        maxIter=steps,
-        subsamplingRate=min(1.0, max(0.05, _FILES_PER_STEP / files.count())),
+        maxIter=passes * steps_per_pass,
+        subsamplingRate=1 / steps_per_pass,
         learningOffset=1.0,
         docConcentration=[1.0],
         optimizeDocConcentration=False,
@@ -100,10 +100,9 @@ def learn_topics(
         seed=seed,
     ).fit(files)
 
-    described = sorted(model.describeTopics(leading_words).collect())
-    leading = F.array(*(F.lit([word_at[index] for index in row.termIndices]) for row in described))
-    mixes = model.transform(files).withColumn("mix", vector_to_array("topicDistribution"))
-    even = F.array_repeat(F.lit(1 / topics), topics)
-    mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(even)
-    shares = mixes.select("file_path", F.posexplode(mix).alias("topic", "share"))
+    # One row per topic, which is a constant for the files.
+    described = sorted(_leading_words(model, vocabulary, leading_words).collect())
+    leading = F.array(*(F.lit(row.leading_words) for row in described))
+    mix = vector_to_array("topicDistribution")
+    shares = model.transform(files).select("file_path", F.posexplode(mix).alias("topic", "share"))
     return shares.withColumn("leading_words", leading[F.col("topic")])

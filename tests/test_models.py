@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import random
 import shutil
+from itertools import product
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from tallymart.models import forecasts, segments, topics
+from tallymart.models import classifiers, forecasts, segments, topics
+from tallymart.models.features import MAX_GROUPS
 from tallymart.months import FIRST_MONTH
 from tallymart.queries import models
 from tallymart.queries.shared_sql import FACTS, STREAKS, TOKENS
 from tallymart.sources.tables import read_retail_tables
 from tests.support.compare import assert_same_rows, connect, sql_rows
 from tests.support.frames import table
+from tests.support.shop import article, purchase, shop_data
 
 MODEL_QUERIES = [
     models.customer_segments,
@@ -241,6 +244,35 @@ def test_topics_find_the_themes_behind_everyday_words(spark):
         assert set(row.leading_words) == set(themes[row.file_path.split("_")[0]])
 
 
+def test_topics_find_themes_among_thousands_of_distinctive_words(spark):
+    draw, everyday = random.Random(3), ["the", "and", "of"] * 1000
+    endings = ["".join(letters) for letters in product("abcdefghijklm", repeat=3)]
+    themes = {theme: [theme + ending for ending in endings] for theme in ("sea", "sky", "ore")}
+    lines = [
+        (f"{theme}_{number}.txt", 1, " ".join(draw.choices(words + everyday, k=1500)), FIRST_MONTH)
+        for theme, words in themes.items()
+        for number in range(20)
+    ]
+    mixes = topics.learn_topics(table(spark, "text_lines", lines), topics=3)
+    main_topics = mixes.where("share > 0.9").collect()
+    assert len(main_topics) == len(lines)
+    for row in main_topics:
+        assert {word[:3] for word in row.leading_words} == {row.file_path[:3]}
+
+
+def test_snapshots_cover_every_month_of_a_history(spark):
+    data = shop_data(spark, [purchase(f"2019-{month:02}-05", "c1") for month in (1, 2, 8, 9, 11)])
+    rows = forecasts.history_snapshots(data.purchases, data.customers, "2019-10-31").collect()
+    outcomes = {row.as_of.month: (row.loyal_months_nr, row.returned) for row in rows}
+    assert outcomes == {1: (1, 1), 2: (2, 0), 3: (0, 0), 4: (0, 0), 8: (1, 1), 9: (2, 0), 10: (0, 1)}
+
+
+def test_a_flood_of_product_groups_is_refused(spark):
+    articles = table(spark, "articles", [article(str(n), str(n)) for n in range(MAX_GROUPS + 1)])
+    with pytest.raises(ValueError, match="product groups"):
+        classifiers.predict_product_groups(articles)
+
+
 def test_every_file_with_words_gets_a_whole_topic_mix(spark, odd_tables):
     mixes = models.text_topics(spark, odd_tables).toPandas()
     files = sql_rows(odd_tables, f"WITH {TOKENS} SELECT DISTINCT file_path FROM tokens")
