@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.operators.joins import filter_by_keys
 from tallymart.operators.purchases import with_day
 from tallymart.operators.ranking import top_per_group
 from tallymart.sources.scratch import checkpointed, staged
@@ -24,8 +25,10 @@ _PAIR = ["article_a", "article_b"]
 
 def club_purchases(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """Each purchased article with its ``basket``: what one club member bought on one day."""
-    members = customers.where(F.col("club_member_status").isNotNull())
-    bought = with_day(purchases.dropna(subset="article_id")).join(members, "customer_id")
+    members = customers.where(F.col("club_member_status").isNotNull()).select("customer_id")
+    # The filter drops the walk-in account's many rows before they are shuffled.
+    named = filter_by_keys(purchases.dropna(subset="article_id"), F.col("customer_id"), members)
+    bought = with_day(named).join(members, "customer_id")
     # A date has a fixed width, so no two baskets share this text.
     basket = F.concat(F.substring("t_dat", 1, 10), F.col("customer_id"))
     return bought.select(basket.alias("basket"), "article_id")
@@ -125,14 +128,18 @@ def neighbour_counts(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFr
     and the articles met there count unless that largest basket holds them too. ``members`` is
     read several times and should be stored.
     """
+    members = members.select(*_MEMBERSHIP)
     large = _LargeBaskets(members, block_size)
-
-    def met_by(among: DataFrame) -> DataFrame:
-        return large.meetings(among, members).where("article_a != article_b").distinct()
-
+    small = members.join(large.sizes, "basket", "left_anti") if large.number else members
+    # Both articles of a small basket's pair meet each other, so the pair is shuffled only once.
+    ends = small.toDF("basket", "article_a").join(small.toDF("basket", "article_b"), "basket")
+    pairs = ends.where("article_a < article_b").select(*_PAIR).distinct()
+    met = pairs.select(F.stack(F.lit(2), *_PAIR, *reversed(_PAIR)).alias(*_PAIR))
     if large.number:
         held = large.largest(1)
-        met = met_by(members.join(held, _MEMBERSHIP, "left_anti"))
+        others = large.members.join(held, _MEMBERSHIP, "left_anti").select(*_MEMBERSHIP)
+        in_large = large.meetings(others, large.members.select(*_MEMBERSHIP))
+        met = staged(met.union(in_large.where("article_a != article_b")).distinct())
         counted_twice = large.shared(met, held, "article_a", "article_b")
         parts = (
             held.select("article_id", F.col("basket_size") - 1)
@@ -140,5 +147,5 @@ def neighbour_counts(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFr
             .union(counted_twice.select("article_a", F.lit(-1)))
         )
     else:
-        parts = met_by(members).select("article_a", F.lit(1))
+        parts = met.select("article_a", F.lit(1))
     return parts.toDF("article_id", "n").groupBy("article_id").agg(F.sum("n").alias("neighbours"))

@@ -7,12 +7,19 @@ and after some twenty passes Spark spends minutes on that number alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.baskets import BLOCK_SIZE
 from tallymart.operators.joins import splittable_join
-from tallymart.sources.scratch import staged
+from tallymart.sources.scratch import cached, latest_only, staged
+
+# An article's pairs are spread over one task for each so many of its ties.
+_TIES_PER_SALT = 100_000
+
+# So many passes without a new lowest error show that an iteration is stuck.
+_PATIENCE = 50
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -63,47 +70,75 @@ def connected_components(links: DataFrame) -> DataFrame:
 class _BasketTies:
     """The matrix that holds, for every two articles, the number of baskets they share.
 
-    It is never listed. A product with it sums over each basket and hands the sum back to the
-    basket's articles, in time linear in the memberships.
+    Small baskets, which are nearly all, are listed as weighted pairs. Those are partitioned once,
+    with best sellers salted, and stay in place: a product shuffles only the articles' values to
+    them. The pairs of larger baskets are never listed. A product sums over such a basket and hands
+    the sum back to its articles, in time linear in its size.
     """
 
-    def __init__(self, members: DataFrame, block_size: int):
+    def __init__(self, members: DataFrame, small_basket: int):
         baskets = members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-        # Baskets are shuffled in every product, so they get a short number for a name.
+        # Large baskets are shuffled in every product, so baskets get a short number for a name.
         baskets = staged(baskets.withColumn("number", F.monotonically_increasing_id()))
         members = staged(members.join(baskets, "basket").drop("basket"))
-        self.degrees = members.groupBy("article_id").agg(F.sum(F.col("size") - 1).alias("degree"))
-        self._ordinary = members.where(F.col("size") <= block_size)
-        large = members.where(F.col("size") > block_size)
+        degrees = members.groupBy("article_id").agg(F.sum(F.col("size") - 1).alias("degree"))
+        self.degrees = staged(degrees)
+
+        small = members.where(F.col("size") <= small_basket).select("number", "article_id")
+        ends = small.join(small.toDF("number", "target"), "number").where("article_id != target")
+        pairs = staged(ends.groupBy("article_id", "target").count())
+        salt = F.pmod(F.xxhash64("target"), self._salts()).alias("salt")
+        pairs = pairs.join(self.degrees, "article_id").select(*pairs.columns, salt)
+        tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self.pairs = pairs.repartition(tasks, "article_id", "salt")
+        large = staged(members.where(F.col("size") > small_basket).drop("size"))
         self._large = None if large.isEmpty() else large
 
+    @staticmethod
+    def _salts() -> Column:
+        return F.ceil(F.col("degree") / _TIES_PER_SALT)
+
     def times(self, articles: DataFrame, column: str) -> DataFrame:
         """Add ``received``: the product of the ties with a column of ``articles``."""
-        values = articles.select("article_id", column)
-        in_basket = F.sum(column).over(Window.partitionBy("number"))
-        pooled = self._ordinary.join(values, "article_id").withColumn("pool", in_basket)
+        salt = F.explode(F.sequence(F.lit(0).cast("bigint"), self._salts() - 1)).alias("salt")
+        sent = articles.select("article_id", column, salt).hint("shuffle_hash")
+        parts = self.pairs.join(sent, ["article_id", "salt"]).select(
+            F.col("target").alias("article_id"), (F.col("count") * F.col(column)).alias("part")
+        )
         if self._large is not None:
-            large = self._large.join(values, "article_id")
+            large = self._large.join(articles.select("article_id", column), "article_id")
             pools = large.groupBy("number").agg(F.sum(column).alias("pool"))
-            pooled = pooled.unionByName(splittable_join(large, pools, "number"))
-        from_others = F.sum(F.col("pool") - F.col(column)).alias("received")
-        return pooled.groupBy("article_id").agg(from_others).join(articles, "article_id")
+            pooled = splittable_join(large, pools, "number")
+            parts = parts.union(pooled.select("article_id", F.col("pool") - F.col(column)))
+        received = parts.groupBy("article_id").agg(F.sum("part").alias("received"))
+        return received.join(articles, "article_id")
 
 
 def basket_page_rank(
-    members: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, block_size: int = BLOCK_SIZE
+    members: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, small_basket: int = 16
 ) -> DataFrame:
     """The PageRank ``score`` of each article, over ties weighted by the baskets that two share.
 
     ``members`` is read several times and should be stored. Articles without a tie get no row.
+    Baskets of up to ``small_basket`` articles are listed as pairs; that never changes the result.
 
     The ties are symmetric, so the scores solve a positive definite linear system, and conjugate
     gradients reach them in a fraction of the steps that repeating the walk would take. The
-    iteration ends once every score is within ``tolerance`` of its limit, relatively.
+    iteration ends once every score is within ``tolerance`` of its limit, relatively. It fails if
+    rounding keeps it from getting there.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"The damping factor must be at least 0 and below 1, got {damping}")
-    return _solve_scores(_BasketTies(members, block_size), damping, tolerance)
+    ties = _BasketTies(members, small_basket)
+    with cached(ties.pairs):
+        return _solve_scores(ties, damping, tolerance)
+
+
+def _check_progress(errors: list[float]) -> None:
+    """Fail if the last error is not finite, or if the lowest one lies many passes back."""
+    since_best = len(errors) - 1 - errors.index(min(errors))
+    if not math.isfinite(errors[-1]) or since_best >= _PATIENCE:
+        raise ArithmeticError(f"PageRank is stuck at an error of {errors[-1]}")
 
 
 def _solve_scores(ties: _BasketTies, damping: float, tolerance: float) -> DataFrame:
@@ -128,21 +163,24 @@ def _solve_scores(ties: _BasketTies, damping: float, tolerance: float) -> DataFr
     mean_degree = ties.degrees.select(F.avg(degree)).scalar()
     start = {"solution": 1 / (mean_degree * (1 - damping)), "residual": 1 - degree / mean_degree}
     state = staged(ties.degrees.withColumns(start).withColumn("direction", residual / degree))
-    while True:
-        state = staged(ties.times(state, "direction"))
-        sums = state.agg(*measures).first()
-        if sums.articles == 0 or sums.error <= tolerance:
-            break
-        stride = sums.residual_norm / sums.curvature
-        next_norm = sums.residual_norm - 2 * stride * sums.overlap + stride**2 * sums.image_norm
-        carry = max(next_norm, 0.0) / sums.residual_norm
-        remaining = residual - stride * image
-        state = state.select(
-            "article_id",
-            degree,
-            (solution + stride * direction).alias("solution"),
-            remaining.alias("residual"),
-            (remaining / degree + carry * direction).alias("direction"),
-        )
-    share = (1 - damping) / max(sums.articles, 1)
-    return state.select("article_id", (degree * solution * share).alias("score"))
+    errors: list[float] = []
+    with latest_only(state.sparkSession, "page-rank") as store:
+        while True:
+            state = store(ties.times(state, "direction"))
+            sums = state.agg(*measures).first()
+            if sums.articles == 0 or sums.error <= tolerance:
+                share = (1 - damping) / max(sums.articles, 1)
+                return staged(state.select("article_id", (degree * solution * share).alias("score")))
+            errors.append(sums.error)
+            _check_progress(errors)
+            stride = sums.residual_norm / sums.curvature
+            next_norm = sums.residual_norm - 2 * stride * sums.overlap + stride**2 * sums.image_norm
+            carry = max(next_norm, 0.0) / sums.residual_norm
+            remaining = residual - stride * image
+            state = state.select(
+                "article_id",
+                degree,
+                (solution + stride * direction).alias("solution"),
+                remaining.alias("residual"),
+                (remaining / degree + carry * direction).alias("direction"),
+            )

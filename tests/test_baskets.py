@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.operators.baskets import frequent_pairs, neighbour_counts
-from tallymart.operators.graph import basket_page_rank, connected_components
+from tallymart.operators.graph import _check_progress, basket_page_rank, connected_components
 from tallymart.queries import baskets
 from tallymart.queries.shared_sql import FACTS
 from tests.support.compare import assert_same_rows, sql_rows
@@ -74,7 +74,14 @@ def test_a_giant_basket_is_never_paired(spark):
 def test_page_rank_with_large_baskets_and_separate_two_sided_parts(spark):
     contents = random_baskets()[3:]
     expected = [(article, score) for article, _, score in solved_page_rank(contents)]
-    assert_same_rows(basket_page_rank(memberships(spark, contents), block_size=5), expected)
+    assert_same_rows(basket_page_rank(memberships(spark, contents), small_basket=5), expected)
+
+
+@pytest.mark.parametrize("errors", [[1.0, float("nan")], [1.0, 0.5, *[0.7] * 50]])
+def test_a_stuck_iteration_fails_instead_of_giving_scores(errors):
+    _check_progress(errors[:-1])
+    with pytest.raises(ArithmeticError, match="stuck"):
+        _check_progress(errors)
 
 
 def test_article_rank_on_odd_rows(spark, odd_tables):

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.joins import splittable_join
+from tallymart.jobs.publish import publish_enriched_purchases
+from tallymart.operators.joins import filter_by_keys, salted_join, splittable_join
 from tallymart.operators.masters import with_product_group
 from tallymart.plans.marts import loyalty_history
-from tallymart.queries import customers, exchange, loyalty, marts, sales, vocabulary
+from tallymart.queries import customers, exchange, loyalty, marts, models, quality, sales, vocabulary
 from tallymart.session import shuffle_partitions, size_shuffles
 from tallymart.sources.tables import read_retail_tables
 from tests.support.frames import settings
@@ -30,11 +31,6 @@ EAGER_SKEW_HANDLING = {
 }
 
 
-@pytest.fixture(autouse=True)
-def tables_as_if_large(monkeypatch):
-    monkeypatch.setattr("tallymart.sources.tables._SCATTER_COLUMNS", {})
-
-
 def plan(rows: DataFrame) -> str:
     with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
         return rows._jdf.queryExecution().executedPlan().toString()
@@ -132,6 +128,41 @@ def test_a_hot_key_is_split_between_two_aggregates_by_that_key(spark, skewed):
             assert ("skew=true" in plan(rows)) == is_split
 
 
+def test_salting_spreads_hot_and_null_keys_without_adaptive_execution(spark, skewed):
+    rows = skewed.union(skewed.where("article_id = '0'").replace("0", None))
+    lookup = spark.range(50_000).select(F.col("id").cast("string").alias("article_id"), "id")
+    with settings(spark, {**EAGER_SKEW_HANDLING, "spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(rows, lookup, ["article_id"], "left")
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("id")).collect()
+    expected = rows.join(lookup, "article_id", "left").agg(F.count("*"), F.sum("id")).first()
+    assert (sum(task[1] for task in tasks), sum(task[2] for task in tasks)) == expected
+    assert max(task[1] for task in tasks) < 3 * 80_000 / 32
+
+
+def test_a_key_filter_keeps_every_key_and_few_others(spark):
+    rows, keys = spark.range(100_000), spark.range(0, 100_000, 100)
+    kept, rest = (filter_by_keys(rows, F.col("id"), keys, how) for how in ("semi", "anti"))
+    assert keys.exceptAll(kept).isEmpty() and kept.count() < 1050
+    assert kept.count() + rest.count() == 100_000
+
+
+def test_enriched_purchases_get_one_file_a_month_however_many_tasks(spark, small_tables, tmp_path):
+    with settings(spark, {**NO_BROADCASTS, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stored = publish_enriched_purchases(read_retail_tables(spark, small_tables), str(tmp_path))
+    assert len(stored.inputFiles()) == stored.select("part_date").distinct().count()
+
+
+def test_customers_meet_the_best_seller_lists_under_a_salt(spark, small_tables):
+    with settings(spark, NO_BROADCASTS):
+        text = plan(models.article_recommendations(spark, small_tables))
+    assert re.search(r"hashpartitioning\(list#\d+, page#\d+L, _salt", text)
+
+
+@pytest.mark.parametrize("query", [quality.purchase_quality_report, quality.late_arrival_report])
+def test_feed_reports_read_the_purchases_once(spark, small_tables, query):
+    assert plan(query(spark, small_tables)).count("purchases.parquet") == 1
+
+
 def test_shuffle_partitions_follow_the_input_unless_they_are_set(spark, small_tables):
     key = "spark.sql.shuffle.partitions"
     assert shuffle_partitions(100 << 40, cores=4000) == 102_400
