@@ -62,7 +62,7 @@ def _is_card(match: Column) -> Column:
 
 # A match can only start where a run of its characters does, or where the last match ended. Saying
 # so, and never giving characters back, keeps the search linear and its stack flat on any text.
-PERSONAL_DATA = (
+CORE_ENTITIES = (
     Entity(
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -78,6 +78,12 @@ PERSONAL_DATA = (
     ),
 )
 
+# A card number right beside another number makes one long, invalid match for the pattern above.
+_CARD = r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])"
+_CARD_IN_LIST = f"(?=[0-9])(?:(?<=[0-9][ -]){_CARD}|{_CARD}(?=[ -][0-9]))"
+
+PERSONAL_DATA = (*CORE_ENTITIES, Entity("listed_card", _CARD_IN_LIST, "[0-9][ -][0-9]", _is_card))
+
 
 @dataclass(frozen=True)
 class Disclosure:
@@ -179,6 +185,9 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Disclosure)
     disclosure = 1 + F.log(F.col("together") / F.col("with_term")) / information
     risky = (
         pairs.join(entities, "entity")
+        # An everyday word stands beside most entities, but with few different counts.
+        .select("term", "together", "with_entity")
+        .distinct()
         .join(vocabulary, "term")
         .where(disclosure >= policy.threshold)
         .groupBy("term")

@@ -84,7 +84,7 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """The personal data in each document, and the terms that would give some of it away."""
-    kinds = [entity.kind for entity in pii.PERSONAL_DATA]
+    kinds = [entity.kind for entity in pii.CORE_ENTITIES]
     return _span_report(pii.sanitise(_texts(spark, folder)), kinds)
 
 
@@ -108,20 +108,20 @@ def training_sequences(docs: DataFrame, tokenizer_folder: str | None = None) ->
 
 
 def piece_report(sequences: DataFrame) -> DataFrame:
-    """One row per packed piece, with a checksum of its ids and its place in the plan of steps."""
+    """One row per packed piece, with its ids, their checksum and its place among the steps."""
     ids, length = F.col("token_ids"), F.col("length")
     own_ids = F.substring(ids, (4 * F.col("offset") + 1).cast("int"), (4 * length).cast("int"))
     pieces = sequences.select("sequence_id", ids, F.inline("pieces"))
-    pieces = pieces.withColumn("ids_crc32", F.crc32(own_ids)).drop("token_ids")
+    pieces = pieces.withColumn("token_ids", own_ids).withColumn("ids_crc32", F.crc32(ids))
     return pieces.join(packing.plan_steps(sequences), "sequence_id").select(
         *("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"),
-        *("tier", "step", "device"),
+        *("tier", "step", "device", "token_ids"),
     )
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every token of every document lies in the training sequences."""
-    return piece_report(training_sequences(_texts(spark, folder)))
+    return piece_report(training_sequences(_texts(spark, folder))).drop("token_ids")
 
 
 def license_report(spark: SparkSession, folder: str) -> DataFrame:

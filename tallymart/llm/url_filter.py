@@ -14,16 +14,17 @@ Everything here is built from Spark's own functions. The rules are a table of an
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.llm.frames import private_name
+from tallymart.operators.joins import filter_by_keys
 from tallymart.sources.scratch import staged
 
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
-_ASCII_UPPER, _ASCII_LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # Rules without a literal token are filed under this one, which every URL has.
 _EVERY_URL = ""
@@ -99,7 +100,10 @@ def index_rules(rules: DataFrame, targets: DataFrame) -> DataFrame:
 
 def candidate_rules(rules: DataFrame, targets: DataFrame) -> DataFrame:
     """Each ``target`` with the rules that its tokens fetch from the index."""
-    return _url_tokens(targets).join(staged(index_rules(rules, targets)), "token")
+    index = staged(index_rules(rules, targets))
+    # Common tokens rarely have a rule, and are dropped here before they can crowd a shuffle.
+    tokens = filter_by_keys(_url_tokens(targets), F.col("token"), index.select("token"))
+    return tokens.join(index, "token")
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
@@ -116,7 +120,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     """
     url = F.coalesce("url", F.lit(""))
     host, path, query = (F.regexp_extract(url, _URL, group) for group in (1, 2, 3))
-    host = F.translate(host, _ASCII_UPPER, _ASCII_LOWER)
+    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     target = F.concat(host, path, query)
 
     targets = staged(pages.select(target.alias("target")).distinct())

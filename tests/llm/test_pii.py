@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from tallymart.llm.pii import Disclosure, Entity, revealing_terms, sanitise
+from tallymart.llm.pii import CORE_ENTITIES, Disclosure, Entity, revealing_terms, sanitise
 from tests.llm.support import NO_BROADCASTS, by_id, documents, prose, table_rows, with_clashes
 from tests.support.frames import settings
 
@@ -50,8 +50,9 @@ def test_entities_equal_those_of_plain_patterns(spark, medium_tables):
     with settings(spark, NO_BROADCASTS):
         results = sanitise(with_clashes(documents(spark, rows))).collect()
     assert len(results) == len(rows)
+    core = {entity.kind for entity in CORE_ENTITIES}
     for row in results:
-        found = [(span.kind, span.start, span.end) for span in row.spans if span.kind != "term"]
+        found = [(span.kind, span.start, span.end) for span in row.spans if span.kind in core]
         assert found == plain_spans(row.text)
         assert row.key == "extra"
         assert (row.sanitised_text == row.text) == (not row.spans)
@@ -61,13 +62,14 @@ def test_masks_and_texts_that_are_hard_on_patterns(spark):
     rows = {
         "é a@b.example, +1 555 010 0199.": "é [EMAIL], [PHONE].",
         "see 10.0.0.1@b.example!": "see [EMAIL]!",
+        "10.0.0.9 4111111111111111 4111-1111-1111-1111": "[IP] [LISTED_CARD] [LISTED_CARD]",
         "a" * 1_000_000 + " @": None,
         "1 " * 300_000: None,
         "a@b" + ".c" * 200_000: "[EMAIL]",
         "é 10.0.0.1, " * 50_000: "é [IP], " * 50_000,
     }
     masked = by_id(sanitise(documents(spark, enumerate(rows))), "sanitised_text")
-    assert [masked[n] == (new or old) for n, (old, new) in enumerate(rows.items())] == [True] * 6
+    assert [n for n, (old, new) in enumerate(rows.items()) if masked[n] != (new or old)] == []
 
 
 @pytest.fixture(scope="module")
