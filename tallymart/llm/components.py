@@ -16,7 +16,8 @@ from tallymart.sources.scratch import staged
 def _tie_parents(edges: DataFrame) -> DataFrame:
     """One ``own`` edge per node, to its lowest parent; its other parents get edges there too."""
     parent, lowest = F.col("parent"), F.col("lowest")
-    edges = edges.repartition("node").groupBy("node", "parent").agg(F.bool_or("moved").alias("moved"))
+    by_edge = edges.repartition("node").groupBy("node", "parent")
+    edges = by_edge.agg(F.bool_or("moved").alias("moved"))
     edges = edges.withColumn("lowest", F.min(parent).over(Window.partitionBy("node")))
     return edges.select(
         F.when(parent == lowest, F.col("node")).otherwise(parent).alias("node"),
@@ -40,9 +41,9 @@ def lowest_reachable(links: DataFrame) -> DataFrame:
     )
     edges = staged(_tie_parents(edges))
     while edges.where("moved").count():
-        above = edges.where("own").select(F.col("node").alias("parent"), F.col("parent").alias("up"))
+        above, up = edges.where("own").select("node", "parent").toDF("parent", "up"), F.col("up")
         raised = edges.join(above, "parent", "left").select(
-            "node", F.coalesce("up", "parent").alias("parent"), F.col("up").isNotNull().alias("moved")
+            "node", F.coalesce(up, "parent").alias("parent"), up.isNotNull().alias("moved")
         )
         edges = staged(_tie_parents(raised))
     return edges.select("node", F.col("parent").alias("root"))

@@ -187,7 +187,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **options: int) -> Data
 
     A line break takes the place of each span. ``options`` are those of ``find_contamination``.
     """
-    found = find_contamination(docs.select(F.struct("*").alias("row"), "text"), benchmark, **options)
+    wrapped = docs.select(F.struct("*").alias("row"), "text")
+    found = find_contamination(wrapped, benchmark, **options)
     cuts = F.transform("spans", lambda span: span.withField("replacement", F.lit("\n")))
     cleaned = F.col("row").withField("text", replace_spans(F.col("text"), cuts))
     return found.where(~F.col("contaminated")).select(F.inline(F.array(cleaned)))

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A text that indicates ``label``. With a ``min_similarity`` of 1 it must occur word for word."""
+    """A text that indicates ``label``. At a ``min_similarity`` of 1 it must occur word for word."""
 
     label: str
     text: str

@@ -90,11 +90,13 @@ def _hits(docs: DataFrame, templates: Sequence[Template], gram_words: int) -> Da
 
 
 def _candidates(hits: DataFrame, max_drift: int, min_votes: float) -> DataFrame:
-    """For each text ``key``, the ``matches`` that voting proposes: a template and a span of words."""
+    """For each text ``key``, the ``matches`` that voting proposes: a template and a word span."""
     hit = F.struct("offset", "place")
     template = ["key", "template", "length", "width", "exact"]
     diagonals = hits.groupBy(*template, (F.col("place") - F.col("offset")).alias("diagonal")).agg(
-        F.collect_set("offset").alias("offsets"), F.min(hit).alias("first"), F.max(hit).alias("last")
+        F.collect_set("offset").alias("offsets"),
+        F.min(hit).alias("first"),
+        F.max(hit).alias("last"),
     )
     possible = F.col("length") - F.col("width") + 1
     diagonals = diagonals.where(~F.col("exact") | (F.size("offsets") == possible))
@@ -103,7 +105,7 @@ def _candidates(hits: DataFrame, max_drift: int, min_votes: float) -> DataFrame:
     drift = F.when(F.col("exact"), 0).otherwise(F.least(F.lit(max_drift), F.col("length") / 2))
     along = Window.partitionBy("key", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(along) > drift
-    banded = diagonals.withColumn("opens", apart).withColumn("band", F.count_if("opens").over(along))
+    banded = diagonals.withColumn("gap", apart).withColumn("band", F.count_if("gap").over(along))
     bands = banded.groupBy(*template, "band").agg(
         F.sum(F.size("offsets")).alias("votes"),
         F.min("first").alias("first"),
@@ -126,10 +128,11 @@ def _verified(candidates: Column, words: Column, catalogue: Column) -> Column:
     def verify(span: Column) -> Column:
         template = catalogue[span.template]
         end = F.least(span.end_word, F.size(words).cast("bigint"))
-        seen = F.slice(words, (span.first_word + 1).cast("int"), (end - span.first_word).cast("int"))
+        first = span.first_word.cast("int")
+        seen = F.slice(words, first + 1, end.cast("int") - first)
         both = F.array(_spelled(seen), _spelled(template.words))
         similarity = let(
-            both, lambda b: 1 - F.levenshtein(b[0], b[1]) / F.greatest(F.length(b[0]), F.length(b[1]))
+            both, lambda b: 1 - F.levenshtein(b[0], b[1]) / F.array_max(F.transform(b, F.length))
         )
         match = span.withField("end_word", end).withField("label", template.label)
         return match.withField("similarity", similarity)
@@ -164,4 +167,5 @@ def scan_licenses(
         matches = _verified(or_empty("matches"), words, _catalogue(templates))
         return F.struct(F.size(words).cast("bigint").alias("n_words"), matches.alias("matches"))
 
-    return with_fields(with_findings(docs, document_key(), candidates), let(words_of("text"), results))
+    proposed = with_findings(docs, document_key(), candidates)
+    return with_fields(proposed, let(words_of("text"), results))

@@ -132,7 +132,7 @@ def _links(seats: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFra
 
     def link(tile: pa.Table) -> pa.Table:
         blocks = text_blocks(tile["text"].chunks)
-        sets = [s for texts in blocks for s in minhash.shingle_sets(texts, similarity.shingle_words)]
+        sets = [s for b in blocks for s in minhash.shingle_sets(b, similarity.shingle_words)]
         before = tile["group"].to_numpy()
         after = minhash.link_tile(sets, before, tile["side"].to_numpy(), similarity, steps)
         before, rows = np.unique(before, return_index=True)

@@ -105,7 +105,7 @@ class Disclosure:
 
 
 def _matches(texts: DataFrame, context_chars: int) -> DataFrame:
-    """Each ``value`` that a row's ``pattern`` matches in its ``text``, its span and its ``context``.
+    """Each ``value`` that a row's ``pattern`` matches in its ``text``, with span and ``context``.
 
     Spark gives no match positions, so they are summed from the lengths of matches and gaps.
     """

@@ -1,4 +1,4 @@
-"""Column expressions for spans: structs with a ``start`` and an exclusive ``end`` in code points."""
+"""Expressions for spans: structs with a ``start`` and an exclusive ``end`` in code points."""
 
 from __future__ import annotations
 
@@ -48,7 +48,5 @@ def replace_spans(text: Column, spans: Column) -> Column:
 
 def span_list(spans: Column) -> Column:
     """Spans as text: ``kind:start:end``, joined by commas."""
-    return F.array_join(
-        F.transform(spans, lambda span: F.format_string("%s:%d:%d", span.kind, span.start, span.end)),
-        ",",
-    )
+    described = F.transform(spans, lambda s: F.format_string("%s:%d:%d", s.kind, s.start, s.end))
+    return F.array_join(described, ",")

@@ -40,7 +40,8 @@ def quantised(vector: Column, scale: int) -> Column:
     finite = F.forall(scaled, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     fits = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x) < 2.0**62
     too_long = F.raise_error("A vector is too long for 64-bit scores; lower the scale")
-    return F.when(finite, F.when(fits, F.transform(scaled, lambda x: F.floor(x))).otherwise(too_long))
+    whole = F.transform(scaled, lambda x: F.floor(x))
+    return F.when(finite, F.when(fits, whole).otherwise(too_long))
 
 
 def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
@@ -155,7 +156,8 @@ def top_inner_products(
                 found.append(index.search(ids[batch], vectors[batch], k) + [start, 0, 0])
         place, vec_id, score = np.vstack(found).T
         askers = tile.select(["vec_id", "variant"]).take(askers[place])
-        return pa.table([*askers.columns, vec_id, score], ["query_id", "variant", "vec_id", "score"])
+        names = ["query_id", "variant", "vec_id", "score"]
+        return pa.table([*askers.columns, vec_id, score], names)
 
     def usable(side: DataFrame) -> DataFrame:
         side = side.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))

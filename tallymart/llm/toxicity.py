@@ -74,7 +74,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             terms, rows = np.divmod(arrays.distinct(held.ravel()), 1 << 32)
             bounds = np.append(arrays.run_starts(terms), len(terms))
             toxic = np.diff(arrays.bounds_of(labels[rows])[bounds])
-            yield pa.record_batch({"term": terms[bounds[:-1]], "n": np.diff(bounds), "toxic": toxic})
+            yield pa.record_batch(
+                {"term": terms[bounds[:-1]], "n": np.diff(bounds), "toxic": toxic}
+            )
             labels = labels[len(texts) :]
 
 
@@ -98,7 +100,9 @@ def _telling_terms(
     prior = (toxic_total + 0.5) / (total + 1)
     log_odds = F.log((toxic + prior) / (n - toxic + 1 - prior) * (1 - prior) / prior)
     telling = counts.where((evidence >= min_evidence) | (n >= max(common_share * total, 20)))
-    return telling.select("term", (1 + 3 * F.abs(log_odds)).alias("scale")).toArrow().sort_by("term")
+    # A larger value is a weaker penalty, so a rare but telling term can still decide a text.
+    scale = 1 + 3 * F.abs(log_odds)
+    return telling.select("term", scale.alias("scale")).toArrow().sort_by("term")
 
 
 def fit_toxicity(

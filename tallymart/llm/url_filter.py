@@ -55,12 +55,14 @@ def site_rules(spark: SparkSession, sites: Sequence[tuple[str, str]]) -> DataFra
     The longer a rule, the higher its priority.
     """
     rules = _constant_table(spark, sites, "verdict", "rule")
-    return rules.withColumns({"pattern": F.concat(F.lit("||"), "rule"), "priority": F.length("rule")})
+    pattern = F.concat(F.lit("||"), "rule")
+    return rules.withColumns({"pattern": pattern, "priority": F.length("rule")})
 
 
 def block_rules(spark: SparkSession, patterns: Sequence[str] = UNWANTED_PATTERNS) -> DataFrame:
     """Rules that block these patterns, and give way to every site rule."""
-    rules = _constant_table(spark, [("block", p, p) for p in patterns], "verdict", "rule", "pattern")
+    rows = [("block", pattern, pattern) for pattern in patterns]
+    rules = _constant_table(spark, rows, "verdict", "rule", "pattern")
     return rules.withColumn("priority", F.lit(0))
 
 
@@ -69,7 +71,8 @@ def _regex(pattern: Column) -> Column:
     body = F.regexp_replace(body, r"[\p{Punct}&&[^*^]]", r"\\$0")
     body = F.replace(body, F.lit("^"), F.lit(r"(?:[^A-Za-z0-9]|\A|\z)"))
     body = F.replace(body, F.lit("*"), F.lit(".*"))
-    start = F.when(pattern.startswith("||"), r"\A(?:[^/?]*\.)?").when(pattern.startswith("|"), r"\A")
+    at_start = F.when(pattern.startswith("|"), r"\A")
+    start = F.when(pattern.startswith("||"), r"\A(?:[^/?]*\.)?").otherwise(at_start)
     return F.concat_ws("", F.lit("(?s)"), start, body, F.when(pattern.rlike(r"[^|]\|\z"), r"\z"))
 
 

@@ -163,7 +163,7 @@ def quarantined_gaps(entries: DataFrame) -> DataFrame:
 
 
 def archive_inventory(entries: DataFrame) -> DataFrame:
-    """For each record: ``page_id``, ``url``, ``record_type``, and the size and digest of its payload.
+    """Each record's ``page_id``, ``url`` and ``record_type``, and its payload's size and digest.
 
     A revisit gets ``payload_bytes`` and ``payload_digest`` from its response, whose page id is in
     ``refers_to``. All three are null if that response was lost.

@@ -19,7 +19,8 @@ from tests.llm.support import (
 )
 from tests.support.frames import settings
 
-FRAGMENTS = ("CC", "by", "cc-by", "All rights", "reserved.", "General\nPublic", "LICENSE", "é", "ok")
+FRAGMENTS = ("CC", "by", "cc-by", "All rights", "reserved.", "General\nPublic", "LICENSE")
+FRAGMENTS += ("é", "ok")
 
 
 def test_phrases_are_found_wherever_their_words_follow_each_other(spark, medium_tables):

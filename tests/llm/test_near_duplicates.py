@@ -87,7 +87,8 @@ def surviving_share(common, similarity, pairs=400):
     values = np.random.default_rng(0).integers(0, 1 << 63, (pairs, 100)).astype(np.uint64)
     signatures = minhash.signatures_of([*values, *values[:, :common]], similarity.hashes)
     steps = similarity.least_agreements()
-    kept = [len(minhash.plausible(signatures, n, np.array([pairs + n]), steps)) for n in range(pairs)]
+    partners = enumerate(np.arange(pairs, 2 * pairs)[:, None])
+    kept = [len(minhash.plausible(signatures, one, other, steps)) for one, other in partners]
     return (signatures[:pairs] == signatures[pairs:]).mean(), np.mean(kept)
 
 

@@ -35,7 +35,8 @@ def test_bounds_tighten_from_coarse_to_fine_and_never_undercut():
 
 def test_most_rows_are_pruned_before_they_are_scored():
     random = np.random.default_rng(0)
-    points = np.repeat(random.integers(-50, 50, (5000, 16)), 4, 1) + random.integers(-5, 5, (5000, 64))
+    smooth = np.repeat(random.integers(-50, 50, (5000, 16)), 4, axis=1)
+    points = smooth + random.integers(-5, 5, (5000, 64))
     index = SegmentIndex(np.arange(5000), points, (16, 4, 2))
     found = index.search(np.arange(10), points[:10], 5)
     rows = list(enumerate(points.tolist()))
@@ -72,4 +73,5 @@ def test_quantising_floors_and_refuses_odd_vectors(spark):
 
 def test_empty_tables(spark):
     some, none = vectors(spark, [(1, [1])]), vectors(spark, [])
-    assert top_inner_products(some, none, 3).count() == top_inner_products(none, some, 3).count() == 0
+    assert top_inner_products(some, none, 3).count() == 0
+    assert top_inner_products(none, some, 3).count() == 0

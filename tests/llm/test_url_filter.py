@@ -48,7 +48,8 @@ def test_the_longest_site_rule_wins_and_patterns_judge_the_rest(spark):
 def matches(pattern, target):
     start, body, end = re.fullmatch(r"(\|*)([^|]*)(\|?)", pattern).groups()
     body = "".join({"*": ".*", "^": r"([^a-z0-9]|^|$)"}.get(c, re.escape(c)) for c in body)
-    return re.search({"||": r"^([^/?]*\.)?", "|": "^", "": ""}[start] + body + "$" * len(end), target)
+    anchor = {"||": r"^([^/?]*\.)?", "|": "^", "": ""}[start]
+    return re.search(anchor + body + "$" * len(end), target)
 
 
 def test_verdicts_equal_those_of_trying_every_rule(spark):
@@ -56,7 +57,8 @@ def test_verdicts_equal_those_of_trying_every_rule(spark):
     targets = {"".join(chance.choices(parts, k=7)) for _ in range(400)}
     bodies = ("".join(chance.choices([*parts, "*", "^"], k=4)) for _ in range(120))
     patterns = {chance.choice(["", "|", "||"]) + body + chance.choice(["", "|"]) for body in bodies}
-    rules = [(p, p, chance.choice(["allow", "block"]), chance.randrange(3)) for p in sorted(patterns)]
+    verdicts = ["allow", "block"]
+    rules = [(p, p, chance.choice(verdicts), chance.randrange(3)) for p in sorted(patterns)]
     schema = {"rule": "string", "pattern": "string", "verdict": "string", "priority": "int"}
     table = frame(spark, [*rules, rules[0], ("broken", None, "block", 9)], **schema)
     expected = []
@@ -71,7 +73,8 @@ def test_verdicts_equal_those_of_trying_every_rule(spark):
 def test_rules_are_filed_under_their_rarest_token_so_few_are_tried(spark):
     targets = frame(spark, [(f"site{n}.example.com/en/{n}",) for n in range(300)], target="string")
     rules = site_rules(spark, [("block", f"site{n}.example.com/en/") for n in range(0, 300, 3)])
-    assert by_id(index_rules(rules, targets), "token", key="rule")["site3.example.com/en/"] == "site3"
+    tokens = by_id(index_rules(rules, targets), "token", key="rule")
+    assert tokens["site3.example.com/en/"] == "site3"
     assert candidate_rules(rules, targets).count() == 100
 
 
