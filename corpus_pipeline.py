@@ -23,7 +23,7 @@ from tallymart.sources.scratch import staged
 
 
 def _remeasured(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``n_chars`` fitted to texts that may have changed. A null text keeps its own."""
+    """Fit ``n_chars`` to texts that may have changed. A null text keeps its own."""
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
 
 
@@ -53,7 +53,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of up to 2048 tokens, and give one row per piece."""
+    """Pack into sequences of up to 2048 tokens; one row per piece, with its ``token_ids``."""
     return queries.piece_report(queries.training_sequences(docs))
 
 
@@ -67,7 +67,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` in a folder that also has ``labels`` and ``benchmark``."""
+    """Apply all stages to a folder's ``documents``, with its ``labels`` and ``benchmark``."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
