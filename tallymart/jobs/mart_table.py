@@ -43,7 +43,7 @@ class UnconvertedPurchases(ValueError):
 class MartTable(MonthTable):
     """A mart stored by month. The first write labels the folder, and other marts are then refused.
 
-    Each month holds its side output in a hidden sub-folder, so any Parquet reader can open the mart.
+    A month holds its side output in a hidden sub-folder, so any Parquet reader can open the mart.
     """
 
     def __init__(self, spark: SparkSession, root: str, kind: str, schema: Schema, currency: str):

@@ -51,7 +51,7 @@ def _features() -> list[Column]:
 
 
 def history_snapshots(purchases: DataFrame, customers: DataFrame, last: date | str) -> DataFrame:
-    """Each recent buyer as they stood at the end of every month up to ``last``, in column ``as_of``.
+    """Each recent buyer as they stood at the end of every month ``as_of``, up to ``last``.
 
     ``features`` describes the history up to then. ``returned`` and ``actual_amount`` are the
     outcome in the month after. The work is linear in the active months of a customer.

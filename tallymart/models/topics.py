@@ -57,7 +57,8 @@ def _leading_words(model: LDAModel, vocabulary: DataFrame, limit: int) -> DataFr
     by_slot = pa.table({"index": np.arange(len(matrix)), "topics": matrix.tolist()})
     slots = vocabulary.groupBy("index").agg(F.sum("weight").alias("slot_weight"))
     slots = slots.join(vocabulary.sparkSession.createDataFrame(by_slot), "index")
-    scored = vocabulary.join(slots, "index").select("*", F.posexplode("topics").alias("topic", "mass"))
+    masses = F.posexplode("topics").alias("topic", "mass")
+    scored = vocabulary.join(slots, "index").select("*", masses)
     score = F.col("mass") * F.col("weight") / F.col("slot_weight")
     best = top_per_group(scored, ["topic"], [score.desc(), F.col("word")], limit, "rank")
     in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]

@@ -170,7 +170,8 @@ def _solve_scores(ties: _BasketTies, damping: float, tolerance: float) -> DataFr
             sums = state.agg(*measures).first()
             if sums.articles == 0 or sums.error <= tolerance:
                 share = (1 - damping) / max(sums.articles, 1)
-                return staged(state.select("article_id", (degree * solution * share).alias("score")))
+                score = (degree * solution * share).alias("score")
+                return staged(state.select("article_id", score))
             errors.append(sums.error)
             _check_progress(errors)
             stride = sums.residual_norm / sums.curvature

@@ -35,7 +35,8 @@ def with_master_data(purchases: DataFrame, articles: DataFrame, customers: DataF
 
     Nothing has been aggregated yet, so best sellers, the walk-in account and null ids are salted.
     """
-    catalogue = articles.select("article_id", "product_group_name", F.lit(True).alias("known_article"))
+    known = F.lit(True).alias("known_article")
+    catalogue = articles.select("article_id", "product_group_name", known)
     grouped = salted_join(purchases, catalogue, ["article_id"], "left")
     banded = salted_join(grouped, age_bands(customers), ["customer_id"], "left", like=purchases)
     return banded.fillna({"known_article": False})

@@ -38,9 +38,9 @@ class Files:
         return self._system.makeQualified(self._path(path)).toString()
 
     def glob(self, pattern: str, folders: bool | None = None) -> list[str]:
-        """The paths that match ``pattern`` in order of their names; only folders or files if asked."""
+        """The paths that match ``pattern``, sorted; only the folders or the files if asked."""
         matches = self._system.globStatus(self._path(pattern)) or []
-        wanted = (status for status in matches if folders is None or status.isDirectory() == folders)
+        wanted = (match for match in matches if folders is None or match.isDirectory() == folders)
         return sorted(status.getPath().toString() for status in wanted)
 
     def make_folder(self, path: str) -> None:

@@ -95,7 +95,7 @@ class MonthTable:
                 on_stored(date.fromisoformat(partition))
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table at once. Rows without a month get a partition of their own."""
+        """Make ``rows`` the whole table at once. Rows without a month get their own partition."""
         self._replace_together(rows, self._partitions(self.root) | self._committed())
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
@@ -127,13 +127,16 @@ class MonthTable:
         self._files.touch(join_path(self._staging, COMPLETE_MARKER))
         self.recover()
 
-    def _stage(self, rows: DataFrame, emptied: set[str], sides: Mapping[str, DataFrame]) -> list[str]:
+    def _stage(
+        self, rows: DataFrame, emptied: set[str], sides: Mapping[str, DataFrame]
+    ) -> list[str]:
         """Write a folder for each month of ``rows`` and of ``emptied``, and list them in order."""
 
         def write(table: DataFrame, folder: str) -> None:
             # Rebalancing gives a month of any size few and even files.
             writer = table.hint("rebalance", "part_date").write
-            writer.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", "part_date")
+            writer = writer.option("partitionOverwriteMode", "static")
+            writer.parquet(folder, mode="overwrite", partitionBy="part_date")
 
         self.recover()
         self._before_write()
@@ -172,7 +175,9 @@ class MonthTable:
         in_place = dict.fromkeys(self._partitions(self.root, COMPLETE_MARKER), self.root)
         return in_place | dict.fromkeys(self._committed(), self._staging)
 
-    def _read(self, schema: Schema, months: Collection[date | str] | None, *names: str) -> DataFrame:
+    def _read(
+        self, schema: Schema, months: Collection[date | str] | None, *names: str
+    ) -> DataFrame:
         current = self._current()
         wanted = current.keys() if months is None else set(map(_partition, months))
         tables = []

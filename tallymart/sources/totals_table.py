@@ -46,7 +46,7 @@ class TotalsTable:
         return self._combine(self._runs(self._digits(self._note()["batches"]))).select(*self.schema)
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
-        """Add the partial totals of a batch. The batch that was added last is known, and skipped."""
+        """Add the partial totals of a batch, unless it is the one that was added last."""
         note = self._note()
         if note["batch_id"] == batch_id:
             return

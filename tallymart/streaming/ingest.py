@@ -34,8 +34,8 @@ LOADED_PURCHASES = {
 class PurchaseIngestStream(StreamJob):
     """Appends each accepted purchase line exactly once, with its product group and age band.
 
-    The table is stored by month, and refused lines are stored with their reason. A file's header may
-    arrive in any batch, so the first lines are kept too, and ``quarantined`` leaves the headers out.
+    The table is stored by month, and refused lines are stored with their reason. A header may
+    arrive in any batch, so first lines are kept too, and ``quarantined`` leaves the headers out.
     """
 
     def __init__(self, folder: str, articles: DataFrame, customers: DataFrame):

@@ -61,7 +61,8 @@ class CurrencyMartStream(StreamJob):
         return priced.select(*CUSTOMER_MONTH, "t_dat", "article_id", "dm_price")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.mart.add(with_age_band(summarise_months(batch, self.articles), self.customers), batch_id)
+        changes = summarise_months(batch, self.articles)
+        self.mart.add(with_age_band(changes, self.customers), batch_id)
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:

@@ -264,7 +264,8 @@ def test_snapshots_cover_every_month_of_a_history(spark):
     data = shop_data(spark, [purchase(f"2019-{month:02}-05", "c1") for month in (1, 2, 8, 9, 11)])
     rows = forecasts.history_snapshots(data.purchases, data.customers, "2019-10-31").collect()
     outcomes = {row.as_of.month: (row.loyal_months_nr, row.returned) for row in rows}
-    assert outcomes == {1: (1, 1), 2: (2, 0), 3: (0, 0), 4: (0, 0), 8: (1, 1), 9: (2, 0), 10: (0, 1)}
+    first_spell = {1: (1, 1), 2: (2, 0), 3: (0, 0), 4: (0, 0)}
+    assert outcomes == first_spell | {8: (1, 1), 9: (2, 0), 10: (0, 1)}
 
 
 def test_a_flood_of_product_groups_is_refused(spark):

@@ -14,7 +14,16 @@ from tallymart.jobs.publish import publish_enriched_purchases
 from tallymart.operators.joins import filter_by_keys, salted_join, splittable_join
 from tallymart.operators.masters import with_product_group
 from tallymart.plans.marts import loyalty_history
-from tallymart.queries import customers, exchange, loyalty, marts, models, quality, sales, vocabulary
+from tallymart.queries import (
+    customers,
+    exchange,
+    loyalty,
+    marts,
+    models,
+    quality,
+    sales,
+    vocabulary,
+)
 from tallymart.session import shuffle_partitions, size_shuffles
 from tallymart.sources.tables import read_retail_tables
 from tests.support.frames import settings
@@ -147,7 +156,8 @@ def test_a_key_filter_keeps_every_key_and_few_others(spark):
 
 
 def test_enriched_purchases_get_one_file_a_month_however_many_tasks(spark, small_tables, tmp_path):
-    with settings(spark, {**NO_BROADCASTS, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    many_tasks = {**NO_BROADCASTS, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_tasks):
         stored = publish_enriched_purchases(read_retail_tables(spark, small_tables), str(tmp_path))
     assert len(stored.inputFiles()) == stored.select("part_date").distinct().count()
 

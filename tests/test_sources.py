@@ -267,7 +267,8 @@ class TestMonthTable:
             assert_same_rows(spark.read.parquet(table.root).select(*SCHEMA), rows)
             states.append(rows)
         halfway = {(JUNE, "new", 9), *self.ROWS[1:]}
-        assert [rows for rows, _ in groupby(states)] == [set(self.ROWS), halfway, {(JUNE, "new", 9)}]
+        expected = [set(self.ROWS), halfway, {(JUNE, "new", 9)}]
+        assert [rows for rows, _ in groupby(states)] == expected
 
     def test_an_interrupted_upsert_changes_all_its_months_or_none(self, spark, stored, tmp_path):
         changes = [(JUNE, "a", 10), (JULY, "a", 20)]

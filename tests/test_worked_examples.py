@@ -1,4 +1,4 @@
-"""Reports on a handful of made-up rows, with results worked out by hand from each report's rules."""
+"""Reports on a handful of made-up rows, with results worked out by hand from their rules."""
 
 from __future__ import annotations
 
@@ -269,7 +269,9 @@ def test_a_price_period_spans_empty_months_and_a_returning_price_starts_anew(run
     assert_same_rows(run(sales.article_price_history, rows), [("0101", "USD", *p) for p in periods])
 
 
-@pytest.mark.parametrize(("last_price", "classes"), [("0.5", "ABC"), ("0.50000000000000001", "AAB")])
+@pytest.mark.parametrize(
+    ("last_price", "classes"), [("0.5", "ABC"), ("0.50000000000000001", "AAB")]
+)
 def test_classes_are_exact_at_their_bounds(run, last_price, classes):
     rows = [purchase("2019-01-05", "c1", *sold) for sold in zip("abc", ("8", "1.5", last_price))]
     result = sorted(run(sales.article_abc_classes, rows).collect())
@@ -290,7 +292,8 @@ def test_an_id_is_repaired_to_the_lowest_of_its_candidates(run):
 
 def test_column_types_fit_every_filled_value(run):
     header = "a,b,c,d,e,f"
-    texts = [header, '1,1234567890,1.5,2019-01-31,2019-02-30,""', "-2,3,4,,2019-02-01,", header, "x"]
+    records = ['1,1234567890,1.5,2019-01-31,2019-02-30,""', "-2,3,4,,2019-02-01,"]
+    texts = [header, *records, header, "x"]
     lines = [("f.csv", number, text, JAN) for number, text in enumerate(texts, 1)]
     kinds = [("int", 2), ("bigint", 2), ("double", 2), ("date", 1), ("string", 2), ("string", 0)]
     expected = [("f.csv", at, "abcdef"[at], kind, n, 2 - n) for at, (kind, n) in enumerate(kinds)]
