@@ -7,7 +7,6 @@ located and merged into removal spans.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -156,8 +155,8 @@ def find_contamination(
     - ``contaminated``: at least ``min_percent`` of the words, and at least one, are hit.
 
     A null or empty text has no words, on either side. Items that share an id count once, null
-    being one id. Each row of ``docs`` is judged on its own, and a text longer than ``shard_bytes``
-    is a shard of its own. The benchmark is sent to the tasks in blocks of about
+    being one id. Each row of ``docs`` is judged on its own, and a shard grows beyond
+    ``shard_bytes`` rather than split a text. The benchmark is sent to the tasks in blocks of about
     ``benchmark_block_bytes``, with one pass over the corpus for each.
     """
     items = benchmark.select("item_id", "text").where(F.col("text") != "").distinct()

@@ -22,7 +22,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.llm import arrays
 from tallymart.operators.ranking import top_per_group
 
 _QUERIES_AT_ONCE = 64

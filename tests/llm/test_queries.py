@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import zlib
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -104,6 +106,22 @@ def test_reports_on_a_planted_document(spark, planted):
     ]
 
 
+@pytest.mark.parametrize(
+    "query", [queries.personal_data_report, queries.license_report, queries.url_verdicts]
+)
+def test_some_reports_run_no_python_in_any_of_their_steps(spark, planted, query, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    staged(query(spark, planted))
+    assert len(plans) > 1
+    assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", "".join(plans))
+
+
 def test_each_stage_acts_on_its_own_cases_and_on_no_others(spark, planted):
     docs = with_clashes(read_corpus_table(spark, planted, "documents"))
     columns, dropped, changed = docs.dtypes, [], []
