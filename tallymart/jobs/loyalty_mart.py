@@ -77,6 +77,7 @@ def backfill_loyalty_mart(
     complete. Returns what the folder then holds.
     """
     table = loyalty_table(data.spark, results_folder, currency)
+    table.recover()
     anchor, months = backfill_chain(part_date, level, table.months(), first_month)
     counters = table.read([anchor]) if anchor else None
     own_level = level - months_apart(F.lit(months[-1]), F.col("part_date"))

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.sources.scratch import staged
-
 # A key filter is a bitmap of this many 64-bit words, so its broadcast stays under about 16 MB.
 _FILTER_WORDS = 1 << 18
 
@@ -55,7 +53,7 @@ def salted_join(
     counts = (rows if like is None else like).groupBy(key.alias("_hot_key")).count()
     part_rows = counts.select(F.sum("count")).scalar() / partitions * _PART_SHARE
     needed = F.least(F.ceil(F.col("count") / part_rows), F.col("count"))
-    hot = F.broadcast(staged(counts.select("_hot_key", needed.alias("_parts")).where("_parts > 1")))
+    hot = F.broadcast(counts.select("_hot_key", needed.alias("_parts")).where("_parts > 1"))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(hot, key == F.col("_hot_key"), "left")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.aggregates import most_frequent, sum_if
 from tallymart.functions.text import STANDARD_ALPHABET, normalise, spellings
+from tallymart.operators.joins import salted_join
 from tallymart.operators.ranking import top_per_group, with_running_totals
 from tallymart.operators.terms import frequency_order, terms, words_with_next
 from tallymart.sources.scratch import checkpointed, staged
@@ -122,7 +123,7 @@ def file_keywords(lines: DataFrame, limit: int = 5) -> DataFrame:
     spread = staged(counts.groupBy("word").agg(F.count("*").alias("file_count")))
     files = counts.select(F.count_distinct("file_path")).scalar()
     score = F.col("count") * F.log(files / F.col("file_count"))
-    scored = counts.join(spread, "word").withColumn("score", score)
+    scored = salted_join(counts, spread, ["word"]).withColumn("score", score)
     order = [F.round("score", 6).desc(), F.asc("word")]
     top = top_per_group(scored, ["file_path"], order, limit, "keyword_rank")
     return top.select("file_path", "keyword_rank", "word", "count", "file_count", "score")

@@ -69,6 +69,8 @@ def local_session(app_name: str, cores: int | str = "*", memory: str = "8g") ->
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
+            # Local files open at once, so even those of a few megabytes are worth splitting.
+            "spark.sql.files.openCostInBytes": "256k",
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.shuffle.partitions": str(cores) if str(cores).isdigit() else "8",
             "spark.ui.enabled": "false",

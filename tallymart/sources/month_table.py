@@ -114,7 +114,11 @@ class MonthTable:
                 self._replace_together(stored.join(changes, same_key, "anti").union(changes), set())
 
     def recover(self) -> None:
-        """Move in the months that an interrupted write had committed, if there are any."""
+        """Move in the months that an interrupted write had committed, if there are any.
+
+        Every write does this first. A job whose new rows build on stored ones calls it before it
+        reads those, so that they do not move while it works.
+        """
         for partition in sorted(self._committed()):
             self._files.touch(_folder(self._staging, partition, COMPLETE_MARKER))
             self._publish(partition)
@@ -141,8 +145,9 @@ class MonthTable:
         self.recover()
         self._before_write()
         write(rows.select(*self.schema), self._staging)
-        for partition in emptied:
-            self._files.make_folder(_folder(self._staging, partition))
+        for partition in emptied - self._partitions(self._staging):
+            no_rows = empty_table(self.spark, self.schema).drop("part_date")
+            no_rows.write.parquet(_folder(self._staging, partition))
         for name, side in sides.items():
             aside = join_path(self._staging, f"_{name}")
             write(side, aside)

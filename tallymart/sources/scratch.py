@@ -14,6 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymart.sources.filesystem import Files, join_path
 
 
+def _local_folder(spark: SparkSession) -> str:
+    parent = f"file:{tempfile.gettempdir()}"
+    return Files(spark, parent).session_folder(parent, "tallymart")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without the setting."""
     context = spark.sparkContext
@@ -21,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if configured is None and context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallymart-"))
+        context.setCheckpointDir(configured or _local_folder(spark))
     return configured or context.getCheckpointDir()
 
 

@@ -265,6 +265,14 @@ def test_a_restart_keeps_finished_months_and_redoes_the_rest(spark, shop, result
     assert_same_rows(stored.read([AUGUST]), LOYALTY_ROWS)
 
 
+def test_a_month_that_was_committed_but_not_moved_in_is_continued(spark, shop, results):
+    backfill_loyalty_mart(shop, results, JULY, "USD", 2)
+    stored = loyalty_table(spark, results, "USD")
+    Path(stored.folder_of(JULY)).rename(stored.folder_of(JULY, staging=True))
+    mart = backfill_loyalty_mart(shop, results, AUGUST, "USD", 3)
+    assert_same_rows(of_month(mart, AUGUST), LOYALTY_ROWS)
+
+
 def test_a_late_purchase_that_fills_a_gap_raises_later_streaks(spark, shop, results):
     rebuild_loyalty_history(shop, results, "USD", 3)
     stored = loyalty_table(spark, results, "USD")

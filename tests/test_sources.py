@@ -56,7 +56,7 @@ def failing_copies(
             return run
 
         with pytest.MonkeyPatch.context() as patch, suppress(InterruptedError):
-            for name in ("touch", "move", "make_folder"):
+            for name in ("touch", "move"):
                 patch.setattr(Files, name, counted(getattr(Files, name)))
             yield
 
