@@ -23,7 +23,8 @@ from tallymart.llm.license_templates import LICENSE_TEMPLATES, Template
 from tallymart.llm.spans import let
 from tallymart.sources.scratch import staged
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# All of ASCII but letters and digits. Java tests listed characters far faster than ranges.
+_SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
 # The k-grams of the templates are broadcast, so their number is checked.
 _MAX_TEMPLATE_WORDS = 1_000_000
@@ -31,7 +32,7 @@ _MAX_TEMPLATE_WORDS = 1_000_000
 
 def words_of(text: Column | str) -> Column:
     """Runs of ASCII letters, digits and characters beyond ASCII. Null has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{_SEPARATORS}]+"), "")
 
 
 def _spelled(words: Column) -> Column:
@@ -69,7 +70,7 @@ def _word_hashes(words: Column) -> Column:
 
 def _hits(docs: DataFrame, templates: Sequence[Template], gram_words: int) -> DataFrame:
     """Each k-gram at a ``place`` of a text that a ``template`` has at an ``offset``."""
-    lengths = [len(re.findall(_WORD, template.text)) for template in templates]
+    lengths = [len(re.findall(f"[^{_SEPARATORS}]+", template.text)) for template in templates]
     if not templates or min(lengths) < 1 or sum(lengths) > _MAX_TEMPLATE_WORDS:
         raise ValueError(f"Templates need words, and at most {_MAX_TEMPLATE_WORDS} in all")
     widths = sorted({min(length, gram_words) for length in lengths})
