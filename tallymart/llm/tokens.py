@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
-from itertools import chain, repeat
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -17,7 +18,7 @@ from tallymart.llm import arrays
 _PROBE = "It 's a  Test, e.g. , of\t1.5 2\n\n3 spaces...\r\n. !\vé,\fNew York.' it's, so,,no "
 _MARKS = b".,"
 
-# A task forgets the words it knows beyond this many, which holds them to about 100 MB.
+# A task forgets the words it knows beyond this many, which bounds its memory and its lookups.
 _KNOWN_WORDS = 800_000
 _WORDS_AT_ONCE = 2000
 
@@ -66,7 +67,7 @@ class Encoder:
         return np.array_equal(whole[1], by_words[1])
 
     def _forget(self) -> None:
-        self._known: dict[bytes, int] = {}
+        self._known = pa.array([], pa.large_binary())
         self._bounds, self._ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -83,26 +84,33 @@ class Encoder:
                 return np.diff(ends, prepend=-1), ids
         return self._tokenize(words)
 
-    def _learn(self, new: np.ndarray) -> np.ndarray:
+    def _learn(self, new: pa.Array) -> np.ndarray:
         """Tokenize and remember distinct new words, and give their places among the known ones."""
-        words = np.array([word.decode(errors="replace") for word in new], object)
-        order = np.argsort(np.fromiter(map(str.isalpha, words), bool), kind="stable")[::-1]
+        raw = new.to_numpy(zero_copy_only=False)
+        words = np.array([word.decode(errors="replace") for word in raw], object)
+        order = np.argsort(~np.fromiter(map(str.isalpha, words), bool), kind="stable")
         parts = np.array_split(words[order], len(words) // _WORDS_AT_ONCE + 1)
         sizes, ids = zip(*(self._tokenize_words(part.tolist()) for part in parts))
-        first = len(self._known)
-        self._known.update(zip(new[order], range(first, first + len(new))))
+        places = len(self._known) + np.argsort(order)
+        self._known = pa.concat_arrays([self._known, new.take(order)])
         self._bounds = np.append(self._bounds, self._bounds[-1] + np.concatenate(sizes).cumsum())
         self._ids = np.concatenate([self._ids, *ids])
-        return first + np.argsort(order)
+        return places
 
-    def _tokenize_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _entries(self, vocabulary: pa.Array) -> np.ndarray:
+        """The place of each of these distinct words among the known ones, which take in the new."""
         if len(self._known) > _KNOWN_WORDS:
             self._forget()
-        words = arrays.split_words(texts, arrays.WHITE_SPACE, lower=False, marks=_MARKS)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        entries = np.fromiter(map(self._known.get, vocabulary, repeat(-1)), np.int64)
+        places = pc.index_in(self._known, vocabulary).fill_null(-1).to_numpy()
+        entries, seen = np.full(len(vocabulary), -1), np.flatnonzero(places >= 0)
+        entries[places[seen]] = seen
         if (new := entries < 0).any():
-            entries[new] = self._learn(vocabulary[new])
+            entries[new] = self._learn(vocabulary.filter(new))
+        return entries
+
+    def _tokenize_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = arrays.split_words(texts, arrays.WHITE_SPACE, lower=False, marks=_MARKS)
+        entries = self._entries(words.vocabulary)
         starts = self._bounds[entries]
         sizes = (self._bounds[entries + 1] - starts)[words.codes]
         ids = self._ids[arrays.ranges(starts[words.codes], sizes)]
