@@ -147,10 +147,8 @@ def _by_rank(values: Sequence[Column]) -> Column:
 
 def _mentions(texts: DataFrame, entities: Sequence[Entity], context_chars: int) -> DataFrame:
     """The valid matches of all ``entities``, whose places in that list are in ``rank``."""
-    text = F.col("text")
-    suspects = texts.where(text.rlike("|".join(f"(?:{entity.clue})" for entity in entities)))
-    patterns = F.array(*(F.when(text.rlike(e.clue), e.pattern) for e in entities))
-    tried = suspects.select("*", F.posexplode(patterns).alias("rank", "pattern"))
+    patterns = F.array(*(F.when(F.col("text").rlike(e.clue), e.pattern) for e in entities))
+    tried = texts.select("*", F.posexplode(patterns).alias("rank", "pattern"))
     found = _matches(tried.where(F.col("pattern").isNotNull()), context_chars)
     found = found.where(_by_rank([entity.valid(F.col("value")) for entity in entities]))
     return found.withColumn("kind", _by_rank([F.lit(entity.kind) for entity in entities]))
