@@ -13,11 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.operators.baskets import frequent_pairs, neighbour_counts
-from tallymart.operators.graph import _check_progress, basket_page_rank, connected_components
+from tallymart.operators.graph import (
+    _BasketTies,
+    _check_progress,
+    basket_page_rank,
+    connected_components,
+)
 from tallymart.queries import baskets
 from tallymart.queries.shared_sql import FACTS
+from tallymart.sources.scratch import cached
 from tests.support.compare import assert_same_rows, sql_rows
-from tests.support.frames import frame
+from tests.support.frames import frame, settings
 
 
 def memberships(spark: SparkSession, contents: Sequence[Collection[str]]) -> DataFrame:
@@ -77,6 +83,16 @@ def test_page_rank_with_large_baskets_and_separate_two_sided_parts(spark):
     assert_same_rows(basket_page_rank(memberships(spark, contents), small_basket=5), expected)
 
 
+def test_a_pass_does_not_shuffle_the_ties_of_small_baskets(spark):
+    ties = _BasketTies(memberships(spark, [["1", "2"], ["2", "3"]]), small_basket=5)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), cached(ties.pairs):
+        product = ties.times(ties.degrees.withColumn("value", F.lit(1.0)), "value")
+        assert_same_rows(product.select("article_id", "received"), [("1", 1), ("2", 2), ("3", 1)])
+        plan = product.select("*")._jdf.queryExecution().executedPlan().toString()
+    join = plan[plan.index("ShuffledHashJoin") : plan.index("InMemoryTableScan")]
+    assert "Exchange" not in join
+
+
 @pytest.mark.parametrize("errors", [[1.0, float("nan")], [1.0, 0.5, *[0.7] * 50]])
 def test_a_stuck_iteration_fails_instead_of_giving_scores(errors):
     _check_progress(errors[:-1])
