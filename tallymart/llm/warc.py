@@ -15,7 +15,7 @@ from itertools import chain
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -129,7 +129,45 @@ def write_archives(records: DataFrame, folder: str, compress: bool = True) -> in
     return total
 
 
-def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 256 << 20) -> DataFrame:
+def _scanners(
+    stretches: Iterator[pa.RecordBatch], max_record_bytes: int
+) -> Iterator[tuple[str, int, int, Scanner]]:
+    """The ``file``, ``start`` and ``end`` of each stretch, with a scanner of its open archive."""
+    for stretch in chain.from_iterable(batch.to_pylist() for batch in stretches):
+        with open_file(stretch["file"]) as archive:
+            scanner = Scanner(archive, archive.size(), max_record_bytes)
+            yield stretch["file"], stretch["start"], stretch["end"], scanner
+
+
+def _cut_at_records(archives: DataFrame, split_bytes: int, max_record_bytes: int) -> DataFrame:
+    """Whole ``archives`` as stretches of about ``split_bytes`` that can be read on their own.
+
+    Each split searches for its first record, as after damage. That may be a false one, quoted in
+    another's payload, so a cut counts only if the reader of the split before arrives at it. From
+    the first cut that fails this test, the rest of the archive stays one stretch.
+    """
+
+    def find_seams(splits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, start, end, scanner in _scanners(splits, max_record_bytes):
+            if seams := scanner.seams(start, end):
+                yield pa.record_batch({"file": [file], "start": seams[:1], "end": seams[1:]})
+
+    start, end = F.col("start"), F.col("end")
+    splits = archives.withColumn("start", F.explode(F.sequence(start, end - 1, F.lit(split_bytes))))
+    splits = splits.withColumn("end", F.least(start + split_bytes, end))
+    if not (tasks := splits.count()):
+        return splits.limit(0)
+    seams = staged(splits.repartition(tasks).mapInArrow(find_seams, splits.schema))
+    along = Window.partitionBy("file").orderBy(start)
+    seams = seams.withColumn("met", start == F.lag(end, default=0).over(along))
+    seams = seams.withColumn("proven", F.when(F.bool_and("met").over(along), start))
+    stretches = seams.withColumn("start", F.max("proven").over(along)).groupBy("file", "start")
+    return stretches.agg(F.max(end).alias("end")).repartition(tasks)
+
+
+def read_archives(
+    spark: SparkSession, path: str, max_record_bytes: int = 256 << 20, split_bytes: int = 2 << 30
+) -> DataFrame:
     """Every valid record and every quarantined gap of the archives at ``path``.
 
     Each row is a stretch of a ``file``, given by ``offset`` and ``length``, and together they cover
@@ -137,24 +175,29 @@ def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 256 <<
     has a ``fault`` instead: ``bad_gzip``, ``no_version_line``, ``bad_header``, ``bad_length``,
     ``bad_digest``, ``cut_off``, or ``too_large`` for a record beyond ``max_record_bytes``.
 
-    An archive is streamed by one task. It holds plain records or one gzip member per record.
+    An archive holds plain records or one gzip member per record. One of the usual gigabyte is
+    streamed by one task. One beyond ``split_bytes`` is shared by several, which read it twice, the
+    first time to agree on their cuts. The result is the same either way.
     """
     schema = to_arrow_schema(StructType.fromDDL(_ENTRY))
 
-    def read(listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for uri in chain.from_iterable(batch["path"].to_pylist() for batch in listing):
-            with open_file(uri) as archive:
-                for entry in Scanner(archive, archive.size(), max_record_bytes):
-                    rows.append((uri, *entry))
-                    held += len(entry.payload or b"")
-                    if held >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
-                        yield pa.record_batch(list(map(list, zip(*rows))), schema)
-                        rows, held = [], 0
+        for file, start, end, scanner in _scanners(stretches, max_record_bytes):
+            for entry in scanner.entries(start, end):
+                rows.append((file, *entry))
+                held += len(entry.payload or b"")
+                if held >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
+                    yield pa.record_batch(list(map(list, zip(*rows))), schema)
+                    rows, held = [], 0
         if rows:
             yield pa.record_batch(list(map(list, zip(*rows))), schema)
 
-    return spark.read.format("binaryFile").load(path).select("path").mapInArrow(read, _ENTRY)
+    listing = spark.read.format("binaryFile").load(path)
+    archives = listing.select("path", F.lit(0).cast("bigint"), "length").toDF("file", "start", "end")
+    is_large = F.col("end") > split_bytes
+    parts = _cut_at_records(archives.where(is_large), split_bytes, max_record_bytes)
+    return archives.where(~is_large).unionByName(parts).mapInArrow(read, _ENTRY)
 
 
 def quarantined_gaps(entries: DataFrame) -> DataFrame:

@@ -91,20 +91,40 @@ class Scanner:
 
     def __iter__(self) -> Iterator[Entry]:
         """Records and gaps in order. Together they cover every byte of the archive once."""
-        offset, gap = 0, None
-        while offset < self._size:
+        return self.entries(0, self._size)
+
+    def entries(self, start: int, end: int) -> Iterator[Entry]:
+        """What a reader that begins at ``start`` finds before ``end``. A record may reach beyond."""
+        offset, gap = start, None
+        while offset < end:
             try:
                 record = self._record_at(offset)
             except _Damage as damage:
                 gap = gap or Entry(offset, 0, fault=str(damage))
-                offset = self._next_start(offset + 1)
+                offset = self._next_start(offset + 1, end)
                 continue
             if gap:
                 yield gap._replace(length=offset - gap.offset)
             yield record
             offset, gap = offset + record.length, None
         if gap:
-            yield gap._replace(length=self._size - gap.offset)
+            yield gap._replace(length=end - gap.offset)
+
+    def seams(self, start: int, end: int) -> tuple[int, int] | None:
+        """Where the first record of a split starts, and the record that follows its last one.
+
+        The archive's own ends stand in for the first and the last seam. Any later split in which no
+        record starts has none.
+        """
+        first, reached = (None if start else 0), start
+        for entry in self.entries(start, end):
+            if not entry.fault:
+                first = entry.offset if first is None else first
+            reached = entry.offset + entry.length
+        if first is None:
+            return None
+        later = (entry.offset for entry in self.entries(reached, self._size) if not entry.fault)
+        return first, next(later, self._size)
 
     def _read(self, offset: int, size: int) -> bytes:
         size, start = min(size, self._size - offset), offset - self._buffer_start
@@ -114,12 +134,12 @@ class Scanner:
             self._buffer_start, start = offset, 0
         return self._buffer[start : start + size]
 
-    def _next_start(self, offset: int) -> int:
-        """Where the next gzip member or version line may start, or the end of the archive."""
-        for start in range(offset, self._size, _STEP_BYTES):
+    def _next_start(self, offset: int, end: int) -> int:
+        """Where the next gzip member or version line may start. The search stops at ``end``."""
+        for start in range(offset, end, _STEP_BYTES):
             if found := _RECORD_START.search(self._read(start, _STEP_BYTES + _LONGEST_START)):
                 return start + found.start()
-        return self._size
+        return end
 
     def _record_at(self, offset: int) -> Entry:
         if self._read(offset, len(_GZIP_START)) == _GZIP_START:

@@ -12,6 +12,7 @@ from itertools import accumulate
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallymart.llm import warc
 from tallymart.llm.warc_format import Scanner, encode_record
@@ -118,6 +119,29 @@ def test_damage_is_logged_and_a_revisit_outlives_its_response(spark, tmp_path):
     assert_same_rows(inventory(spark, tmp_path / "a"), expected)
 
 
+@pytest.mark.parametrize("split_bytes", [397, 3000])
+def test_large_archives_are_shared_by_tasks_with_the_same_result(spark, tmp_path, split_bytes):
+    def records(compress):
+        return b"".join(encode_record(HEADERS, payload, compress) for payload in PAYLOADS * 4)
+
+    quoting = encode_record(HEADERS, records(False), False)
+    contents = {
+        "intact.warc.gz": records(True),
+        "damaged.warc": b"junk" * 900 + records(False)[:-70] + bytes(7000) + records(True)[:-9],
+        "quoting.warc": records(False) + quoting + records(False),
+        "junk.warc": b"junk" * 2000,
+        "small.warc": b"junk",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    entries = warc.read_archives(spark, str(tmp_path), split_bytes=split_bytes)
+    rows = entries.withColumn("task", F.spark_partition_id()).collect()
+    for name, content in contents.items():
+        own = sorted((row for row in rows if row.file.endswith(name)), key=lambda row: row.offset)
+        assert [row[1:-1] for row in own] == scan(content)
+        assert len({row.task for row in own}) > 1 or len(own) == 1
+
+
 def test_empty_table(spark, tmp_path):
     assert archive(spark, [], tmp_path / "a") == 0
     assert inventory(spark, tmp_path / "a").count() == 0
