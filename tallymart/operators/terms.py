@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from tallymart.functions.text import STANDARD_ALPHABET, lines, word_runs, words
 
 
+def distinct_lines(texts: DataFrame, column: str) -> DataFrame:
+    """One row per distinct line of ``column`` and values of the others, with its ``repeats``.
+
+    Moving a line costs far less than splitting it into words. After this shuffle, boilerplate and
+    copies are split once, and the lines of a huge document or file are shared by all tasks.
+    """
+    by_line = texts.withColumn(column, F.explode(lines(F.col(column))))
+    return by_line.groupBy(*texts.columns).agg(F.count("*").alias("repeats"))
+
+
 def line_words(texts: DataFrame, column: str, alphabet: str = STANDARD_ALPHABET) -> DataFrame:
     """One row per line of ``column``, with the array of its ``words``."""
     by_line = texts.withColumn(column, F.explode(lines(F.col(column))))

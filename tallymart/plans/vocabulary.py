@@ -12,7 +12,7 @@ from tallymart.functions.aggregates import most_frequent, sum_if
 from tallymart.functions.text import STANDARD_ALPHABET, normalise, spellings
 from tallymart.operators.joins import salted_join
 from tallymart.operators.ranking import top_per_group, with_running_totals
-from tallymart.operators.terms import frequency_order, terms, words_with_next
+from tallymart.operators.terms import distinct_lines, frequency_order, terms, words_with_next
 from tallymart.sources.scratch import checkpointed, staged
 
 TERM_COUNTS = {"word": "string", "count": "bigint"}
@@ -64,10 +64,12 @@ def document_term_count(documents: DataFrame) -> DataFrame:
     """Per ``lang``, the counts of words and bigrams in the multi-line ``text``, from one pass."""
     word = F.col("word")
     by_length = F.stack(F.lit(2), word, F.lit(1), F.concat(word, F.lit(" "), "next_word"), F.lit(2))
-    occurrences = words_with_next(documents, "text").select(
-        "lang", by_length.alias("word", "term_words")
+    lines = distinct_lines(documents.select("lang", "text"), "text")
+    occurrences = words_with_next(lines, "text").select(
+        "lang", "repeats", by_length.alias("word", "term_words")
     )
-    return occurrences.where(word.isNotNull()).groupBy("lang", "word", "term_words").count()
+    by_term = occurrences.where(word.isNotNull()).groupBy("lang", "word", "term_words")
+    return by_term.agg(F.sum("repeats").alias("count"))
 
 
 def _pair_counts(lines: DataFrame) -> DataFrame:
