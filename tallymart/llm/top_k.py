@@ -6,7 +6,8 @@ Cut two vectors into the same segments. With each segment's length n, means m an
 
 The statistics keep a vector's length, so this lower bound on the distance is an upper bound on the
 inner product: ``x . y <= sum of n * (m_x * m_y + s_x * s_y)``. Finer segments give tighter bounds.
-Candidates pass the levels from coarse to fine, and only the survivors are scored exactly.
+By either measure, candidates pass the levels from coarse to fine, and only the survivors are
+scored exactly.
 
 Blocks of queries meet blocks of rows in tiles of bounded size, so neither side is broadcast.
 """
@@ -26,7 +27,7 @@ from tallymart.operators.ranking import top_per_group
 
 _QUERIES_AT_ONCE = 64
 
-# Bounds are computed in floating point. This share of |x| |y| is far above their rounding error.
+# Bounds are computed in floating point. This share of the largest score covers their rounding.
 _SLACK = 1e-9
 
 
@@ -53,7 +54,7 @@ def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
 
 
 class SegmentIndex:
-    """A block of integer vectors with their statistics at several resolutions."""
+    """A block of integer vectors with statistics at several resolutions, for inner products."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, segment_lengths: Sequence[int]):
         order = np.argsort(ids, kind="stable")
@@ -63,19 +64,30 @@ class SegmentIndex:
         self._longest = np.linalg.norm(self._levels[0], axis=1).max()
         self.exact_scores = 0
 
+    def _exact(self, queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", queries, vectors)
+
+    def _bounds(self, query_level: np.ndarray, row_level: np.ndarray) -> np.ndarray:
+        """The highest score that these statistics allow, for every query with every row."""
+        return query_level @ row_level.T
+
+    def _largest(self, query_lengths: np.ndarray) -> np.ndarray:
+        """For each query, a size that none of its scores exceeds."""
+        return self._longest * query_lengths
+
     def _scores(self, queries: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         """The exact score of each ``(query, row)``, in pieces that stay in the cache."""
         self.exact_scores += len(pairs)
         pieces = np.array_split(pairs, len(pairs) * queries.shape[1] // (1 << 16) + 1)
-        products = (np.einsum("ij,ij->i", queries[p[:, 0]], self._vectors[p[:, 1]]) for p in pieces)
-        return np.concatenate(list(products))
+        scores = [self._exact(queries[p[:, 0]], self._vectors[p[:, 1]]) for p in pieces]
+        return np.concatenate(scores)
 
     def _survivors(
         self, levels: list[np.ndarray], floors: np.ndarray, rows: np.ndarray, alive: np.ndarray
     ) -> np.ndarray:
         """The ``(query, row)`` pairs whose bounds reach the query's floor at every level."""
         for query_level, row_level in zip(levels, self._levels):
-            alive &= query_level @ row_level[rows].T >= floors[:, None]
+            alive &= self._bounds(query_level, row_level[rows]) >= floors[:, None]
             wanted = alive.any(axis=0)
             rows, alive = rows[wanted], alive.compress(wanted, axis=1)
         query, column = np.nonzero(alive)
@@ -88,7 +100,10 @@ class SegmentIndex:
         that the bounds of the next stretch must reach.
         """
         levels = [segment_statistics(queries, length) for length in self._lengths]
-        slack = _SLACK * self._longest * np.linalg.norm(levels[0], axis=1)
+        largest = self._largest(np.linalg.norm(levels[0], axis=1))
+        if largest.max() * (1 + _SLACK) >= 2.0**63:
+            raise OverflowError("Vectors are too long for 64-bit scores")
+        slack = _SLACK * largest
         floors, best = np.full(len(queries), -np.inf), np.empty((0, 3), np.int64)
         start = 0
         while start < len(self._ids):
@@ -105,6 +120,21 @@ class SegmentIndex:
         return np.column_stack([best[:, 0], self._ids[best[:, 1]], best[:, 2]])
 
 
+class DistanceIndex(SegmentIndex):
+    """The same index for distances: a score is the negated squared Euclidean distance."""
+
+    def _exact(self, queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        differences = queries - vectors
+        return -super()._exact(differences, differences)
+
+    def _bounds(self, query_level: np.ndarray, row_level: np.ndarray) -> np.ndarray:
+        squares = np.add.outer((query_level**2).sum(axis=1), (row_level**2).sum(axis=1))
+        return 2 * super()._bounds(query_level, row_level) - squares
+
+    def _largest(self, query_lengths: np.ndarray) -> np.ndarray:
+        return (self._longest + query_lengths) ** 2
+
+
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     """One row per vector, with zeros after the shorter ones."""
     sizes = pc.list_value_length(vectors).to_numpy()
@@ -129,6 +159,7 @@ def top_inner_products(
     segment_lengths: Sequence[int] = (16, 4, 2),
     block_queries: int = 4096,
     block_rows: int = 16384,
+    index_type: type[SegmentIndex] = SegmentIndex,
 ) -> DataFrame:
     """The ``k`` rows with the highest inner product for each query, or all if there are fewer.
 
@@ -140,6 +171,7 @@ def top_inner_products(
     as ending in zeros. A repeated row is a candidate each time but asks only once. Queries that
     share an id but differ get a list each. Other columns are ignored. The block sizes suit vectors
     of up to a few hundred components; they and ``segment_lengths`` never change the result.
+    ``index_type`` defines the score. Vectors whose scores could overflow 64 bits fail the job.
     """
     if k < 1 or not segment_lengths:
         raise ValueError("Ask for at least one result, with at least one segment length")
@@ -149,7 +181,7 @@ def top_inner_products(
         asks = tile["is_query"].to_numpy()
         askers, found = np.flatnonzero(asks), [np.empty((0, 3), np.int64)]
         if not asks.all():
-            index = SegmentIndex(ids[~asks], vectors[~asks], segment_lengths)
+            index = index_type(ids[~asks], vectors[~asks], segment_lengths)
             for start in range(0, len(askers), _QUERIES_AT_ONCE):
                 batch = askers[start : start + _QUERIES_AT_ONCE]
                 found.append(index.search(ids[batch], vectors[batch], k) + [start, 0, 0])
@@ -175,3 +207,12 @@ def top_inner_products(
     order = [F.desc("score"), F.col("vec_id")]
     best = top_per_group(found, ["query_id", "variant"], order, k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
+
+
+def nearest_neighbours(queries: DataFrame, rows: DataFrame, k: int, **options) -> DataFrame:
+    """The ``k`` rows nearest to each query, with their squared Euclidean ``distance`` for a score.
+
+    Inputs, ties, odd rows and ``options`` are those of ``top_inner_products``.
+    """
+    best = top_inner_products(queries, rows, k, index_type=DistanceIndex, **options)
+    return best.withColumn("distance", -F.col("score")).drop("score")

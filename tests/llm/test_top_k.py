@@ -7,7 +7,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallymart.llm.top_k import SegmentIndex, quantised, segment_statistics, top_inner_products
+from tallymart.llm.top_k import (
+    DistanceIndex,
+    SegmentIndex,
+    nearest_neighbours,
+    quantised,
+    segment_statistics,
+    top_inner_products,
+)
 from tests.llm.support import by_id, with_clashes
 from tests.support.compare import assert_same_rows
 
@@ -55,6 +62,30 @@ def test_results_equal_all_pairs_with_ties_copies_and_ragged_vectors(spark, bloc
     assert_same_rows(found, every_pair(queries, rows, 6))
 
 
+def test_nearest_neighbours_equal_all_distances_and_few_are_computed(spark):
+    random = np.random.default_rng(2)
+    smooth = np.repeat(random.integers(-9, 9, (2000, 4)), 8, axis=1)
+    points = np.vstack([smooth + random.integers(-1, 2, smooth.shape), np.ones((50, 32), int)])
+    rows = list(enumerate(points.tolist()))
+    expected = []
+    for query_id, query in rows[::101]:
+        distances = ((points - query) ** 2).sum(axis=1).tolist()
+        nearest = sorted((d, vec_id) for vec_id, d in enumerate(distances) if vec_id != query_id)
+        expected += [(query_id, n + 1, vec_id, d) for n, (d, vec_id) in enumerate(nearest[:5])]
+    found = nearest_neighbours(vectors(spark, rows[::101]), vectors(spark, rows), 5, block_rows=700)
+    assert_same_rows(found, expected)
+    index = DistanceIndex(np.arange(len(points)), points, (16, 4, 2))
+    index.search(np.arange(10), points[:10], 5)
+    assert index.exact_scores < 0.1 * 10 * len(points)
+
+
+@pytest.mark.parametrize("index_type", [SegmentIndex, DistanceIndex])
+def test_scores_that_could_overflow_are_refused(index_type):
+    ids, points = np.arange(2), np.array([[2**32], [-(2**32)]])
+    with pytest.raises(OverflowError):
+        index_type(ids, points, (2,)).search(ids, points, 1)
+
+
 def test_large_scores_stay_exact_and_few_rows_give_short_lists(spark):
     rows = [(n, [10**9, n]) for n in range(1, 4)]
     queries = [(1, [10**9, 1]), (1, [0, -1])]
