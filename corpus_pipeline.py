@@ -4,7 +4,8 @@ Toxic documents go first, so that none of them is chosen to stand for a group of
 next, so that the later stages see each text once and do not take repeats for evidence.
 
 Every stage is stored before the next one reads it, so a lost executor repeats part of one stage at
-most. Stages treat null ids, null texts and repeated rows as their operators do, and all but the
+most. It is released once the next is stored, so at most two copies of the corpus lie in the shared
+folder. Stages treat null ids, null texts and repeated rows as their operators do, and all but the
 last keep the columns that they are given.
 """
 
@@ -19,7 +20,7 @@ from tallymart.llm.near_duplicates import drop_near_duplicates
 from tallymart.llm.pii import sanitise
 from tallymart.llm.tables import read_corpus_table
 from tallymart.llm.toxicity import drop_toxic
-from tallymart.sources.scratch import staged
+from tallymart.sources.scratch import latest_only, staged
 
 
 def _remeasured(docs: DataFrame) -> DataFrame:
@@ -69,6 +70,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a folder's ``documents``, with its ``labels`` and ``benchmark``."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, last = (stage for _, stage in STAGES)
+    with latest_only(spark, "corpus") as store:
+        for stage in cleaning:
+            docs = store(stage(spark, docs, sf_dir))
+        return staged(last(spark, docs, sf_dir))
