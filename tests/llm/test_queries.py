@@ -16,7 +16,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tallymart.llm import queries, query_sql
 from tallymart.llm.tables import CORPUS_TABLES, read_corpus_table
-from tallymart.sources.scratch import staged
+from tallymart.sources.filesystem import Files
+from tallymart.sources.scratch import shared_folder, staged
 from tests.llm.support import by_id, prose, table_rows, with_clashes, write_corpus
 from tests.support.compare import assert_matches_sql
 
@@ -139,7 +140,8 @@ def test_each_stage_acts_on_its_own_cases_and_on_no_others(spark, planted):
     assert by_id(corpus_pipeline.pack(spark, docs, planted), "start").keys() == after.keys()
 
 
-def test_the_pipeline_on_empty_tables(spark, tmp_path):
+def test_the_pipeline_on_empty_tables_releases_its_stages(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, write_corpus(tmp_path))
+    assert not Files(spark, shared_folder(spark)).glob(f"{shared_folder(spark)}/corpus-*")
     assert pieces.count() == 0
     assert dict(pieces.dtypes)["doc_id"] == CORPUS_TABLES["documents"]["doc_id"]
