@@ -20,7 +20,7 @@ from tallymart.llm import arrays
 from tallymart.llm.fm_index import END, PADDING, FmIndex
 from tallymart.llm.frames import BLOCK_BYTES, private_name, with_fields, with_text_results
 from tallymart.llm.spans import replace_spans
-from tallymart.sources.scratch import staged
+from tallymart.sources.scratch import latest_only, staged
 
 # The symbol between two documents, and the first of those that stand for words.
 _BREAK, _FIRST_WORD = 1, 2
@@ -166,14 +166,17 @@ def find_contamination(
 
     found = _search(docs, items.where(block == 0), width, shard_bytes)
     earlier = private_name("earlier")
-    for number in range(1, blocks):
-        found = staged(found.withColumn(earlier, F.struct("spans", "item_ids")))
-        found = _search(found, items.where(block == number), width, shard_bytes)
-        both = F.struct(
-            _merged(F.concat(f"{earlier}.spans", "spans")).alias("spans"),
-            F.array_union(f"{earlier}.item_ids", "item_ids").alias("item_ids"),
-        )
-        found = with_fields(found, both).drop(earlier)
+    with latest_only(docs.sparkSession, "contamination") as until_next_pass:
+        for number in range(1, blocks):
+            # Each pass stores the whole corpus, so only the one that the result reads is kept.
+            store = staged if number == blocks - 1 else until_next_pass
+            found = store(found.withColumn(earlier, F.struct("spans", "item_ids")))
+            found = _search(found, items.where(block == number), width, shard_bytes)
+            both = F.struct(
+                _merged(F.concat(f"{earlier}.spans", "spans")).alias("spans"),
+                F.array_union(f"{earlier}.item_ids", "item_ids").alias("item_ids"),
+            )
+            found = with_fields(found, both).drop(earlier)
 
     hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s.end_word - s.first_word)
     found = found.withColumns({"item_ids": F.sort_array("item_ids"), "n_hit": hit})
