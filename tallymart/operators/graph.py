@@ -74,24 +74,30 @@ class _BasketTies:
     with best sellers salted, and stay in place: a product shuffles only the articles' values to
     them. The pairs of larger baskets are never listed. A product sums over such a basket and hands
     the sum back to its articles, in time linear in its size.
+
+    Baskets go by a ``number`` and articles by a ``node`` number, which every product hashes and
+    moves at less cost than their names.
     """
 
     def __init__(self, members: DataFrame, small_basket: int):
         baskets = members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-        # Large baskets are shuffled in every product, so baskets get a short number for a name.
         baskets = staged(baskets.withColumn("number", F.monotonically_increasing_id()))
         members = staged(members.join(baskets, "basket").drop("basket"))
         degrees = members.groupBy("article_id").agg(F.sum(F.col("size") - 1).alias("degree"))
-        self.degrees = staged(degrees)
-
-        small = members.where(F.col("size") <= small_basket).select("number", "article_id")
-        ends = small.join(small.toDF("number", "target"), "number").where("article_id != target")
-        pairs = staged(ends.groupBy("article_id", "target").count())
-        salt = F.pmod(F.xxhash64("target"), self._salts()).alias("salt")
-        pairs = pairs.join(self.degrees, "article_id").select(*pairs.columns, salt)
+        self.degrees = staged(degrees.withColumn("node", F.monotonically_increasing_id()))
+        members = members.join(self.degrees, "article_id")
+        members = staged(members.select("number", "size", "node", self._salts().alias("salts")))
+
+        # A pair is counted in one direction and then listed in both.
+        small = members.where(F.col("size") <= small_basket).drop("size")
+        ends = small.join(small.toDF("number", "target", "target_salts"), "number")
+        pairs = ends.where("node < target").groupBy(ends.columns[1:]).count()
+        forth = ("node", "target", F.pmod(F.xxhash64("target"), "salts"))
+        back = ("target", "node", F.pmod(F.xxhash64("node"), "target_salts"))
+        both = F.stack(F.lit(2), *forth, *back).alias("node", "target", "salt")
         tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self.pairs = pairs.repartition(tasks, "article_id", "salt")
-        large = staged(members.where(F.col("size") > small_basket).drop("size"))
+        self.pairs = pairs.select("count", both).repartition(tasks, "node", "salt")
+        large = members.where(F.col("size") > small_basket).select("number", "node")
         self._large = None if large.isEmpty() else large
 
     @staticmethod
@@ -101,17 +107,17 @@ class _BasketTies:
     def times(self, articles: DataFrame, column: str) -> DataFrame:
         """Add ``received``: the product of the ties with a column of ``articles``."""
         salt = F.explode(F.sequence(F.lit(0).cast("bigint"), self._salts() - 1)).alias("salt")
-        sent = articles.select("article_id", column, salt).hint("shuffle_hash")
-        parts = self.pairs.join(sent, ["article_id", "salt"]).select(
-            F.col("target").alias("article_id"), (F.col("count") * F.col(column)).alias("part")
+        sent = articles.select("node", column, salt).hint("shuffle_hash")
+        parts = self.pairs.join(sent, ["node", "salt"]).select(
+            F.col("target").alias("node"), (F.col("count") * F.col(column)).alias("part")
         )
         if self._large is not None:
-            large = self._large.join(articles.select("article_id", column), "article_id")
+            large = self._large.join(articles.select("node", column), "node")
             pools = large.groupBy("number").agg(F.sum(column).alias("pool"))
             pooled = splittable_join(large, pools, "number")
-            parts = parts.union(pooled.select("article_id", F.col("pool") - F.col(column)))
-        received = parts.groupBy("article_id").agg(F.sum("part").alias("received"))
-        return received.join(articles, "article_id")
+            parts = parts.union(pooled.select("node", F.col("pool") - F.col(column)))
+        received = parts.groupBy("node").agg(F.sum("part").alias("received"))
+        return received.join(articles, "node")
 
 
 def basket_page_rank(
@@ -180,6 +186,7 @@ def _solve_scores(ties: _BasketTies, damping: float, tolerance: float) -> DataFr
             remaining = residual - stride * image
             state = state.select(
                 "article_id",
+                "node",
                 degree,
                 (solution + stride * direction).alias("solution"),
                 remaining.alias("residual"),
