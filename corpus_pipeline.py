@@ -4,7 +4,7 @@ Toxic documents go first, so that none of them is chosen to stand for a group of
 next, so that the later stages see each text once and do not take repeats for evidence.
 
 Every stage is stored before the next one reads it, so a lost executor repeats part of one stage at
-most. It is released once the next is stored, so at most two copies of the corpus lie in the shared
+most. It is released once the next is stored, so no more than two stages lie in the shared
 folder. Stages treat null ids, null texts and repeated rows as their operators do, and all but the
 last keep the columns that they are given.
 """
