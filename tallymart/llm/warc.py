@@ -194,7 +194,7 @@ def read_archives(
             yield pa.record_batch(list(map(list, zip(*rows))), schema)
 
     listing = spark.read.format("binaryFile").load(path)
-    archives = listing.select("path", F.lit(0).cast("bigint"), "length").toDF("file", "start", "end")
+    archives = listing.selectExpr("path AS file", "0L AS start", "length AS end")
     is_large = F.col("end") > split_bytes
     parts = _cut_at_records(archives.where(is_large), split_bytes, max_record_bytes)
     return archives.where(~is_large).unionByName(parts).mapInArrow(read, _ENTRY)

@@ -94,7 +94,7 @@ class Scanner:
         return self.entries(0, self._size)
 
     def entries(self, start: int, end: int) -> Iterator[Entry]:
-        """What a reader that begins at ``start`` finds before ``end``. A record may reach beyond."""
+        """What a reader from ``start`` finds before ``end``. The last record may reach beyond."""
         offset, gap = start, None
         while offset < end:
             try:
