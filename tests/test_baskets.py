@@ -77,7 +77,11 @@ def test_a_giant_basket_is_never_paired(spark):
     assert_same_rows(by_count, [(199_999, 199_998), (200_000, 2), (2, 1)])
 
 
-def test_page_rank_with_large_baskets_and_separate_two_sided_parts(spark):
+@pytest.mark.parametrize("ties_per_salt", [100_000, 3])
+def test_page_rank_with_large_baskets_and_separate_two_sided_parts(
+    spark, monkeypatch, ties_per_salt
+):
+    monkeypatch.setattr("tallymart.operators.graph._TIES_PER_SALT", ties_per_salt)
     contents = random_baskets()[3:]
     expected = [(article, score) for article, _, score in solved_page_rank(contents)]
     assert_same_rows(basket_page_rank(memberships(spark, contents), small_basket=5), expected)
