@@ -75,11 +75,11 @@ class SegmentIndex:
         """For each query, a size that none of its scores exceeds."""
         return self._longest * query_lengths
 
-    def _scores(self, queries: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    def _scores(self, queries: np.ndarray, vectors: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         """The exact score of each ``(query, row)``, in pieces that stay in the cache."""
         self.exact_scores += len(pairs)
         pieces = np.array_split(pairs, len(pairs) * queries.shape[1] // (1 << 16) + 1)
-        scores = [self._exact(queries[p[:, 0]], self._vectors[p[:, 1]]) for p in pieces]
+        scores = [self._exact(queries.take(p[:, 0], 0), vectors.take(p[:, 1], 0)) for p in pieces]
         return np.concatenate(scores)
 
     def _survivors(
@@ -103,14 +103,18 @@ class SegmentIndex:
         largest = self._largest(np.linalg.norm(levels[0], axis=1))
         if largest.max() * (1 + _SLACK) >= 2.0**63:
             raise OverflowError("Vectors are too long for 64-bit scores")
+        # Fetching the survivors is most of the work, so they get the narrowest type that is exact.
+        exact_type = np.min_scalar_type(-math.ceil(largest.max()) - 2)
+        queries, vectors = queries.astype(exact_type), self._vectors.astype(exact_type)
         slack = _SLACK * largest
         floors, best = np.full(len(queries), -np.inf), np.empty((0, 3), np.int64)
         start = 0
         while start < len(self._ids):
             rows = np.arange(start, min(max(2 * start, 4 * k), len(self._ids)))
             pairs = self._survivors(levels, floors, rows, query_ids[:, None] != self._ids[rows])
-            found = np.column_stack([pairs, self._scores(queries, pairs)])
-            best = np.vstack([best, found[found[:, 2] >= floors[found[:, 0]]]])
+            scores = self._scores(queries, vectors, pairs)
+            good = scores >= floors[pairs[:, 0]]
+            best = np.vstack([best, np.column_stack([pairs[good], scores[good]])])
             best = best[np.lexsort((best[:, 1], -best[:, 2], best[:, 0]))]
             place = np.arange(len(best)) - np.searchsorted(best[:, 0], best[:, 0])
             best, last = best[place < k], best[place == k - 1]

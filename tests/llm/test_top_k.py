@@ -86,6 +86,15 @@ def test_scores_that_could_overflow_are_refused(index_type):
         index_type(ids, points, (2,)).search(ids, points, 1)
 
 
+@pytest.mark.parametrize("size", [0, 7, 8, 127, 128, 2**15 - 1, 2**15, 2**29])
+def test_scores_are_exact_at_the_limits_of_each_integer_type(size):
+    ids, points = np.arange(3), np.array([[size, size], [size, size], [-size, -size]])
+    products = SegmentIndex(ids, points, (2,)).search(ids[:1], points[:1], 2)
+    distances = DistanceIndex(ids, points, (2,)).search(ids[:1], points[:1], 2)
+    assert products[:, 2].tolist() == [2 * size**2, -2 * size**2]
+    assert distances[:, 2].tolist() == [0, -8 * size**2]
+
+
 def test_large_scores_stay_exact_and_few_rows_give_short_lists(spark):
     rows = [(n, [10**9, n]) for n in range(1, 4)]
     queries = [(1, [10**9, 1]), (1, [0, -1])]
