@@ -19,6 +19,8 @@ from tallymart.sources.scratch import checkpointed, staged
 # A basket with more articles than this is large, and is paired in blocks of about this size.
 BLOCK_SIZE = 1024
 
+_SIZE_SLOTS = 1 << 20
+
 _MEMBERSHIP = ["basket", "article_id"]
 _PAIR = ["article_a", "article_b"]
 
@@ -39,13 +41,24 @@ def club_baskets(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     return checkpointed(club_purchases(purchases, customers).distinct())
 
 
+def large_baskets(members: DataFrame, limit: int) -> DataFrame:
+    """The stored ``basket_size`` of each basket with more than ``limit`` articles.
+
+    Memberships are first counted in a fixed number of slots. A basket is no larger than its slot,
+    so only those in slots over the limit have to be counted one by one.
+    """
+    slotted = members.withColumn("slot", F.pmod(F.xxhash64("basket"), F.lit(_SIZE_SLOTS)))
+    crowded = staged(slotted.groupBy("slot").count().where(F.col("count") > limit))
+    sizes = slotted.join(crowded, "slot", "left_semi").groupBy("basket").count()
+    return staged(sizes.where(F.col("count") > limit).toDF("basket", "basket_size"))
+
+
 class _LargeBaskets:
     """The baskets of more than ``block_size`` articles, of which there are usually none."""
 
     def __init__(self, members: DataFrame, block_size: int):
         self.block_size = block_size
-        sizes = members.groupBy("basket").agg(F.count("*").alias("basket_size"))
-        self.sizes = staged(sizes.where(F.col("basket_size") > block_size))
+        self.sizes = large_baskets(members, block_size)
         self.number = self.sizes.count()
         self.members = staged(members.join(self.sizes, "basket")) if self.number else None
 
@@ -121,20 +134,24 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK
     return pairs.select(*_PAIR, "pair_baskets", "baskets_a", "baskets_b")
 
 
-def neighbour_counts(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def neighbour_counts(
+    members: DataFrame, block_size: int = BLOCK_SIZE, met: DataFrame | None = None
+) -> DataFrame:
     """Per article that shares a basket, the number of other articles it does so with.
 
     An article's largest large basket counts by its size alone. Only its other baskets are paired,
     and the articles met there count unless that largest basket holds them too. ``members`` is
-    read several times and should be stored.
+    read several times and should be stored. ``met`` spares pairing the baskets of up to
+    ``block_size`` articles again: it lists their distinct pairs, in both directions.
     """
     members = members.select(*_MEMBERSHIP)
     large = _LargeBaskets(members, block_size)
-    small = members.join(large.sizes, "basket", "left_anti") if large.number else members
-    # Both articles of a small basket's pair meet each other, so the pair is shuffled only once.
-    ends = small.toDF("basket", "article_a").join(small.toDF("basket", "article_b"), "basket")
-    pairs = ends.where("article_a < article_b").select(*_PAIR).distinct()
-    met = pairs.select(F.stack(F.lit(2), *_PAIR, *reversed(_PAIR)).alias(*_PAIR))
+    if met is None:
+        small = members.join(large.sizes, "basket", "left_anti") if large.number else members
+        # Both articles of a small basket's pair meet each other, so the pair is shuffled only once.
+        ends = small.toDF("basket", "article_a").join(small.toDF("basket", "article_b"), "basket")
+        pairs = ends.where("article_a < article_b").select(*_PAIR).distinct()
+        met = pairs.select(F.stack(F.lit(2), *_PAIR, *reversed(_PAIR)).alias(*_PAIR))
     if large.number:
         held = large.largest(1)
         others = large.members.join(held, _MEMBERSHIP, "left_anti").select(*_MEMBERSHIP)

@@ -8,15 +8,24 @@ and after some twenty passes Spark spends minutes on that number alone.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 
+from tallymart.operators.baskets import BLOCK_SIZE, large_baskets
 from tallymart.operators.joins import splittable_join
 from tallymart.sources.scratch import cached, latest_only, staged
 
-# An article's pairs are spread over one task for each so many of its ties.
-_TIES_PER_SALT = 100_000
+# The pairs of a block of articles are spread over one tile for about each so many of its ties.
+_TIES_PER_SALT = 2_000_000
+
+# A task gathers about so many memberships at a time, and lists about so many pairs at a time.
+_ROWS_AT_ONCE = 500_000
 
 # So many passes without a new lowest error show that an iteration is stuck.
 _PATIENCE = 50
@@ -67,50 +76,159 @@ def connected_components(links: DataFrame) -> DataFrame:
     return leaders.join(staged(components), "leader").drop("leader")
 
 
+def _contents(members: DataFrame, rows: int) -> DataFrame:
+    """The ``nodes`` of each basket that has several, from about so many ``rows`` of memberships."""
+
+    def gather(lot: pa.Table) -> pa.Table:
+        baskets = lot.group_by("basket", use_threads=False).aggregate([("node", "list")])
+        return pa.table({"nodes": baskets["node_list"]})
+
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    lots = max(math.ceil(rows / _ROWS_AT_ONCE), 16 * cores)
+    dealt = members.withColumn("lot", F.pmod(F.xxhash64("basket"), F.lit(lots)).cast("int"))
+    return dealt.groupBy("lot").applyInArrow(gather, "nodes array<bigint>").where("size(nodes) > 1")
+
+
+def _tiles(contents: DataFrame, blocks: int) -> DataFrame:
+    """The weighted pairs within lists of ``nodes``, packed into one row for every two blocks.
+
+    A node is its place in its block times ``blocks``, plus that block. A pair is the places of its
+    two nodes in one 64-bit word. It lies in its first node's ``block``, and the block of the second
+    is its ``salt``.
+    """
+
+    def pack(lists: pa.ListArray) -> pa.RecordBatch:
+        nodes, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        ends = [
+            starts[sizes == size, None, None] + np.argwhere(~np.eye(size, dtype=bool))
+            for size in np.unique(sizes)
+        ]
+        one, other = np.vstack([at.reshape(-1, 2) for at in ends]).T
+        place, block = np.divmod(nodes, blocks)
+        tile = block[one] * blocks + block[other]
+        order = np.argsort(tile)
+        tiles, firsts = np.unique(tile[order], return_index=True)
+        words = np.split((place[one] << 32 | place[other])[order], firsts[1:])
+        packed = pa.array([part.tobytes() for part in words])
+        return pa.record_batch([*np.divmod(tiles, blocks), packed], ["block", "salt", "pairs"])
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lots = np.cumsum(batch["nodes"].value_lengths().to_numpy() ** 2.0) // _ROWS_AT_ONCE
+            _, firsts, lengths = np.unique(lots, return_index=True, return_counts=True)
+            yield from map(pack, map(batch["nodes"].slice, firsts, lengths))
+
+    def count(tile: pa.Table) -> pa.Table:
+        words = np.frombuffer(b"".join(tile["pairs"].to_pylist()), np.int64)
+        pairs, counts = np.unique(words, return_counts=True)
+        packed = {"pairs": [pairs.tobytes()], "counts": [counts.astype(np.uint32).tobytes()]}
+        return pa.table({"block": tile["block"][:1], "salt": tile["salt"][:1], **packed})
+
+    schema = "block bigint, salt bigint, pairs binary"
+    pieces = contents.mapInArrow(pair, schema)
+    return pieces.groupBy("block", "salt").applyInArrow(count, f"{schema}, counts binary")
+
+
+def _tile_products(tiles: DataFrame, blocks: int) -> DataFrame:
+    """The ``part`` that each ``node`` gets from tiles with the ``values`` of their ``places``."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for salt, pairs, counts, places, values in zip(*batch.columns):
+                sent = np.bincount(places.values.to_numpy(), values.values.to_numpy())
+                words = np.frombuffer(pairs.as_buffer(), np.int64)
+                parts = sent[words >> 32] * np.frombuffer(counts.as_buffer(), np.uint32)
+                sums = np.bincount(words & 0xFFFFFFFF, parts)
+                yield pa.record_batch({"block": [salt.as_py()], "sums": [sums.tobytes()]})
+
+    def add(block: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(sums.as_buffer()) for sums in block["sums"]]
+        total = np.zeros(max(map(len, parts)))
+        for part in parts:
+            total[: len(part)] += part
+        nodes = np.arange(len(total)) * blocks + block["block"][0].as_py()
+        return pa.table({"node": nodes, "part": total})
+
+    tiles = tiles.select("salt", "pairs", "counts", "places", "values")
+    products = tiles.mapInArrow(multiply, "block bigint, sums binary")
+    return products.groupBy("block").applyInArrow(add, "node bigint, part double")
+
+
 class _BasketTies:
     """The matrix that holds, for every two articles, the number of baskets they share.
 
-    Small baskets, which are nearly all, are listed as weighted pairs. Those are partitioned once,
-    with best sellers salted, and stay in place: a product shuffles only the articles' values to
-    them. The pairs of larger baskets are never listed. A product sums over such a basket and hands
-    the sum back to its articles, in time linear in its size.
+    Small baskets, which are nearly all, are listed as weighted pairs. Articles are dealt into
+    blocks, and the pairs between two blocks are packed into one tile. More ties make more tiles,
+    not larger ones, and a best seller's pairs spread over all tiles of its block. Tiles are
+    partitioned once and stay in place: a product shuffles only one array of values to each tile and
+    one array of sums back. The pairs of larger baskets are never listed. A product sums over such a
+    basket and hands the sum back to its articles, in time linear in its size.
 
-    Baskets go by a ``number`` and articles by a ``node`` number, which every product hashes and
-    moves at less cost than their names.
+    Large baskets go by a ``number`` and articles by a ``node`` number, which every product hashes
+    and moves at less cost than their names. ``members`` has the nodes in place of the article ids.
     """
 
     def __init__(self, members: DataFrame, small_basket: int):
-        baskets = members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-        baskets = staged(baskets.withColumn("number", F.monotonically_increasing_id()))
-        members = staged(members.join(baskets, "basket").drop("basket"))
-        degrees = members.groupBy("article_id").agg(F.sum(F.col("size") - 1).alias("degree"))
-        self.degrees = staged(degrees.withColumn("node", F.monotonically_increasing_id()))
-        members = members.join(self.degrees, "article_id")
-        members = staged(members.select("number", "size", "node", self._salts().alias("salts")))
-
-        # A pair is counted in one direction and then listed in both.
-        small = members.where(F.col("size") <= small_basket).drop("size")
-        ends = small.join(small.toDF("number", "target", "target_salts"), "number")
-        pairs = ends.where("node < target").groupBy(ends.columns[1:]).count()
-        forth = ("node", "target", F.pmod(F.xxhash64("target"), "salts"))
-        back = ("target", "node", F.pmod(F.xxhash64("node"), "target_salts"))
-        both = F.stack(F.lit(2), *forth, *back).alias("node", "target", "salt")
-        tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self.pairs = pairs.select("count", both).repartition(tasks, "node", "salt")
-        large = members.where(F.col("size") > small_basket).select("number", "node")
-        self._large = None if large.isEmpty() else large
-
-    @staticmethod
-    def _salts() -> Column:
-        return F.ceil(F.col("degree") / _TIES_PER_SALT)
+        spark = members.sparkSession
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # Equal shares are numbered in turns, which leaves few gaps in an array of values.
+        share = F.pmod(F.xxhash64("article_id"), F.lit(tasks))
+        turn = F.row_number().over(Window.partitionBy(share).orderBy("article_id")) - 1
+        articles = members.groupBy("article_id").count()
+        articles = staged(articles.withColumn("node", turn.cast("bigint") * tasks + share))
+        rows = articles.agg(F.sum("count")).first()[0] or 0
+        self._nodes = articles.select("article_id", "node")
+        members = members.join(self._nodes, "article_id").select("basket", "node")
+        self.members = members.toDF("basket", "article_id")
+
+        large, self._large = large_baskets(members, small_basket), None
+        if not large.isEmpty():
+            large = staged(large.withColumn("number", F.monotonically_increasing_id()))
+            self._large = staged(members.join(large, "basket").select("number", "node"))
+            members = members.join(large, "basket", "left_anti")
+
+        contents, size = staged(_contents(members.dropna(), rows)), F.size("nodes").cast("bigint")
+        listed = contents.agg(F.sum(size * (size - 1))).first()[0] or 0
+        tiles = max(listed / _TIES_PER_SALT, spark.sparkContext.defaultParallelism)
+        self._blocks = blocks = math.ceil(math.sqrt(tiles))
+        self.pairs = _tiles(contents, blocks).repartition(min(blocks**2, tasks), "block", "salt")
+
+    @cached_property
+    def degrees(self) -> DataFrame:
+        """Each article that has a tie, with its ``node`` and its total weight as ``degree``."""
+        totals = self.times(self._nodes.withColumn("one", F.lit(1.0)), "one").where("received > 0")
+        return staged(totals.select("article_id", "node", F.col("received").alias("degree")))
+
+    def met(self) -> DataFrame:
+        """The nodes that share a small basket, as ``article_a`` and ``article_b``, both ways."""
+        blocks = self._blocks
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block, salt, pairs in zip(*batch.columns):
+                    words = np.frombuffer(pairs.as_buffer(), np.int64)
+                    one = (words >> 32) * blocks + block.as_py()
+                    other = (words & 0xFFFFFFFF) * blocks + salt.as_py()
+                    yield pa.record_batch({"article_a": one, "article_b": other})
+
+        tiles = self.pairs.select("block", "salt", "pairs")
+        return tiles.mapInArrow(unpack, "article_a bigint, article_b bigint")
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """``rows``, with each node in ``article_id`` turned back into the article's own id."""
+        return self._nodes.join(rows.withColumnRenamed("article_id", "node"), "node").drop("node")
 
     def times(self, articles: DataFrame, column: str) -> DataFrame:
         """Add ``received``: the product of the ties with a column of ``articles``."""
-        salt = F.explode(F.sequence(F.lit(0).cast("bigint"), self._salts() - 1)).alias("salt")
-        sent = articles.select("node", column, salt).hint("shuffle_hash")
-        parts = self.pairs.join(sent, ["node", "salt"]).select(
-            F.col("target").alias("node"), (F.col("count") * F.col(column)).alias("part")
+        blocks = F.lit(self._blocks).cast("bigint")
+        sent = articles.groupBy(F.pmod("node", blocks).alias("block")).agg(
+            F.collect_list((F.col("node") / blocks).cast("int")).alias("places"),
+            F.collect_list(column).alias("values"),
         )
+        sent = sent.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+        tiles = self.pairs.join(sent.hint("shuffle_hash"), ["block", "salt"])
+        parts = _tile_products(tiles, self._blocks)
         if self._large is not None:
             large = self._large.join(articles.select("node", column), "node")
             pools = large.groupBy("number").agg(F.sum(column).alias("pool"))
@@ -120,13 +238,25 @@ class _BasketTies:
         return received.join(articles, "node")
 
 
+@contextmanager
+def basket_ties(members: DataFrame, small_basket: int = BLOCK_SIZE) -> Iterator[_BasketTies]:
+    """The ties between the articles of stored memberships, kept for the measures of a block."""
+    ties = _BasketTies(members, small_basket)
+    with cached(ties.pairs):
+        yield ties
+
+
 def basket_page_rank(
-    members: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, small_basket: int = 16
+    members: DataFrame | _BasketTies,
+    damping: float = 0.85,
+    tolerance: float = 1e-9,
+    small_basket: int = 16,
 ) -> DataFrame:
     """The PageRank ``score`` of each article, over ties weighted by the baskets that two share.
 
     ``members`` is read several times and should be stored. Articles without a tie get no row.
     Baskets of up to ``small_basket`` articles are listed as pairs; that never changes the result.
+    Ties that ``basket_ties`` has listed already may be given in place of ``members``.
 
     The ties are symmetric, so the scores solve a positive definite linear system, and conjugate
     gradients reach them in a fraction of the steps that repeating the walk would take. The
@@ -135,8 +265,9 @@ def basket_page_rank(
     """
     if not 0 <= damping < 1:
         raise ValueError(f"The damping factor must be at least 0 and below 1, got {damping}")
-    ties = _BasketTies(members, small_basket)
-    with cached(ties.pairs):
+    if isinstance(members, _BasketTies):
+        return _solve_scores(members, damping, tolerance)
+    with basket_ties(members, small_basket) as ties:
         return _solve_scores(ties, damping, tolerance)
 
 
@@ -172,8 +303,9 @@ def _solve_scores(ties: _BasketTies, damping: float, tolerance: float) -> DataFr
     errors: list[float] = []
     with latest_only(state.sparkSession, "page-rank") as store:
         while True:
-            state = store(ties.times(state, "direction"))
-            sums = state.agg(*measures).first()
+            seen = Observation()
+            state = store(ties.times(state, "direction").observe(seen, *measures))
+            sums = Row(**seen.get)
             if sums.articles == 0 or sums.error <= tolerance:
                 share = (1 - damping) / max(sums.articles, 1)
                 score = (degree * solution * share).alias("score")

@@ -15,7 +15,7 @@ from tallymart.operators.baskets import (
     frequent_pairs,
     neighbour_counts,
 )
-from tallymart.operators.graph import basket_page_rank, connected_components
+from tallymart.operators.graph import basket_page_rank, basket_ties, connected_components
 from tallymart.operators.masters import with_product_group
 from tallymart.sources.scratch import checkpointed, staged
 from tallymart.sources.tables import RetailData
@@ -88,5 +88,6 @@ def article_families(
 
 def article_rank(purchases: DataFrame, customers: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each article that shares a basket, with its neighbours and its weighted PageRank."""
-    members = club_baskets(purchases, customers)
-    return neighbour_counts(members).join(basket_page_rank(members, damping), "article_id")
+    with basket_ties(club_baskets(purchases, customers)) as ties:
+        neighbours = staged(ties.named(neighbour_counts(ties.members, met=ties.met())))
+        return neighbours.join(basket_page_rank(ties, damping), "article_id")

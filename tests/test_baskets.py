@@ -97,6 +97,16 @@ def test_a_pass_does_not_shuffle_the_ties_of_small_baskets(spark):
     assert "Exchange" not in join
 
 
+def test_a_pass_reads_a_few_packed_rows_however_many_ties(spark):
+    number = F.col("id")
+    members = spark.range(10_000).select(F.floor(number / 10), number.cast("string"))
+    ties = _BasketTies(members.toDF("basket", "article_id"), small_basket=10)
+    with cached(ties.pairs):
+        assert ties.pairs.count() <= 4 * spark.sparkContext.defaultParallelism
+        product = ties.times(ties.degrees.withColumn("value", F.lit(1.0)), "value")
+        assert_same_rows(product.groupBy("received").count(), [(9, 10_000)])
+
+
 @pytest.mark.parametrize("errors", [[1.0, float("nan")], [1.0, 0.5, *[0.7] * 50]])
 def test_a_stuck_iteration_fails_instead_of_giving_scores(errors):
     _check_progress(errors[:-1])
