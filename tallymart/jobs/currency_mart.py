@@ -81,7 +81,7 @@ def publish_currency_marts(
     currencies: Sequence[str],
     first_month: date | str | None = FIRST_MONTH,
 ) -> DataFrame:
-    """Store all months in each currency, in ``<results_root>/<code>``, from one pass."""
+    """Store all months in each currency, in ``<results_root>/<code>``, from one summary."""
     codes = list(dict.fromkeys(map(currency_code, currencies)))
     tables = [currency_table(data.spark, join_path(results_root, code), code) for code in codes]
     with cached(multi_currency_summary(data, codes, first_month)) as summary:

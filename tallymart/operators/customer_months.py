@@ -56,6 +56,9 @@ def summarise_months(
     favourite group plain aggregates of fixed size, and shrinks even the busiest account to a row
     per month and group. One partitioning by customer then serves the second step, the streak
     window and the join with the customers. Spark drops the measures that a mart doesn't select.
+
+    The spend in several currencies is too wide to carry along with every product group. It is
+    combined per month straight away, and the groups are counted in a scan of the ids and dates.
     """
     prices = {"": prices} if isinstance(prices, str) else prices
     group_measures, month_measures = [], []
@@ -71,16 +74,20 @@ def summarise_months(
             F.min(top).alias(top),
         ]
     group = F.col("product_group_name")
+    by_group = with_product_group(priced, articles).groupBy(*CUSTOMER_MONTH, group)
+    pieces = F.count("*").alias("pieces")
+    if len(prices) > 1:
+        spend = priced.groupBy(*CUSTOMER_MONTH).agg(*group_measures)
+        totals = by_group.agg(pieces).unionByName(spend, allowMissingColumns=True)
+    else:
+        totals = by_group.agg(pieces, *group_measures)
     return (
-        with_product_group(priced, articles)
-        .groupBy(*CUSTOMER_MONTH, group)
-        .agg(F.count("*").alias("pieces"), *group_measures)
-        .repartition("customer_id")
+        totals.repartition("customer_id")
         .groupBy(*CUSTOMER_MONTH)
         .agg(
             F.sum("pieces").alias("number_of_articles"),
             F.count(group).alias("number_of_product_groups"),
-            F.count("*").alias("groups_with_unknown"),
+            F.count("pieces").alias("groups_with_unknown"),
             F.collect_list(group).alias("product_groups"),
             most_frequent(group, F.col("pieces")).alias("most_freq_product_group_name"),
             *month_measures,

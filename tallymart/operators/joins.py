@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A key filter is a bitmap of this many 64-bit words, so its broadcast stays under about 16 MB.
@@ -13,6 +14,48 @@ _FILTER_WORDS = 1 << 18
 # A hot key is cut into parts that fill at most this share of an average shuffle partition.
 _PART_SHARE = 0.25
 
+# What a row takes in the hash table of a join, besides the text of its values.
+_HASHED_ROW_BYTES = 64
+
+# A broadcast lookup fills at most this share of the smallest heap, and at most so many bytes.
+_HEAP_SHARE = 1 / 8
+_BROADCAST_BYTES = 512 << 20
+
+# An executor may hash the partitions of about so many tasks at a time.
+_TASKS_PER_HEAP = 8
+
+
+def _lookup_room(spark: SparkSession) -> float:
+    """The bytes that the hash table of a lookup may take on any one machine."""
+    is_local = spark.sparkContext.master.split("[")[0] == "local"
+    heaps = []
+    for role in ["driver"] if is_local else ["driver", "executor"]:
+        setting = spark.conf.get(f"spark.{role}.memory", "1g").lower()
+        amount, unit = re.match(r"\s*(\d+)([bkmgtp]?)", setting).groups()
+        heaps.append(int(amount) * 1024 ** "bkmgtp".index(unit or "m"))
+    return min(min(heaps) * _HEAP_SHARE, _BROADCAST_BYTES)
+
+
+def _hashed_bytes(lookup: DataFrame) -> int:
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in lookup.columns))
+    return lookup.agg(F.sum(F.octet_length(text) + _HASHED_ROW_BYTES)).first()[0] or 0
+
+
+def lookup_strategy(lookup: DataFrame) -> str:
+    """The join hint that suits ``lookup``, by the measured size of its columns.
+
+    Spark guesses that size from the files of the whole table, so it shuffles and sorts all rows of
+    the other side to meet a few short columns that would fit in memory many times over. A lookup
+    that fits is broadcast, unless the session has switched broadcasts off. One whose partitions fit
+    is hashed, which spares the other side its sort. Any other is merged, which can spill.
+    """
+    spark = lookup.sparkSession
+    size, room = _hashed_bytes(lookup), _lookup_room(spark)
+    if size <= room and not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return "broadcast"
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return "shuffle_hash" if size / partitions <= room / _TASKS_PER_HEAP else "merge"
+
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -1,9 +1,10 @@
 """Lookups in the article and customer master tables, whose ids must be unique.
 
-Both tables grow with the business, so no join here carries a broadcast hint. Spark broadcasts a
-master only while it is under the session's size threshold. Beyond that it shuffles, and adaptive
-execution splits the partitions of hot ids. Plans look customers up after aggregating by customer
-wherever they can, which makes a hot account a single row, and salt the ids where they cannot.
+Both tables grow with the business, so neither is broadcast whatever its size. The product groups
+are while ``lookup_strategy`` finds room for them, and the customers while they are under the
+session's size threshold. Beyond that Spark shuffles, and adaptive execution splits the partitions
+of hot ids. Plans look customers up after aggregating by customer wherever they can, which makes a
+hot account a single row, and salt the ids where they cannot.
 """
 
 from __future__ import annotations
@@ -12,12 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.customers import age_band, is_active, is_reachable
-from tallymart.operators.joins import salted_join
+from tallymart.operators.joins import lookup_strategy, salted_join
 
 
 def with_product_group(rows: DataFrame, articles: DataFrame) -> DataFrame:
-    """Add the article's ``product_group_name``; an unknown article keeps its row, with null."""
-    return rows.join(articles.select("article_id", "product_group_name"), "article_id", "left")
+    """Add the article's ``product_group_name``; an unknown article keeps its row, with null.
+
+    A shuffle by article would also scatter each customer's rows, so that the aggregate after it
+    could no longer combine them. The call measures the catalogue to avoid that where it can.
+    """
+    groups = articles.select("article_id", "product_group_name")
+    return rows.join(groups.hint(lookup_strategy(groups)), "article_id", "left")
 
 
 def age_bands(customers: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def currency_mart(data: RetailData, part_date: date | str, currency: str) -> Dat
 def multi_currency_summary(
     data: RetailData, currencies: Sequence[str], first_month: date | str | None = FIRST_MONTH
 ) -> DataFrame:
-    """Customer-months with their spend in several currencies side by side, from a single pass."""
+    """Customer-months with their spend in several currencies side by side, converted once."""
     priced = with_prices(with_month(data.purchases, first_month), currencies)
     prices = {f"{currency_code(currency)}_": price_column(currency) for currency in currencies}
     summary = with_age_band(summarise_months(priced, data.articles, prices), data.customers)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallymart.jobs.publish import publish_enriched_purchases
 from tallymart.operators.joins import filter_by_keys, salted_join, splittable_join
 from tallymart.operators.masters import with_product_group
-from tallymart.plans.marts import loyalty_history
+from tallymart.plans.marts import loyalty_history, multi_currency_summary
 from tallymart.queries import (
     customers,
     exchange,
@@ -30,6 +30,9 @@ from tests.support.frames import settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# Makes the files of every table look too large for a broadcast.
+LARGE_FILES = {"spark.sql.autoBroadcastJoinThreshold": "1"}
+
 # Makes a few kilobytes count as a skewed partition.
 EAGER_SKEW_HANDLING = {
     **NO_BROADCASTS,
@@ -182,3 +185,24 @@ def test_shuffle_partitions_follow_the_input_unless_they_are_set(spark, small_ta
         spark.conf.unset(key)
         size_shuffles(spark, small_tables)
         assert int(spark.conf.get(key)) == 2 * spark.sparkContext.defaultParallelism
+
+
+def test_spend_in_several_currencies_is_not_carried_with_the_product_groups(spark, small_tables):
+    with settings(spark, NO_BROADCASTS):
+        text = plan(multi_currency_summary(read_retail_tables(spark, small_tables), ["USD", "EUR"]))
+    by_group = re.findall(r"Aggregate\(keys?=\[[^\]]*product_group_name.*", text)
+    assert by_group and not any("price" in step for step in by_group)
+    assert text.count("regexp_extract(") == 4
+
+
+@pytest.mark.parametrize(
+    ("room", "join"),
+    [(100_000, "BroadcastHashJoin"), (50_000, "ShuffledHashJoin"), (1000, "SortMergeJoin")],
+)
+def test_product_groups_are_broadcast_only_while_they_fit(spark, monkeypatch, skewed, room, join):
+    monkeypatch.setattr("tallymart.operators.joins._BROADCAST_BYTES", room)
+    articles = spark.range(1000).select(F.col("id").cast("string"), F.lit("Tops"))
+    with settings(spark, {**LARGE_FILES, "spark.sql.shuffle.partitions": "16"}):
+        rows = with_product_group(skewed, articles.toDF("article_id", "product_group_name"))
+        assert join in plan(rows)
+        assert rows.agg(F.count("*"), F.count("product_group_name")).first() == (60_000, 20_666)
