@@ -39,11 +39,15 @@ def with_age_band(rows: DataFrame, customers: DataFrame) -> DataFrame:
 def with_master_data(purchases: DataFrame, articles: DataFrame, customers: DataFrame) -> DataFrame:
     """Add ``known_article``, ``product_group_name`` and the age band to single purchases.
 
-    Nothing has been aggregated yet, so best sellers, the walk-in account and null ids are salted.
+    Nothing has been aggregated yet, so best sellers, the walk-in account and null ids are salted
+    wherever the purchases have to be shuffled.
     """
     known = F.lit(True).alias("known_article")
     catalogue = articles.select("article_id", "product_group_name", known)
-    grouped = salted_join(purchases, catalogue, ["article_id"], "left")
+    if lookup_strategy(catalogue) == "broadcast":
+        grouped = purchases.join(F.broadcast(catalogue), "article_id", "left")
+    else:
+        grouped = salted_join(purchases, catalogue, ["article_id"], "left")
     banded = salted_join(grouped, age_bands(customers), ["customer_id"], "left", like=purchases)
     return banded.fillna({"known_article": False})
 

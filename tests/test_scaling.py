@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallymart.jobs.publish import publish_enriched_purchases
 from tallymart.operators.joins import filter_by_keys, salted_join, splittable_join
 from tallymart.operators.masters import with_product_group
+from tallymart.plans.exchange import enrich_purchases
 from tallymart.plans.marts import loyalty_history, multi_currency_summary
 from tallymart.queries import (
     customers,
@@ -206,3 +207,13 @@ def test_product_groups_are_broadcast_only_while_they_fit(spark, monkeypatch, sk
         rows = with_product_group(skewed, articles.toDF("article_id", "product_group_name"))
         assert join in plan(rows)
         assert rows.agg(F.count("*"), F.count("product_group_name")).first() == (60_000, 20_666)
+
+
+def test_enriched_purchases_are_not_shuffled_by_article_while_the_groups_fit(spark, odd_tables):
+    data = read_retail_tables(spark, odd_tables)
+    with settings(spark, NO_BROADCASTS):
+        shuffled = Counter(enrich_purchases(data).collect())
+    with settings(spark, LARGE_FILES):
+        rows = enrich_purchases(data)
+        assert "hashpartitioning(article_id" not in plan(rows)
+        assert Counter(rows.collect()) == shuffled
