@@ -162,9 +162,12 @@ def _plain_decimals(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: _field(name).try_cast("string") for name in names})
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files, each with a header. An existing path is an error."""
-    _plain_decimals(rows).write.options(**_WRITE_OPTIONS, header=True).csv(path)
+def write_csv(rows: DataFrame, path: str, **layout: str | int) -> None:
+    """Write a folder of CSV files, each with a header. An existing path is an error.
+
+    ``layout`` takes options of Spark's writer, such as ``compression`` and ``maxRecordsPerFile``.
+    """
+    _plain_decimals(rows).write.options(**_WRITE_OPTIONS, **layout, header=True).csv(path)
 
 
 def write_sorted_csv(
