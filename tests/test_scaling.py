@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import DataFrame
@@ -14,7 +14,8 @@ from tallymart.jobs.publish import publish_enriched_purchases
 from tallymart.operators.joins import filter_by_keys, salted_join, splittable_join
 from tallymart.operators.masters import with_product_group
 from tallymart.plans.exchange import enrich_purchases
-from tallymart.plans.marts import loyalty_history, multi_currency_summary
+from tallymart.plans.marts import LOYALTY_MART, loyalty_history, multi_currency_summary
+from tallymart.plans.refresh import loyalty_changes
 from tallymart.queries import (
     customers,
     exchange,
@@ -26,7 +27,7 @@ from tallymart.queries import (
     vocabulary,
 )
 from tallymart.session import shuffle_partitions, size_shuffles
-from tallymart.sources.tables import read_retail_tables
+from tallymart.sources.tables import RetailData, read_retail_tables
 from tests.support.frames import settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -217,3 +218,23 @@ def test_enriched_purchases_are_not_shuffled_by_article_while_the_groups_fit(spa
         rows = enrich_purchases(data)
         assert "hashpartitioning(article_id" not in plan(rows)
         assert Counter(rows.collect()) == shuffled
+
+
+@pytest.fixture
+def large_files(spark, odd_tables) -> Iterator[RetailData]:
+    with settings(spark, LARGE_FILES):
+        yield read_retail_tables(spark, odd_tables)
+
+
+def assert_groups_come_to_the_purchases(rows: DataFrame) -> None:
+    text = plan(rows)
+    assert "BroadcastHashJoin [article_id" in text
+    assert "hashpartitioning(article_id" not in text
+
+
+def test_a_late_refresh_is_not_shuffled_by_article(spark, large_files):
+    columns = [F.lit(None).cast(kind).alias(name) for name, kind in LOYALTY_MART.items()]
+    stored = spark.range(1).select(columns)
+    touched = large_files.purchases.select("customer_id", F.col("load_date").alias("part_date"))
+    changes = loyalty_changes(stored, touched, ["2019-08-31"], large_files, "BYN", 4)
+    assert_groups_come_to_the_purchases(changes)
