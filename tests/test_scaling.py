@@ -28,6 +28,7 @@ from tallymart.queries import (
 )
 from tallymart.session import shuffle_partitions, size_shuffles
 from tallymart.sources.tables import RetailData, read_retail_tables
+from tallymart.streaming.marts import CurrencyMartStream
 from tests.support.frames import settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -238,3 +239,11 @@ def test_a_late_refresh_is_not_shuffled_by_article(spark, large_files):
     touched = large_files.purchases.select("customer_id", F.col("load_date").alias("part_date"))
     changes = loyalty_changes(stored, touched, ["2019-08-31"], large_files, "BYN", 4)
     assert_groups_come_to_the_purchases(changes)
+
+
+def test_a_streamed_batch_is_not_shuffled_by_article(monkeypatch, large_files, tmp_path):
+    job = CurrencyMartStream(str(tmp_path), large_files.articles, large_files.customers, "USD")
+    added = []
+    monkeypatch.setattr(job.mart, "add", lambda changes, batch_id: added.append(changes))
+    job.write_batch(job.transform(large_files.purchases), 0)
+    assert_groups_come_to_the_purchases(*added)
