@@ -247,3 +247,7 @@ def test_a_streamed_batch_is_not_shuffled_by_article(monkeypatch, large_files, t
     monkeypatch.setattr(job.mart, "add", lambda changes, batch_id: added.append(changes))
     job.write_batch(job.transform(large_files.purchases), 0)
     assert_groups_come_to_the_purchases(*added)
+
+
+def test_the_loyalty_history_is_not_shuffled_by_article(large_files):
+    assert_groups_come_to_the_purchases(loyalty_history(large_files, "BYN", 4))
