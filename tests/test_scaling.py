@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallymart.jobs.publish import publish_enriched_purchases
 from tallymart.operators.joins import filter_by_keys, salted_join, splittable_join
 from tallymart.operators.masters import with_product_group
-from tallymart.plans.customers import win_back_list
+from tallymart.plans.customers import customer_lifetime_mart, win_back_list
 from tallymart.plans.exchange import enrich_purchases
 from tallymart.plans.marts import LOYALTY_MART, loyalty_history, multi_currency_summary
 from tallymart.plans.refresh import loyalty_changes
@@ -256,3 +256,7 @@ def test_the_loyalty_history_is_not_shuffled_by_article(large_files):
 
 def test_the_win_back_list_is_not_shuffled_by_article(large_files):
     assert_groups_come_to_the_purchases(win_back_list(large_files, "2019-12-31", 4))
+
+
+def test_the_lifetime_mart_is_not_shuffled_by_article(large_files):
+    assert_groups_come_to_the_purchases(customer_lifetime_mart(large_files))
