@@ -30,7 +30,8 @@ def club_purchases(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     members = customers.where(F.col("club_member_status").isNotNull()).select("customer_id")
     # The filter drops the walk-in account's many rows before they are shuffled.
     named = filter_by_keys(purchases.dropna(subset="article_id"), F.col("customer_id"), members)
-    bought = with_day(named).join(members, "customer_id")
+    # A task holds only its share of the members, and their purchases stream past unsorted.
+    bought = with_day(named).join(members.hint("shuffle_hash"), "customer_id")
     # A date has a fixed width, so no two baskets share this text.
     basket = F.concat(F.substring("t_dat", 1, 10), F.col("customer_id"))
     return bought.select(basket.alias("basket"), "article_id")

@@ -20,6 +20,9 @@ from tallymart.operators.masters import with_product_group
 from tallymart.sources.scratch import checkpointed, staged
 from tallymart.sources.tables import RetailData
 
+# Baskets are gathered in one task for each so many purchases.
+_PURCHASES_PER_TASK = 500_000
+
 
 def article_pairs(purchases: DataFrame, customers: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Pairs of articles that share at least ``min_baskets`` baskets, with their lift."""
@@ -30,21 +33,35 @@ def article_pairs(purchases: DataFrame, customers: DataFrame, min_baskets: int =
     return frequent_pairs(members, min_baskets).withColumn("lift", lift)
 
 
-def frequent_group_sets(
-    data: RetailData, min_baskets: int = 3, min_share: Fraction = Fraction(2, 1000)
-) -> DataFrame:
-    """Sets of product groups, of any size, that enough baskets contain.
+def _basket_groups(data: RetailData) -> DataFrame:
+    """The product groups of each basket as ``items``.
 
-    FP-growth finds them without listing the subsets of any basket. Baskets in which no article has
-    a group don't count.
+    Gathering them sorts a task's rows in memory, so more purchases make more tasks, not larger.
     """
     bought = with_product_group(club_purchases(data.purchases, data.customers), data.articles)
-    baskets = checkpointed(
+    tasks = math.ceil(data.purchases.count() / _PURCHASES_PER_TASK)
+    tasks = max(tasks, data.spark.sparkContext.defaultParallelism)
+    # Repeats go first, so that no basket brings a task more rows than there are articles.
+    return (
         bought.dropna(subset="product_group_name")
+        .repartition(tasks, "basket", "article_id")
+        .distinct()
+        .repartition(tasks, "basket")
         .groupBy("basket")
         .agg(F.collect_set("product_group_name").alias("items"))
         .select("items")
     )
+
+
+def frequent_group_sets(
+    data: RetailData, min_baskets: int = 3, min_share: Fraction = Fraction(2, 1000)
+) -> DataFrame:
+    """Sets of product groups, of any size, that enough baskets contain.
+
+    FP-growth finds them without listing the subsets of any basket. Baskets in which no article has
+    a group don't count.
+    """
+    baskets = checkpointed(_basket_groups(data))
     all_baskets = max(baskets.count(), 1)
     needed = max(min_baskets, math.ceil(min_share * all_baskets))
     # Half a basket of slack keeps floating point from moving the threshold.

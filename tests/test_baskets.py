@@ -19,9 +19,11 @@ from tallymart.operators.graph import (
     basket_page_rank,
     connected_components,
 )
+from tallymart.plans.baskets import _basket_groups
 from tallymart.queries import baskets
 from tallymart.queries.shared_sql import FACTS
 from tallymart.sources.scratch import cached
+from tallymart.sources.tables import read_retail_tables
 from tests.support.compare import assert_same_rows, sql_rows
 from tests.support.frames import frame, settings
 
@@ -138,3 +140,14 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
         (7001, 7000, 2),
     ]
     assert_same_rows(connected_components(links), expected)
+
+
+def test_more_purchases_are_gathered_into_baskets_by_more_tasks(spark, monkeypatch, odd_tables):
+    data = read_retail_tables(spark, odd_tables)
+    expected = Counter(frozenset(row["items"]) for row in _basket_groups(data).collect())
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    per_task = data.purchases.count() // tasks
+    monkeypatch.setattr("tallymart.plans.baskets._PURCHASES_PER_TASK", per_task)
+    groups = _basket_groups(data)
+    assert groups.rdd.getNumPartitions() >= tasks
+    assert Counter(frozenset(row["items"]) for row in groups.collect()) == expected
