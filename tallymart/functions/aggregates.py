@@ -5,6 +5,8 @@ Each is the minimum of an ordering key, so it combines before a shuffle and merg
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,23 @@ def most_frequent(value: Column, occurrences: Column) -> Column:
     return F.min(F.when(value.isNotNull(), key))["value"]
 
 
+def count_each(value: Column, choices: Sequence[Column]) -> list[Column]:
+    """How often ``value`` equals each of ``choices``."""
+    return [F.count(F.when(value == choice, 1)) for choice in choices]
+
+
+def most_counted(choices: Sequence[Column], counts: Sequence[Column]) -> Column:
+    """The choice with the highest of ``counts``, the first on a tie; null if all are 0."""
+    tally = F.array(*counts)
+    most = F.array_max(tally)
+    return F.when(most > 0, F.array(*choices)[(F.array_position(tally, most) - 1).cast("int")])
+
+
+def number_counted(counts: Sequence[Column]) -> Column:
+    """How many of ``counts`` are not 0."""
+    return F.array_size(F.array_remove(F.array(*counts), 0)).cast("bigint")
+
+
 def sum_if(condition: Column, counts: Column) -> Column:
     """The sum of ``counts`` over the rows that meet ``condition``; 0 if none does."""
     return F.coalesce(F.sum(F.when(condition, counts)), F.lit(0))

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from tallymart.functions.aggregates import most_frequent, top_purchase
+from pyspark.sql.types import DecimalType
+
+from tallymart.functions.aggregates import (
+    count_each,
+    most_counted,
+    most_frequent,
+    number_counted,
+    top_purchase,
+)
 from tallymart.operators.conversion import with_usd_price
-from tallymart.operators.masters import with_product_group
+from tallymart.operators.masters import with_listed_groups, with_product_group
 
 CUSTOMER_MONTH = ("customer_id", "part_date")
 
@@ -52,15 +59,54 @@ def summarise_months(
     ``prices`` names the price column. To serve several currencies in one pass, it may instead map
     a prefix for the names of the spend measures to each price column.
 
-    Purchases are first combined per product group. That makes the exact number of groups and the
-    favourite group plain aggregates of fixed size, and shrinks even the busiest account to a row
-    per month and group. One partitioning by customer then serves the second step, the streak
-    window and the join with the customers. Spark drops the measures that a mart doesn't select.
+    Purchases are combined before they are shuffled, in aggregates of fixed size, which shrinks even
+    the busiest account to a few rows. One partitioning by customer then serves the streak window
+    and the join with the customers. Spark drops the measures that a mart doesn't select.
+    """
+    prices = {"": prices} if isinstance(prices, str) else prices
+    grouped, groups = with_listed_groups(priced, articles)
+    if groups:
+        return _summary_from_group_columns(grouped, groups, prices)
+    return _summary_from_group_rows(priced, grouped, prices)
+
+
+def _summary_from_group_columns(
+    grouped: DataFrame, groups: Sequence[Column], prices: Mapping[str, str]
+) -> DataFrame:
+    """Count each product group in a column, so that a customer-month is shuffled as one row."""
+    spend = []
+    for prefix, price in prices.items():
+        amount, kind = F.sum(price), grouped.schema[price].dataType
+        if isinstance(kind, DecimalType):
+            amount = amount.cast(DecimalType(38, kind.scale))
+        top = top_purchase(F.col(price), F.col("t_dat"), F.col("article_id"))
+        spend += [
+            amount.alias(f"{prefix}transaction_amount"),
+            top["article_id"].alias(f"{prefix}most_exp_article_id"),
+            top.alias(f"{prefix}top_purchase"),
+        ]
+    group = F.col("product_group_name")
+    counts = count_each(group, groups)
+    bought = F.array(*(F.when(count > 0, name) for name, count in zip(groups, counts)))
+    summary = grouped.groupBy(*CUSTOMER_MONTH).agg(
+        F.count("*").alias("number_of_articles"),
+        number_counted(counts).alias("number_of_product_groups"),
+        number_counted([*counts, F.count("*") - F.count(group)]).alias("groups_with_unknown"),
+        F.array_compact(bought).alias("product_groups"),
+        most_counted(groups, counts).alias("most_freq_product_group_name"),
+        *spend,
+    )
+    return summary.repartition("customer_id")
+
+
+def _summary_from_group_rows(
+    priced: DataFrame, grouped: DataFrame, prices: Mapping[str, str]
+) -> DataFrame:
+    """Combine the purchases per product group first, which works for any number of groups.
 
     The spend in several currencies is too wide to carry along with every product group. It is
     combined per month straight away, and the groups are counted in a scan of the ids and dates.
     """
-    prices = {"": prices} if isinstance(prices, str) else prices
     group_measures, month_measures = [], []
     for prefix, price in prices.items():
         amount, top = f"{prefix}transaction_amount", f"{prefix}top_purchase"
@@ -74,7 +120,7 @@ def summarise_months(
             F.min(top).alias(top),
         ]
     group = F.col("product_group_name")
-    by_group = with_product_group(priced, articles).groupBy(*CUSTOMER_MONTH, group)
+    by_group = grouped.groupBy(*CUSTOMER_MONTH, group)
     pieces = F.count("*").alias("pieces")
     if len(prices) > 1:
         spend = priced.groupBy(*CUSTOMER_MONTH).agg(*group_measures)

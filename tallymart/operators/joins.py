@@ -125,3 +125,17 @@ def filter_by_keys(rows: DataFrame, key: Column, keys: DataFrame, how: str = "se
     word, bit = word_and_bit(key)
     is_set = (word == bitmap["_filter_word"]) & (bit.bitwiseAND(bitmap["_filter_bits"]) != 0)
     return rows.join(F.broadcast(bitmap), is_set, how)
+
+
+def sparse_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A ``null_safe_join``, ``left`` or ``left_semi``, to a ``lookup`` that few of the rows match.
+
+    Only the rows that may match are shuffled, also once the lookup is too large to broadcast. The
+    sides are read more than once, so both should be stored tables.
+    """
+    key = F.xxhash64(*keys)
+    joined = null_safe_join(filter_by_keys(rows, key, lookup.select(key)), lookup, keys, how)
+    if how == "left_semi":
+        return joined
+    unmatched = filter_by_keys(rows, key, lookup.select(key), "anti")
+    return joined.unionByName(unmatched, allowMissingColumns=True)

@@ -15,15 +15,39 @@ from pyspark.sql import functions as F
 from tallymart.functions.customers import age_band, is_active, is_reachable
 from tallymart.operators.joins import lookup_strategy, salted_join
 
+# Up to so many product groups are counted side by side, in a column each.
+_GROUP_COLUMNS = 32
 
-def with_product_group(rows: DataFrame, articles: DataFrame) -> DataFrame:
+
+def with_product_group(
+    rows: DataFrame, articles: DataFrame, strategy: str | None = None
+) -> DataFrame:
     """Add the article's ``product_group_name``; an unknown article keeps its row, with null.
 
     A shuffle by article would also scatter each customer's rows, so that the aggregate after it
-    could no longer combine them. The call measures the catalogue to avoid that where it can.
+    could no longer combine them. The call measures the catalogue to avoid that where it can, unless
+    it is given the ``lookup_strategy``.
     """
     groups = articles.select("article_id", "product_group_name")
-    return rows.join(groups.hint(lookup_strategy(groups)), "article_id", "left")
+    return rows.join(groups.hint(strategy or lookup_strategy(groups)), "article_id", "left")
+
+
+def with_listed_groups(rows: DataFrame, articles: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``with_product_group``, and all group names in order if each is worth a column of counts.
+
+    The list is empty if there are too many. So it is if the rows are shuffled by article: they
+    then hardly combine, and the columns would only widen them.
+    """
+    strategy = lookup_strategy(articles.select("article_id", "product_group_name"))
+    grouped = with_product_group(rows, articles, strategy)
+    if strategy != "broadcast":
+        return grouped, []
+    # Bytes sort as Spark sorts text, and a name that is not valid UTF-8 stays as it is.
+    names = articles.select(F.col("product_group_name").cast("binary")).dropna().distinct()
+    found = sorted(name for (name,) in names.take(_GROUP_COLUMNS + 1))
+    if len(found) > _GROUP_COLUMNS:
+        return grouped, []
+    return grouped, [F.lit(name).cast("string") for name in found]
 
 
 def age_bands(customers: DataFrame) -> DataFrame:

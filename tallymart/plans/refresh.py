@@ -13,7 +13,7 @@ from tallymart.functions.dates import days_after_close, in_months, months_apart
 from tallymart.functions.money import or_zero
 from tallymart.operators.conversion import with_price, with_usd_price
 from tallymart.operators.customer_months import CUSTOMER_MONTH, summarise_months
-from tallymart.operators.joins import null_safe_join
+from tallymart.operators.joins import sparse_join
 from tallymart.operators.purchases import with_month
 from tallymart.operators.streaks import customer_timeline, with_streak
 from tallymart.plans.marts import LOYALTY_MART, stamp, with_flags
@@ -46,10 +46,10 @@ def loyalty_changes(
     once it has been stored. Later rows of the same streak get their new length and flags.
     """
     purchases = with_month(data.purchases.where(in_months(F.col("t_dat"), months)))
-    purchases = null_safe_join(purchases, touched, CUSTOMER_MONTH, "left_semi")
+    purchases = sparse_join(purchases, touched, CUSTOMER_MONTH, "left_semi")
     fresh = summarise_months(with_price(purchases, currency, "dm_price"), data.articles)
     fresh = fresh.select(*CUSTOMER_MONTH, F.struct(*_MEASURES).alias("fresh"))
-    old = null_safe_join(stored, touched, ["customer_id"], "left_semi")
+    old = sparse_join(stored, touched, ["customer_id"], "left_semi")
     old = old.select(*CUSTOMER_MONTH, F.struct(*LOYALTY_MART).alias("old"))
     versions = (
         fresh.unionByName(old, allowMissingColumns=True)

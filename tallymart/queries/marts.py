@@ -14,7 +14,7 @@ from tallymart.jobs import currency_mart as currency_jobs
 from tallymart.jobs import loyalty_mart as loyalty_jobs
 from tallymart.months import months_before
 from tallymart.operators.customer_months import CUSTOMER_MONTH
-from tallymart.operators.joins import null_safe_join
+from tallymart.operators.joins import sparse_join
 from tallymart.operators.purchases import without_redeliveries
 from tallymart.plans import marts, refresh
 from tallymart.plans.exchange import REPORTING_CURRENCIES
@@ -131,7 +131,7 @@ def loyalty_mart_late_refresh(spark: SparkSession, tables: str) -> DataFrame:
     )
     stored = loyalty_jobs.loyalty_table(spark, results, LOYALTY_CURRENCY).read()
     statuses = changes.select(*CUSTOMER_MONTH, "refresh_status")
-    marked = null_safe_join(stored, statuses, CUSTOMER_MONTH, "left")
+    marked = sparse_join(stored, statuses, CUSTOMER_MONTH, "left")
     return marked.fillna({"refresh_status": "same"})
 
 

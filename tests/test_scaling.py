@@ -5,17 +5,30 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.jobs.publish import publish_enriched_purchases
-from tallymart.operators.joins import filter_by_keys, salted_join, splittable_join
+from tallymart.operators.customer_months import summarise_months
+from tallymart.operators.joins import (
+    filter_by_keys,
+    null_safe_join,
+    salted_join,
+    sparse_join,
+    splittable_join,
+)
 from tallymart.operators.masters import with_product_group
 from tallymart.plans.customers import customer_lifetime_mart, win_back_list
 from tallymart.plans.exchange import enrich_purchases
-from tallymart.plans.marts import LOYALTY_MART, loyalty_history, multi_currency_summary
+from tallymart.plans.marts import (
+    LOYALTY_MART,
+    loyalty_history,
+    multi_currency_summary,
+    price_months,
+)
 from tallymart.plans.refresh import loyalty_changes
 from tallymart.queries import (
     customers,
@@ -260,3 +273,50 @@ def test_the_win_back_list_is_not_shuffled_by_article(large_files):
 
 def test_the_lifetime_mart_is_not_shuffled_by_article(large_files):
     assert_groups_come_to_the_purchases(customer_lifetime_mart(large_files))
+
+
+def is_shuffled_by_group(rows: DataFrame) -> bool:
+    return bool(re.search(r"hashpartitioning\([^)]*product_group_name", plan(rows)))
+
+
+def assert_group_columns_match_group_rows(monkeypatch, build: Callable[[], DataFrame]) -> None:
+    by_columns = build()
+    monkeypatch.setattr("tallymart.operators.masters._GROUP_COLUMNS", 0)
+    by_rows = build()
+    assert is_shuffled_by_group(by_rows) and not is_shuffled_by_group(by_columns)
+    assert by_columns.dtypes == by_rows.dtypes
+    assert Counter(by_columns.collect()) == Counter(by_rows.collect()) != Counter()
+
+
+def test_a_customer_month_is_shuffled_as_one_row(monkeypatch, large_files):
+    priced = price_months(large_files.purchases, "BYN", None)
+    groups = {"product_groups": F.to_json(F.sort_array("product_groups"))}
+    assert_group_columns_match_group_rows(
+        monkeypatch, lambda: summarise_months(priced, large_files.articles).withColumns(groups)
+    )
+
+
+@pytest.mark.parametrize("groups", [32, 33])
+def test_every_product_group_counts_however_many_there_are(spark, groups):
+    article_id = F.col("id").cast("string").alias("article_id")
+    # The names are made up for the test, and deliberately not valid UTF-8.
+    name = F.concat(article_id, F.lit(b"\xff").cast("string")).alias("product_group_name")
+    priced = spark.range(groups).select(article_id, F.col("id").alias("dm_price"))
+    fixed = {"customer_id": "c1", "part_date": date(2019, 8, 31), "t_dat": "2019-08-01"}
+    priced = priced.withColumns({column: F.lit(value) for column, value in fixed.items()})
+    summary = summarise_months(priced, spark.range(groups).select(article_id, name))
+    assert is_shuffled_by_group(summary) == (groups > 32)
+    found = summary.select("number_of_product_groups", F.hex("most_freq_product_group_name"))
+    assert found.collect() == [(groups, "30FF")]
+
+
+@pytest.mark.parametrize("how", ["left", "left_semi"])
+def test_a_sparse_join_shuffles_only_the_rows_that_may_match(spark, how):
+    rows = spark.range(20_000).select(F.nullif(F.col("id") % 10_000, F.lit(0)).alias("key"))
+    lookup = spark.range(0, 10_000, 100).select(F.nullif("id", F.lit(0)).alias("key"), "id")
+    with settings(spark, NO_BROADCASTS):
+        joined, plain = (join(rows, lookup, ["key"], how) for join in (sparse_join, null_safe_join))
+        assert Counter(joined.collect()) == Counter(plain.collect())
+    stages = spark._jvm.PythonSQLUtils.explainString(joined._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", stages)
+    assert 200 <= max(map(float, shuffled)) < 210
