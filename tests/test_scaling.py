@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.jobs.currency_mart import backfill_currency_mart
 from tallymart.jobs.publish import publish_enriched_purchases
 from tallymart.operators.customer_months import summarise_months
 from tallymart.operators.joins import (
@@ -41,6 +42,7 @@ from tallymart.queries import (
     vocabulary,
 )
 from tallymart.session import shuffle_partitions, size_shuffles
+from tallymart.sources.month_table import MonthTable
 from tallymart.sources.tables import RetailData, read_retail_tables
 from tallymart.streaming.marts import CurrencyMartStream
 from tests.support.frames import settings
@@ -320,3 +322,16 @@ def test_a_sparse_join_shuffles_only_the_rows_that_may_match(spark, how):
     stages = spark._jvm.PythonSQLUtils.explainString(joined._jdf.queryExecution(), "formatted")
     shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", stages)
     assert 200 <= max(map(float, shuffled)) < 210
+
+
+@pytest.fixture
+def replacements(monkeypatch) -> list[DataFrame]:
+    """Takes the rows that jobs hand to a month table, which then stores nothing."""
+    taken = []
+    monkeypatch.setattr(MonthTable, "replace", lambda table, rows, *rest: taken.append(rows))
+    return taken
+
+
+def test_a_currency_backfill_is_not_shuffled_by_product_group(shop, replacements, tmp_path):
+    backfill_currency_mart(shop, str(tmp_path), "2019-08-31", "USD")
+    assert not is_shuffled_by_group(*replacements)
