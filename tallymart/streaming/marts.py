@@ -61,13 +61,18 @@ class CurrencyMartStream(StreamJob):
         return priced.select(*CUSTOMER_MONTH, "t_dat", "article_id", "dm_price")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changes = summarise_months(batch, self.articles)
-        self.mart.add(with_age_band(changes, self.customers), batch_id)
+        changes = with_age_band(summarise_months(batch, self.articles), self.customers)
+        self.mart.add(changes.sortWithinPartitions("customer_id"), batch_id)
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
-        """Merge the few partial rows of each customer-month."""
-        return rows.groupBy(*CUSTOMER_MONTH).agg(
+        """Merge the few partial rows of each customer-month.
+
+        A run holds each only once, so nothing would combine ahead of the shuffle. Keeping a
+        customer's months together makes that shuffle compress better.
+        """
+        by_customer = rows.repartition("customer_id")
+        return by_customer.groupBy(*CUSTOMER_MONTH).agg(
             F.max("customer_group_by_age").alias("customer_group_by_age"),
             F.sum("transaction_amount").alias("transaction_amount"),
             F.sum("number_of_articles").alias("number_of_articles"),

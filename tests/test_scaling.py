@@ -335,3 +335,14 @@ def replacements(monkeypatch) -> list[DataFrame]:
 def test_a_currency_backfill_is_not_shuffled_by_product_group(shop, replacements, tmp_path):
     backfill_currency_mart(shop, str(tmp_path), "2019-08-31", "USD")
     assert not is_shuffled_by_group(*replacements)
+
+
+def test_streamed_totals_are_merged_in_one_shuffle_by_customer(shop, tmp_path):
+    job = CurrencyMartStream(str(tmp_path), shop.articles, shop.customers, "USD")
+    for batch_id in range(2):
+        job.write_batch(job.transform(shop.purchases), batch_id)
+    assert re.findall(r"hashpartitioning\((\w+)#\d+, \d+\)", plan(job.read())) == ["customer_id"]
+    assert plan(job.read()).count("Exchange") == 1
+    august = job.read().where("customer_id = 'c1' AND part_date = '2019-08-31'")
+    measures = august.select("transaction_amount", "number_of_articles", "number_of_product_groups")
+    assert measures.collect() == [(56, 6, 2)]
