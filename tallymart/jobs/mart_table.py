@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.dates import in_months, known_month_of
 from tallymart.functions.money import currency_code
 from tallymart.operators.conversion import failure_reason, with_price
+from tallymart.session import short_scans
 from tallymart.sources.filesystem import join_path
 from tallymart.sources.month_table import MonthTable
 from tallymart.sources.scratch import cached
@@ -98,6 +99,13 @@ class MartTable(MonthTable):
                 raise UnconvertedPurchases(f"No {self.currency} price for {example.asDict()}")
             yield priced, {_UNCONVERTED: failed}
 
+    def _stage(
+        self, rows: DataFrame, emptied: set[str], sides: Mapping[str, DataFrame]
+    ) -> list[str]:
+        # To find the dearest purchases, each scan task sorts all that it reads.
+        with short_scans(self.spark):
+            return super()._stage(rows, emptied, sides)
+
     def _before_write(self) -> None:
         if self._stored_label is None:
             self._files.write_note(join_path(self.root, _LABEL_NOTE), self._label)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +33,9 @@ _DEFAULTS = {
 # Rows are pruned and combined before a shuffle, so this much input leaves a modest partition.
 _INPUT_BYTES_PER_PARTITION = 1 << 30
 
+# Purchases take about twenty times their Parquet size while a task sorts them.
+_SORTED_SCAN_BYTES = 32 << 20
+
 
 def _set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
     for key, value in defaults.items():
@@ -62,6 +66,23 @@ def size_shuffles(spark: SparkSession, input_folder: str) -> None:
     _set_defaults(spark, {"spark.sql.shuffle.partitions": str(partitions)})
 
 
+@contextmanager
+def short_scans(spark: SparkSession) -> Iterator[None]:
+    """Cut the file scans of a block into tasks that can sort their rows without spilling.
+
+    A split size that the cluster or the user has chosen stays as it is.
+    """
+    key = "spark.sql.files.maxPartitionBytes"
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, str(_SORTED_SCAN_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def local_session(app_name: str, cores: int | str = "*", memory: str = "8g") -> SparkSession:
     """A quiet session on this machine, for tests and trial runs."""
     spark = build_session(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.jobs.currency_mart import backfill_currency_mart
+from tallymart.jobs.loyalty_mart import rebuild_loyalty_history
 from tallymart.jobs.publish import publish_enriched_purchases
 from tallymart.operators.customer_months import summarise_months
 from tallymart.operators.joins import (
@@ -346,3 +347,20 @@ def test_streamed_totals_are_merged_in_one_shuffle_by_customer(shop, tmp_path):
     august = job.read().where("customer_id = 'c1' AND part_date = '2019-08-31'")
     measures = august.select("transaction_amount", "number_of_articles", "number_of_product_groups")
     assert measures.collect() == [(56, 6, 2)]
+
+
+@pytest.mark.parametrize("chosen", [None, "1g"])
+def test_a_history_is_built_from_short_scans_unless_a_size_is_chosen(
+    spark, monkeypatch, shop, tmp_path, chosen
+):
+    key, sizes = "spark.sql.files.maxPartitionBytes", []
+
+    def stage(*arguments) -> list[str]:
+        sizes.append(spark.conf.get(key))
+        return []
+
+    monkeypatch.setattr(MonthTable, "_stage", stage)
+    with settings(spark, {key: chosen} if chosen else {}):
+        rebuild_loyalty_history(shop, str(tmp_path), "BYN", 4)
+        assert spark.conf.get(key, None) == chosen
+    assert sizes == [chosen or str(32 << 20)]
