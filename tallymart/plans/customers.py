@@ -12,7 +12,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.functions.aggregates import most_frequent, sum_if
+from tallymart.functions.aggregates import (
+    count_each,
+    most_counted,
+    most_frequent,
+    number_counted,
+    sum_if,
+)
 from tallymart.functions.customers import age_band, check_level
 from tallymart.functions.dates import in_months, months_apart, shift_month
 from tallymart.functions.money import or_zero
@@ -25,7 +31,13 @@ from tallymart.operators.customer_months import (
     monthly_spend,
     of_named_buyers,
 )
-from tallymart.operators.masters import age_bands, with_age_band, with_customer, with_product_group
+from tallymart.operators.masters import (
+    age_bands,
+    with_age_band,
+    with_customer,
+    with_listed_groups,
+    with_product_group,
+)
 from tallymart.operators.purchases import with_day, with_month
 from tallymart.operators.ranking import lower_quantiles
 from tallymart.operators.streaks import customer_timeline, in_adjacent_month, with_streak
@@ -56,17 +68,24 @@ def customer_base_by_age_band(
 def _lifetimes(dated: DataFrame, articles: DataFrame) -> DataFrame:
     """One row per buyer, over all the dated purchases.
 
-    One pass gives a customer both a row per month and a row per product group. Each kind is null
-    in the other's key, so the measures below pick their kind by ignoring nulls.
+    One pass gives a customer a row per month, in which each listed product group has a column.
+    Groups that are not listed get rows of their own instead. Each kind of row is null in the
+    other's key, so the measures below pick their kind by ignoring nulls.
     """
-    rows = with_product_group(with_usd_price(of_named_buyers(dated)), articles)
+    rows, groups = with_listed_groups(with_usd_price(of_named_buyers(dated)), articles)
     customer, month, group = map(F.col, (*CUSTOMER_MONTH, "product_group_name"))
-    totals = rows.groupingSets([[customer, month], [customer, group]], customer, month, group).agg(
-        F.count("*").alias("pieces"), F.sum("usd_price").alias("amount")
-    )
+    measures = [F.count("*").alias("pieces"), F.sum("usd_price").alias("amount")]
+    if groups:
+        columns = {f"pieces_{n}": count for n, count in enumerate(count_each(group, groups))}
+        measures += [count.alias(name) for name, count in columns.items()]
+        cells, counts = rows.groupBy(customer, month), [F.sum(name) for name in columns]
+        variety, favourite = number_counted(counts), most_counted(groups, counts)
+    else:
+        cells = rows.groupingSets([[customer, month], [customer, group]], customer, month, group)
+        variety, favourite = F.count(group), most_frequent(group, F.col("pieces"))
     is_month = month.isNotNull()
     return (
-        with_streak(totals)
+        with_streak(cells.agg(*measures))
         .groupBy("customer_id")
         .agg(
             F.min(month).alias("first_part_date"),
@@ -74,8 +93,8 @@ def _lifetimes(dated: DataFrame, articles: DataFrame) -> DataFrame:
             F.count(month).cast("int").alias("active_months"),
             F.max("loyal_months_nr").alias("longest_streak"),
             sum_if(is_month, F.col("pieces")).alias("number_of_articles"),
-            F.count(group).alias("number_of_product_groups"),
-            most_frequent(group, F.col("pieces")).alias("most_freq_product_group_name"),
+            variety.alias("number_of_product_groups"),
+            favourite.alias("most_freq_product_group_name"),
             F.sum(F.when(is_month, F.col("amount"))).alias("usd_amount"),
         )
     )

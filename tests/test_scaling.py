@@ -364,3 +364,7 @@ def test_a_history_is_built_from_short_scans_unless_a_size_is_chosen(
         rebuild_loyalty_history(shop, str(tmp_path), "BYN", 4)
         assert spark.conf.get(key, None) == chosen
     assert sizes == [chosen or str(32 << 20)]
+
+
+def test_the_win_back_list_is_not_shuffled_by_product_group(monkeypatch, shop):
+    assert_group_columns_match_group_rows(monkeypatch, lambda: win_back_list(shop, "2019-12-31", 4))
