@@ -368,3 +368,7 @@ def test_a_history_is_built_from_short_scans_unless_a_size_is_chosen(
 
 def test_the_win_back_list_is_not_shuffled_by_product_group(monkeypatch, shop):
     assert_group_columns_match_group_rows(monkeypatch, lambda: win_back_list(shop, "2019-12-31", 4))
+
+
+def test_the_lifetime_mart_is_not_shuffled_by_product_group(monkeypatch, large_files):
+    assert_group_columns_match_group_rows(monkeypatch, lambda: customer_lifetime_mart(large_files))
