@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.jobs.currency_mart import backfill_currency_mart
-from tallymart.jobs.loyalty_mart import rebuild_loyalty_history
+from tallymart.jobs.loyalty_mart import rebuild_loyalty_history, rebuild_loyalty_month
 from tallymart.jobs.publish import publish_enriched_purchases
 from tallymart.operators.customer_months import summarise_months
 from tallymart.operators.joins import (
@@ -372,3 +372,8 @@ def test_the_win_back_list_is_not_shuffled_by_product_group(monkeypatch, shop):
 
 def test_the_lifetime_mart_is_not_shuffled_by_product_group(monkeypatch, large_files):
     assert_group_columns_match_group_rows(monkeypatch, lambda: customer_lifetime_mart(large_files))
+
+
+def test_a_loyalty_month_is_not_shuffled_by_product_group(shop, replacements, tmp_path):
+    rebuild_loyalty_month(shop, str(tmp_path), "2019-08-31", "BYN", 4)
+    assert not is_shuffled_by_group(*replacements)
