@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.jobs.currency_mart import backfill_currency_mart
+from tallymart.jobs.currency_mart import backfill_currency_mart, rebuild_currency_months
 from tallymart.jobs.loyalty_mart import rebuild_loyalty_history, rebuild_loyalty_month
 from tallymart.jobs.publish import publish_enriched_purchases
 from tallymart.operators.customer_months import summarise_months
@@ -377,3 +377,8 @@ def test_the_lifetime_mart_is_not_shuffled_by_product_group(monkeypatch, large_f
 def test_a_loyalty_month_is_not_shuffled_by_product_group(shop, replacements, tmp_path):
     rebuild_loyalty_month(shop, str(tmp_path), "2019-08-31", "BYN", 4)
     assert not is_shuffled_by_group(*replacements)
+
+
+def test_a_currency_month_is_not_shuffled_by_product_group(shop, replacements, tmp_path):
+    rebuild_currency_months(shop, str(tmp_path), ["2019-08-31"], "USD")
+    assert not is_shuffled_by_group(*replacements)
