@@ -49,6 +49,12 @@ def number_counted(counts: Sequence[Column]) -> Column:
     return F.array_size(F.array_remove(F.array(*counts), 0)).cast("bigint")
 
 
+def number_seen(value: Column, choices: Sequence[Column]) -> Column:
+    """How many of up to 63 ``choices`` occur as ``value``. One number holds a bit for each."""
+    bits = (F.when(value == choice, 1 << place) for place, choice in enumerate(choices))
+    return F.bit_count(F.bit_or(F.coalesce(*bits, F.lit(0).cast("bigint")))).cast("bigint")
+
+
 def sum_if(condition: Column, counts: Column) -> Column:
     """The sum of ``counts`` over the rows that meet ``condition``; 0 if none does."""
     return F.coalesce(F.sum(F.when(condition, counts)), F.lit(0))

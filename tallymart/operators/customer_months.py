@@ -12,7 +12,7 @@ from tallymart.functions.aggregates import (
     count_each,
     most_counted,
     most_frequent,
-    number_counted,
+    number_seen,
     top_purchase,
 )
 from tallymart.operators.conversion import with_usd_price
@@ -73,7 +73,10 @@ def summarise_months(
 def _summary_from_group_columns(
     grouped: DataFrame, groups: Sequence[Column], prices: Mapping[str, str]
 ) -> DataFrame:
-    """Count each product group in a column, so that a customer-month is shuffled as one row."""
+    """Count each product group in a column, so that a customer-month is shuffled as one row.
+
+    The number of groups does not use those columns, so a mart without a favourite sheds them.
+    """
     spend = []
     for prefix, price in prices.items():
         amount, kind = F.sum(price), grouped.schema[price].dataType
@@ -86,12 +89,12 @@ def _summary_from_group_columns(
             top.alias(f"{prefix}top_purchase"),
         ]
     group = F.col("product_group_name")
-    counts = count_each(group, groups)
+    counts, variety = count_each(group, groups), number_seen(group, groups)
     bought = F.array(*(F.when(count > 0, name) for name, count in zip(groups, counts)))
     summary = grouped.groupBy(*CUSTOMER_MONTH).agg(
         F.count("*").alias("number_of_articles"),
-        number_counted(counts).alias("number_of_product_groups"),
-        number_counted([*counts, F.count("*") - F.count(group)]).alias("groups_with_unknown"),
+        variety.alias("number_of_product_groups"),
+        (variety + (F.count("*") > F.count(group)).cast("int")).alias("groups_with_unknown"),
         F.array_compact(bought).alias("product_groups"),
         most_counted(groups, counts).alias("most_freq_product_group_name"),
         *spend,

@@ -382,3 +382,9 @@ def test_a_loyalty_month_is_not_shuffled_by_product_group(shop, replacements, tm
 def test_a_currency_month_is_not_shuffled_by_product_group(shop, replacements, tmp_path):
     rebuild_currency_months(shop, str(tmp_path), ["2019-08-31"], "USD")
     assert not is_shuffled_by_group(*replacements)
+
+
+def test_a_currency_backfill_shuffles_no_count_per_product_group(shop, replacements, tmp_path):
+    backfill_currency_mart(shop, str(tmp_path), "2019-08-31", "USD")
+    measures = re.findall(r"partial_(\w+)\(", plan(*replacements))
+    assert sorted(measures) == ["bit_or", "count", "min", "sum"]
