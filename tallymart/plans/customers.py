@@ -38,6 +38,7 @@ from tallymart.operators.masters import (
     with_listed_groups,
     with_product_group,
 )
+from tallymart.operators.month_blocks import unpack_months, with_month_bit
 from tallymart.operators.purchases import with_day, with_month
 from tallymart.operators.ranking import lower_quantiles
 from tallymart.operators.streaks import customer_timeline, in_adjacent_month, with_streak
@@ -68,24 +69,27 @@ def customer_base_by_age_band(
 def _lifetimes(dated: DataFrame, articles: DataFrame) -> DataFrame:
     """One row per buyer, over all the dated purchases.
 
-    One pass gives a customer a row per month, in which each listed product group has a column.
-    Groups that are not listed get rows of their own instead. Each kind of row is null in the
+    One pass gives a customer a row per block of months, with a count for each listed product
+    group. Groups that are not listed get rows of their own instead. Each kind of row is null in the
     other's key, so the measures below pick their kind by ignoring nulls.
     """
     rows, groups = with_listed_groups(with_usd_price(of_named_buyers(dated)), articles)
     customer, month, group = map(F.col, (*CUSTOMER_MONTH, "product_group_name"))
-    measures = [F.count("*").alias("pieces"), F.sum("usd_price").alias("amount")]
+    rows, block = with_month_bit(rows), F.col("month_block")
+    totals = {"pieces": F.count("*"), "amount": F.sum("usd_price")}
     if groups:
-        columns = {f"pieces_{n}": count for n, count in enumerate(count_each(group, groups))}
-        measures += [count.alias(name) for name, count in columns.items()]
-        cells, counts = rows.groupBy(customer, month), [F.sum(name) for name in columns]
+        cells = rows.groupBy(customer, block)
+        totals["group_pieces"] = F.array(*count_each(group, groups))
+        counts = [F.sum(F.col("group_pieces")[n]) for n in range(len(groups))]
         variety, favourite = number_counted(counts), most_counted(groups, counts)
     else:
-        cells = rows.groupingSets([[customer, month], [customer, group]], customer, month, group)
+        cells = rows.groupingSets([[customer, block], [customer, group]], customer, block, group)
         variety, favourite = F.count(group), most_frequent(group, F.col("pieces"))
+    measures = (total.alias(name) for name, total in totals.items())
+    blocks = cells.agg(F.bit_or("month_bit").alias("month_bits"), *measures)
     is_month = month.isNotNull()
     return (
-        with_streak(cells.agg(*measures))
+        with_streak(unpack_months(blocks, totals))
         .groupBy("customer_id")
         .agg(
             F.min(month).alias("first_part_date"),

@@ -388,3 +388,24 @@ def test_a_currency_backfill_shuffles_no_count_per_product_group(shop, replaceme
     backfill_currency_mart(shop, str(tmp_path), "2019-08-31", "USD")
     measures = re.findall(r"partial_(\w+)\(", plan(*replacements))
     assert sorted(measures) == ["bit_or", "count", "min", "sum"]
+
+
+@pytest.mark.parametrize("joins", [LARGE_FILES, NO_BROADCASTS], ids=["broadcast", "shuffled"])
+def test_a_lifetime_is_shuffled_in_far_fewer_rows_than_it_has_months(spark, shop, joins):
+    # Two pieces in every month from 1900 to 2099, except for two months.
+    months = spark.range(0, 4800, 1, 1).select((F.col("id") % 2400).cast("int").alias("month"))
+    day = F.add_months(F.lit(date(1900, 1, 15)), "month").cast("string")
+    fixed = {"customer_id": "c1", "article_id": "a", "price": "1.50", "currency": "USD"}
+    purchases = months.where("month NOT IN (100, 2000)").select(
+        day.alias("t_dat"),
+        F.lit("{}").alias("current_exchange_rate"),
+        *(F.lit(value).alias(name) for name, value in fixed.items()),
+    )
+    articles = spark.range(1).selectExpr("'a' AS article_id", "'Tops' AS product_group_name")
+    with settings(spark, joins):
+        mart = customer_lifetime_mart(RetailData(purchases, articles, shop.customers))
+        (lifetime,) = (row[2:] for row in mart.collect() if row.customer_id == "c1")
+    assert lifetime == (date(1900, 1, 31), date(2099, 12, 31), 2398, 1899, 4796, 1, "Tops", 7194)
+    stages = spark._jvm.PythonSQLUtils.explainString(mart._jdf.queryExecution(), "formatted")
+    combined = re.findall(r"ShuffleQueryStage .*rowCount=([^)]+).*\n.*\n.*Aggregate", stages)
+    assert max(map(float, combined)) <= 40
