@@ -45,7 +45,8 @@ def rebuild_loyalty_month(
     with table.converting(data.purchases, [month], strict, earlier) as (priced, sides):
         counters = streak_counters(priced, month_end(month, -1))
         of_month = data.with_purchases(priced.where(F.col("part_date") == month))
-        table.replace(loyalty_rows(of_month, currency, level, counters, month), [month], sides)
+        rows = loyalty_rows(of_month, currency, level, counters, month, only_month=month)
+        table.replace(rows, [month], sides)
     return table.read([month])
 
 

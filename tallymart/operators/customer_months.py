@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tallymart.functions.aggregates import (
     number_seen,
     top_purchase,
 )
+from tallymart.months import month_end
 from tallymart.operators.conversion import with_usd_price
 from tallymart.operators.masters import with_listed_groups, with_product_group
 
@@ -52,7 +54,10 @@ def group_spend(dated: DataFrame, articles: DataFrame) -> DataFrame:
 
 
 def summarise_months(
-    priced: DataFrame, articles: DataFrame, prices: str | Mapping[str, str] = "dm_price"
+    priced: DataFrame,
+    articles: DataFrame,
+    prices: str | Mapping[str, str] = "dm_price",
+    only_month: date | str | None = None,
 ) -> DataFrame:
     """The measures of the marts per customer and ``part_date``, for any number of months at once.
 
@@ -62,16 +67,20 @@ def summarise_months(
     Purchases are combined before they are shuffled, in aggregates of fixed size, which shrinks even
     the busiest account to a few rows. One partitioning by customer then serves the streak window
     and the join with the customers. Spark drops the measures that a mart doesn't select.
+
+    If all purchases lie in one month, naming it as ``only_month`` saves a shuffle: the rows are
+    then combined by customer alone, which already gives that partitioning.
     """
     prices = {"": prices} if isinstance(prices, str) else prices
     grouped, groups = with_listed_groups(priced, articles)
     if groups:
-        return _summary_from_group_columns(grouped, groups, prices)
+        month = F.col("part_date") if only_month is None else F.lit(month_end(only_month))
+        return _summary_from_group_columns(grouped, groups, prices, month)
     return _summary_from_group_rows(priced, grouped, prices)
 
 
 def _summary_from_group_columns(
-    grouped: DataFrame, groups: Sequence[Column], prices: Mapping[str, str]
+    grouped: DataFrame, groups: Sequence[Column], prices: Mapping[str, str], month: Column
 ) -> DataFrame:
     """Count each product group in a column, so that a customer-month is shuffled as one row.
 
@@ -91,7 +100,7 @@ def _summary_from_group_columns(
     group = F.col("product_group_name")
     counts, variety = count_each(group, groups), number_seen(group, groups)
     bought = F.array(*(F.when(count > 0, name) for name, count in zip(groups, counts)))
-    summary = grouped.groupBy(*CUSTOMER_MONTH).agg(
+    summary = grouped.groupBy("customer_id", month.alias("part_date")).agg(
         F.count("*").alias("number_of_articles"),
         variety.alias("number_of_product_groups"),
         (variety + (F.count("*") > F.count(group)).cast("int")).alias("groups_with_unknown"),

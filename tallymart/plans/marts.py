@@ -113,13 +113,16 @@ def loyalty_rows(
     level: Column | int,
     counters: DataFrame | None = None,
     first_month: date | str | None = None,
+    only_month: date | str | None = None,
 ) -> DataFrame:
     """Loyalty mart rows for all months of purchases that ``price_months`` has prepared.
 
     Streaks run through those months. If ``counters`` gives the streaks of the month before
-    ``first_month``, they are continued. ``level`` may depend on ``part_date``.
+    ``first_month``, they are continued. ``level`` may depend on ``part_date``. ``only_month`` is
+    that of ``summarise_months``.
     """
-    streaks = with_streak(summarise_months(priced.purchases, priced.articles))
+    summary = summarise_months(priced.purchases, priced.articles, only_month=only_month)
+    streaks = with_streak(summary)
     if counters is not None:
         streaks = continue_streaks(streaks, counters, first_month)
     return stamp(with_flags(streaks, priced.customers, level), currency).select(*LOYALTY_MART)
@@ -145,8 +148,8 @@ def loyalty_mart(
             data.purchases, month_end(part_date, 1 - level), month_end(part_date, -1)
         )
         previous = streak_counters(earlier, month_end(part_date, -1))
-    priced = price_months(data.purchases, currency, part_date, part_date)
-    return loyalty_rows(data.with_purchases(priced), currency, level, previous, part_date)
+    priced = data.with_purchases(price_months(data.purchases, currency, part_date, part_date))
+    return loyalty_rows(priced, currency, level, previous, part_date, only_month=part_date)
 
 
 def loyalty_history(

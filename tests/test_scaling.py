@@ -409,3 +409,14 @@ def test_a_lifetime_is_shuffled_in_far_fewer_rows_than_it_has_months(spark, shop
     stages = spark._jvm.PythonSQLUtils.explainString(mart._jdf.queryExecution(), "formatted")
     combined = re.findall(r"ShuffleQueryStage .*rowCount=([^)]+).*\n.*\n.*Aggregate", stages)
     assert max(map(float, combined)) <= 40
+
+
+def shuffle_keys(rows: DataFrame) -> Counter[str]:
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan(rows))
+    return Counter(re.sub(r"#\d+", "", key) for key in keys)
+
+
+def test_a_loyalty_month_is_summarised_in_one_shuffle(large_files, replacements, tmp_path):
+    rebuild_loyalty_month(large_files, str(tmp_path), "2019-08-31", "BYN", 4)
+    # The customers take one more, and the streaks of the months before take two.
+    assert shuffle_keys(*replacements) == {"customer_id": 3, "customer_id, part_date": 1}
