@@ -40,8 +40,10 @@ def rebuild_currency_months(
     """
     table = currency_table(data.spark, results_folder, currency)
     months = [month_end(month) for month in months]
+    only_month = months[0] if len(months) == 1 else None
     with table.converting(data.purchases, months, strict) as (priced, sides):
-        table.replace(currency_rows(data.with_purchases(priced), currency), months, sides)
+        rows = currency_rows(data.with_purchases(priced), currency, only_month)
+        table.replace(rows, months, sides)
     return table.read()
 
 

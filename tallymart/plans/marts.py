@@ -61,7 +61,7 @@ def purchase_mart(data: RetailData, part_date: date | str) -> DataFrame:
     Articles that are unknown or have no product group count as one more group.
     """
     dated = with_month(data.purchases, part_date, part_date)
-    summary = summarise_months(dated, data.articles, "price")
+    summary = summarise_months(dated, data.articles, "price", only_month=part_date)
     summary = summary.withColumn("number_of_product_groups", F.col("groups_with_unknown"))
     return with_age_band(summary, data.customers).select(*PURCHASE_MART)
 
@@ -73,19 +73,22 @@ def price_months(
     return with_price(with_month(purchases, first, last), currency, "dm_price")
 
 
-def currency_rows(priced: RetailData, currency: str) -> DataFrame:
+def currency_rows(
+    priced: RetailData, currency: str, only_month: date | str | None = None
+) -> DataFrame:
     """Currency mart rows for all months of purchases that ``price_months`` has prepared.
 
     A purchase without a converted price counts as a piece but adds nothing to the spend.
+    ``only_month`` is that of ``summarise_months``.
     """
-    summary = summarise_months(priced.purchases, priced.articles)
+    summary = summarise_months(priced.purchases, priced.articles, only_month=only_month)
     return stamp(with_age_band(summary, priced.customers), currency).select(*CURRENCY_MART)
 
 
 def currency_mart(data: RetailData, part_date: date | str, currency: str) -> DataFrame:
     """The currency mart for the month of ``part_date``."""
     priced = price_months(data.purchases, currency, part_date, part_date)
-    return currency_rows(data.with_purchases(priced), currency)
+    return currency_rows(data.with_purchases(priced), currency, only_month=part_date)
 
 
 def multi_currency_summary(

@@ -420,3 +420,9 @@ def test_a_loyalty_month_is_summarised_in_one_shuffle(large_files, replacements,
     rebuild_loyalty_month(large_files, str(tmp_path), "2019-08-31", "BYN", 4)
     # The customers take one more, and the streaks of the months before take two.
     assert shuffle_keys(*replacements) == {"customer_id": 3, "customer_id, part_date": 1}
+
+
+def test_a_currency_month_is_summarised_in_one_shuffle(large_files, replacements, tmp_path):
+    rebuild_currency_months(large_files, str(tmp_path), ["2019-08-15"], "USD")
+    # The customers take the other.
+    assert shuffle_keys(*replacements) == {"customer_id": 2}
